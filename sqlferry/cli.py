@@ -1,0 +1,170 @@
+"""The command line: ``python -m sqlferry <command>``, or ``spark-submit`` on ``sqlferry/__main__.py``."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sqlferry.plans.ingest import import_json_lines
+from sqlferry.plans.snapshot import snapshot
+from sqlferry.sinks.base import Table
+from sqlferry.sinks.database_table import Commit
+from sqlferry.sinks.json_lines import write_json_lines
+from sqlferry.sinks.writing import CreateDisposition, WriteDisposition, write
+from sqlferry.sources.base import DEFAULT_SPLITTING, Relation, Source, Splitting
+from sqlferry.sources.database import Database
+from sqlferry.sources.dialects import DIALECTS
+from sqlferry.sources.folder import ParquetFolder
+from sqlferry.sources.inventory import describe_tables
+from sqlferry.sources.warehouse import Warehouse
+
+
+def _connection_options(prefix: str, title: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    group = parser.add_argument_group(title)
+    group.add_argument(f"--{prefix}dialect", choices=list(DIALECTS), default="mysql")
+    group.add_argument(f"--{prefix}host", default="localhost")
+    group.add_argument(f"--{prefix}port", type=int, help="default: the dialect's usual port")
+    group.add_argument(f"--{prefix}database")
+    group.add_argument(f"--{prefix}url", help="a JDBC URL, in place of dialect, host and port")
+    group.add_argument(f"--{prefix}user")
+    group.add_argument(f"--{prefix}password", help="visible to other users of this machine")
+    group.add_argument(f"--{prefix}password-env", metavar="NAME", help="environment variable that holds the password")
+    return parser
+
+
+def _source_options() -> argparse.ArgumentParser:
+    parser = _connection_options("", "source database")
+    parser.add_argument("--folder", help="read a folder of <table>.parquet instead of a database")
+    relation = parser.add_mutually_exclusive_group(required=True)
+    relation.add_argument("--table")
+    relation.add_argument("--query")
+    relation.add_argument("--sql-url", help="a file or HTTP(S) URL that holds the query")
+    parser.add_argument("--sql-url-headers", metavar="JSON", help="headers for fetching --sql-url")
+    parser.add_argument("--split-by", metavar="COLUMN", help="default: the first column")
+    parser.add_argument("--rows-per-split", type=int, default=DEFAULT_SPLITTING.rows_per_split)
+    parser.add_argument("--max-splits", type=int, default=DEFAULT_SPLITTING.max_splits)
+    return parser
+
+
+def _target_options() -> argparse.ArgumentParser:
+    parser = _connection_options("target-", "target database")
+    parser.add_argument("--target-table", required=True)
+    parser.add_argument("--batch-size", type=int, default=1000)
+    parser.add_argument("--commit", choices=list(Commit), default=Commit.LOAD)
+    parser.add_argument("--max-connections", type=int, default=8)
+    return parser
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="sqlferry", description="Move tables between databases, files and a warehouse.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable[..., None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, parents=parents)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    publish = command(_snapshot, _source_options())
+    publish.add_argument("--output-table", required=True, metavar="[DATABASE.]TABLE")
+    publish.add_argument("--output-location", help="where to create the warehouse database if it is missing")
+    publish.add_argument("--output-format", default="parquet", choices=["parquet", "orc"])
+
+    copy = command(_copy, _source_options(), _target_options())
+    copy.add_argument("--create-disposition", choices=list(CreateDisposition), default=CreateDisposition.CREATE_NEVER)
+    copy.add_argument("--write-disposition", choices=list(WriteDisposition), default=WriteDisposition.WRITE_APPEND)
+    copy.add_argument("--schema", help="the target's columns, such as 'id:INTEGER,name:STRING'")
+
+    export = command(_export, _source_options())
+    export.add_argument("--output", required=True, help="a folder that does not exist yet")
+    export.add_argument("--shards", type=int, default=1)
+    export.add_argument("--strict", action="store_true", help="fail on NaN and infinities instead of skipping the row")
+
+    restore = command(_import, _target_options())
+    restore.add_argument("--input", required=True, help="a folder of JSON lines")
+    restore.add_argument("--schema", required=True, help="the columns, such as 'id:INTEGER,name:STRING'")
+
+    command(_count, _source_options())
+    command(_describe, _source_options())
+    return parser
+
+
+def _database(spark: SparkSession, options: argparse.Namespace, prefix: str = "") -> Database:
+    given = {name.removeprefix(prefix): value for name, value in vars(options).items() if name.startswith(prefix)}
+    password = os.environ[given["password_env"]] if given["password_env"] else given["password"]
+    login = {"database": given["database"], "user": given["user"], "password": password}
+    if given["url"]:
+        return Database.from_url(spark, given["url"], **login)
+    return Database(spark, given["dialect"], host=given["host"], port=given["port"], **login)
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
+    return ParquetFolder(spark, options.folder) if options.folder else _database(spark, options)
+
+
+def _relation(options: argparse.Namespace) -> dict[str, str | None]:
+    return {name: getattr(options, name) for name in ("table", "query", "sql_url", "sql_url_headers")}
+
+
+def _splitting(options: argparse.Namespace) -> Splitting:
+    return Splitting(options.split_by, options.rows_per_split, options.max_splits)
+
+
+def _rows(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return _source(spark, options).read(**_relation(options), splitting=_splitting(options))
+
+
+def _target(spark: SparkSession, options: argparse.Namespace) -> Table:
+    database = _database(spark, options, "target_")
+    return database.table(options.target_table, options.batch_size, options.commit, options.max_connections)
+
+
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
+    """create or replace a warehouse table from a table or query"""
+    database, _, table = options.output_table.rpartition(".")
+    target = Warehouse(spark, database or "default", options.output_location, options.output_format).table(table)
+    snapshot(_source(spark, options), target, **_relation(options), splitting=_splitting(options))
+
+
+def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """load a table or query into another database"""
+    dispositions = options.create_disposition, options.write_disposition
+    write(_rows(spark, options), _target(spark, options), *dispositions, schema=options.schema)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """write a table or query as files of JSON lines"""
+    write_json_lines(_rows(spark, options), options.output, options.shards, options.strict)
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """load files of JSON lines into a database"""
+    import_json_lines(options.input, options.schema, _target(spark, options))
+
+
+def _count(spark: SparkSession, options: argparse.Namespace) -> None:
+    """print the number of rows of a table or query"""
+    print(_source(spark, options).count(Relation.of(**_relation(options))).first().row_count)
+
+
+def _describe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """print the columns of a table"""
+    for field in describe_tables(_source(spark, options), [options.table]).collect():
+        print(f"{field.field_path}:{field.field_type}{' REPEATED' if field.is_repeated else ''}")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("sqlferry")
+    if options.run is _snapshot:
+        # Without a metastore the warehouse table would be forgotten when the session ends.
+        builder = builder.enableHiveSupport()
+    options.run(SparkSession.getActiveSession() or builder.getOrCreate(), options)

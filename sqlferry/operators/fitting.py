@@ -15,6 +15,9 @@ from sqlferry.functions.names import column
 
 MISFIT_MESSAGE = "A row does not fit the target: "
 
+UTF16_LENGTH = "utf16_length"
+"""The field metadata that tells that a column's length limit counts UTF-16 units instead of characters."""
+
 _BOUNDED_TEXT = (T.VarcharType, T.CharType)
 _TEXT = (T.StringType, *_BOUNDED_TEXT)
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
@@ -87,7 +90,7 @@ def _column_checks(source: T.StructField, target: T.StructField) -> Iterator[Che
         if is_inexact is not None:
             yield f"{name}_precision", is_inexact
     if isinstance(target.dataType, _BOUNDED_TEXT):
-        length = utf16_length(converted) if target.metadata.get("utf16_length") else F.length(converted)
+        length = utf16_length(converted) if target.metadata.get(UTF16_LENGTH) else F.length(converted)
         yield f"{name}_length", length > target.dataType.length
 
 

@@ -24,7 +24,7 @@ _RANGE, _GROUP, _SALT = "_range", "_group", "_salt"
 
 def totals_before(rows: DataFrame, range_no: Column, ranges: int, amount: Column) -> list[int]:
     """For each range, the sum of ``amount`` over all earlier ranges; then the grand total."""
-    totals = dict(rows.groupBy(range_no).agg(F.sum(amount)).collect())
+    totals = dict(rows.withColumn(_RANGE, range_no).groupBy(_RANGE).agg(F.sum(amount)).collect())
     return list(accumulate((totals.get(number) or 0 for number in range(ranges)), initial=0))
 
 

@@ -15,7 +15,7 @@ from sqlferry.operators import changes as versions
 from sqlferry.operators.changes import ACTION, DELETED, INSERTED, IS_DELETED, UPDATED, ChangeFeed
 from sqlferry.operators.frames import tap
 from sqlferry.operators.reconcile import compare_checksums
-from sqlferry.runtime import materialize, staged
+from sqlferry.runtime import materialize, staged, unique_name
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.warehouse_table import WarehouseTable
 
@@ -46,25 +46,32 @@ def extract_since_watermark(
 ) -> None:
     """Append the rows that changed after the saved watermark, with ``change_time``, and then move the watermark.
 
-    The first watermark is the latest change in ``loaded_before``; without one, everything is extracted. The extract
-    is a load named after the watermark it started from, and the new watermark is read from the target. So a run that
-    stops between writing and saving neither repeats nor skips rows.
+    The first watermark is the latest change in ``loaded_before``; without one, everything is extracted. Each extract
+    becomes visible as a whole, and the watermark follows what the target holds. So a run that stops between writing
+    and saving neither repeats nor skips rows.
     """
+
+    def moment(watermark: str) -> Column:
+        return F.lit(watermark).cast(stamped.schema[CHANGE_TIME].dataType)
+
+    def catch_up(watermark: str | None) -> str | None:
+        newer = target.read() if watermark is None else target.read().where(F.col(CHANGE_TIME) > moment(watermark))
+        (latest,) = newer.agg(F.max(CHANGE_TIME).cast("string")).first()
+        if latest:
+            watermarks.append(rows.sparkSession.range(1, numPartitions=1).select(moment(latest).alias("watermark")))
+        return latest or watermark
+
     stamped = rows.withColumn(CHANGE_TIME, change_time.value())
-    time_type = stamped.schema[CHANGE_TIME].dataType
+    target.create_if_missing(stamped.schema, track_loads=True)
     if not watermarks.exists():
         earlier = rows.limit(0) if loaded_before is None else loaded_before
         watermarks.recreate(earlier.agg(F.max(change_time.value()).alias("watermark")))
-    target.create_if_missing(stamped.schema, track_loads=True)
 
-    (watermark,) = watermarks.read().agg(F.max("watermark").cast("string")).first()
-    moment = F.lit(watermark).cast(time_type)
-    fresh = stamped if watermark is None else stamped.where(change_time.is_after(moment))
-    if fresh.isEmpty():
-        return
-    target.append(fresh, load_id=f"after {watermark}")
-    extracted = target.read() if watermark is None else target.read().where(F.col(CHANGE_TIME) > moment)
-    watermarks.append(extracted.agg(F.max(CHANGE_TIME).alias("watermark")))
+    start = catch_up(watermarks.read().agg(F.max("watermark").cast("string")).first()[0])
+    fresh = stamped if start is None else stamped.where(change_time.is_after(moment(start)))
+    if not fresh.isEmpty():
+        target.append(fresh, load_id=unique_name("extract"))
+        catch_up(start)
 
 
 def upsert_newer(

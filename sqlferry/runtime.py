@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -76,12 +77,18 @@ def run_concurrently(
 
     After a failure no further item is started; running ones finish before the error is raised.
     """
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    failed = threading.Event()
+
+    def attempt(item: Item) -> Result | None:
         try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+            return None if failed.is_set() else job(item)
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
+    return [future.result() for future in futures]
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:

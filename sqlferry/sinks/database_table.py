@@ -9,12 +9,14 @@ from contextlib import ExitStack, contextmanager
 from enum import StrEnum
 from typing import TYPE_CHECKING
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from sqlferry.errors import IncompleteLoadError
 from sqlferry.functions.json_text import NESTED_TYPES
+from sqlferry.operators.fitting import UTF16_LENGTH
 from sqlferry.operators.frames import tap
 from sqlferry.runtime import unique_name
 from sqlferry.sinks.base import Table
@@ -33,7 +35,8 @@ _LOAD_LOG_SCHEMA = T.StructType().add("target", T.VarcharType(64), False).add("l
 # The SQLSTATE codes for a missing table or schema in MySQL, PostgreSQL, SQL Server and Derby.
 _MISSING_TABLE_STATES = {"42S02", "42P01", "S0002", "42X05", "42Y07"}
 
-# The java.sql.Types codes of CHAR, VARCHAR, NCHAR and NVARCHAR, and a length beyond which text counts as unbounded.
+# The java.sql.Types codes of TINYINT and SMALLINT, which Spark may widen, and of CHAR, VARCHAR, NCHAR and NVARCHAR.
+_SMALL_INTEGER_CODES = {-6: T.ByteType(), 5: T.ShortType()}
 _BOUNDED_TEXT_CODES = {1, 12, -15, -9}
 _UNBOUNDED_LENGTH = 2**30 - 1
 
@@ -79,17 +82,11 @@ class DatabaseTable(Table):
         return True
 
     def schema(self) -> T.StructType:
-        fields = []
         scanned = self.database.scan(Relation(self.name)).schema
         with self.database.transaction() as connection:
             result = connection.createStatement().executeQuery(f"SELECT * FROM {self._address} WHERE 1 = 0")
             described = result.getMetaData()
-            for number, field in enumerate(scanned, start=1):
-                data_type, metadata, length = field.dataType, {}, described.getPrecision(number)
-                if described.getColumnType(number) in _BOUNDED_TEXT_CODES and 0 < length < _UNBOUNDED_LENGTH:
-                    data_type, metadata = T.VarcharType(length), {"utf16_length": self.dialect.counts_utf16_units}
-                fields.append(T.StructField(field.name, data_type, bool(described.isNullable(number)), metadata))
-        return T.StructType(fields)
+            return T.StructType([self._constrained(field, described, no) for no, field in enumerate(scanned, start=1)])
 
     def read(self) -> DataFrame:
         return self.database.read(self.name)
@@ -101,13 +98,23 @@ class DatabaseTable(Table):
         """Create the table. Any database table can track loads, because they are recorded in a table of their own."""
         self.database.execute(self.dialect.create_table(self._address, schema), *self._forget_loads())
 
+    def _constrained(self, field: T.StructField, described: JavaObject, number: int) -> T.StructField:
+        """Spark's view of a column, with the limits that only the result set's own metadata knows."""
+        code, length = described.getColumnType(number), described.getPrecision(number)
+        data_type = field.dataType
+        if code in _BOUNDED_TEXT_CODES and 0 < length < _UNBOUNDED_LENGTH:
+            data_type = T.VarcharType(length)
+        elif code in _SMALL_INTEGER_CODES and isinstance(data_type, T.IntegralType) and described.isSigned(number):
+            data_type = _SMALL_INTEGER_CODES[code]
+        metadata = {UTF16_LENGTH: self.dialect.counts_utf16_units}
+        return T.StructField(field.name, data_type, bool(described.isNullable(number)), metadata)
+
     def _as_stored(self, schema: T.StructType) -> T.StructType:
-        return T.StructType(
-            [
-                T.StructField(f.name, T.StringType(), f.nullable) if isinstance(f.dataType, NESTED_TYPES) else f
-                for f in schema
-            ]
-        )
+        stored = T.StructType()
+        for field in schema:
+            data_type = T.StringType() if isinstance(field.dataType, NESTED_TYPES) else field.dataType
+            stored.add(field.name, data_type, field.nullable)
+        return stored
 
     def _add_columns(self, schema: T.StructType) -> None:
         definitions = map(self.dialect.column_definition, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections import Counter
 from pathlib import Path
@@ -10,6 +12,7 @@ import duckdb
 import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import spark_partition_id
 
 
 def plain(value):
@@ -58,3 +61,16 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str, tolerance: floa
             assert list(row) == [pytest.approx(v, abs=tolerance) if isinstance(v, float) else v for v in expected_row]
     else:
         assert_same_rows(actual, expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage handles."""
+    sizes = Counter(row[0] for row in rows.select(spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
