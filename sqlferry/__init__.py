@@ -7,7 +7,7 @@ from sqlferry.sinks.base import Table
 from sqlferry.sinks.database_table import Commit
 from sqlferry.sinks.partitioning import Partitioning
 from sqlferry.sinks.writing import CreateDisposition, WriteDisposition, write
-from sqlferry.sources.base import ONE_SPLIT, Relation, Source, Splitting
+from sqlferry.sources.base import ONE_SPLIT, Relation, Source, Splitting, Store
 from sqlferry.sources.database import Database
 from sqlferry.sources.folder import ParquetFolder
 from sqlferry.sources.warehouse import Warehouse
@@ -23,6 +23,7 @@ __all__ = [
     "Relation",
     "Source",
     "Splitting",
+    "Store",
     "Table",
     "Warehouse",
     "WriteDisposition",

@@ -36,5 +36,5 @@ def first_label(checks: Iterable[Check]) -> Column:
 
 def all_labels(checks: Iterable[Check]) -> Column:
     """The labels of all checks that apply, in order, as an array."""
-    labels = [F.when(applies, label) for label, applies in checks]
-    return F.array_compact(F.array(*labels).cast("array<string>"))
+    labels = [F.when(applies, label).otherwise("") for label, applies in checks]
+    return F.array_remove(F.array(*labels).cast("array<string>"), "")

@@ -8,6 +8,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from sqlferry.errors import SchemaMismatchError
 
 Names = str | Sequence[str]
 
@@ -40,6 +43,14 @@ def columns(names: Names) -> list[Column]:
     return [column(name) for name in as_list(names)]
 
 
+def find_field(schema: StructType, name: str) -> StructField:
+    """The field with this name, or else one whose name differs only in case."""
+    matches = [field for field in schema if field.name.lower() == name.lower()]
+    if not matches:
+        raise SchemaMismatchError(f"There is no column {name!r} among {schema.names}")
+    return min(matches, key=lambda field: field.name != name)
+
+
 def hashed_name(name: str) -> str:
     """A lower-case identifier that resembles ``name`` and differs for every distinct ``name``."""
     stem = re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_")[:40]

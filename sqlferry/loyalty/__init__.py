@@ -1,8 +1,8 @@
 """Ready-made jobs for the tables of a loyalty scheme, and worked examples of the library.
 
 Every job takes a session and the ``location`` of the source tables, a folder of Parquet tables or a JDBC URL, and
-returns a DataFrame. A job that writes does so in a new warehouse database under ``spark.checkpoint.dir`` and returns
-what it reads back from there.
+returns a DataFrame. A job that writes returns what it reads back from its targets. They lie in its ``store``, by
+default a new warehouse database under ``spark.checkpoint.dir``.
 
 ``queries/`` holds the SQL that jobs send to their source. ``expected/`` states in DuckDB's SQL what a job returns.
 """

@@ -15,10 +15,12 @@ from sqlferry.operators.changes import change_history
 from sqlferry.operators.frames import labelled_union, literal_frame
 from sqlferry.operators.json_rows import JSON_KEY
 from sqlferry.operators.profile import per_column, profile_columns
+from sqlferry.operators.renames import match_renamed_columns, undo_renames
 from sqlferry.plans import incremental, ingest
 from sqlferry.schema import REPEATED, REQUIRED, Field
 from sqlferry.sinks.idempotent import insert_new_contents, insert_new_copies
 from sqlferry.sinks.writing import REASON, WriteDisposition, append_valid_rows, write
+from sqlferry.sources.base import Store
 from sqlferry.sources.inventory import open_source
 from sqlferry.sources.warehouse import Warehouse
 
@@ -50,9 +52,9 @@ REDEMPTION_FIELDS = (
 VOUCHER_LENGTH = 8
 
 
-def write_if_empty(spark: SparkSession, location: str) -> DataFrame:
+def write_if_empty(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Fill a new table from the ledger, with the replica as a fallback that is refused unless the table stayed empty."""
-    source, target = open_source(spark, location), Warehouse.scratch(spark).table(tables.LEDGER)
+    source, target = open_source(spark, location), (store or Warehouse.scratch(spark)).table("initial_ledger")
     ledger = source.read(tables.LEDGER)
     target.create_if_missing(ledger.schema)
     write(ledger, target, write_disposition=WriteDisposition.WRITE_EMPTY)
@@ -63,40 +65,42 @@ def write_if_empty(spark: SparkSession, location: str) -> DataFrame:
     return target.read()
 
 
-def write_skip_invalid(spark: SparkSession, location: str) -> DataFrame:
+def write_skip_invalid(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load the entries that fit a table with narrower columns. Returns every entry as inserted or rejected."""
-    warehouse = Warehouse.scratch(spark)
-    target, rejects = warehouse.table("narrow_entries"), warehouse.table("rejected_entries")
+    store = store or Warehouse.scratch(spark)
+    target, rejects = store.table("narrow_entries"), store.table("rejected_entries")
     entries = open_source(spark, location).read(tables.LEDGER).select(NARROW_ENTRY_SCHEMA.names)
-    target.create(NARROW_ENTRY_SCHEMA)
+    if not target.exists():
+        target.create(NARROW_ENTRY_SCHEMA)
     append_valid_rows(entries, target, rejects, reason_names={"null_user_id": "null_user"})
     fates = labelled_union("outcome", {"rejected": rejects.read(), "inserted": target.read()})
     return fates.select("entry_id", "outcome", F.col(REASON).alias("reason"), "user_id", "points", "amount", "note")
 
 
-def write_idempotent_by_content(spark: SparkSession, location: str) -> DataFrame:
+def write_idempotent_by_content(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load each distinct redemption once, by its content, and then retry the whole load, which adds nothing."""
     lines = open_source(spark, location).read(tables.REDEMPTIONS)
     contents = lines.select("redemption_id", "user_id", "voucher", "points", "amount", "redeemed_epoch")
-    target = Warehouse.scratch(spark).table("redemption_texts")
+    target = (store or Warehouse.scratch(spark)).table("redemption_texts")
     insert_new_contents(contents, target)
     insert_new_contents(contents, target)
     return target.read()
 
 
-def write_with_row_ids(spark: SparkSession, location: str) -> DataFrame:
+def write_with_row_ids(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load the keyless replica, true repeats included, and then retry it in another order, which adds nothing."""
     replica = open_source(spark, location).read(tables.REPLICA)
-    target = Warehouse.scratch(spark).table(tables.REPLICA)
+    target = (store or Warehouse.scratch(spark)).table("identified_replica")
     insert_new_copies(replica, target)
     insert_new_copies(replica.sortWithinPartitions(F.desc("entry_id")), target)
     return target.read().select("entry_id", "loaded_at", "copy_no", "row_id", "user_id", "points")
 
 
-def write_back_balances(spark: SparkSession, location: str) -> DataFrame:
+def write_back_balances(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Total the ledger per account on the cluster and replace the rows of the operational balances table."""
-    source, target = open_source(spark, location), Warehouse.scratch(spark).table("balances")
-    target.create(T.StructType.fromDDL(BALANCE_SCHEMA))
+    source, target = open_source(spark, location), (store or Warehouse.scratch(spark)).table("balances")
+    if not target.exists():
+        target.create(T.StructType.fromDDL(BALANCE_SCHEMA))
     is_settled = F.col("settled").eqNullSafe(True)
     totals = (
         source.read(tables.LEDGER)
@@ -114,27 +118,27 @@ def write_back_balances(spark: SparkSession, location: str) -> DataFrame:
     return target.read()
 
 
-def load_staged_rows(spark: SparkSession, location: str) -> DataFrame:
+def load_staged_rows(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Type and validate the delivered redemptions, quarantine bad lines, and keep each redemption's last resend."""
-    warehouse = Warehouse.scratch(spark)
-    target = warehouse.table("redemptions")
+    store = store or Warehouse.scratch(spark)
+    target = store.table("redemptions")
     ingest.load_staged_lines(
         open_source(spark, location).read(tables.REDEMPTIONS),
         REDEMPTION_FIELDS,
         key="redemption_id",
         arrival="line_id",
         target=target,
-        quarantine=warehouse.table("invalid_lines"),
+        quarantine=store.table("invalid_lines"),
         checks=[("voucher_length", F.length("voucher") > VOUCHER_LENGTH)],
     )
     return target.read()
 
 
-def load_json_messages_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
+def load_json_messages_to_warehouse(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load the messages into a table with a detected schema. Returns each column's type and how full it is."""
-    warehouse = Warehouse.scratch(spark)
-    target, messages = warehouse.table("messages"), open_source(spark, location).read(tables.MESSAGES)
-    schema = ingest.load_json_objects(messages, "payload", target, warehouse.table("malformed_messages"))
+    store = store or Warehouse.scratch(spark)
+    target, messages = store.table("messages"), open_source(spark, location).read(tables.MESSAGES)
+    schema = ingest.load_json_objects(messages, "payload", target, store.table("malformed_messages"))
     if not schema.fields:
         return literal_frame(spark, [], "field_name string, field_type string, filled_rows bigint, table_rows bigint")
 
@@ -151,11 +155,11 @@ def load_json_messages_to_warehouse(spark: SparkSession, location: str) -> DataF
     return per_column(target.read(), schema.names, describe).drop("column_name")
 
 
-def load_batches_with_new_columns(spark: SparkSession, location: str) -> DataFrame:
+def load_batches_with_new_columns(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load all polled records into one table that gains each new column. Returns each column's history and fill."""
-    warehouse = Warehouse.scratch(spark)
-    target, batches = warehouse.table("polled_balances"), open_source(spark, location).read(tables.BATCHES)
-    stored_as = ingest.load_fetched_batches(batches, target, warehouse.table("short_records"))
+    store = store or Warehouse.scratch(spark)
+    target, batches = store.table("polled_balances"), open_source(spark, location).read(tables.BATCHES)
+    stored_as = ingest.load_fetched_batches(batches, target, store.table("short_records"))
     figures = "column_name string, filled_rows bigint, distinct_values bigint, table_rows bigint"
     measured = literal_frame(spark, [], figures)
     if stored_as:
@@ -167,27 +171,36 @@ def load_batches_with_new_columns(spark: SparkSession, location: str) -> DataFra
     return named.groupBy("column_name").agg(F.min("fetched_at").alias("first_fetched_at")).join(measured, "column_name")
 
 
-def consolidate_shards(spark: SparkSession, location: str) -> DataFrame:
-    """Merge what was polled from all shards into one table with each user's latest tier and balance."""
-    batches = open_source(spark, location).read(tables.BATCHES)
-    target = Warehouse.scratch(spark).table("latest_balances")
+def _consolidate(batches: DataFrame, store: Store | None) -> DataFrame:
+    target = (store or Warehouse.scratch(batches.sparkSession)).table("latest_balances")
     ingest.consolidate_batches(batches, "user_id", ["tier", "balance"], "shard", ["fetched_at", "batch_id"], target)
     return target.read().drop("batch_id").withColumnRenamed("source_count", "shard_count")
 
 
-def extract_since_watermark(spark: SparkSession, location: str) -> DataFrame:
+def consolidate_shards(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
+    """Merge what was polled from all shards into one table with each user's latest tier and balance."""
+    return _consolidate(open_source(spark, location).read(tables.BATCHES), store)
+
+
+def consolidate_shards_across_renames(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
+    """Like ``consolidate_shards``, but a shard that renamed a column keeps supplying it instead of nulls."""
+    batches = open_source(spark, location).read(tables.BATCHES)
+    return _consolidate(undo_renames(batches, match_renamed_columns(batches, "shard", "fetched_at"), "shard"), store)
+
+
+def extract_since_watermark(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Extract the entries that changed after the replica's last change, then poll again from the saved watermark."""
-    source, warehouse = open_source(spark, location), Warehouse.scratch(spark)
+    source, store = open_source(spark, location), store or Warehouse.scratch(spark)
     ledger, change_time = source.read(tables.LEDGER), tables.LEDGER_CHANGE_TIME
-    target, watermarks = warehouse.table("recent_entries"), warehouse.table("watermarks")
+    target, watermarks = store.table("recent_entries"), store.table("watermarks")
     incremental.extract_since_watermark(ledger, change_time, target, watermarks, source.read(tables.REPLICA))
     incremental.extract_since_watermark(ledger, change_time, target, watermarks)
     return target.read()
 
 
-def build_change_history(spark: SparkSession, location: str) -> DataFrame:
+def build_change_history(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Publish every version of every entry, with its period of validity, from the ledger and its change feed."""
-    source, target = open_source(spark, location), Warehouse.scratch(spark).table("entry_history")
+    source, target = open_source(spark, location), (store or Warehouse.scratch(spark)).table("entry_history")
     history = change_history(
         source.read(tables.LEDGER),
         source.read(tables.CHANGES),

@@ -1,42 +1,51 @@
 -- Each entry with its position and balance in its user's history.
 --
--- One window per user would put the shared walk-in account in a single task. So the history is totalled in three
--- tiers, and no window sees more than the entries of one instant and block of ids, the instants of one day, or the
--- days of one user.
+-- One window per user would put the shared walk-in account in a single task. So the busy users, of whom there are
+-- fewer than 1000, are totalled in three tiers. No window then sees more than the entries of one instant and block of
+-- ids, the instants of one day, or the days of one user.
 WITH entries AS (
-    SELECT entry_id, user_id, created_at, points,
-           CAST(created_at AS DATE) AS created_on,
-           shiftright(entry_id, 12) AS id_block
-    FROM points_ledger
-    WHERE user_id IS NOT NULL
+    SELECT entry_id, user_id, created_at, points FROM points_ledger WHERE user_id IS NOT NULL
 ),
-instants AS (
-    SELECT user_id, created_on, created_at, id_block, count(*) AS entries, sum(coalesce(points, 0)) AS points
-    FROM entries
-    GROUP BY user_id, created_on, created_at, id_block
+busy_users AS (
+    SELECT user_id FROM entries GROUP BY user_id HAVING 1000 * count(*) > (SELECT count(*) FROM points_ledger)
+),
+busy_entries AS (
+    SELECT /*+ BROADCAST(busy_users) */ *, CAST(created_at AS DATE) AS created_on, shiftright(entry_id, 12) AS id_block
+    FROM entries LEFT SEMI JOIN busy_users USING (user_id)
 ),
 day_openings AS (
-    SELECT user_id, created_on,
-           (sum(entries) OVER so_far) - entries AS entries_before,
-           (sum(points) OVER so_far) - points AS points_before
-    FROM (
-        SELECT user_id, created_on, sum(entries) AS entries, sum(points) AS points
-        FROM instants
-        GROUP BY user_id, created_on
-    )
-    WINDOW so_far AS (PARTITION BY user_id ORDER BY created_on ROWS UNBOUNDED PRECEDING)
+    SELECT user_id, created_on, sum(entries) OVER earlier AS entries_before, sum(points) OVER earlier AS points_before
+    FROM (SELECT user_id, created_on, count(*) AS entries, sum(points) AS points FROM busy_entries GROUP BY ALL)
+    WINDOW earlier AS (PARTITION BY user_id ORDER BY created_on ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+instants AS (
+    SELECT user_id, created_on, created_at, id_block, count(*) AS entries, sum(points) AS points
+    FROM busy_entries
+    GROUP BY ALL
 ),
 instant_openings AS (
-    SELECT user_id, created_at, id_block,
-           entries_before + (sum(entries) OVER so_far) - entries AS entries_before,
-           points_before + (sum(points) OVER so_far) - points AS points_before
-    FROM instants
-    JOIN day_openings USING (user_id, created_on)
-    WINDOW so_far AS (PARTITION BY user_id, created_on ORDER BY created_at, id_block ROWS UNBOUNDED PRECEDING)
+    SELECT /*+ MERGE(day_openings) */ user_id, created_at, id_block,
+           zeroifnull(entries_before) + zeroifnull(sum(entries) OVER earlier) AS entries_before,
+           zeroifnull(points_before) + zeroifnull(sum(points) OVER earlier) AS points_before
+    FROM instants JOIN day_openings USING (user_id, created_on)
+    WINDOW earlier AS (
+        PARTITION BY user_id, created_on ORDER BY created_at, id_block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+),
+busy_balances AS (
+    SELECT /*+ MERGE(instant_openings) */ entry_id, user_id, created_at, points,
+           entries_before + count(*) OVER so_far AS entry_no,
+           points_before + zeroifnull(sum(points) OVER so_far) AS balance
+    FROM busy_entries JOIN instant_openings USING (user_id, created_at, id_block)
+    WINDOW so_far AS (PARTITION BY user_id, created_at, id_block ORDER BY entry_id ROWS UNBOUNDED PRECEDING)
+),
+other_balances AS (
+    SELECT /*+ BROADCAST(busy_users) */ entry_id, user_id, created_at, points,
+           count(*) OVER so_far AS entry_no,
+           zeroifnull(sum(points) OVER so_far) AS balance
+    FROM entries LEFT ANTI JOIN busy_users USING (user_id)
+    WINDOW so_far AS (PARTITION BY user_id ORDER BY created_at, entry_id ROWS UNBOUNDED PRECEDING)
 )
-SELECT entry_id, user_id, created_at, points,
-       entries_before + count(*) OVER so_far AS entry_no,
-       points_before + sum(coalesce(points, 0)) OVER so_far AS balance
-FROM entries
-JOIN instant_openings USING (user_id, created_at, id_block)
-WINDOW so_far AS (PARTITION BY user_id, created_at, id_block ORDER BY entry_id ROWS UNBOUNDED PRECEDING);
+SELECT * FROM busy_balances
+UNION ALL
+SELECT * FROM other_balances;

@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlferry.loyalty.tables import ACCOUNTS, LEDGER, MERCHANTS
 from sqlferry.operators import hierarchy
 from sqlferry.operators.frames import labelled_union
-from sqlferry.plans.related import ForeignKey, RelatedTable, copy_sample, linked_rows, migrate_related
+from sqlferry.plans.related import ForeignKey, RelatedTable, copy_sample, count_orphans, linked_rows, migrate_related
+from sqlferry.runtime import run_together
 from sqlferry.sinks.writing import REASON
+from sqlferry.sources.base import Source, Store
 from sqlferry.sources.inventory import open_source
 from sqlferry.sources.warehouse import Warehouse
 
 
-def migrate_related_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Load merchants, accounts with an email, and entries whose parents loaded. Returns each row's fate."""
-    source, accepted, rejected = open_source(spark, location), Warehouse.scratch(spark), Warehouse.scratch(spark, "rejects")
+def _related_tables(source: Source) -> dict[str, RelatedTable]:
     links = [ForeignKey("user_id", ACCOUNTS), ForeignKey("merchant_id", MERCHANTS)]
-    tables = {
+    return {
         MERCHANTS: RelatedTable(source.read(MERCHANTS), "merchant_id"),
         ACCOUNTS: RelatedTable(source.read(ACCOUNTS), "user_id", required=["email"]),
         LEDGER: RelatedTable(source.read(LEDGER), "entry_id", foreign_keys=links),
     }
-    migrate_related(tables, accepted.table, rejected.table)
+
+
+def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+    """For each foreign key, the referrer's included, how many rows a target that enforces it would refuse."""
+    tables = _related_tables(open_source(spark, location))
+    tables[ACCOUNTS] = replace(tables[ACCOUNTS], foreign_keys=[ForeignKey("referred_by", ACCOUNTS)])
+    return count_orphans(tables)
+
+
+def migrate_related_tables(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
+    """Load merchants, accounts with an email, and entries whose parents loaded. Returns each row's fate."""
+    store, tables = store or Warehouse.scratch(spark), _related_tables(open_source(spark, location))
+    targets = {name: store.table(f"migrated_{name}") for name in tables}
+    rejects = {name: store.table(f"rejected_{name}") for name in tables}
+    migrate_related(tables, targets.get, rejects.get)
 
     def fates(name: str) -> DataFrame:
-        rows = accepted.read(name).unionByName(rejected.read(name), allowMissingColumns=True)
-        reason = F.col(REASON)
-        return rows.select(F.col(tables[name].key).alias("row_id"), reason.isNull().alias("loaded"), reason.alias("reason"))
+        rows = targets[name].read().unionByName(rejects[name].read(), allowMissingColumns=True)
+        return rows.select(tables[name].key, F.col(REASON).isNull(), REASON).toDF("row_id", "loaded", "reason")
 
     return labelled_union("table_name", {name: fates(name) for name in tables})
 
@@ -38,26 +53,31 @@ def order_self_referencing_load(spark: SparkSession, location: str) -> DataFrame
     return hierarchy.load_waves(open_source(spark, location).read(ACCOUNTS), "user_id", "referred_by")
 
 
-def extract_referential_subset(spark: SparkSession, location: str) -> DataFrame:
+def extract_referential_subset(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Extract the platinum accounts with their chains of referrers, all their entries and those entries' merchants."""
-    source, extract = open_source(spark, location), Warehouse.scratch(spark)
-    accounts = source.read(ACCOUNTS)
-    chosen = hierarchy.ancestors(accounts, "user_id", "referred_by", start=F.col("tier") == "platinum")
-    extract.table(ACCOUNTS).recreate(linked_rows(accounts, chosen, "user_id"))
-    extract.table(LEDGER).recreate(linked_rows(source.read(LEDGER), chosen, "user_id"))
-    extract.table(MERCHANTS).recreate(linked_rows(source.read(MERCHANTS), extract.read(LEDGER), "merchant_id"))
+    source, store = open_source(spark, location), store or Warehouse.scratch(spark)
+    accounts, entries, merchants = (store.table(f"subset_{name}") for name in (ACCOUNTS, LEDGER, MERCHANTS))
+    all_accounts = source.read(ACCOUNTS)
+    chosen = hierarchy.ancestors(all_accounts, "user_id", "referred_by", start=F.col("tier") == "platinum")
+    run_together(
+        spark,
+        lambda: accounts.recreate(linked_rows(all_accounts, chosen, "user_id")),
+        lambda: entries.recreate(linked_rows(source.read(LEDGER), chosen, "user_id")),
+    )
+    merchants.recreate(linked_rows(source.read(MERCHANTS), entries.read(), "merchant_id"))
     contents = {
-        ACCOUNTS: extract.read(ACCOUNTS).join(chosen, "user_id").select(F.col("user_id").alias("row_id"), "distance"),
-        LEDGER: extract.read(LEDGER).select(F.col("entry_id").alias("row_id")),
-        MERCHANTS: extract.read(MERCHANTS).select(F.col("merchant_id").alias("row_id")),
+        ACCOUNTS: accounts.read().join(chosen, "user_id").select(F.col("user_id").alias("row_id"), "distance"),
+        LEDGER: entries.read().select(F.col("entry_id").alias("row_id")),
+        MERCHANTS: merchants.read().select(F.col("merchant_id").alias("row_id")),
     }
     return labelled_union("table_name", contents)
 
 
-def sample_accounts_with_entries(spark: SparkSession, location: str) -> DataFrame:
+def sample_accounts_with_entries(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Fill a test database with a repeatable tenth of the accounts and all their entries; returns their totals."""
-    source, sample = open_source(spark, location), Warehouse.scratch(spark)
-    targets = sample.table(ACCOUNTS), sample.table(LEDGER)
-    copy_sample(source.read(ACCOUNTS), source.read(LEDGER), "user_id", 0.1, targets)
-    totals = sample.read(LEDGER).groupBy("user_id").agg(F.count("*").alias("entry_count"), F.sum("points").alias("points_sum"))
-    return sample.read(ACCOUNTS).select("user_id").join(totals, "user_id", "left").fillna(0)
+    source, store = open_source(spark, location), store or Warehouse.scratch(spark)
+    accounts, entries = (store.table(f"sample_{name}") for name in (ACCOUNTS, LEDGER))
+    copy_sample(source.read(ACCOUNTS), source.read(LEDGER), "user_id", 0.1, (accounts, entries))
+    figures = F.count("*").alias("entry_count"), F.sum("points").alias("points_sum")
+    totals = entries.read().groupBy("user_id").agg(*figures)
+    return accounts.read().select("user_id").join(totals, "user_id", "left").fillna(0)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import unicodedata
+from collections.abc import Callable, Mapping, Sequence
 from importlib import resources
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,19 +14,24 @@ from pyspark.sql.types import StructType
 
 from sqlferry.functions.names import hashed_name
 from sqlferry.loyalty.tables import ACCOUNTS, LEDGER, MERCHANTS, query_file
-from sqlferry.operators.frames import labelled_union, literal_frame
+from sqlferry.operators.frames import labelled_union, literal_frame, tap
 from sqlferry.operators.joins import enrich
-from sqlferry.operators.steps import pseudonymize
+from sqlferry.operators.steps import map_rows, pseudonymize
 from sqlferry.plans import migration, nested
 from sqlferry.plans.fan_out import copy_to_targets, route_rows
 from sqlferry.plans.snapshot import snapshot, snapshot_tables
 from sqlferry.runtime import new_folder, shuffle_partitions
+from sqlferry.sinks.base import Table
 from sqlferry.sinks.json_lines import write_json_lines
+from sqlferry.sources.base import Store
+from sqlferry.sources.database import Database
 from sqlferry.sources.dialects import dialect_named
 from sqlferry.sources.inventory import open_source
 from sqlferry.sources.json_lines import read_json_lines
 from sqlferry.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SALES_TABLES = ("lineitem", "orders", "part", "customer", "supplier", "nation", "region")
 
 # The ledger as a consumer without a schema sees it in JSON: decimals, bytes and times are strings.
@@ -33,68 +42,95 @@ EXPORTED_LEDGER_SCHEMA = (
 )
 
 
-def snapshot_table_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
-    """Copy the accounts, nested columns and all, into a new warehouse table."""
-    target = Warehouse.scratch(spark).table(ACCOUNTS)
+def snapshot_table_to_warehouse(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
+    """Copy the accounts, nested columns and all, into a warehouse table."""
+    target = (store or Warehouse.scratch(spark)).table("accounts_snapshot")
     snapshot(open_source(spark, location), target, table=ACCOUNTS)
     return target.read()
 
 
-def snapshot_sql_file_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
+def snapshot_sql_file_to_warehouse(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Publish the accounts that never redeemed, from a query that is kept in a file."""
-    target = Warehouse.scratch(spark).table("accounts_without_redemptions")
+    target = (store or Warehouse.scratch(spark)).table("accounts_without_redemptions")
     with resources.as_file(query_file("accounts_without_redemptions")) as path:
         snapshot(open_source(spark, location), target, sql_url=str(path))
     return target.read()
 
 
-def snapshot_many_tables(spark: SparkSession, location: str) -> DataFrame:
+def snapshot_many_tables(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Snapshot the seven tables of the sales database and return the manifest."""
-    warehouse = Warehouse.scratch(spark)
-    manifest = warehouse.table("manifest")
-    snapshot_tables(open_source(spark, location), SALES_TABLES, warehouse, manifest)
+    store = store or Warehouse.scratch(spark)
+    manifest = store.table("manifest")
+    snapshot_tables(open_source(spark, location), SALES_TABLES, store, manifest)
     return manifest.read()
 
 
-def copy_to_two_databases(spark: SparkSession, location: str) -> DataFrame:
-    """Read the ledger once, replace its user ids by hashes, and append it to a table in each of two databases."""
+def copy_to_two_databases(spark: SparkSession, location: str, targets: Mapping[str, Table] | None = None) -> DataFrame:
+    """Read the ledger once, replace its user ids by hashes, and append it to a table in each of two databases.
+
+    For real databases pass ``targets`` such as ``{"first": mysql.table("entries", batch_size=500), ...}``.
+    """
     ledger = open_source(spark, location).read(LEDGER)
     entries = ledger.select("entry_id", "user_id", "entry_type", "points", "amount", "note", "created_at")
-    targets = {name: Warehouse.scratch(spark, name).table("entries") for name in ("first", "second")}
+    targets = targets or {name: Warehouse.scratch(spark, name).table(name) for name in ("first", "second")}
     for target in targets.values():
         target.create_if_missing(pseudonymize(entries, "user_id").schema)
     copy_to_targets(entries, list(targets.values()), pseudonymize, "user_id")
     return labelled_union("target", {name: target.read() for name, target in targets.items()})
 
 
-def export_query_to_json_files(spark: SparkSession, location: str) -> DataFrame:
+def normalize_receipts_in_transit(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
+    """Copy the receipt numbers through a Python step that adds ``receipt_key``, one spelling for all variants.
+
+    Tills type the same number in other case, padded, or in full-width letters. Folding the last needs Unicode
+    normalisation, for which Spark has no function.
+    """
+
+    def with_key(row: dict[str, Any], form: str) -> dict[str, Any]:
+        receipt = row["receipt_no"]
+        return row | {"receipt_key": receipt and unicodedata.normalize(form, receipt).strip().upper()}
+
+    receipts = open_source(spark, location).read(LEDGER).select("entry_id", "receipt_no")
+    keyed = map_rows(receipts, with_key, "NFKC", schema="entry_id bigint, receipt_no string, receipt_key string")
+    passing, observation = tap(keyed, respelled=F.count_if(F.col("receipt_key") != F.col("receipt_no")))
+    target = (store or Warehouse.scratch(spark)).table("receipt_keys")
+    target.recreate(passing)
+    log.info("Copied receipts: %s", observation.get)
+    return target.read()
+
+
+def export_query_to_json_files(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Export the ledger as JSON lines, one file per shuffle partition, and return the lines parsed back."""
-    folder = new_folder(spark, "export")
+    folder = folder or new_folder(spark, "export")
     ledger = open_source(spark, location).read(query="SELECT * FROM points_ledger")
     write_json_lines(ledger, folder, shards=shuffle_partitions(spark), metrics={"points": F.sum("points")})
     return read_json_lines(spark, folder, StructType.fromDDL(EXPORTED_LEDGER_SCHEMA))
 
 
-def copy_across_dialects(spark: SparkSession, location: str) -> DataFrame:
-    """Rehearse moving the ledger to MySQL, PostgreSQL and SQL Server.
+def copy_across_dialects(spark: SparkSession, location: str, databases: Sequence[Database] = ()) -> DataFrame:
+    """Move the ledger to each of ``databases``, or without any, rehearse that for MySQL, PostgreSQL and SQL Server.
 
-    Returns one row per dialect and column, with the column's definition there or the reason for refusing it. For
-    each dialect that refuses nothing, the ledger is loaded into a warehouse table with the planned widths, which
-    stands in for the server; ``copied_rows`` is read back from it.
+    Returns one row per dialect and column, with the column's definition there or the reason for refusing it, and the
+    ``copied_rows`` read back from the target. A dialect that refuses a column gets no rows. In a rehearsal, a
+    warehouse table with the planned widths stands in for each server.
     """
-    warehouse = Warehouse.scratch(spark)
-    targets = {warehouse.table(name): dialect_named(name) for name in ("mysql", "postgresql", "sqlserver")}
+    targets = {database.table("migrated_ledger"): database.dialect for database in databases}
+    if not targets:
+        warehouse = Warehouse.scratch(spark)
+        targets = {warehouse.table(name): dialect_named(name) for name in ("mysql", "postgresql", "sqlserver")}
     plans = migration.migrate_table(open_source(spark, location).read(LEDGER), targets, skip_refused=True)
     report = []
     for target, dialect in targets.items():
-        copied = target.read().count() if target.exists() else 0
+        copied = 0 if any(plan.refusal for plan in plans[target]) else target.read().count()
         for number, plan in enumerate(plans[target], start=1):
             report.append((dialect.name, number, plan.field.name, plan.definition, plan.refusal, copied))
     schema = "dialect string, column_no int, column_name string, definition string, refusal string, copied_rows bigint"
     return literal_frame(spark, report, schema)
 
 
-def join_across_databases(spark: SparkSession, location: str, accounts_location: str | None = None) -> DataFrame:
+def join_across_databases(
+    spark: SparkSession, location: str, accounts_location: str | None = None, store: Store | None = None
+) -> DataFrame:
     """Publish the ledger with each entry's account and merchant. The accounts may live in another source."""
     sales, members = open_source(spark, location), open_source(spark, accounts_location or location)
     found = F.lit(True)
@@ -104,33 +140,39 @@ def join_across_databases(spark: SparkSession, location: str, accounts_location:
 
     flags = [F.col(flag).isNotNull().alias(flag) for flag in ("user_found", "merchant_found")]
     wide = enrich(entries, {"user_id": accounts, "merchant_id": merchants})
-    target = Warehouse.scratch(spark).table("wide_ledger")
+    target = (store or Warehouse.scratch(spark)).table("wide_ledger")
     target.recreate(wide.select(*entries.columns, "tier", "city", "merchant_name", "sector", *flags))
     return target.read()
 
 
-def route_rows_to_shards(spark: SparkSession, location: str) -> DataFrame:
+def route_rows_to_shards(
+    spark: SparkSession, location: str, open_shard: Callable[[str], Store] | None = None
+) -> DataFrame:
     """Spread the ledger over one database per shard, each entry going to its merchant's home or to ``unrouted``."""
+
+    def open_target(shard: str) -> Table:
+        return (open_shard(shard) if open_shard else Warehouse.scratch(spark, hashed_name(shard))).table("entries")
+
     source = open_source(spark, location)
     homes = source.read(MERCHANTS).select("merchant_id", "home_shard")
     entries = enrich(source.read(LEDGER), {"merchant_id": homes}).fillna({"home_shard": "unrouted"})
-    targets = route_rows(entries, "home_shard", lambda name: Warehouse.scratch(spark, hashed_name(name)).table(LEDGER))
-    stored = {name: target.read() for name, target in targets.items()} or {"unrouted": entries.limit(0)}
-    return labelled_union("target", stored).select("entry_id", "target", "merchant_id", "user_id", "points", "created_at")
+    stored = {name: target.read() for name, target in route_rows(entries, "home_shard", open_target).items()}
+    routed = labelled_union("target", stored or {"unrouted": entries.limit(0)})
+    return routed.select("entry_id", "target", "merchant_id", "user_id", "points", "created_at")
 
 
-def copy_nested_as_json_columns(spark: SparkSession, location: str) -> DataFrame:
+def copy_nested_as_json_columns(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Store profiles and tags as JSON text in a flat table, and return them decoded again."""
     accounts = open_source(spark, location).read(ACCOUNTS).select("user_id", "profile", "tags")
-    target = Warehouse.scratch(spark).table("flat_accounts")
+    target = (store or Warehouse.scratch(spark)).table("flat_accounts")
     nested.write_nested_as_json(accounts, target)
     return nested.read_json_as_nested(target, accounts.schema)
 
 
-def split_nested_into_tables(spark: SparkSession, location: str) -> DataFrame:
+def split_nested_into_tables(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Store the accounts as a parent table and a child table of tags, and return the two joined."""
-    warehouse = Warehouse.scratch(spark)
-    parent, child = warehouse.table("accounts"), warehouse.table("account_tags")
+    store = store or Warehouse.scratch(spark)
+    parent, child = store.table("account_profiles"), store.table("account_tags")
     accounts = open_source(spark, location).read(ACCOUNTS)
     chosen = accounts.select("user_id", "profile.full_name", "profile.city", "profile.balance", "tags")
     nested.split_into_tables(chosen, "user_id", parent, {"tags": nested.ChildTable(child, "tag")})

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from sqlferry.errors import SchemaMismatchError
 from sqlferry.functions.json_text import FLOATING_TYPES, NESTED_TYPES, has_non_finite, to_json_text
 from sqlferry.functions.logic import Check
-from sqlferry.functions.names import column
+from sqlferry.functions.names import column, find_field
 
 MISFIT_MESSAGE = "A row does not fit the target: "
 
@@ -31,12 +31,9 @@ def match_columns(source: T.StructType, target: T.StructType) -> list[tuple[T.St
     """
     if not source.fields:
         raise SchemaMismatchError("The input has no columns")
-    folded = {name.lower(): name for name in target.names}
     by_target = {}
     for field in source:
-        name = field.name if field.name in target.names else folded.get(field.name.lower())
-        if name is None:
-            raise SchemaMismatchError(f"The target has no column {field.name!r}; it has {target.names}")
+        name = find_field(target, field.name).name
         if name in by_target:
             raise SchemaMismatchError(f"The input has two columns for {name!r}")
         by_target[name] = field

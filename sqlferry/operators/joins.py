@@ -12,8 +12,8 @@ from sqlferry.functions.logic import all_of
 from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.runtime import shuffle_partitions
 
-# Keys beyond the most frequent ones hold under a thousandth of the rows each and are joined unsalted.
-_MAX_SALTED_KEYS = 1000
+_MAX_PARTS = 20_000
+_SAMPLE_ROWS_PER_PART = 20
 _SALT = "_salt"
 
 
@@ -21,7 +21,7 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: str | N
     """Left-join ``rows`` with lookup tables, each given under the name of the key column that both sides have.
 
     A lookup table must hold each key at most once. It is broadcast if its size is within the session's broadcast
-    threshold. Otherwise the frequent keys of ``rows``, null among them, are found with one sketch and salted by
+    threshold. Otherwise the frequent keys of ``rows``, null among them, are found in a small sample and salted by
     the column ``spread_by`` (default: the first), which should have many values.
     """
     large = [key for key, lookup in lookups.items() if not jvm.fits_broadcast(lookup)]
@@ -42,19 +42,24 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: str | N
 
 
 def _salts_of_frequent_keys(rows: DataFrame, keys: list[str]) -> dict[str, dict[int, int]]:
-    """For each key column, into how many parts to cut each frequent value, by the value's hash."""
-    sketches = [F.call_function("approx_top_k", F.xxhash64(column(key)), F.lit(_MAX_SALTED_KEYS)) for key in keys]
-    row_count, *frequent = rows.agg(F.count("*"), *sketches).first()
-    rows_per_part = max(1, row_count // (8 * shuffle_partitions(rows.sparkSession)))
-    return {
-        key: {value: count // rows_per_part for value, count in values if count >= 2 * rows_per_part}
-        for key, values in zip(keys, frequent, strict=True)
-    }
+    """For each key column, into how many parts to cut each frequent value, by the value's hash.
+
+    A part is a small share of one task's rows. There are at most ``_MAX_PARTS`` of them, which bounds the result.
+    """
+    parts = min(8 * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
+    sample = rows.sample(min(1.0, parts * _SAMPLE_ROWS_PER_PART / max(1, rows.count())), seed=0)
+    hashes = sample.select(F.posexplode(F.array(*map(F.xxhash64, columns(keys)))).alias("key_no", "hash"))
+    frequent = hashes.groupBy("key_no", "hash").count().where(F.col("count") >= 2 * _SAMPLE_ROWS_PER_PART)
+    salts = {key: {} for key in keys}
+    for key_no, value, count in frequent.collect():
+        salts[keys[key_no]][value] = count // _SAMPLE_ROWS_PER_PART
+    return salts
 
 
 def _ways(key_hash: Column, salts: Mapping[int, int]) -> Column:
     entries = ", ".join(f"{value}L, {ways}L" for value, ways in salts.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
+    # A map is searched entry by entry, so a hashed set first turns away the ordinary keys.
+    return F.when(key_hash.isin(*salts), F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
 
 def _match_keys(rows: DataFrame, others: DataFrame, key: Names, how: str) -> DataFrame:

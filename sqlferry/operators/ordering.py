@@ -22,9 +22,9 @@ from sqlferry.operators.ranges import KeyRanges
 _RANGE, _GROUP, _SALT = "_range", "_group", "_salt"
 
 
-def totals_before(rows: DataFrame, range_no: Column, ranges: int, amount: Column) -> list[int]:
+def totals_before(rows: DataFrame, range_no: str, ranges: int, amount: Column) -> list[int]:
     """For each range, the sum of ``amount`` over all earlier ranges; then the grand total."""
-    totals = dict(rows.withColumn(_RANGE, range_no).groupBy(_RANGE).agg(F.sum(amount)).collect())
+    totals = dict(rows.groupBy(range_no).agg(F.sum(amount)).collect())
     return list(accumulate((totals.get(number) or 0 for number in range(ranges)), initial=0))
 
 
@@ -40,13 +40,13 @@ def with_rank(rows: DataFrame, order_by: Names, name: str) -> DataFrame:
     """
     ranges = KeyRanges.sample(rows, order_by)
     on_bound = ranges.on_bound(F.col(_RANGE))
-    placed = rows.withColumn(_RANGE, ranges.range_no()).withColumns(
+    placed = ranges.numbered(rows, _RANGE).withColumns(
         {
             _RANGE: 2 * F.col(_RANGE) + on_bound.cast("int"),
             _SALT: F.when(on_bound, F.xxhash64(F.to_json(F.struct("*")), F.spark_partition_id())),
         }
     )
-    earlier = totals_before(placed, F.col(_RANGE), 2 * ranges.count, F.lit(1))
+    earlier = totals_before(placed, _RANGE, 2 * ranges.count, F.lit(1))
     inside = Window.partitionBy(_RANGE, _SALT).orderBy(*columns(order_by))
     return placed.withColumn(name, _for_range(earlier) + F.rank().over(inside) - 1).drop(_RANGE, _SALT)
 
@@ -59,8 +59,8 @@ def with_running_total(
     ``order_by`` must identify a row. Pass ``ranges`` on its leading columns if they are already known.
     """
     ranges = ranges or KeyRanges.sample(rows, order_by)
-    placed = rows.withColumn(_RANGE, ranges.range_no())
-    earlier = totals_before(placed, F.col(_RANGE), ranges.count, amount)
+    placed = ranges.numbered(rows, _RANGE)
+    earlier = totals_before(placed, _RANGE, ranges.count, amount)
     inside = Window.partitionBy(_RANGE).orderBy(*columns(order_by))
     return placed.withColumn(name, RunningSum(amount).finish(inside, _for_range(earlier))).drop(_RANGE)
 
@@ -119,7 +119,7 @@ def over_groups(
     per range. Pass ``ranges`` on ``group_by`` plus ``order_by`` if there is a cheaper frame to sample.
     """
     ranges = ranges or KeyRanges.sample(rows, as_list(group_by) + as_list(order_by))
-    placed = rows.withColumns({_RANGE: ranges.range_no(), _GROUP: F.struct(*columns(group_by))})
+    placed = ranges.numbered(rows, _RANGE).withColumn(_GROUP, F.struct(*columns(group_by)))
     carried = {name: f"_carried_{number}" for number, name in enumerate(outputs)}
 
     order = F.struct(*columns(order_by))

@@ -40,7 +40,7 @@ def take_slice(rows: DataFrame, offset: int, limit: int, order_by: Names | None
         raise ValueError("offset and limit cannot be negative")
     order_by = as_list(order_by or rows.columns[0])
     ranges = KeyRanges.sample(rows, order_by)
-    starts = totals_before(rows, ranges.range_no(), ranges.count, F.lit(1))
+    starts = totals_before(ranges.numbered(rows, "_range"), "_range", ranges.count, F.lit(1))
     end = min(offset + limit, starts[-1])
     if end <= offset:
         return rows.limit(0)

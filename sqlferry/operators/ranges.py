@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from sqlferry.functions.json_text import WRITE_OPTIONS
-from sqlferry.functions.logic import all_of, any_of
+from sqlferry.functions.logic import all_of
 from sqlferry.functions.names import Names, as_list, column, columns
+from sqlferry.operators.frames import computed_once
 from sqlferry.runtime import shuffle_partitions
 
 # These limits bound the sample (a million keys) and every per-range summary, whatever the size of the table.
@@ -20,6 +21,8 @@ MAX_RANGES = 20_000
 SAMPLE_KEYS_PER_RANGE = 50
 ROWS_PER_RANGE = 2_000_000
 
+_KEY = "_sort_key"
+
 
 def bound_text(key: Column) -> Column:
     """A key struct in the form in which :class:`KeyRanges` stores its bounds."""
@@ -68,17 +71,18 @@ class KeyRanges:
     def _bounds(self) -> Column:
         return F.from_json(F.lit(f"[{','.join(self.bounds)}]"), ArrayType(self.key))
 
-    def range_no(self) -> Column:
-        """The number of a row's range, from 0, found by binary search among the bounds."""
-        if not self.bounds:
-            return F.lit(0)
-        key = F.struct(*columns(self.key.names))
-        strides = F.lit([2**power for power in reversed(range(len(self.bounds).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._bounds, passed + stride - 1) < key, passed + stride).otherwise(passed)
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's range, from 0.
 
-        return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
+        This is a binary search with one projection per step. It compiles to a few comparisons however many bounds
+        there are, where a ``CASE`` would grow with them and a higher-order function would be interpreted.
+        """
+        passed = column(name)
+        rows = rows.withColumns({_KEY: F.struct(*columns(self.key.names)), name: F.lit(0)})
+        for power in reversed(range(len(self.bounds).bit_length())):
+            is_above = F.get(self._bounds, passed + (2**power - 1)) < F.col(_KEY)
+            rows = rows.withColumn(name, F.when(is_above, passed + 2**power).otherwise(passed))
+        return computed_once(rows.drop(_KEY), name, passed)
 
     def on_bound(self, bound_no: Column, key: Names | None = None) -> Column:
         """Whether a row equals that bound in the columns ``key``, by default in all of them."""
@@ -87,16 +91,18 @@ class KeyRanges:
         return bound.isNotNull() & all_of(column(name).eqNullSafe(bound[name]) for name in names)
 
     def between(self, first: int, last: int) -> Column:
-        """Whether a row lies in the ranges ``first`` to ``last``, in a form that a scan can push down."""
-        leading = self.key.names[0]
-        value, exact = column(leading), len(self.key) == 1
-        conditions = [] if exact else [self.range_no().between(first, last)]
+        """Whether a row lies in the ranges ``first`` to ``last``.
+
+        Each end is stated twice: exactly, and by the key's leading column alone, which a scan can push down.
+        """
+        key, leading = F.struct(*columns(self.key.names)), self.key.names[0]
+        conditions = []
         if first > 0:
-            low = self._bounds[first - 1][leading]
-            above = value > low if exact else value >= low
-            conditions.append(above | (low.isNull() & (value.isNotNull() | F.lit(not exact))))
+            low = self._bounds[first - 1]
+            conditions += [key > low, (column(leading) >= low[leading]) | low[leading].isNull()]
         if last < len(self.bounds):
-            conditions.append(any_of([value <= self._bounds[last][leading], value.isNull()]))
+            high = self._bounds[last]
+            conditions += [key <= high, (column(leading) <= high[leading]) | column(leading).isNull()]
         return all_of(conditions)
 
     def to_json(self) -> str:

@@ -15,7 +15,7 @@ from sqlferry.functions.logic import all_of
 from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.operators.changes import latest_per_key
 from sqlferry.operators.ordering import with_running_total
-from sqlferry.operators.ranges import KeyRanges
+from sqlferry.runtime import materialize
 
 
 def differing_rows(source: DataFrame, replica: DataFrame, key: Names, latest_by: Names) -> DataFrame:
@@ -110,10 +110,9 @@ def lost_key_runs(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:
     The lost keys of one stretch are those with the same number of copied keys before them. The source must hold
     each key once.
     """
-    keys = source.select(column(key))
     copied = replica.select(column(key)).distinct().withColumn("_copied", F.lit(1))
-    marked = keys.join(copied, key, "left")
-    counted = with_running_total(marked, key, F.col("_copied"), "_copied_before", KeyRanges.sample(keys, key))
+    marked = materialize(source.select(column(key)).join(copied, key, "left"))
+    counted = with_running_total(marked, key, F.col("_copied"), "_copied_before")
     return (
         counted.where(F.col("_copied").isNull())
         .groupBy("_copied_before")

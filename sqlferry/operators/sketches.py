@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,20 @@ from sqlferry.operators.profile import per_column
 _QUANTILE_SKETCH_SIZE = 20_000
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
+_MERGE_GROUPS = 256
+
+
+def _sketched(rows: DataFrame, names: Sequence[str], sketch: Callable[[Column], Column]) -> DataFrame:
+    """Under each name, a struct of a ``sketch`` of part of the column, and that part's ``rows`` and ``filled`` rows.
+
+    A scan of a million tasks makes too many sketches for one task to merge, so groups of them are merged first.
+    """
+    parts = [
+        F.struct(sketch(column(name)).alias("sketch"), F.count("*").alias("rows"), F.count(column(name)).alias("filled"))
+        for name in names
+    ]
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    return grouped.agg(*parts).toDF("_group", *names)
 
 
 def estimate_split_bounds(rows: DataFrame, key: str, splits: int) -> DataFrame:
@@ -24,22 +38,29 @@ def estimate_split_bounds(rows: DataFrame, key: str, splits: int) -> DataFrame:
     """
     if splits < 2:
         raise ValueError("splits must be at least 2")
-    value = column(key)
-    sketched = rows.agg(F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE).alias("sketch"), F.count(value).alias("n"))
+    parts = _sketched(rows, [key], lambda value: F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE))
+    whole = parts.agg(
+        F.kll_merge_agg_bigint(column(key)["sketch"], _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        F.sum(column(key)["filled"]).alias("filled"),
+    )
     bounds = F.kll_sketch_get_quantile_bigint("sketch", F.lit([number / splits for number in range(1, splits)]))
-    listed = sketched.where(F.col("n") > 0).select(F.posexplode(bounds).alias("bound_no", "upper_bound"))
+    listed = whole.where(F.col("filled") > 0).select(F.posexplode(bounds).alias("bound_no", "upper_bound"))
     return listed.withColumn("bound_no", F.col("bound_no") + 1)
 
 
 def estimate_distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each named column, the exact ``filled_rows`` and a ``distinct_estimate`` of its non-null values."""
 
-    def measure(name: str) -> dict[str, Column]:
-        value = column(name)
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
-        return {"filled_rows": F.count(value), "distinct_estimate": F.hll_sketch_estimate(sketch)}
+    def sketch(value: Column) -> Column:
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
 
-    return per_column(rows, names, measure)
+    def merge(name: str) -> dict[str, Column]:
+        return {
+            "filled_rows": F.zeroifnull(F.sum(column(name)["filled"])),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(column(name)["sketch"])),
+        }
+
+    return per_column(_sketched(rows, names, sketch), names, merge)
 
 
 def estimate_hot_keys(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -50,12 +71,19 @@ def estimate_hot_keys(rows: DataFrame, names: Sequence[str], share: float = 0.01
     """
     if not 0.0001 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
-    sizes = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
-
-    def measure(name: str) -> dict[str, Column]:
-        frequent = F.call_function("approx_top_k", column(name), *sizes)
-        return {"rows": F.count("*"), "frequent": frequent.cast("array<struct<key_value:string,row_estimate:bigint>>")}
-
-    listed = per_column(rows, names, measure).select("column_name", "rows", F.inline("frequent"))
+    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
+
+    def sketch(value: Column) -> Column:
+        return F.call_function("approx_top_k_accumulate", value.cast("string"), tracked)
+
+    parts = [column(name).withField("column_name", F.lit(name)) for name in names]
+    whole = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = (
+        _sketched(rows, names, sketch)
+        .select(F.inline(F.array(*parts)))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), F.call_function("approx_top_k_estimate", whole, listed).alias("frequent"))
+        .select("column_name", "rows", F.inline("frequent").alias("key_value", "row_estimate"))
+    )
     is_hot = F.col("key_value").isNotNull() & (F.col("row_estimate") >= 0.75 * share * F.col("rows"))
-    return listed.where(is_hot).drop("rows")
+    return frequent.where(is_hot).drop("rows")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sqlferry.functions.names import as_list, column
 from sqlferry.operators.changes import ChangeFeed, apply_changes
 from sqlferry.runtime import materialize
-from sqlferry.sources.base import Source, Splitting
+from sqlferry.sources.base import Relation, Source, Splitting
 
 
 @dataclass(frozen=True)
@@ -33,15 +32,11 @@ def read_consistent(
 
     The table ``change_log`` must be written in the same transaction as each change, and numbered in commit order.
     """
-    sequence = column(feed.sequence)
-
-    def changes_after(position: int | None) -> DataFrame:
-        changes = source.read(change_log, splitting=Splitting(feed.sequence))
-        return changes if position is None else changes.where(sequence > position)
-
-    before = changes_after(None).agg(F.max(sequence)).first()[0]
+    log, sequence = Relation(change_log), column(feed.sequence)
+    before = source.greatest(log, feed.sequence)
     blurred = materialize(source.read(table, splitting=splitting or Splitting(as_list(feed.key)[0])))
-    after = changes_after(before).agg(F.max(sequence)).first()[0]
-    if after is None:
-        return ConsistentRead(blurred, before)
-    return ConsistentRead(apply_changes(blurred, changes_after(before).where(sequence <= after), feed), after)
+    after = source.greatest(log, feed.sequence)
+    if after == before:
+        return ConsistentRead(blurred, after)
+    meanwhile = sequence <= after if before is None else sequence.between(before + 1, after)
+    return ConsistentRead(apply_changes(blurred, source.scan(log).where(meanwhile), feed), after)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sqlferry.errors import TableMissingError
 from sqlferry.functions.names import column
@@ -13,6 +14,8 @@ from sqlferry.runtime import run_concurrently, staged
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.writing import CreateDisposition, write
 
+_FOLDER = "route_hash"
+
 
 def copy_to_targets(
     rows: DataFrame, targets: Sequence[Table], step: Callable[..., DataFrame] | None = None, *step_args: Any
@@ -34,18 +37,19 @@ def route_rows(
 ) -> dict[str, Table]:
     """Append each row to the table ``open_target(name)``, where the name is in the column ``route``.
 
-    Returns the targets by name; missing ones are created, without that column. Rows are never shuffled by route, so a
-    target that gets most of them is still written by many tasks. Sorting within each task lets each target's read
-    skip the other targets' pages.
+    Returns the targets by name; missing ones are created, without that column. The rows are staged in one folder per
+    target but never shuffled, so a target that gets most of them is still written by many tasks.
     """
-    with staged(rows.sortWithinPartitions(column(route))) as routed:
-        names = [name for (name,) in routed.select(column(route)).distinct().take(max_targets + 1)]
-        if None in names or len(names) > max_targets:
-            raise ValueError(f"Every row needs a route, and there can be at most {max_targets} different ones")
-        targets = {name: open_target(name) for name in sorted(names)}
 
-        def load(name: str) -> None:
-            write(routed.where(column(route) == name).drop(route), targets[name], CreateDisposition.CREATE_IF_NEEDED)
+    def load(name: str) -> None:
+        share = routed.where((F.col(_FOLDER) == folders[name]) & (column(route) == name)).drop(route, _FOLDER)
+        write(share, targets[name], CreateDisposition.CREATE_IF_NEEDED)
 
+    # Names come from the data and may not be fit for a path.
+    with staged(rows.withColumn(_FOLDER, F.xxhash64(column(route))), partition_by=_FOLDER) as routed:
+        folders = dict(routed.select(column(route), _FOLDER).distinct().take(max_targets + 1))
+        if None in folders or len(folders) > max_targets:
+            raise ValueError(f"Every row needs a route, and there can be at most {max_targets} different ones")
+        targets = {name: open_target(name) for name in sorted(folders)}
         run_concurrently(rows.sparkSession, load, targets)
     return targets

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sqlferry.functions.logic import first_label
 from sqlferry.functions.names import column, columns
+from sqlferry.operators.frames import union_by_name
 from sqlferry.operators.joins import enrich
 from sqlferry.runtime import run_together, staged
 from sqlferry.sinks.base import Table
@@ -37,6 +38,32 @@ class RelatedTable:
     foreign_keys: Sequence[ForeignKey] = ()
 
 
+def count_orphans(tables: Mapping[str, RelatedTable]) -> DataFrame:
+    """One row per foreign key, with the number of rows and of distinct keys that name no parent.
+
+    The output has ``table_name``, ``column_name``, ``parent_table``, ``row_count``, ``null_rows``, ``orphan_rows``
+    and ``orphan_keys``. Rows are counted per key before the join, so a frequent key costs no more than a rare one.
+    """
+    key, count = F.col("key"), F.col("count")
+    is_orphan = key.isNotNull() & F.col("found").isNull()
+
+    def measure(name: str, foreign: ForeignKey) -> DataFrame:
+        parent = tables[foreign.parent]
+        parents = parent.rows.select(column(parent.key).alias("key"), F.lit(True).alias("found"))
+        keys = tables[name].rows.groupBy(column(foreign.column).alias("key")).count()
+        return keys.join(parents, "key", "left").agg(
+            F.lit(name).alias("table_name"),
+            F.lit(foreign.column).alias("column_name"),
+            F.lit(foreign.parent).alias("parent_table"),
+            F.zeroifnull(F.sum(count)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(key.isNull(), count))).alias("null_rows"),
+            F.zeroifnull(F.sum(F.when(is_orphan, count))).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
+        )
+
+    return union_by_name(measure(name, foreign) for name, table in tables.items() for foreign in table.foreign_keys)
+
+
 def migrate_related(
     tables: Mapping[str, RelatedTable], open_target: Callable[[str], Table], open_rejects: Callable[[str], Table]
 ) -> None:

@@ -12,9 +12,8 @@ from sqlferry.functions.names import column
 from sqlferry.operators.frames import literal_frame
 from sqlferry.runtime import run_concurrently
 from sqlferry.sinks.base import Table
-from sqlferry.sources.base import DEFAULT_SPLITTING, Relation, Source, Splitting
+from sqlferry.sources.base import DEFAULT_SPLITTING, Relation, Source, Splitting, Store
 from sqlferry.sources.sql_text import Headers
-from sqlferry.sources.warehouse import Warehouse
 
 MANIFEST_SCHEMA = (
     "table_name string, column_count int, row_count bigint, distinct_keys bigint, min_key bigint, max_key bigint"
@@ -39,7 +38,7 @@ def snapshot(
     target.recreate(rows)
 
 
-def snapshot_tables(source: Source, tables: Sequence[str], warehouse: Warehouse, manifest: Table) -> None:
+def snapshot_tables(source: Source, tables: Sequence[str], store: Store, manifest: Table) -> None:
     """Snapshot several tables at once, check each copy's row count, and describe the copies in ``manifest``.
 
     The manifest is measured on the written tables, taking the first column as the key. It is written last, so it
@@ -47,7 +46,7 @@ def snapshot_tables(source: Source, tables: Sequence[str], warehouse: Warehouse,
     """
 
     def copy(name: str) -> tuple:
-        target = warehouse.table(name.rpartition(".")[2])
+        target = store.table(name.rpartition(".")[2])
         snapshot(source, target, table=name)
         written = target.read()
         key = column(written.columns[0])

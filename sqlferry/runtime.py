@@ -44,8 +44,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/sqlferry/{unique_name(label)}"
 
 
-def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _through_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -55,14 +55,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only inside the ``with`` block.
 
     Every consumer sees the same rows even if the source changes meanwhile, which a cache cannot promise.
     """
     spark = rows.sparkSession
     with jvm.temporary_folder(spark, new_folder(spark, "stage")) as folder:
-        yield _through_parquet(rows, f"{folder}/rows")
+        yield _through_parquet(rows, f"{folder}/rows", partition_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors inside the ``with`` block. For rows that can safely be computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

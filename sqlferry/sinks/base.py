@@ -10,10 +10,11 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sqlferry.errors import InvalidRowError
-from sqlferry.functions.names import Names, as_list, columns
+from sqlferry.functions.names import Names, as_list, column, columns, find_field
 from sqlferry.operators.fitting import MISFIT_MESSAGE, fit
 
 
@@ -54,6 +55,12 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def read_span(self, name: str, least: str, greatest: str) -> DataFrame:
+        """The rows whose column ``name`` lies between two numbers or times, given as text, inclusive."""
+        rows = self.read()
+        data_type = find_field(rows.schema, name).dataType
+        return rows.where(column(name).between(F.lit(least).cast(data_type), F.lit(greatest).cast(data_type)))
+
     @abstractmethod
     def is_empty(self) -> bool:
         """Whether the table has no rows."""

@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 
 from sqlferry.errors import IncompleteLoadError
 from sqlferry.functions.json_text import NESTED_TYPES
+from sqlferry.functions.names import find_field
 from sqlferry.operators.fitting import UTF16_LENGTH
 from sqlferry.operators.frames import tap
 from sqlferry.runtime import unique_name
 from sqlferry.sinks.base import Table
-from sqlferry.sources.base import Relation
+from sqlferry.sources.base import Relation, Splitting
 
 if TYPE_CHECKING:
     from sqlferry.sources.database import Database
@@ -91,6 +92,13 @@ class DatabaseTable(Table):
     def read(self) -> DataFrame:
         return self.database.read(self.name)
 
+    def read_span(self, name: str, least: str, greatest: str) -> DataFrame:
+        """The span is part of the query, so that only its rows are sized and split."""
+        field = find_field(self.database.scan(Relation(self.name)).schema, name)
+        low, high = (self.dialect.literal(end, field.dataType) for end in (least, greatest))
+        query = f"SELECT * FROM {self._address} WHERE {self.dialect.quote(field.name)} BETWEEN {low} AND {high}"
+        return self.database.read(query=query, splitting=Splitting(field.name))
+
     def is_empty(self) -> bool:
         return not self._finds_row(f"SELECT 1 FROM {self._address}")
 

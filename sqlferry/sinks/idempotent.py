@@ -22,9 +22,11 @@ def stored_near(target: Table, rows: DataFrame, key: Names) -> DataFrame:
     if not isinstance(leading.dataType, (IntegralType, DateType, TimestampNTZType)):
         return target.read()
     value = column(leading.name)
-    span = rows.agg(F.min(value).cast("string"), F.max(value).cast("string"), F.bool_or(value.isNull())).first()
-    within = value.between(*[F.lit(end).cast(leading.dataType) for end in span[:2]])
-    return target.read().where(within | value.isNull() if span[2] else within)
+    ends = F.min(value).cast("string"), F.max(value).cast("string")
+    least, greatest, has_null = rows.agg(*ends, F.bool_or(value.isNull())).first()
+    if has_null:
+        return target.read()
+    return target.read().limit(0) if least is None else target.read_span(leading.name, least, greatest)
 
 
 def new_keys(rows: DataFrame, target: Table, key: Names) -> DataFrame:

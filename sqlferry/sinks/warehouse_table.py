@@ -31,6 +31,8 @@ _PARTITIONING_PROPERTY = "sqlferry.partitioning"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VARCHAR_METADATA = "__CHAR_VARCHAR_TYPE_STRING"
 
+_LANES = 8
+
 
 class WarehouseTable(Table):
     """A table of a :class:`~sqlferry.sources.warehouse.Warehouse`. It expects one writing job at a time."""
@@ -230,7 +232,11 @@ def _partition_spec(partitioning: Partitioning, value: str) -> str:
 
 
 def _laid_out(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
-    """``rows`` with the partition column. Rebalancing gives a small partition one file and a huge one many tasks."""
+    """``rows`` with the partition column, arranged so that a small partition gets few files and a huge one many tasks.
+
+    A partition that many tasks feed is spread over several lanes, and rebalancing splits a lane that is still too big.
+    """
     if partitioning is None:
         return rows
-    return rows.withColumn(partitioning.name, F.expr(partitioning.expression)).hint("rebalance", partitioning.name)
+    lanes = {partitioning.name: F.expr(partitioning.expression), "_lane": F.spark_partition_id() % _LANES}
+    return rows.withColumns(lanes).hint("rebalance", *lanes).drop("_lane")

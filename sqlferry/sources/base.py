@@ -7,6 +7,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sqlferry.errors import SchemaMismatchError
-from sqlferry.functions.names import column, quoted
+from sqlferry.functions.names import column, find_field, quoted
 from sqlferry.operators.ranges import MAX_RANGES, KeyRanges, bound_text
+from sqlferry.sinks.base import Table
 from sqlferry.sources.sql_text import Headers, limits_itself, load_sql, strip_semicolons
 
 log = logging.getLogger(__name__)
@@ -103,8 +105,9 @@ class Source(ABC):
 
     def plan_splits(self, relation: Relation, splitting: Splitting = DEFAULT_SPLITTING) -> KeyRanges:
         """Size the relation and cut it into key ranges. If sizing fails, warn and use a single range."""
-        key = _split_field(self.scan(relation).schema, splitting.column)
-        whole = KeyRanges(StructType([key]))
+        schema = self.scan(relation).schema
+        key = find_field(schema, splitting.column or schema.names[0])
+        whole = KeyRanges(StructType().add(key.name, key.dataType))
         if splitting.max_splits == 1 or (splitting.column is None and limits_itself(relation.query or "")):
             return whole
         try:
@@ -133,16 +136,21 @@ class Source(ABC):
     def count(self, relation: Relation) -> DataFrame:
         """One row with ``row_count``, counted where the data lies."""
 
+    @abstractmethod
+    def greatest(self, relation: Relation, name: str) -> Any:
+        """The greatest value of a column, found where the data lies; ``None`` if there is none."""
+
     @abstractmethod
     def _find_bounds(self, relation: Relation, key: StructField, splitting: Splitting) -> tuple[str, ...]:
         """Bounds that cut the relation into ranges of similar size, ascending in the source's own order."""
 
 
-def _split_field(schema: StructType, name: str | None) -> StructField:
-    matches = [field for field in schema if name is None or field.name.lower() == name.lower()]
-    if not matches:
-        raise SchemaMismatchError(f"Cannot split by {name!r}; the columns are {schema.names}")
-    return StructField(matches[0].name, matches[0].dataType)
+class Store(Source):
+    """A source whose tables can also be written."""
+
+    @abstractmethod
+    def table(self, name: str) -> Table:
+        """A handle on a table, which need not exist yet."""
 
 
 class SparkSqlSource(Source):
@@ -173,8 +181,8 @@ class SparkSqlSource(Source):
         return self.scan(relation)
 
     def scan_ranges(self, relation: Relation, ranges: KeyRanges) -> DataFrame:
-        """Files have no index to seek in, so they are read once and each range's rows are brought together."""
-        return self.scan(relation).withColumn(SPLIT_NO, ranges.range_no()).hint("rebalance", SPLIT_NO)
+        """Files have no index to seek in, so one scan serves all ranges at once."""
+        return ranges.numbered(self.scan(relation), SPLIT_NO)
 
     def scan_range(self, relation: Relation, ranges: KeyRanges, split_no: int) -> DataFrame:
         return self.scan(relation).where(ranges.between(split_no, split_no))
@@ -182,6 +190,9 @@ class SparkSqlSource(Source):
     def count(self, relation: Relation) -> DataFrame:
         return self.scan(relation).agg(F.count("*").alias("row_count"))
 
+    def greatest(self, relation: Relation, name: str) -> Any:
+        return self.scan(relation).agg(F.max(column(name))).first()[0]
+
     def _find_bounds(self, relation: Relation, key: StructField, splitting: Splitting) -> tuple[str, ...]:
         value = column(key.name)
         keys = self.scan(relation).select(value)

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sqlferry import jvm
+from sqlferry.functions.names import find_field
 from sqlferry.operators.ranges import KeyRanges, bound_text
 from sqlferry.sinks.database_table import Commit, DatabaseTable
-from sqlferry.sources.base import SPLIT_NO, Relation, Source, Splitting
+from sqlferry.sources.base import SPLIT_NO, Relation, Splitting, Store
 from sqlferry.sources.dialects import Dialect, dialect_named
 
 log = logging.getLogger(__name__)
@@ -23,7 +25,7 @@ log = logging.getLogger(__name__)
 _SPLITTABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
-class Database(Source):
+class Database(Store):
     """A relational database. Queries are in its own SQL dialect and run inside it.
 
     A read costs one count and one ordered pass over the split column, both in the database. Then each task
@@ -132,6 +134,10 @@ class Database(Source):
         counted = self.select(f"SELECT {self.dialect.count_function}(*) AS n FROM {self._from_clause(relation)}")
         return counted.select(F.col("n").cast("bigint").alias("row_count"))
 
+    def greatest(self, relation: Relation, name: str) -> Any:
+        key = self.dialect.quote(find_field(self.scan(relation).schema, name).name)
+        return self.select(f"SELECT MAX({key}) AS k FROM {self._from_clause(relation)}").first()[0]
+
     def _find_bounds(self, relation: Relation, key: T.StructField, splitting: Splitting) -> tuple[str, ...]:
         if not isinstance(key.dataType, _SPLITTABLE):
             log.warning("%s cannot be split by ranges, so it is read as one split", key.simpleString())
@@ -141,7 +147,10 @@ class Database(Source):
         if splits < 2:
             return ()
         # The database picks and orders the bounds, because its collation may differ from Spark's.
-        step = -(-row_count // splits)
-        picks = self.select(self.dialect.every_nth_key(self._from_clause(relation), self.dialect.quote(key.name), step))
-        found = sorted(picks.select("n", bound_text(F.struct(F.col("k").alias(key.name)))).collect())
-        return tuple(dict.fromkeys(bound for position, bound in found if position < row_count))
+        picks = self.dialect.split_keys(self._from_clause(relation), key, -(-row_count // splits), row_count)
+        found = sorted(self.select(picks).select("n", bound_text(F.struct(F.col("k").alias(key.name)))).collect())
+        bounds = tuple(dict.fromkeys(bound for _, bound in found))
+        # Some types reach Spark as text or timestamps but do not compare with such literals. Better to fail here.
+        trial = next(self.range_predicates(KeyRanges(T.StructType([key]), bounds)))
+        self.select(f"SELECT 1 AS n FROM {self._from_clause(relation)} WHERE {trial} AND 1 = 0").collect()
+        return bounds

@@ -133,10 +133,11 @@ class Dialect(ABC):
         """A staged column in a form that ``=`` accepts."""
         return staged_column
 
-    def every_nth_key(self, relation: str, key: str, step: int) -> str:
-        """The query for every ``step``-th non-null key and its position, in the database's own order."""
+    def split_keys(self, relation: str, field: T.StructField, step: int, row_count: int) -> str:
+        """The query for every ``step``-th non-null key before the last row, as ``k``, to be ordered by ``n``."""
+        key = self.quote(field.name)
         numbered = f"SELECT {key} AS k, ROW_NUMBER() OVER (ORDER BY {key}) AS n FROM {relation} WHERE {key} IS NOT NULL"
-        return f"SELECT k, n FROM ({numbered}) numbered WHERE n % {step} = 0"
+        return f"SELECT k, n FROM ({numbered}) numbered WHERE n % {step} = 0 AND n < {row_count}"
 
 
 def _unquoted(part: str) -> str:
@@ -194,6 +195,13 @@ class MySQL(Dialect):
     def update_from(self, target: str, staging: str, match: str, names: Sequence[str]) -> str:
         return f"UPDATE {target} JOIN {staging} s ON {match} SET {self._copies(names, target + '.')}"
 
+    def split_keys(self, relation: str, field: T.StructField, step: int, row_count: int) -> str:
+        """Text is ordered once more, because an ENUM sorts by position but compares with a literal as text."""
+        picks = super().split_keys(relation, field, step, row_count)
+        if isinstance(field.dataType, T.StringType):
+            return f"SELECT k, ROW_NUMBER() OVER (ORDER BY CONCAT(k)) AS n FROM ({picks}) picks"
+        return picks
+
 
 class PostgreSQL(Dialect):
     """PostgreSQL."""
@@ -230,6 +238,11 @@ class PostgreSQL(Dialect):
     def text_literal(self, text: str) -> str:
         return "E" + super().text_literal(text.replace("\\", "\\\\"))
 
+    def literal(self, text: str, data_type: T.DataType) -> str:
+        if isinstance(data_type, T.TimestampType):
+            return f"TIMESTAMPTZ {self.text_literal(text)}"
+        return super().literal(text, data_type)
+
     def update_from(self, target: str, staging: str, match: str, names: Sequence[str]) -> str:
         return f"UPDATE {target} SET {self._copies(names)} FROM {staging} s WHERE {match}"
 
@@ -323,10 +336,11 @@ class Derby(Dialect):
         is_clob = isinstance(data_type, T.StringType)
         return f"CAST({staged_column} AS VARCHAR({self.max_varchar_length}))" if is_clob else staged_column
 
-    def every_nth_key(self, relation: str, key: str, step: int) -> str:
+    def split_keys(self, relation: str, field: T.StructField, step: int, row_count: int) -> str:
+        key = self.quote(field.name)
         ordered = f"SELECT {key} AS k FROM {relation} WHERE {key} IS NOT NULL ORDER BY 1"
         numbered = f"SELECT k, ROW_NUMBER() OVER () AS n FROM ({ordered}) ordered"
-        return f"SELECT k, n FROM ({numbered}) numbered WHERE MOD(n, {step}) = 0"
+        return f"SELECT k, n FROM ({numbered}) numbered WHERE MOD(n, {step}) = 0 AND n < {row_count}"
 
 
 DIALECTS: Mapping[str, Dialect] = {

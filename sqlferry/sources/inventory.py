@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from sqlferry.operators.frames import literal_frame, union_by_name
 from sqlferry.runtime import run_concurrently
 from sqlferry.schema import REPEATED, Field
-from sqlferry.sources.base import DEFAULT_SPLITTING, Relation, Source, Splitting
+from sqlferry.sources.base import DEFAULT_SPLITTING, Relation, Source, Splitting, Store
 from sqlferry.sources.database import Database
 from sqlferry.sources.folder import ParquetFolder
+from sqlferry.sources.warehouse import Warehouse
 
 _DESCRIPTION_SCHEMA = "table_name string, field_path string, field_no int, field_type string, is_repeated boolean"
 
@@ -23,11 +24,17 @@ def open_source(spark: SparkSession, location: str) -> Source:
     return Database.from_url(spark, location) if location.startswith("jdbc:") else ParquetFolder(spark, location)
 
 
+def open_store(spark: SparkSession, name: str) -> Store:
+    """The database at a JDBC URL, or else the warehouse database with this name."""
+    return Database.from_url(spark, name) if name.startswith("jdbc:") else Warehouse(spark, name)
+
+
 def read_queries(source: Source, queries: Sequence[str], splitting: Splitting = DEFAULT_SPLITTING) -> DataFrame:
     """All rows of all queries, repeats included. Columns match by name and are null where a query lacks them."""
     if not queries:
         raise ValueError("Give at least one query")
-    return union_by_name(run_concurrently(source.spark, lambda sql: source.read(query=sql, splitting=splitting), queries))
+    results = run_concurrently(source.spark, lambda sql: source.read(query=sql, splitting=splitting), queries)
+    return union_by_name(results)
 
 
 def count_queries(source: Source, queries: Mapping[str, str], rows_per_split: int = 1000) -> DataFrame:

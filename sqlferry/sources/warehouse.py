@@ -10,10 +10,10 @@ from sqlferry.functions.names import quoted, sql_string
 from sqlferry.runtime import new_folder
 from sqlferry.sinks.partitioning import Partitioning
 from sqlferry.sinks.warehouse_table import WarehouseTable
-from sqlferry.sources.base import SparkSqlSource
+from sqlferry.sources.base import SparkSqlSource, Store
 
 
-class Warehouse(SparkSqlSource):
+class Warehouse(SparkSqlSource, Store):
     """Ordinary catalog tables, which any Spark user can query as ``database.table``.
 
     The database is created if it is missing, at ``location`` if one is given. Its tables outlive the session if

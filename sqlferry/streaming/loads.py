@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from sqlferry.functions.names import Names, as_list, columns
 from sqlferry.operators import json_rows
 from sqlferry.operators.joins import enrich
-from sqlferry.runtime import run_together
+from sqlferry.runtime import cached, run_together
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.idempotent import insert_new_keys, new_keys
 from sqlferry.sinks.writing import REASON
@@ -47,9 +47,10 @@ def insert_stream(
     """
 
     def load_batch(rows: DataFrame, _load_id: str) -> None:
-        enriched = enrich(new_keys(rows, target, key), lookups or {}, as_list(key)[0])
-        target.create_if_missing(enriched.schema)
-        target.append(enriched)
+        with cached(new_keys(rows, target, key)) as fresh:
+            enriched = enrich(fresh, lookups or {}, as_list(key)[0])
+            target.create_if_missing(enriched.schema)
+            target.append(enriched)
 
     return start_stream(stream, settings, load_batch)
 
@@ -68,15 +69,16 @@ def load_message_stream(
     A message that is no JSON object goes to ``dead_letters``, also once, with its text and a reason.
     """
     envelope = columns([name for name in messages.columns if name != text])
+    is_object, reason = F.col("status") == json_rows.OK, F.col("status").alias(REASON)
 
     def load_batch(rows: DataFrame, _load_id: str) -> None:
-        decoded = json_rows.decode_json(rows, text, schema)
-        is_object = F.col("status") == json_rows.OK
-        refused = decoded.where(~is_object).select(*columns(rows.columns), F.col("status").alias(REASON))
-        run_together(
-            rows.sparkSession,
-            lambda: insert_new_keys(decoded.where(is_object).select(*envelope, "decoded.*"), target, key),
-            lambda: insert_new_keys(refused, dead_letters, key),
-        )
+        with cached(json_rows.decode_json(rows, text, schema)) as decoded:
+            accepted = decoded.where(is_object).select(*envelope, "decoded.*")
+            refused = decoded.where(~is_object).select(*columns(rows.columns), reason)
+            run_together(
+                rows.sparkSession,
+                lambda: insert_new_keys(accepted, target, key),
+                lambda: insert_new_keys(refused, dead_letters, key),
+            )
 
     return start_stream(messages, settings, load_batch)

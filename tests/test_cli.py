@@ -3,6 +3,7 @@
 import pytest
 
 from sqlferry.cli import main
+from sqlferry.loyalty.__main__ import main as run_loyalty_job
 from tests.comparing import assert_same_rows
 from tests.frames import filled, frame
 
@@ -39,6 +40,12 @@ def test_count_and_describe(source, capsys):
     assert capsys.readouterr().out.split() == ["3", "id:INTEGER", "name:STRING"]
 
 
+def test_a_loyalty_job_writes_to_the_chosen_store(spark, small_tables, database, tmp_path):
+    run_loyalty_job(["write_back_balances", small_tables, "--store", database.url, "--save", str(tmp_path / "out")])
+    assert not database.table("balances").is_empty()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), database.read("balances"))
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

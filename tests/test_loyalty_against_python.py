@@ -3,11 +3,12 @@
 import json
 import math
 import re
+import unicodedata
 from bisect import bisect_right
 from collections import Counter, defaultdict
 
 from sqlferry.loyalty import audits, loads, reads, related, shaping, transfers
-from sqlferry.loyalty.tables import ACCOUNTS, LEDGER, MESSAGES, REDEMPTIONS, REPLICA
+from sqlferry.loyalty.tables import ACCOUNTS, BATCHES, LEDGER, MESSAGES, REDEMPTIONS, REPLICA
 from tests import brute_force as slow
 from tests.comparing import assert_same_rows, plain, table_rows
 
@@ -232,6 +233,28 @@ def test_match_renamed_columns(spark, usual_tables, awkward_tables, empty_tables
     assert audits.match_renamed_columns(spark, empty_tables).isEmpty()
 
 
+def test_consolidate_shards_across_renames(spark, tables):
+    renames = {(row.shard, row.new_column): row.old_column for row in audits.match_renamed_columns(spark, tables).collect()}
+    versions = defaultdict(list)
+    for batch in sorted(table_rows(tables, BATCHES), key=lambda batch: (batch["fetched_at"], batch["batch_id"])):
+        given = [entry and entry["name"] for entry in batch["cursor_columns"]]
+        earlier = [renames.get((batch["shard"], name), name) for name in given]
+        names = [name if old in given else old for name, old in zip(given, earlier)]
+        for record in batch["records"]:
+            values = dict(zip(names, record)) if record is not None and len(record) >= len(names) else {}
+            version = values.get("tier"), values.get("balance"), batch["shard"], batch["fetched_at"]
+            versions[values.get("user_id")].append(version)
+    versions.pop(None, None)
+    expected = [(user, *seen[-1], len(seen), len({version[2] for version in seen})) for user, seen in versions.items()]
+    assert_same_rows(loads.consolidate_shards_across_renames(spark, tables), expected)
+
+
+def test_normalize_receipts_in_transit(spark, tables):
+    receipts = [(entry["entry_id"], entry["receipt_no"]) for entry in table_rows(tables, LEDGER)]
+    expected = [(key, text, text and unicodedata.normalize("NFKC", text).strip().upper()) for key, text in receipts]
+    assert_same_rows(transfers.normalize_receipts_in_transit(spark, tables), expected)
+
+
 def test_copy_across_dialects_copies_what_every_dialect_can_hold(spark, small_tables):
     report = transfers.copy_across_dialects(spark, small_tables).collect()
     assert len(report) == 3 * 14

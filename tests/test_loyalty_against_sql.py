@@ -3,18 +3,16 @@
 import pytest
 
 from sqlferry import Database, ParquetFolder
-from sqlferry.loyalty import audits, loads, reads, related, shaping, transfers
+from sqlferry.loyalty.jobs import JOBS
 from sqlferry.loyalty.tables import CHANGES, LEDGER, MERCHANTS, REPLICA, expected_sql
 from sqlferry.plans.migration import migrate_table
 from sqlferry.runtime import unique_name
 from tests.comparing import assert_matches_sql
 
 EXPECTED = expected_sql()
-MODULES = (audits, loads, reads, related, shaping, transfers)
-JOBS = {name: next(getattr(module, name) for module in MODULES if hasattr(module, name)) for name in sorted(EXPECTED)}
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", sorted(EXPECTED))
 def test_job_matches_its_sql(spark, tables, name):
     tolerance = 1e-9 if name == "learn_load_volume_baseline" else 0
     assert_matches_sql(JOBS[name](spark, tables), tables, EXPECTED[name], tolerance)
@@ -62,3 +60,35 @@ def loyalty_url(spark, small_tables):
 )
 def test_job_matches_its_sql_when_the_source_is_a_database(spark, small_tables, loyalty_url, name):
     assert_matches_sql(JOBS[name](spark, loyalty_url), small_tables, EXPECTED[name])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "consolidate_shards",
+        "copy_nested_as_json_columns",
+        "extract_since_watermark",
+        "join_across_databases",
+        "load_batches_with_new_columns",
+        "load_staged_rows",
+        "snapshot_sql_file_to_warehouse",
+        "split_nested_into_tables",
+        "write_back_balances",
+        "write_if_empty",
+        "write_skip_invalid",
+    ],
+)
+def test_job_matches_its_sql_when_the_target_is_a_database(spark, small_tables, database, name):
+    assert_matches_sql(JOBS[name](spark, small_tables, store=database), small_tables, EXPECTED[name])
+
+
+def test_two_databases_are_loaded_each_with_its_own_settings(spark, small_tables, loyalty_url, database):
+    other = Database(spark, "derby", database=f"memory:{unique_name('other')}")
+    targets = {"first": database.table("first", 500, commit="batch"), "second": other.table("second", 500)}
+    copied = JOBS["copy_to_two_databases"](spark, loyalty_url, targets)
+    assert_matches_sql(copied, small_tables, EXPECTED["copy_to_two_databases"])
+
+
+def test_the_ledger_migrates_from_one_database_to_another(spark, small_tables, loyalty_url, database):
+    JOBS["copy_across_dialects"](spark, loyalty_url, [database])
+    assert_matches_sql(database.read("migrated_ledger"), small_tables, "SELECT * FROM points_ledger")

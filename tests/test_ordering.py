@@ -43,7 +43,8 @@ def test_range_filters_agree_with_range_numbers(key):
     rows = frame("a bigint, b bigint", *[(a, b) for a in values for b in values])
     ranges = KeyRanges.from_json(KeyRanges.sample(rows, key, 6).to_json())
     spans = [(first, last) for last in range(ranges.count) for first in range(last + 1)]
-    for number, *inside in rows.select(ranges.range_no(), *[ranges.between(*span) for span in spans]).collect():
+    placed = ranges.numbered(rows, "range_no").select("range_no", *[ranges.between(*span) for span in spans])
+    for number, *inside in placed.collect():
         assert list(map(bool, inside)) == [first <= number <= last for first, last in spans]
 
 
