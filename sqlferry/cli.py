@@ -62,7 +62,7 @@ def _target_options() -> argparse.ArgumentParser:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="sqlferry", description="Move tables between databases, files and a warehouse.")
+    parser = argparse.ArgumentParser("sqlferry", description="Move tables between databases, files and a warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[..., None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:

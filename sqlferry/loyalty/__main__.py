@@ -18,7 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("location", help="a folder of <table>.parquet, or a JDBC URL")
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         if "store" in inspect.signature(job).parameters:

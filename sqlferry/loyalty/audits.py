@@ -64,7 +64,9 @@ def check_key_collisions(spark: SparkSession, location: str) -> DataFrame:
 def batch_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """Every time that a shard's result gained, lost or retyped a column."""
     changes = drift.batch_schema_drift(open_source(spark, location).read(BATCHES), "shard", ["fetched_at", "batch_id"])
-    return changes.select("batch_id", "column_name", "shard", "fetched_at", "change_kind", "old_type_code", "new_type_code")
+    return changes.select(
+        "batch_id", "column_name", "shard", "fetched_at", "change_kind", "old_type_code", "new_type_code"
+    )
 
 
 def json_schema_drift(spark: SparkSession, location: str) -> DataFrame:

@@ -53,7 +53,7 @@ VOUCHER_LENGTH = 8
 
 
 def write_if_empty(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
-    """Fill a new table from the ledger, with the replica as a fallback that is refused unless the table stayed empty."""
+    """Fill an empty table from the ledger. The replica is a fallback, refused unless the table stayed empty."""
     source, target = open_source(spark, location), (store or Warehouse.scratch(spark)).table("initial_ledger")
     ledger = source.read(tables.LEDGER)
     target.create_if_missing(ledger.schema)

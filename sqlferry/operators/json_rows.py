@@ -160,10 +160,10 @@ def detect_json_schema(rows: DataFrame, text: str, depth: int = 4, max_paths: in
     root = _Shape()
     for path, kinds in paths:
         root.add(path.split("/")[1:], kinds)
-    names = portable_names(root.members)
-    return T.StructType(
-        [T.StructField(names[key], shape.data_type(), metadata={JSON_KEY: key, "comment": key}) for key, shape in sorted(root.members.items())]
-    )
+    schema = T.StructType()
+    for key, name in sorted(portable_names(root.members).items()):
+        schema.add(name, root.members[key].data_type(), metadata={JSON_KEY: key, "comment": key})
+    return schema
 
 
 class _Shape:

@@ -49,7 +49,7 @@ def per_column(rows: DataFrame, names: Sequence[str], measure: Callable[[str], M
 def _for_every_column(measured: DataFrame, names: Sequence[str]) -> DataFrame:
     """Counts by ``column_no`` as counts by ``column_name``, with zeros for the columns that had no values."""
     figures = [name for name in measured.columns if name != "column_no"]
-    numbers = measured.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("column_no"))
+    numbers = measured.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS column_no")
     totals = measured.unionByName(numbers, allowMissingColumns=True).groupBy("column_no")
     return totals.agg(*[F.coalesce(F.max(figure), F.lit(0)).alias(figure) for figure in figures]).select(
         F.lit(list(names))[F.col("column_no")].alias("column_name"), *figures

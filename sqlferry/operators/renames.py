@@ -26,7 +26,8 @@ def match_renamed_columns(
 
     The output has the source, ``old_column``, ``new_column``, ``renamed_at`` and ``similarity``.
     """
-    batches = batches.select(column(source).alias("source"), column(fetched_at).alias("at"), "cursor_columns", "records")
+    origin = column(source).alias("source"), column(fetched_at).alias("at")
+    batches = batches.select(*origin, "cursor_columns", "records")
     candidates = materialize(_candidate_pairs(batches, max_shared))
     involved = candidates.select("source", F.explode(F.array("old_column", "new_column")).alias("name"))
     shares = _feature_shares(batches, involved.groupBy("source").agg(F.collect_set("name").alias("involved")))

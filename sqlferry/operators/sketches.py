@@ -24,8 +24,8 @@ def _sketched(rows: DataFrame, names: Sequence[str], sketch: Callable[[Column],
     A scan of a million tasks makes too many sketches for one task to merge, so groups of them are merged first.
     """
     parts = [
-        F.struct(sketch(column(name)).alias("sketch"), F.count("*").alias("rows"), F.count(column(name)).alias("filled"))
-        for name in names
+        F.struct(sketch(value).alias("sketch"), F.count("*").alias("rows"), F.count(value).alias("filled"))
+        for value in map(column, names)
     ]
     grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
     return grouped.agg(*parts).toDF("_group", *names)

@@ -39,7 +39,7 @@ def plan_columns(rows: DataFrame, dialects: Sequence[Dialect]) -> list[list[Colu
     NaN, an infinity, the character U+0000, or a year out of range.
     """
     facts = per_column(rows, rows.columns, lambda name: _facts(rows.schema[name])).collect()
-    return [[_plan(field, found, dialect) for field, found in zip(rows.schema, facts, strict=True)] for dialect in dialects]
+    return [[_plan(rows.schema[found.column_name], found, dialect) for found in facts] for dialect in dialects]
 
 
 def migrate_table(

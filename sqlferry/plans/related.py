@@ -95,7 +95,8 @@ def _with_reasons(table: RelatedTable, verdicts: Mapping[str, DataFrame]) -> Dat
         lookups[foreign.column] = verdicts[foreign.parent].toDF(foreign.column, verdict)
         checks.append((f"unknown_{subject}", column(foreign.column).isNotNull() & column(verdict).isNull()))
         checks.append((f"rejected_{subject}", ~column(verdict)))
-    return enrich(table.rows, lookups, table.key).select(*columns(table.rows.columns), first_label(checks).alias(REASON))
+    with_parents = enrich(table.rows, lookups, table.key)
+    return with_parents.select(*columns(table.rows.columns), first_label(checks).alias(REASON))
 
 
 def linked_rows(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:

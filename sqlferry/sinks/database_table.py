@@ -160,11 +160,7 @@ class DatabaseTable(Table):
         )
 
     def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None:
-        quote = self.dialect.quote
-        match = " AND ".join(
-            f"{self._address}.{quote(name)} = " + self.dialect.comparable(f"s.{quote(name)}", upserts.schema[name].dataType)
-            for name in key
-        )
+        match = " AND ".join(self._equals_staged(upserts.schema[name]) for name in key)
         values = [name for name in upserts.columns if name not in key]
         with ExitStack() as stack:
             statements, staging = [], stack.enter_context(self._staging(upserts))
@@ -176,6 +172,10 @@ class DatabaseTable(Table):
             is_new = f"NOT EXISTS (SELECT 1 FROM {self._address} WHERE {match})"
             self.database.execute(*statements, f"{self._insert_from(staging, upserts.columns)} s WHERE {is_new}")
 
+    def _equals_staged(self, field: T.StructField) -> str:
+        name = self.dialect.quote(field.name)
+        return f"{self._address}.{name} = " + self.dialect.comparable(f"s.{name}", field.dataType)
+
     def _finds_row(self, query: str) -> bool:
         with self.database.transaction() as connection:
             statement = connection.createStatement()

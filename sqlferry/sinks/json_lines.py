@@ -47,4 +47,5 @@ def write_json_lines(
     log.info("Exported %d rows to %s", exported, folder)
     if seen["non_finite"]:
         log.warning("Set aside %d rows with NaN or an infinity", seen["non_finite"])
-    return ExportReport(exported, seen["non_finite"], {name: seen[name] for name in metrics or {}}, rows.where(non_finite))
+    measured = {name: seen[name] for name in metrics or {}}
+    return ExportReport(exported, seen["non_finite"], measured, rows.where(non_finite))

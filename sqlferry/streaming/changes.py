@@ -21,7 +21,9 @@ from sqlferry.streaming.runner import StreamSettings, start_stream
 LAST_CHANGE_ID = "last_change_id"
 
 
-def apply_change_stream(changes: DataFrame, target: Table, feed: ChangeFeed, settings: StreamSettings) -> StreamingQuery:
+def apply_change_stream(
+    changes: DataFrame, target: Table, feed: ChangeFeed, settings: StreamSettings
+) -> StreamingQuery:
     """Merge each batch of changes into an existing keyed table. Read the result with :func:`live_rows`.
 
     The table gains ``last_change_id`` and ``is_deleted``. A change takes effect only if it is later in the log than

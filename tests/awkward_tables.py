@@ -27,7 +27,8 @@ TEXTS = ["", " ", "None", "null", "O'Brien\\", '"', "a\r\nb", "\0", "🧾", "\uf
 SKIPPED_IN_NEW_YORK = datetime(2024, 3, 10, 2, 30, 0, 1)
 
 NUMBER_TEXTS = [
-    "", " ", "None", "+", "-0", "+007", " 12 ", "\t12", "12\n", "1 2", "١٢", "1_000", "0x10", "1d", "1f", "NaN", "Infinity",
+    "", " ", "None", "+", "-0", "+007", " 12 ", "\t12", "12\n", "1 2", "١٢",
+    "1_000", "0x10", "1d", "1f", "NaN", "Infinity",
     "9223372036854775807", "9223372036854775808", "-9223372036854775808", "0" * 40 + "5", "5.", ".5", ".", "1e", "2E+2",
     "1e400", "1e-400", "0e999999999", "1e-999999999", "0.0000000005", "-0.0000000005", "0.00000000049999", "9" * 29,
     "9" * 29 + ".9999999995", "1e29", "0.0000005", "0.0000015", "-0.0000025", "25e-7", "0.0000005" + "0" * 30 + "1",
@@ -40,7 +41,8 @@ DATE_TEXTS = [
     "0001-01-01T00:00:00.000001", "2024-01-01T10:00:00.1234567", "2024-01-01T10:00:00.", "2024-01-01T10:00:00Z", None,
 ]
 PAYLOADS = [
-    None, "", " ", "{}", " {}\r\n\t", "[]", "null", "true", "-0", '""', "1,2", "{}]", "{}}", "{} x", "{}{}", "{},", "\f{}",
+    None, "", " ", "{}", " {}\r\n\t", "[]", "null", "true", "-0", '""',
+    "1,2", "{}]", "{}}", "{} x", "{}{}", "{},", "\f{}",
     "\ufeff{}", "{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":+1}', '{"a":.5}', '{"a":1/**/}', '{"a":"\t"}',
     '{"points":1,"points":"x"}', '{"points":[1],"points":2,"note":"a","note":null}', '{"Points":3,"POINTS":true}',
     '{"points":1.0,"user_id":1e2,"event_time":7}', '{"points":9223372036854775808,"user_id":-9223372036854775808}',

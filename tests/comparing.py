@@ -35,7 +35,8 @@ def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows the same number of times, in any order."""
     actual, expected = bag(actual), bag(expected)
     extra, missing = list(actual - expected), list(expected - actual)
-    assert not (extra or missing), f"{len(extra)} extra: {extra[:3]!s:.1500}\n{len(missing)} missing: {missing[:3]!s:.1500}"
+    examples = f"{len(extra)} extra: {extra[:3]!s:.1500}\n{len(missing)} missing: {missing[:3]!s:.1500}"
+    assert not (extra or missing), examples
 
 
 def table_rows(folder: str, name: str) -> list[dict]:

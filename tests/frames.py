@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from sqlferry import Table
 
-AWKWARD_SCHEMA = "id int, text string, flag boolean, raw binary, amount decimal(18,4), x double, day date, at timestamp_ntz"
+AWKWARD_SCHEMA = (
+    "id int, text string, flag boolean, raw binary, amount decimal(18,4), x double, day date, at timestamp_ntz"
+)
 AWKWARD_ROWS = [
     (1, None, None, None, None, None, None, None),
     (2, "None", True, b"", Decimal("0.0000"), 0.1, date(1970, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1)),

@@ -34,7 +34,8 @@ def test_checksums_notice_what_naive_ones_miss():
 
 
 def test_checksums_ignore_a_wider_type_in_the_copy():
-    assert compare_checksums(frame("k int, v int", (1, 2)), frame("k int, v bigint", (1, 2)), F.col("k")).first().matches
+    source, copy = frame("k int, v int", (1, 2)), frame("k int, v bigint", (1, 2))
+    assert compare_checksums(source, copy, F.col("k")).first().matches
 
 
 def test_folding_follows_unicode_default_lower_case():
@@ -57,7 +58,7 @@ class TestSketchesBeyondTheirCapacity:
         assert row.distinct_estimate == pytest.approx(self.ROWS, rel=0.03)
 
     def test_hot_keys_at_the_edges(self, spark):
-        keys = spark.range(self.ROWS).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 201 = 0 THEN -2 ELSE id END AS k")
+        keys = spark.range(self.ROWS).selectExpr("IF(id % 100 = 0, -1, IF(id % 201 = 0, -2, id)) AS k")
         ((_, value, estimate),) = sketches.estimate_hot_keys(keys, ["k"]).collect()
         assert (value, estimate) == ("-1", pytest.approx(self.ROWS / 100, abs=self.ROWS / 1000))
 

@@ -18,7 +18,14 @@ from tests.comparing import assert_same_rows
 from tests.frames import AWKWARD_ROWS, AWKWARD_SCHEMA, frame
 
 finite = st.floats(allow_nan=False, allow_infinity=False)
-cells = (st.integers(-(2**63), 2**63 - 1), st.text(), st.binary(), st.decimals(-99, 99, places=9), st.datetimes(), st.lists(finite))
+cells = (
+    st.integers(-(2**63), 2**63 - 1),
+    st.text(),
+    st.binary(),
+    st.decimals(-99, 99, places=9),
+    st.datetimes(),
+    st.lists(finite),
+)
 
 
 @given(rows=st.lists(st.tuples(*(st.none() | cell for cell in cells)), min_size=5, max_size=20))

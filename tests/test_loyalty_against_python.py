@@ -44,7 +44,8 @@ def test_format_epoch_columns(spark, tables):
     expected = []
     for line in table_rows(tables, REDEMPTIONS):
         instant = slow.epoch(line["redeemed_epoch"])
-        expected.append((line["line_id"], line["redeemed_epoch"], instant and instant.isoformat(" ", "microseconds") + " UTC"))
+        text = instant and instant.isoformat(" ", "microseconds") + " UTC"
+        expected.append((line["line_id"], line["redeemed_epoch"], text))
     assert_same_rows(shaping.format_epoch_columns(spark, tables), expected)
 
 
@@ -79,7 +80,8 @@ def test_encode_json_rows(spark, tables):
         expected = json.loads(json.dumps(account, default=str))
         assert row.encodable and "\n" not in row.json_text
         assert list(slow.strict_json(row.json_text).items()) == list(expected.items())
-        assert (row.balance_text, row.joined_text) == ((expected["profile"] or {}).get("balance"), expected["joined_at"])
+        assert row.balance_text == (expected["profile"] or {}).get("balance")
+        assert row.joined_text == expected["joined_at"]
 
 
 def test_decode_json_rows(spark, tables):
@@ -234,7 +236,7 @@ def test_match_renamed_columns(spark, usual_tables, awkward_tables, empty_tables
 
 
 def test_consolidate_shards_across_renames(spark, tables):
-    renames = {(row.shard, row.new_column): row.old_column for row in audits.match_renamed_columns(spark, tables).collect()}
+    renames = {(shard, new): old for shard, old, new, *_ in audits.match_renamed_columns(spark, tables).collect()}
     versions = defaultdict(list)
     for batch in sorted(table_rows(tables, BATCHES), key=lambda batch: (batch["fetched_at"], batch["batch_id"])):
         given = [entry and entry["name"] for entry in batch["cursor_columns"]]

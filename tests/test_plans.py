@@ -169,7 +169,8 @@ def test_staged_lines_are_all_accounted_for(store):
     target, quarantine, checks = store.table("t"), store.table("bad"), [("negative", F.col("points") < 0)]
     for delivery, counts in ((lines[3:], (0, 0, 2)), (lines, (1, 1, 3))):
         rows = frame("line int, id string, points string", *delivery)
-        assert ingest.load_staged_lines(rows, schema, "id", "line", target, quarantine, checks) == ingest.LineCounts(*counts)
+        reported = ingest.load_staged_lines(rows, schema, "id", "line", target, quarantine, checks)
+        assert reported == ingest.LineCounts(*counts)
     assert_same_rows(target.read(), [(7, 2, 2, 2)])
     reasons = ["invalid_points", "null_id", "negative"]
     assert_same_rows(quarantine.read(), [(*line, reason) for line, reason in zip(lines[2:], reasons)])
@@ -203,9 +204,10 @@ def test_rejections_cascade_so_that_real_foreign_keys_hold(spark, database):
         "CREATE TABLE sales (id INT PRIMARY KEY, till_id INT REFERENCES tills)",
     )
     links, rejects = [(1, 1), (2, 2), (3, 9), (4, None)], Warehouse.scratch(spark)
+    sales, tills = frame("id int, till_id int", *links), frame("id int, shop_id int", *links)
     tables = {
-        "sales": RelatedTable(frame("id int, till_id int", *links), "id", foreign_keys=[ForeignKey("till_id", "tills")]),
-        "tills": RelatedTable(frame("id int, shop_id int", *links), "id", foreign_keys=[ForeignKey("shop_id", "shops")]),
+        "sales": RelatedTable(sales, "id", foreign_keys=[ForeignKey("till_id", "tills")]),
+        "tills": RelatedTable(tills, "id", foreign_keys=[ForeignKey("shop_id", "shops")]),
         "shops": RelatedTable(frame("id int, name string", (1, "a"), (2, None)), "id", required=["name"]),
     }
     migrate_related(tables, database.table, rejects.table)

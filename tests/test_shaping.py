@@ -50,7 +50,10 @@ def test_cell_conversion(given_as, value, declared, expected):
     assert_same_rows(conform(frame(f"cell {given_as}", (value,)), f"cell:{declared}"), [(expected, invalid, [])])
 
 
-@given(texts=st.lists(st.from_regex(r" ?[+-]?[0-9]{0,13}(\.[059]{0,30})?([eE]-?[0-9]{1,2})?", fullmatch=True), min_size=40))
+number_texts = st.from_regex(r" ?[+-]?[0-9]{0,13}(\.[059]{0,30})?([eE]-?[0-9]{1,2})?", fullmatch=True)
+
+
+@given(texts=st.lists(number_texts, min_size=40))
 def test_numbers_are_rounded_exactly(texts):
     rows = frame("a string", *zip(texts)).selectExpr("a", "a AS b", "a AS c", "a AS d")
     typed = conform(rows, "a:INTEGER, b:FLOAT, c:NUMERIC, d:TIMESTAMP").select(rows.columns)
@@ -59,7 +62,7 @@ def test_numbers_are_rounded_exactly(texts):
 
 def test_repeated_records_are_converted_and_checked():
     line = [{"name": "n", "type": "INTEGER", "mode": "REQUIRED", "description": "How many"}]
-    schema = {"fields": [{"name": "lines", "type": "RECORD", "mode": "REPEATED", "description": "Items", "fields": line}]}
+    schema = [{"name": "lines", "type": "RECORD", "mode": "REPEATED", "description": "Items", "fields": line}]
     rows = frame("lines array<struct<extra:int,N:string>>", ([(0, "1"), None],), ([(0, "x")],), (None,))
     shaped = conform(rows, schema)
     assert_same_rows(shaped, [([(1,), None], [], []), ([(None,)], ["lines.n"], ["lines.n"]), (None, [], [])])
@@ -68,7 +71,8 @@ def test_repeated_records_are_converted_and_checked():
 
 
 def test_absent_records_are_null():
-    schema = [Field("owner", "RECORD", fields=(Field("id", "INTEGER", "REQUIRED"),)), Field("tags", "STRING", "REPEATED")]
+    owner = Field("owner", "RECORD", fields=(Field("id", "INTEGER", "REQUIRED"),))
+    schema = [owner, Field("tags", "STRING", "REPEATED")]
     assert_same_rows(conform(frame("other int", (1,)), schema, strict=True), [(None, None)])
 
 

@@ -53,7 +53,8 @@ def test_a_stream_with_new_progress_is_not_mistaken_for_a_replay(deliver, tmp_pa
 
 def test_each_key_is_enriched_and_inserted_once(deliver, settings, store):
     stream = deliver("id int, shop int", [(5, 1), (5, 1)], [(9, None), (1, 2)], [(5, 1)])
-    target, shops = crash_at(store.table("t"), "append", 2, after_writing=True), frame("shop int, name string", (1, "a"))
+    target = crash_at(store.table("t"), "append", 2, after_writing=True)
+    shops = frame("shop int, name string", (1, "a"))
     crash_and_restart(lambda: insert_stream(stream, target, "id", settings, {"shop": shops}))
     assert_same_rows(target.read(), [(5, 1, "a"), (9, None, None), (1, 2, None)])
 

@@ -183,9 +183,10 @@ def test_loading_copies_keeps_true_repeats(store):
 class TestDatabaseTables:
     @staticmethod
     def table_names(database):
-        return {row[0] for row in database.select("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").collect()}
+        listed = database.select("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+        return {name for (name,) in listed.collect()}
 
-    @pytest.mark.parametrize(("commit", "keeps_rows"), [(Commit.LOAD, False), (Commit.TASK, False), (Commit.BATCH, True)])
+    @pytest.mark.parametrize(("commit", "keeps_rows"), [("load", False), ("task", False), ("batch", True)])
     def test_what_a_broken_constraint_leaves_behind(self, spark, database, commit, keeps_rows):
         database.execute("CREATE TABLE t (id BIGINT CHECK (id <> 25))")
         target = database.table("t", batch_size=10, commit=commit, max_connections=1)
