@@ -45,7 +45,7 @@ def _source_options() -> argparse.ArgumentParser:
     relation.add_argument("--query")
     relation.add_argument("--sql-url", help="a file or HTTP(S) URL that holds the query")
     parser.add_argument("--sql-url-headers", metavar="JSON", help="headers for fetching --sql-url")
-    parser.add_argument("--split-by", metavar="COLUMN", help="default: the first column")
+    parser.add_argument("--split-by", metavar="COLUMN", help="default: the primary key, or else the first column")
     parser.add_argument("--rows-per-split", type=int, default=DEFAULT_SPLITTING.rows_per_split)
     parser.add_argument("--max-splits", type=int, default=DEFAULT_SPLITTING.max_splits)
     return parser
@@ -82,7 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     export = command(_export, _source_options())
     export.add_argument("--output", required=True, help="a folder that does not exist yet")
-    export.add_argument("--shards", type=int, default=1)
+    export.add_argument("--shards", type=int, default=1, help="the number of files; 0 for one per split")
     export.add_argument("--strict", action="store_true", help="fail on NaN and infinities instead of skipping the row")
 
     restore = command(_import, _target_options())

@@ -38,9 +38,9 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def columns(names: Names) -> list[Column]:
-    """The columns with exactly these names."""
-    return [column(name) for name in as_list(names)]
+def columns(names: Names) -> list[str]:
+    """The columns with exactly these names, for ``select``, ``groupBy`` and the like."""
+    return [quoted(name) for name in as_list(names)]
 
 
 def find_field(schema: StructType, name: str) -> StructField:

@@ -5,6 +5,7 @@ No table rows pass through here. Keeping the gateway in one module keeps the res
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -24,11 +25,10 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Make ``folder`` and remove it on exit. A folder that already exists is refused, never removed."""
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name inside ``parent``, and remove that folder, and only it, on exit."""
+    folder = f"{parent}/stage_{uuid.uuid4().hex}"
     file_system, location = _hadoop_path(spark, folder)
-    if file_system.exists(location):
-        raise FileExistsError(folder)
     file_system.mkdirs(location)
     try:
         yield folder

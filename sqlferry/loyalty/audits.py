@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlferry.loyalty.tables import ACCOUNTS, BATCHES, LEDGER, MESSAGES, REDEMPTIONS, REPLICA
+from sqlferry.loyalty.tables import ACCOUNTS, BATCHES, FETCH_ORDER, LEDGER, MESSAGES, REDEMPTIONS, REPLICA
 from sqlferry.operators import drift, profile, reconcile, renames, sketches
 from sqlferry.operators.frames import labelled_union
 from sqlferry.operators.volume import score_daily_volume
@@ -63,7 +63,7 @@ def check_key_collisions(spark: SparkSession, location: str) -> DataFrame:
 
 def batch_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """Every time that a shard's result gained, lost or retyped a column."""
-    changes = drift.batch_schema_drift(open_source(spark, location).read(BATCHES), "shard", ["fetched_at", "batch_id"])
+    changes = drift.batch_schema_drift(open_source(spark, location).read(BATCHES), "shard", FETCH_ORDER)
     return changes.select(
         "batch_id", "column_name", "shard", "fetched_at", "change_kind", "old_type_code", "new_type_code"
     )
@@ -79,7 +79,7 @@ def json_schema_drift(spark: SparkSession, location: str) -> DataFrame:
 
 def match_renamed_columns(spark: SparkSession, location: str) -> DataFrame:
     """For each shard, the new columns that hold what a discontinued column used to hold."""
-    return renames.match_renamed_columns(open_source(spark, location).read(BATCHES), "shard", "fetched_at")
+    return renames.match_renamed_columns(open_source(spark, location).read(BATCHES), "shard", FETCH_ORDER)
 
 
 def approx_split_bounds(spark: SparkSession, location: str) -> DataFrame:

@@ -173,7 +173,7 @@ def load_batches_with_new_columns(spark: SparkSession, location: str, store: Sto
 
 def _consolidate(batches: DataFrame, store: Store | None) -> DataFrame:
     target = (store or Warehouse.scratch(batches.sparkSession)).table("latest_balances")
-    ingest.consolidate_batches(batches, "user_id", ["tier", "balance"], "shard", ["fetched_at", "batch_id"], target)
+    ingest.consolidate_batches(batches, "user_id", ["tier", "balance"], "shard", tables.FETCH_ORDER, target)
     return target.read().drop("batch_id").withColumnRenamed("source_count", "shard_count")
 
 
@@ -185,7 +185,8 @@ def consolidate_shards(spark: SparkSession, location: str, store: Store | None =
 def consolidate_shards_across_renames(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Like ``consolidate_shards``, but a shard that renamed a column keeps supplying it instead of nulls."""
     batches = open_source(spark, location).read(tables.BATCHES)
-    return _consolidate(undo_renames(batches, match_renamed_columns(batches, "shard", "fetched_at"), "shard"), store)
+    renames = match_renamed_columns(batches, "shard", tables.FETCH_ORDER)
+    return _consolidate(undo_renames(batches, renames, "shard"), store)
 
 
 def extract_since_watermark(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:

@@ -32,6 +32,7 @@ REDEMPTIONS = "staged_redemptions"
 BATCHES = "fetch_batches"
 """Raw cursor results from polling the shard databases."""
 
+FETCH_ORDER = ("fetched_at", "batch_id")
 LEDGER_FEED = ChangeFeed(key="entry_id")
 LEDGER_CHANGE_TIME = ChangeTime(updated="updated_at", created="created_at")
 

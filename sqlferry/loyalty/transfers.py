@@ -20,7 +20,7 @@ from sqlferry.operators.steps import map_rows, pseudonymize
 from sqlferry.plans import migration, nested
 from sqlferry.plans.fan_out import copy_to_targets, route_rows
 from sqlferry.plans.snapshot import snapshot, snapshot_tables
-from sqlferry.runtime import new_folder, shuffle_partitions
+from sqlferry.runtime import new_folder
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.json_lines import write_json_lines
 from sqlferry.sources.base import Store
@@ -100,10 +100,10 @@ def normalize_receipts_in_transit(spark: SparkSession, location: str, store: Sto
 
 
 def export_query_to_json_files(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
-    """Export the ledger as JSON lines, one file per shuffle partition, and return the lines parsed back."""
+    """Export the ledger as JSON lines, one file per split, and return the lines parsed back."""
     folder = folder or new_folder(spark, "export")
     ledger = open_source(spark, location).read(query="SELECT * FROM points_ledger")
-    write_json_lines(ledger, folder, shards=shuffle_partitions(spark), metrics={"points": F.sum("points")})
+    write_json_lines(ledger, folder, shards=None, metrics={"points": F.sum("points")})
     return read_json_lines(spark, folder, StructType.fromDDL(EXPORTED_LEDGER_SCHEMA))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from sqlferry.errors import SchemaMismatchError
 from sqlferry.functions.json_text import FLOATING_TYPES, NESTED_TYPES, has_non_finite, to_json_text
 from sqlferry.functions.logic import Check
-from sqlferry.functions.names import column, find_field
+from sqlferry.functions.names import column, find_field, quoted
 
 MISFIT_MESSAGE = "A row does not fit the target: "
 
@@ -107,10 +107,14 @@ def misfit_checks(source: T.StructType, target: T.StructType) -> list[Check]:
 
 def fit(rows: DataFrame, target: T.StructType) -> DataFrame:
     """``rows`` under the target's column names, order and types. A row that does not fit fails the job."""
-    fitted = []
-    for source_field, target_field in match_columns(rows.schema, target):
-        value = _converted(column(source_field.name), source_field.dataType, target_field.dataType)
-        for label, applies in reversed(list(_column_checks(source_field, target_field))):
-            value = F.when(applies, F.raise_error(F.lit(MISFIT_MESSAGE + label))).otherwise(value)
-        fitted.append(value.alias(target_field.name))
-    return rows.select(fitted)
+    pairs = match_columns(rows.schema, target)
+    return rows.select([_fitted(*pair) for pair in pairs]).toDF(*[target_field.name for _, target_field in pairs])
+
+
+def _fitted(source: T.StructField, target: T.StructField) -> Column | str:
+    if target.nullable and _same_type(source.dataType, target.dataType):
+        return quoted(source.name)
+    value = _converted(column(source.name), source.dataType, target.dataType)
+    for label, applies in reversed(list(_column_checks(source, target))):
+        value = F.when(applies, F.raise_error(F.lit(MISFIT_MESSAGE + label))).otherwise(value)
+    return value

@@ -7,13 +7,15 @@ survives lost executors. The jumps converge on a few popular ancestors, so the j
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlferry.functions.names import column
 from sqlferry.operators.frames import tap, union_by_name
 from sqlferry.operators.joins import enrich
-from sqlferry.runtime import materialize
+from sqlferry.runtime import materialize, staged
 
 READY, ORPHAN, CYCLE = "ready", "orphan", "cycle"
 
@@ -63,19 +65,19 @@ def ancestors(rows: DataFrame, key: str, parent: str, start: Column) -> DataFram
     Before each pass, exactly the rows nearer than ``stride`` are known, and ``jump`` is the ancestor that far up.
     """
     state = rows.select(column(key).alias("node"), column(parent).alias("jump"), F.when(start, 0).alias("distance"))
-    state, stride = materialize(state), 1
-    while True:
-        offers = (
-            state.dropna(subset=["jump", "distance"])
-            .groupBy(F.col("jump").alias("node"))
-            .agg((F.min("distance") + stride).alias("offer"))
-        )
-        ahead = state.dropna(subset="jump").select(F.col("node").alias("jump"), F.col("jump").alias("next_jump"))
-        joined = enrich(state, {"jump": ahead}).join(offers, "node", "left")
-        joined, progress = tap(joined, found=F.count_if(F.col("distance").isNull() & F.col("offer").isNotNull()))
-        state = materialize(
-            joined.select("node", F.col("next_jump").alias("jump"), F.coalesce("distance", "offer").alias("distance"))
-        )
-        stride *= 2
-        if not progress.get["found"]:
-            return state.dropna(subset="distance").select(F.col("node").alias(key), "distance")
+    is_found = F.col("distance").isNull() & F.col("offer").isNotNull()
+    with ExitStack() as passes:
+        state, stride, found = passes.enter_context(staged(state)), 1, True
+        while found:
+            offers = (
+                state.dropna(subset=["jump", "distance"])
+                .groupBy(F.col("jump").alias("node"))
+                .agg((F.min("distance") + stride).alias("offer"))
+            )
+            ahead = state.dropna(subset="jump").select("node", "jump").toDF("jump", "next_jump")
+            joined = enrich(state, {"jump": ahead}).join(offers, "node", "left")
+            joined, progress = tap(joined, found=F.count_if(is_found))
+            advanced = joined.select("node", "next_jump", F.coalesce("distance", "offer")).toDF(*state.columns)
+            state = passes.enter_context(staged(advanced))
+            stride, found = 2 * stride, progress.get["found"]
+        return materialize(state.dropna(subset="distance").select(F.col("node").alias(key), "distance"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlferry.functions.names import column
+from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.operators.changes import latest_per_key
 from sqlferry.operators.joins import enrich
+from sqlferry.operators.ordering import Neighbour, over_groups
 from sqlferry.operators.records import OK, batch_records
 from sqlferry.runtime import materialize
 
@@ -15,32 +16,33 @@ _VIEWS = ("value", "shape", "character")
 
 
 def match_renamed_columns(
-    batches: DataFrame, source: str, fetched_at: str, min_similarity: float = 0.5, max_shared: float = 0.25
+    batches: DataFrame, source: str, order_by: Names, min_similarity: float = 0.5, max_shared: float = 0.25
 ) -> DataFrame:
     """For each source, the columns that continue an older one under a new name.
 
-    An older column is a candidate if it was already known when the new one appeared, and is named in at most
-    ``max_shared`` of the new one's batches. Their ``similarity``, from 0 to 1, is the mean overlap of three
+    An older column is a candidate if the source had it just before the new one first appeared, and names it in at
+    most ``max_shared`` of the new one's batches. Their ``similarity``, from 0 to 1, is the mean overlap of three
     distributions: whole values, their shapes and their characters. Shapes and characters let columns match whose
     values never repeat, such as timestamps. A pair is reported if each is the other's best match.
 
-    The output has the source, ``old_column``, ``new_column``, ``renamed_at`` and ``similarity``.
+    ``order_by`` must identify a batch within its source and start with the time of the fetch. The output has the
+    source, ``old_column``, ``new_column``, ``renamed_at`` and ``similarity``.
     """
-    origin = column(source).alias("source"), column(fetched_at).alias("at")
-    batches = batches.select(*origin, "cursor_columns", "records")
-    candidates = materialize(_candidate_pairs(batches, max_shared))
-    involved = candidates.select("source", F.explode(F.array("old_column", "new_column")).alias("name"))
+    position = F.struct(*columns(order_by)).alias("position")
+    batches = batches.select(position, column(source).alias("source"), "cursor_columns", "records")
+    arrivals = materialize(_arrivals(batches, max_shared))
+    involved = arrivals.select("source", F.explode(F.array_append("candidates", F.col("new_column"))).alias("name"))
     shares = _feature_shares(batches, involved.groupBy("source").agg(F.collect_set("name").alias("involved")))
 
     def side(age: str) -> DataFrame:
         return shares.withColumnsRenamed({"name": f"{age}_column", "share": f"{age}_share"})
 
-    partners = candidates.groupBy(F.struct("source", "new_column").alias("new")).agg(
-        F.collect_list(F.struct("old_column", "renamed_at")).alias("partners")
-    )
-    scored = (
-        enrich(side("new").withColumn("new", F.struct("source", "new_column")), {"new": partners}, "feature")
-        .select("*", F.inline("partners"))
+    arrival = F.struct("source", "new_column").alias("arrival")
+    renamed_at = F.col("position")[as_list(order_by)[0]].alias("renamed_at")
+    candidates = {"arrival": arrivals.select(arrival, renamed_at, "candidates")}
+    scored = materialize(
+        enrich(side("new").select("*", arrival), candidates, spread_by="feature")
+        .withColumn("old_column", F.explode("candidates"))
         .join(side("old"), ["source", "old_column", "view", "feature"])
         .groupBy("source", "old_column", "new_column", "renamed_at")
         .agg(F.round(F.sum(F.least("old_share", "new_share")) / len(_VIEWS), 6).alias("similarity"))
@@ -51,31 +53,28 @@ def match_renamed_columns(
     return best_old.intersect(best_new).withColumnRenamed("source", source)
 
 
-def _candidate_pairs(batches: DataFrame, max_shared: float) -> DataFrame:
-    """Works on each source's distinct column lists, which are few however many batches there are."""
-    layouts = batches.groupBy("source", F.array_distinct(F.array_compact("cursor_columns.name")).alias("names")).agg(
-        F.count("*").alias("batches"), F.min("at").alias("since")
-    )
-    named = layouts.withColumn("name", F.explode("names"))
-    known = named.groupBy("source", "name").agg(F.min("since").alias("since"), F.sum("batches").alias("batches"))
-    earlier = Window.partitionBy("source").orderBy("since")
-    pairs = known.select(
-        "source",
-        F.col("name").alias("new_column"),
-        F.col("since").alias("renamed_at"),
-        "batches",
-        F.collect_list(F.struct(F.col("name").alias("old_column"), "since")).over(earlier).alias("older"),
-    ).select("*", F.inline("older"))
-    together = (
-        named.select("source", F.col("name").alias("new_column"), F.explode("names").alias("old_column"), "batches")
-        .groupBy("source", "new_column", "old_column")
-        .agg(F.sum("batches").alias("shared"))
+def _arrivals(batches: DataFrame, max_shared: float) -> DataFrame:
+    """One row per source and ``new_column`` that displaced other columns, which are listed in ``candidates``."""
+    named = batches.select("source", "position", F.array_distinct(F.array_compact("cursor_columns.name")).alias("now"))
+    in_order = over_groups(named, "source", "position", {"before": Neighbour(F.col("now"))})
+    added = F.coalesce(F.array_except("now", "before"), "now")
+    first_seen = (
+        in_order.select("source", F.explode(added).alias("new_column"), F.struct("position", "before").alias("first"))
+        .groupBy("source", "new_column")
+        .agg(F.min("first").alias("first"))
     )
+    # A source has few distinct column lists, however many batches it sends.
+    layouts = named.groupBy("source", F.array_sort("now").alias("now")).count()
+    shared = F.sum(F.when(F.array_contains("now", F.col("old_column")), F.col("count")).otherwise(0)) / F.sum("count")
     return (
-        pairs.where(F.col("since") < F.col("renamed_at"))
-        .join(together, ["source", "new_column", "old_column"], "left")
-        .where(F.coalesce("shared", F.lit(0)) <= max_shared * F.col("batches"))
-        .select("source", "old_column", "new_column", "renamed_at")
+        layouts.withColumn("new_column", F.explode("now"))
+        .join(first_seen, ["source", "new_column"])
+        .select("*", "first.position", F.explode("first.before").alias("old_column"))
+        .groupBy("source", "new_column", "position", "old_column")
+        .agg(shared.alias("shared"))
+        .where(F.col("shared") <= max_shared)
+        .groupBy("source", "new_column", "position")
+        .agg(F.collect_list("old_column").alias("candidates"))
     )
 
 
@@ -86,7 +85,7 @@ def _shape(value: Column) -> Column:
 
 def _feature_shares(batches: DataFrame, involved: DataFrame) -> DataFrame:
     """For each involved column and view of its values, the share that each feature has."""
-    records = batch_records(enrich(batches, {"source": involved}, "at").where(F.col("involved").isNotNull()))
+    records = batch_records(enrich(batches, {"source": involved}).where(F.col("involved").isNotNull()))
     cells = F.arrays_zip(F.col("cursor_columns.name").alias("name"), F.col("record").alias("value"))
     value = F.col("value")
     values = (
@@ -104,19 +103,22 @@ def _feature_shares(batches: DataFrame, involved: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     totals = features.groupBy("profile").agg(F.sum("count").alias("total"))
-    shares = enrich(features, {"profile": totals}, "feature")
+    shares = enrich(features, {"profile": totals}, spread_by="feature")
     return shares.select("profile.*", "feature", (F.col("count") / F.col("total")).alias("share"))
 
 
 def undo_renames(batches: DataFrame, renames: DataFrame, source: str) -> DataFrame:
-    """The batches with each renamed column under its old name again, unless a batch names the old one too."""
+    """The batches with each renamed column under its first name again, unless a batch has that name too."""
     entries = F.collect_list(F.struct("new_column", "old_column"))
     old_names = renames.groupBy(column(source)).agg(F.map_from_entries(entries).alias("_old_names"))
 
+    def step_back(name: Column, _: Column) -> Column:
+        return F.coalesce(F.try_element_at("_old_names", name), name)
+
     def restored(entry: Column) -> Column:
-        old_name = F.try_element_at("_old_names", entry["name"])
-        is_free = ~F.array_contains(F.array_compact("cursor_columns.name"), old_name)
-        return entry.withField("name", F.when(is_free, old_name).otherwise(entry["name"]))
+        first_name = F.aggregate(F.map_keys("_old_names"), entry["name"], step_back)
+        is_free = ~F.array_contains(F.array_compact("cursor_columns.name"), first_name)
+        return entry.withField("name", F.when(is_free, first_name).otherwise(entry["name"]))
 
     renamed = enrich(batches, {source: old_names}).withColumn("cursor_columns", F.transform("cursor_columns", restored))
     return renamed.drop("_old_names")

@@ -61,7 +61,7 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFra
     Every consumer sees the same rows even if the source changes meanwhile, which a cache cannot promise.
     """
     spark = rows.sparkSession
-    with jvm.temporary_folder(spark, new_folder(spark, "stage")) as folder:
+    with jvm.temporary_folder(spark, f"{shared_folder(spark)}/sqlferry") as folder:
         yield _through_parquet(rows, f"{folder}/rows", partition_by)
 
 

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StructField, StructType, TimestampNTZType
 
 from sqlferry.errors import InvalidRowError
 from sqlferry.functions.names import Names, as_list, column, columns, find_field
@@ -19,7 +19,7 @@ from sqlferry.operators.fitting import MISFIT_MESSAGE, fit
 
 
 @contextmanager
-def _misfits_as_errors() -> Iterator[None]:
+def misfits_as_errors() -> Iterator[None]:
     """Turn the failure of a task that met a row that does not fit into :class:`InvalidRowError`."""
     try:
         yield
@@ -55,11 +55,21 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """All rows."""
 
-    def read_span(self, name: str, least: str, greatest: str) -> DataFrame:
-        """The rows whose column ``name`` lies between two numbers or times, given as text, inclusive."""
-        rows = self.read()
-        data_type = find_field(rows.schema, name).dataType
-        return rows.where(column(name).between(F.lit(least).cast(data_type), F.lit(greatest).cast(data_type)))
+    def read_near(self, rows: DataFrame, key: Names) -> DataFrame:
+        """A part of the table that includes every stored row with a key of ``rows``.
+
+        For a key of integers or times only the span of the incoming keys is read. Where keys rise over time, that
+        keeps the cost of a small load independent of the size of the table.
+        """
+        leading = find_field(rows.schema, as_list(key)[0])
+        if not isinstance(leading.dataType, (IntegralType, DateType, TimestampNTZType)):
+            return self.read()
+        value = column(leading.name)
+        ends = F.min(value).cast("string"), F.max(value).cast("string")
+        least, greatest, has_null = rows.agg(*ends, F.bool_or(value.isNull())).first()
+        if has_null:
+            return self.read()
+        return self.read().limit(0) if least is None else self._read_span(leading, least, greatest)
 
     @abstractmethod
     def is_empty(self) -> bool:
@@ -83,7 +93,7 @@ class Table(ABC):
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows. Of several appends with the same ``load_id``, only the first that succeeds has any effect."""
-        with _misfits_as_errors():
+        with misfits_as_errors():
             self._append(fit(rows, self.schema()), load_id)
 
     def replace(self, rows: DataFrame) -> None:
@@ -91,13 +101,13 @@ class Table(ABC):
 
         The old rows stay until the new ones are complete, so ``rows`` may be computed from this very table.
         """
-        with _misfits_as_errors():
+        with misfits_as_errors():
             self._replace(fit(rows, self.schema()))
 
     def recreate(self, rows: DataFrame, schema: StructType | None = None) -> None:
         """Like :meth:`replace`, but create or redefine the table with ``schema``, by default that of ``rows``."""
         schema = rows.schema.toNullable() if schema is None else schema
-        with _misfits_as_errors():
+        with misfits_as_errors():
             self._recreate(fit(rows, self._as_stored(schema)), schema)
 
     def merge(self, upserts: DataFrame, key: Names, deletes: DataFrame | None = None) -> None:
@@ -112,10 +122,15 @@ class Table(ABC):
             for field in self.schema()
         ]
         key_schema = StructType([field for field in fields if field.name.lower() in wanted])
-        with _misfits_as_errors():
+        with misfits_as_errors():
             keys = fit((upserts if deletes is None else deletes).select(columns(key)), key_schema)
             self._merge(fit(upserts, StructType(fields)), keys.columns, None if deletes is None else keys)
 
+    def _read_span(self, field: StructField, least: str, greatest: str) -> DataFrame:
+        """The rows in which a column lies between two values of the field's type, given as text, inclusive."""
+        ends = [F.lit(end).cast(field.dataType) for end in (least, greatest)]
+        return self.read().where(column(field.name).between(*ends))
+
     def _as_stored(self, schema: StructType) -> StructType:
         """The types in which the store would hold these columns."""
         return schema

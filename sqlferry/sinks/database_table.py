@@ -92,13 +92,6 @@ class DatabaseTable(Table):
     def read(self) -> DataFrame:
         return self.database.read(self.name)
 
-    def read_span(self, name: str, least: str, greatest: str) -> DataFrame:
-        """The span is part of the query, so that only its rows are sized and split."""
-        field = find_field(self.database.scan(Relation(self.name)).schema, name)
-        low, high = (self.dialect.literal(end, field.dataType) for end in (least, greatest))
-        query = f"SELECT * FROM {self._address} WHERE {self.dialect.quote(field.name)} BETWEEN {low} AND {high}"
-        return self.database.read(query=query, splitting=Splitting(field.name))
-
     def is_empty(self) -> bool:
         return not self._finds_row(f"SELECT 1 FROM {self._address}")
 
@@ -106,6 +99,13 @@ class DatabaseTable(Table):
         """Create the table. Any database table can track loads, because they are recorded in a table of their own."""
         self.database.execute(self.dialect.create_table(self._address, schema), *self._forget_loads())
 
+    def _read_span(self, field: T.StructField, least: str, greatest: str) -> DataFrame:
+        """The span is part of the query, so that only its rows are sized and split."""
+        name = find_field(self.database.scan(Relation(self.name)).schema, field.name).name
+        low, high = (self.dialect.literal(end, field.dataType) for end in (least, greatest))
+        query = f"SELECT * FROM {self._address} WHERE {self.dialect.quote(name)} BETWEEN {low} AND {high}"
+        return self.database.read(query=query, splitting=Splitting(name))
+
     def _constrained(self, field: T.StructField, described: JavaObject, number: int) -> T.StructField:
         """Spark's view of a column, with the limits that only the result set's own metadata knows."""
         code, length = described.getColumnType(number), described.getPrecision(number)

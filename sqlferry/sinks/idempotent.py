@@ -3,36 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
-from sqlferry.functions.names import Names, as_list, column
+from sqlferry.functions.names import Names, as_list
 from sqlferry.operators.identity import ROW_ID, with_content_ids, with_copy_ids
 from sqlferry.operators.joins import without_keys_of
 from sqlferry.sinks.base import Table
 
 
-def stored_near(target: Table, rows: DataFrame, key: Names) -> DataFrame:
-    """Rows of ``target`` that include all those with a key of ``rows``.
-
-    For a key of integers or times only the span of the incoming keys is read. Where keys rise over time, that keeps
-    the cost of a small load independent of the size of the table.
-    """
-    leading = rows.schema[as_list(key)[0]]
-    if not isinstance(leading.dataType, (IntegralType, DateType, TimestampNTZType)):
-        return target.read()
-    value = column(leading.name)
-    ends = F.min(value).cast("string"), F.max(value).cast("string")
-    least, greatest, has_null = rows.agg(*ends, F.bool_or(value.isNull())).first()
-    if has_null:
-        return target.read()
-    return target.read().limit(0) if least is None else target.read_span(leading.name, least, greatest)
-
-
 def new_keys(rows: DataFrame, target: Table, key: Names) -> DataFrame:
     """One row for each key of ``rows`` that the target lacks."""
     distinct = rows.dropDuplicates(as_list(key))
-    return without_keys_of(distinct, stored_near(target, rows, key), key) if target.exists() else distinct
+    return without_keys_of(distinct, target.read_near(rows, key), key) if target.exists() else distinct
 
 
 def insert_new_keys(rows: DataFrame, target: Table, key: Names) -> None:

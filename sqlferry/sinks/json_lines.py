@@ -28,17 +28,22 @@ class ExportReport:
 
 
 def write_json_lines(
-    rows: DataFrame, folder: str, shards: int = 1, strict: bool = False, metrics: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    folder: str,
+    shards: int | None = 1,
+    strict: bool = False,
+    metrics: Mapping[str, Column] | None = None,
 ) -> ExportReport:
     """Write one JSON object per row to ``shards`` files named ``*.json`` in a folder that does not exist yet.
 
-    Each shard is written by one task, so choose as many as the data needs; a shard without rows gets no file. Rows
-    with NaN or an infinity are set aside and reported, or with ``strict`` fail the job. ``metrics`` are aggregates
-    that a tap computes over all rows as they pass.
+    Each shard is written by one task, and a shard without rows gets no file. For a large export pass ``None``, which
+    writes one file per input split and needs no shuffle. Rows with NaN or an infinity are set aside and reported, or
+    with ``strict`` fail the job. ``metrics`` are aggregates that a tap computes over all rows as they pass.
     """
     non_finite = has_non_finite(F.struct(*columns(rows.columns)), rows.schema)
     checked = fail_where(rows, non_finite, F.lit("JSON cannot hold NaN or an infinity")) if strict else rows
-    passing, observation = tap(checked.repartition(shards), non_finite=F.count_if(non_finite), **(metrics or {}))
+    sharded = checked.repartition(shards) if shards else checked
+    passing, observation = tap(sharded, non_finite=F.count_if(non_finite), **(metrics or {}))
     values = [decimals_as_text(column(field.name), field.dataType).alias(field.name) for field in rows.schema]
     passing.where(~non_finite).select(values).write.options(**WRITE_OPTIONS).json(folder)
 

@@ -6,24 +6,31 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from sqlferry.functions.names import column, quoted
 from sqlferry.operators.ranges import KeyRanges
 
+_LANES = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column and the Spark SQL expression, a date or an integer, that the table fills it from."""
+    """A partition column, and the Spark SQL ``expression`` over the column ``source`` that the table fills it from.
+
+    The expression has to give a date or an integer.
+    """
 
     name: str
     expression: str
+    source: str | None = None
 
     @classmethod
     def by_day(cls, timestamp: str, name: str = "day") -> Partitioning:
         """One partition for each date of a timestamp column."""
-        return cls(name, f"CAST({quoted(timestamp)} AS DATE)")
+        return cls(name, f"CAST({quoted(timestamp)} AS DATE)", timestamp)
 
     @classmethod
     def by_key_ranges(cls, rows: DataFrame, key: str, count: int | None = None) -> Partitioning:
@@ -31,7 +38,28 @@ class Partitioning:
         if not isinstance(rows.schema[key].dataType, IntegralType):
             raise ValueError(f"{key!r} is not an integer column")
         ranges = KeyRanges.sample(rows.where(column(key).isNotNull()), key, count)
-        return cls("key_range", _search(quoted(key), [json.loads(bound)[key] for bound in ranges.bounds]))
+        return cls("key_range", _search(quoted(key), [json.loads(bound)[key] for bound in ranges.bounds]), key)
+
+    def field(self, spark: SparkSession, schema: StructType) -> StructField:
+        """The partition column of a table with this schema."""
+        template = spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        return StructField(self.name, template.selectExpr(self.expression).schema[0].dataType)
+
+    def values_in(self, rows: DataFrame) -> set[object]:
+        """The partitions that ``rows`` belong to."""
+        return {value for (value,) in rows.selectExpr(self.expression).distinct().collect()}
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition column."""
+        return rows.withColumn(self.name, F.expr(self.expression))
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``rows`` labelled and shuffled so that a small partition gets few files and a huge one many tasks.
+
+        A partition that many tasks feed is spread over several lanes. Rebalancing splits a lane that is still too big.
+        """
+        in_lanes = self.label(rows).withColumn("_lane", F.spark_partition_id() % _LANES)
+        return in_lanes.hint("rebalance", self.name, "_lane").drop("_lane")
 
 
 BY_LOAD = Partitioning("load_id", "'untracked'")

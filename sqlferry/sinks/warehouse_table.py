@@ -8,30 +8,65 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import astuple
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from sqlferry import jvm
 from sqlferry.errors import FerryError, SchemaMismatchError
 from sqlferry.functions.logic import is_one_of
-from sqlferry.functions.names import column, columns, hashed_name, quoted, sql_string
+from sqlferry.functions.names import Names, as_list, column, columns, hashed_name, quoted, sql_string
+from sqlferry.operators.fitting import fit
 from sqlferry.operators.joins import with_keys_of, without_keys_of
 from sqlferry.runtime import run_concurrently, unique_name
-from sqlferry.sinks.base import Table
+from sqlferry.sinks.base import Table, misfits_as_errors
 from sqlferry.sinks.partitioning import BY_LOAD, Partitioning
 
-# The catalog forgets NOT NULL and knows no computed partitions, so table properties record both.
-_REQUIRED_PROPERTY = "sqlferry.required"
-_PARTITIONING_PROPERTY = "sqlferry.partitioning"
+# The catalog forgets NOT NULL and knows no computed partitions, so a table property records them.
+_PROPERTY = "sqlferry.definition"
 
 # Spark's names for the partition of null values and for the field metadata that holds a VARCHAR's length.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VARCHAR_METADATA = "__CHAR_VARCHAR_TYPE_STRING"
 
-_LANES = 8
+
+@dataclass(frozen=True)
+class _Definition:
+    """How a table is stored. ``file_format`` is ``None`` for a table that was defined by other means."""
+
+    schema: StructType
+    partitioning: Partitioning | None
+    file_format: str | None
+
+    def clauses(self, spark: SparkSession) -> str:
+        """What follows the table's name in its ``CREATE TABLE`` statement."""
+        stored, partitioned_by = self.schema.toNullable(), ""
+        if self.partitioning:
+            stored.add(self.partitioning.field(spark, self.schema))
+            partitioned_by = f"PARTITIONED BY ({quoted(self.partitioning.name)})"
+        saved = {
+            "required": [field.name for field in self.schema if not field.nullable],
+            "partitioning": self.partitioning and astuple(self.partitioning),
+            "format": self.file_format,
+        }
+        properties = f"TBLPROPERTIES ('{_PROPERTY}' = {sql_string(json.dumps(saved))})"
+        return f"({stored.toDDL()}) USING {self.file_format} {partitioned_by} {properties}"
+
+    def completed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with every column of the table, in its order; the ones that ``rows`` lacks are null."""
+        missing = [field for field in self.schema if field.name not in rows.columns]
+        required = [field.name for field in missing if not field.nullable]
+        if required:
+            raise SchemaMismatchError(f"The input lacks the required columns {required}")
+        nulls = {field.name: F.lit(None).cast(field.dataType).alias(field.name) for field in missing}
+        return rows.select([nulls.get(name, quoted(name)) for name in self.schema.names])
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` completed and ready to be written to their partitions."""
+        rows = self.completed(rows)
+        return self.partitioning.arrange(rows) if self.partitioning else rows
 
 
 class WarehouseTable(Table):
@@ -46,42 +81,31 @@ class WarehouseTable(Table):
         self._database = database
         self._table = table
         self._address = f"{quoted(database)}.{quoted(table)}"
-        self._format = file_format
+        self._new_format = file_format
         self._new_partitioning = partitioning
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self._address)
 
-    def _property(self, name: str) -> list[str]:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._address}").collect())
-        return json.loads(properties.get(name, "[]"))
+    def schema(self) -> StructType:
+        return self._definition().schema
 
     def partitioning(self) -> Partitioning | None:
         """How the stored table is partitioned."""
-        saved = self._property(_PARTITIONING_PROPERTY)
-        return Partitioning(*saved) if saved else None
-
-    def schema(self) -> StructType:
-        required = self._property(_REQUIRED_PROPERTY)
-        fields = []
-        for field in self.read().schema:
-            metadata = dict(field.metadata)
-            bounded_text = metadata.pop(_VARCHAR_METADATA, None)
-            data_type = DataType.fromDDL(bounded_text) if bounded_text else field.dataType
-            fields.append(StructField(field.name, data_type, field.name not in required, metadata))
-        return StructType(fields)
+        return self._definition().partitioning
 
     def read(self) -> DataFrame:
-        rows, partitioning = self.spark.table(self._address), self.partitioning()
-        return rows.drop(partitioning.name) if partitioning else rows
+        return self.spark.table(self._address).select(columns(self.schema().names))
 
-    def read_partitions(self, values: Collection[object]) -> DataFrame:
-        """The rows of the partitions with these values. No other partition is opened."""
-        name = self.partitioning().name
-        return self.spark.table(self._address).where(is_one_of(column(name), values)).drop(name)
+    def read_near(self, rows: DataFrame, key: Names) -> DataFrame:
+        """If the key decides a row's partition, no partition without such a key is opened."""
+        partitioning = self.partitioning()
+        if partitioning and partitioning.source in as_list(key):
+            return self._read_partitions(partitioning, partitioning.values_in(rows))
+        return super().read_near(rows, key)
 
     def is_empty(self) -> bool:
-        return self.read().isEmpty()
+        return self.spark.table(self._address).isEmpty()
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove while no writer is running."""
@@ -93,71 +117,101 @@ class WarehouseTable(Table):
         return [f"{home}/{name}" for name in jvm.list_folder(self.spark, home) if name not in used_names]
 
     def create(self, schema: StructType, track_loads: bool = False) -> None:
-        self._define(self._address, schema, BY_LOAD if track_loads else self._new_partitioning, self._new_folder())
+        partitioning = BY_LOAD if track_loads else self._new_partitioning
+        self._define(self._address, _Definition(schema, partitioning, self._new_format), self._new_folder())
 
     def replace_partitions(self, rows: DataFrame, values: Collection[object]) -> None:
         """Make ``rows`` the contents of the partitions with these values, and leave all others untouched.
 
         Each partition switches atomically. One that gets no rows is dropped.
         """
-        partitioning = self.partitioning()
-        written = self._write_partitions(self._completed(rows, self.schema()), partitioning)
-        existing = self._partition_values()
-
-        def switch(value: str) -> None:
-            spec = _partition_spec(partitioning, value)
-            self.spark.sql(f"ALTER TABLE {self._address} {spec} SET LOCATION {sql_string(written[value])}")
-
-        self._add_partitions(self._address, partitioning, {v: written[v] for v in written.keys() - existing})
-        run_concurrently(self.spark, switch, written.keys() & existing)
-        replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
-        emptied = ", ".join(_partition_spec(partitioning, value) for value in (replaced & existing) - written.keys())
-        if emptied:
-            self.spark.sql(f"ALTER TABLE {self._address} DROP {emptied}")
-        self.spark.catalog.refreshTable(self._address)
+        definition = self._definition()
+        with misfits_as_errors():
+            self._switch_partitions(definition.arranged(fit(rows, definition.schema)), definition, values)
 
     def _add_columns(self, schema: StructType) -> None:
         self.spark.sql(f"ALTER TABLE {self._address} ADD COLUMNS ({schema.toDDL()})")
 
     def _append(self, rows: DataFrame, load_id: str | None) -> None:
-        rows, partitioning = self._completed(rows, self.schema()), self.partitioning()
+        definition = self._definition()
         if load_id is None:
-            _laid_out(rows, partitioning).write.insertInto(self._address)
+            definition.arranged(rows).write.insertInto(self._address)
             # A streaming batch belongs to a session of its own, whose write does not refresh this one.
             self.spark.catalog.refreshTable(self._address)
-        elif partitioning != BY_LOAD:
+        elif definition.partitioning != BY_LOAD:
             raise FerryError(f"{self.name} cannot record loads; create it with track_loads=True")
         elif not self._partition_values(_partition_spec(BY_LOAD, hashed_name(load_id))):
-            self._add_partitions(self._address, BY_LOAD, {hashed_name(load_id): self._write_files(rows)})
+            folder = self._write_files(definition.completed(rows), definition.file_format)
+            self._add_partitions(self._address, BY_LOAD, {hashed_name(load_id): folder})
 
     def _replace(self, rows: DataFrame) -> None:
-        schema, partitioning = self.schema(), self.partitioning()
-        if partitioning:
-            self._swap_in(rows, schema, partitioning)
+        definition = self._definition()
+        if definition.file_format is None:
+            raise FerryError(f"{self.name} was defined elsewhere and its layout is unknown; recreate it first")
+        if definition.partitioning:
+            self._swap_in(rows, definition)
         else:
-            folder = self._write_files(self._completed(rows, schema))
+            folder = self._write_files(definition.completed(rows), definition.file_format)
             self.spark.sql(f"ALTER TABLE {self._address} SET LOCATION {sql_string(folder)}")
 
     def _recreate(self, rows: DataFrame, schema: StructType) -> None:
-        definition = (schema.toDDL(), self._new_partitioning)
-        if self.exists() and (self.schema().toDDL(), self.partitioning()) == definition:
+        definition = _Definition(schema, self._new_partitioning, self._new_format)
+        if self.exists() and self._definition().clauses(self.spark) == definition.clauses(self.spark):
             self._replace(rows)
         else:
-            self._swap_in(rows, schema, self._new_partitioning)
+            self._swap_in(rows, definition)
 
     def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None:
-        upserts, partitioning = self._completed(upserts, self.schema()), self.partitioning()
-        keys = upserts.select(columns(key))
+        definition = self._definition()
+        partitioning, keys = definition.partitioning, upserts.select(columns(key))
         keys = keys if deletes is None else keys.unionByName(deletes)
         if partitioning is None:
-            self._replace(without_keys_of(self.read(), keys, key).unionByName(upserts))
+            self._replace(without_keys_of(self.read(), keys, key).unionByName(definition.completed(upserts)))
             return
-        losing_rows = with_keys_of(self.spark.table(self._address), keys, key).select(column(partitioning.name))
-        gaining_rows = upserts.selectExpr(partitioning.expression)
-        touched = [value for (value,) in losing_rows.union(gaining_rows).distinct().collect()]
+
+        if partitioning.source in key:
+            touched = partitioning.values_in(keys)
+        else:
+            losing = with_keys_of(self.spark.table(self._address), keys, key).select(quoted(partitioning.name))
+            touched = {value for (value,) in losing.distinct().collect()}
+            touched |= partitioning.values_in(definition.completed(upserts))
         if touched:
-            kept = without_keys_of(self.read_partitions(touched), keys, key)
-            self.replace_partitions(kept.unionByName(upserts), touched)
+            kept = without_keys_of(self._read_partitions(partitioning, touched), keys, key)
+            # If the keys are broadcast, the kept rows stay in the order of their files and need no shuffle at all.
+            kept = partitioning.label(kept) if jvm.fits_broadcast(keys) else partitioning.arrange(kept)
+            self._switch_partitions(kept.unionByName(definition.arranged(upserts)), definition, touched)
+
+    def _definition(self) -> _Definition:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._address}").collect())
+        saved = json.loads(properties.get(_PROPERTY, "{}"))
+        partitioning = Partitioning(*saved["partitioning"]) if saved.get("partitioning") else None
+        schema = StructType()
+        for field in self.spark.table(self._address).schema:
+            metadata = dict(field.metadata)
+            bounded_text = metadata.pop(_VARCHAR_METADATA, None)
+            if partitioning is None or field.name != partitioning.name:
+                data_type = DataType.fromDDL(bounded_text) if bounded_text else field.dataType
+                schema.add(field.name, data_type, field.name not in saved.get("required", ()), metadata)
+        return _Definition(schema, partitioning, saved.get("format"))
+
+    def _define(self, address: str, definition: _Definition, folder: str) -> None:
+        self.spark.sql(f"CREATE TABLE {address} {definition.clauses(self.spark)} LOCATION {sql_string(folder)}")
+
+    def _swap_in(self, rows: DataFrame, definition: _Definition) -> None:
+        """Build the whole table under another name, then give it this one's name."""
+        successor, rows = f"{quoted(self._database)}.{unique_name('incoming')}", definition.arranged(rows)
+        if definition.partitioning:
+            folders = self._write_partitions(rows, definition)
+            self._define(successor, definition, self._new_folder())
+            self._add_partitions(successor, definition.partitioning, folders)
+        else:
+            self._define(successor, definition, self._write_files(rows, definition.file_format))
+        if self.exists():
+            if self.spark.catalog.getTable(self._address).tableType == "MANAGED":
+                # Dropping a managed table deletes its folder, so that has to be one without data.
+                self.spark.sql(f"ALTER TABLE {self._address} SET LOCATION {sql_string(self._new_folder())}")
+            self.spark.sql(f"DROP TABLE {self._address}")
+        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self._address}")
 
     def _home(self) -> str:
         return f"{self.spark.catalog.getDatabase(quoted(self._database)).locationUri}/{self._table.lower()}"
@@ -165,26 +219,21 @@ class WarehouseTable(Table):
     def _new_folder(self) -> str:
         return f"{self._home()}/{unique_name('data')}"
 
-    def _completed(self, rows: DataFrame, schema: StructType) -> DataFrame:
-        """``rows`` with every column of ``schema``, in its order; the ones that ``rows`` lacks are null."""
-        missing = [field for field in schema if field.name not in rows.columns]
-        required = [field.name for field in missing if not field.nullable]
-        if required:
-            raise SchemaMismatchError(f"{self.name} requires the columns {required}")
-        nulls = {field.name: F.lit(None).cast(field.dataType).alias(field.name) for field in missing}
-        return rows.select([nulls[name] if name in nulls else quoted(name) for name in schema.names])
-
-    def _write_files(self, rows: DataFrame, partitioning: Partitioning | None = None) -> str:
+    def _write_files(self, rows: DataFrame, file_format: str, partition_by: str | None = None) -> str:
         folder = self._new_folder()
-        partition_by = partitioning and partitioning.name
-        _laid_out(rows, partitioning).write.save(folder, self._format, partitionBy=partition_by)
+        rows.write.save(folder, file_format, partitionBy=partition_by)
         return folder
 
-    def _write_partitions(self, rows: DataFrame, partitioning: Partitioning) -> dict[str, str]:
+    def _write_partitions(self, rows: DataFrame, definition: _Definition) -> dict[str, str]:
         """Write ``rows`` to a new folder and return the subfolder of each partition value."""
-        folder, prefix = self._write_files(rows, partitioning), f"{partitioning.name}="
-        entries = [entry for entry in jvm.list_folder(self.spark, folder) if entry.startswith(prefix)]
-        return {entry.removeprefix(prefix): f"{folder}/{entry}" for entry in entries}
+        name = definition.partitioning.name
+        folder = self._write_files(rows, definition.file_format, name)
+        entries = [entry for entry in jvm.list_folder(self.spark, folder) if entry.startswith(f"{name}=")]
+        return {entry.removeprefix(f"{name}="): f"{folder}/{entry}" for entry in entries}
+
+    def _read_partitions(self, partitioning: Partitioning, values: Collection[object]) -> DataFrame:
+        wanted = is_one_of(column(partitioning.name), values)
+        return self.spark.table(self._address).where(wanted).drop(partitioning.name)
 
     def _partition_values(self, spec: str = "") -> set[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self._address} {spec}").collect()
@@ -195,48 +244,25 @@ class WarehouseTable(Table):
         if added:
             self.spark.sql(f"ALTER TABLE {address} ADD IF NOT EXISTS {' '.join(added)}")
 
-    def _define(self, address: str, schema: StructType, partitioning: Partitioning | None, folder: str) -> None:
-        stored, partition_clause = schema.toNullable(), ""
-        properties = {_REQUIRED_PROPERTY: [field.name for field in schema if not field.nullable]}
-        if partitioning:
-            template = self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in stored])
-            stored.add(partitioning.name, template.selectExpr(partitioning.expression).schema[0].dataType)
-            partition_clause = f"PARTITIONED BY ({quoted(partitioning.name)})"
-            properties[_PARTITIONING_PROPERTY] = astuple(partitioning)
-        settings = ", ".join(f"'{name}' = {sql_string(json.dumps(value))}" for name, value in properties.items())
-        self.spark.sql(
-            f"CREATE TABLE {address} ({stored.toDDL()}) USING {self._format} {partition_clause} "
-            f"LOCATION {sql_string(folder)} TBLPROPERTIES ({settings})"
-        )
-
-    def _swap_in(self, rows: DataFrame, schema: StructType, partitioning: Partitioning | None) -> None:
-        """Build the whole table under another name, then give it this one's name."""
-        rows = self._completed(rows, schema)
-        successor = f"{quoted(self._database)}.{unique_name('incoming')}"
-        if partitioning:
-            folders = self._write_partitions(rows, partitioning)
-            self._define(successor, schema, partitioning, self._new_folder())
-            self._add_partitions(successor, partitioning, folders)
-        else:
-            self._define(successor, schema, None, self._write_files(rows))
-        if self.exists():
-            if self.spark.catalog.getTable(self._address).tableType == "MANAGED":
-                # Dropping a managed table deletes its folder, so that has to be one without data.
-                self.spark.sql(f"ALTER TABLE {self._address} SET LOCATION {sql_string(self._new_folder())}")
-            self.spark.sql(f"DROP TABLE {self._address}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self._address}")
-
+    def _switch_partitions(self, rows: DataFrame, definition: _Definition, values: Collection[object]) -> None:
+        partitioning = definition.partitioning
+        replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
+        written, existing = self._write_partitions(rows, definition), self._partition_values()
+        if strays := written.keys() - replaced:
+            raise FerryError(f"Some rows belong to partitions that are not being replaced: {sorted(strays)}")
 
-def _partition_spec(partitioning: Partitioning, value: str) -> str:
-    return f"PARTITION ({quoted(partitioning.name)} = {'NULL' if value == _NULL_PARTITION else sql_string(value)})"
+        def switch(value: str) -> None:
+            spec = _partition_spec(partitioning, value)
+            self.spark.sql(f"ALTER TABLE {self._address} {spec} SET LOCATION {sql_string(written[value])}")
 
+        added = {value: folder for value, folder in written.items() if value not in existing}
+        self._add_partitions(self._address, partitioning, added)
+        run_concurrently(self.spark, switch, written.keys() & existing)
+        emptied = ", ".join(_partition_spec(partitioning, value) for value in (replaced & existing) - written.keys())
+        if emptied:
+            self.spark.sql(f"ALTER TABLE {self._address} DROP {emptied}")
+        self.spark.catalog.refreshTable(self._address)
 
-def _laid_out(rows: DataFrame, partitioning: Partitioning | None) -> DataFrame:
-    """``rows`` with the partition column, arranged so that a small partition gets few files and a huge one many tasks.
 
-    A partition that many tasks feed is spread over several lanes, and rebalancing splits a lane that is still too big.
-    """
-    if partitioning is None:
-        return rows
-    lanes = {partitioning.name: F.expr(partitioning.expression), "_lane": F.spark_partition_id() % _LANES}
-    return rows.withColumns(lanes).hint("rebalance", *lanes).drop("_lane")
+def _partition_spec(partitioning: Partitioning, value: str) -> str:
+    return f"PARTITION ({quoted(partitioning.name)} = {'NULL' if value == _NULL_PARTITION else sql_string(value)})"

@@ -57,8 +57,9 @@ class Splitting:
     """How to cut a read into splits.
 
     ``column`` may be of any sortable type and have gaps, repeats and nulls; an indexed one is fastest. It defaults
-    to the first column. A query with its own row limit is split only if ``column`` is given, because separate
-    splits could see different rows unless the query's order is total. ``max_splits`` also limits the connections.
+    to a table's primary key, or else the first column. A query with its own row limit is split only if ``column`` is
+    given, because separate splits could see different rows unless the query's order is total. ``max_splits`` also
+    limits the connections.
     """
 
     column: str | None = None
@@ -106,16 +107,20 @@ class Source(ABC):
     def plan_splits(self, relation: Relation, splitting: Splitting = DEFAULT_SPLITTING) -> KeyRanges:
         """Size the relation and cut it into key ranges. If sizing fails, warn and use a single range."""
         schema = self.scan(relation).schema
-        key = find_field(schema, splitting.column or schema.names[0])
+        key = find_field(schema, splitting.column or self._default_split_column(relation, schema))
         whole = KeyRanges(StructType().add(key.name, key.dataType))
         if splitting.max_splits == 1 or (splitting.column is None and limits_itself(relation.query or "")):
             return whole
         try:
             return KeyRanges(whole.key, self._find_bounds(relation, key, splitting))
         except (PySparkException, Py4JJavaError) as error:
-            log.warning("Sizing %s failed, so it is read as one split: %s", relation.table or "the query", error)
+            cause = str(error).partition("\n\tat ")[0]
+            log.warning("Sizing %s failed, so it is read as one split: %s", relation.table or "the query", cause)
             return whole
 
+    def _default_split_column(self, relation: Relation, schema: StructType) -> str:
+        return schema.names[0]
+
     @abstractmethod
     def scan(self, relation: Relation) -> DataFrame:
         """The relation's rows, without any sizing."""

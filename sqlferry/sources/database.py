@@ -138,6 +138,27 @@ class Database(Store):
         key = self.dialect.quote(find_field(self.scan(relation).schema, name).name)
         return self.select(f"SELECT MAX({key}) AS k FROM {self._from_clause(relation)}").first()[0]
 
+    def _default_split_column(self, relation: Relation, schema: T.StructType) -> str:
+        """Without an index on the column, every split would make the database scan the whole table."""
+        splittable = [field.name for field in schema if isinstance(field.dataType, _SPLITTABLE)] or schema.names
+        leading = relation.table and self._leading_key_column(relation.table)
+        return leading if leading in splittable else splittable[0]
+
+    def _leading_key_column(self, table: str) -> str | None:
+        *qualifiers, name = self.dialect.name_parts(table, self.database)
+        with self.transaction() as connection:
+            metadata = connection.getMetaData()
+            catalog, schema = connection.getCatalog(), connection.getSchema()
+            if qualifiers and metadata.supportsSchemasInDataManipulation():
+                catalog, schema = [catalog, *qualifiers][-2:]
+            elif qualifiers:
+                catalog = qualifiers[-1]
+            key_columns = metadata.getPrimaryKeys(catalog, schema, name)
+            while key_columns.next():
+                if key_columns.getInt("KEY_SEQ") == 1:
+                    return key_columns.getString("COLUMN_NAME")
+        return None
+
     def _find_bounds(self, relation: Relation, key: T.StructField, splitting: Splitting) -> tuple[str, ...]:
         if not isinstance(key.dataType, _SPLITTABLE):
             log.warning("%s cannot be split by ranges, so it is read as one split", key.simpleString())

@@ -52,8 +52,8 @@ class Dialect(ABC):
         """The spelling under which the database stores a name that is written without quotes."""
         return name
 
-    def table_name(self, name: str, database: str | None = None) -> str:
-        """A possibly qualified table name with every part quoted, meaning what it would mean in a query.
+    def name_parts(self, name: str, database: str | None = None) -> list[str]:
+        """The parts of a possibly qualified table name as the database stores them.
 
         A leading ``database`` is dropped: the connection already selects it, and most databases would take it for
         a schema.
@@ -63,7 +63,11 @@ class Dialect(ABC):
         parts = re.findall(_NAME_PART, name)
         if len(parts) > 1 and parts[0] == database:
             parts = parts[1:]
-        return ".".join(self.quote(_unquoted(part) if part[0] in '"`[' else self.fold(part)) for part in parts)
+        return [_unquoted(part) if part[0] in '"`[' else self.fold(part) for part in parts]
+
+    def table_name(self, name: str, database: str | None = None) -> str:
+        """A table's name with every part quoted, meaning what it would mean in a query."""
+        return ".".join(map(self.quote, self.name_parts(name, database)))
 
     def text_literal(self, text: str) -> str:
         """``text`` as a string literal."""

@@ -15,7 +15,7 @@ from sqlferry.operators.changes import ACTION, IS_DELETED, ChangeFeed, newer_row
 from sqlferry.operators.joins import with_keys_of
 from sqlferry.runtime import staged
 from sqlferry.sinks.base import Table
-from sqlferry.sinks.idempotent import insert_new_keys, stored_near
+from sqlferry.sinks.idempotent import insert_new_keys
 from sqlferry.streaming.runner import StreamSettings, start_stream
 
 LAST_CHANGE_ID = "last_change_id"
@@ -36,7 +36,7 @@ def apply_change_stream(
     def load_batch(rows: DataFrame, _load_id: str) -> None:
         marks = column(feed.sequence).alias(LAST_CHANGE_ID), feed.is_delete().alias(IS_DELETED)
         latest = feed.latest(rows).select(*values, *marks)
-        effective = newer_rows(latest, stored_near(target, rows, feed.key), feed.key, F.col(LAST_CHANGE_ID))
+        effective = newer_rows(latest, target.read_near(rows, feed.key), feed.key, F.col(LAST_CHANGE_ID))
         with staged(effective.drop(ACTION)) as effective:
             target.merge(effective, feed.key)
 
@@ -72,7 +72,7 @@ def track_feed_lag(
             micros_between(column(feed.changed_at), column(feed.published_at)).alias("lag_micros"),
         )
         insert_new_keys(arrivals, seen, feed.sequence)
-        touched = with_keys_of(stored_near(seen, arrivals, "hour_start"), arrivals, "hour_start")
+        touched = with_keys_of(seen.read_near(arrivals, "hour_start"), arrivals, "hour_start")
         hours = touched.groupBy("hour_start").agg(
             F.count("*").alias("change_count"),
             F.count_if("is_delete").alias("delete_count"),

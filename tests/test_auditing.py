@@ -86,6 +86,7 @@ def test_renames_are_told_from_replacements_and_can_be_undone():
     layouts = {
         ("renamed", 1): {"tier": "level", "as_of": "time", "balance": "money"},
         ("renamed", 2): {"read_at": "time", "town": "town", "grade": "level"},
+        ("renamed", 3): {"read_at": "time", "town": "town", "rank": "level"},
         ("extended", 1): {"tier": "level"},
         ("extended", 2): {"tier": "level", "last_tier": "level"},
     }
@@ -97,6 +98,7 @@ def test_renames_are_told_from_replacements_and_can_be_undone():
         ],
     )
     renames = match_renamed_columns(batches, "shard", "at")
-    assert_same_rows(renames.drop("similarity"), [("renamed", "tier", "grade", 2), ("renamed", "as_of", "read_at", 2)])
+    expected = [("tier", "grade", 2), ("as_of", "read_at", 2), ("grade", "rank", 3)]
+    assert_same_rows(renames.drop("similarity"), [("renamed", *rename) for rename in expected])
     restored = flatten_batches(undo_renames(batches, renames, "shard"), ["tier", "grade"])
-    assert restored.select(F.count("tier"), F.count("grade")).first() == (800, 0)
+    assert restored.select(F.count("tier"), F.count("grade")).first() == (1000, 0)

@@ -70,6 +70,19 @@ def test_database_splits_are_even_despite_gaps(database, row_count, sizes):
     assert sorted(bag(rows.select("split_no")).values()) == sizes
 
 
+@pytest.mark.parametrize(
+    ("definition", "chosen"),
+    [
+        ("t (flag BOOLEAN, name VARCHAR(5), id INT)", "NAME"),
+        ("t (name VARCHAR(5), line INT, id INT, PRIMARY KEY (line, id))", "LINE"),
+        ("audit.t (name VARCHAR(5), id INT PRIMARY KEY)", "ID"),
+    ],
+)
+def test_the_default_split_column_is_the_primary_key_or_the_first_that_sorts(database, definition, chosen):
+    database.execute(f"CREATE TABLE {definition}")
+    assert database.plan_splits(Relation(definition.split()[0])).key.names == [chosen]
+
+
 def test_a_dominant_greatest_key_still_leaves_two_splits(spark, warehouse):
     filled(warehouse.table("lopsided"), spark.range(50_000).select(F.least("id", F.lit(1)).alias("k")))
     rows = warehouse.read_splits(Relation("lopsided"), Splitting(max_splits=2))

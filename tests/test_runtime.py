@@ -18,10 +18,11 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
-def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError), jvm.temporary_folder(spark, str(tmp_path)):
-        pass
-    assert tmp_path.exists()
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "neighbour").touch()
+    with pytest.raises(ZeroDivisionError), jvm.temporary_folder(spark, str(tmp_path)):
+        raise ZeroDivisionError
+    assert [path.name for path in tmp_path.iterdir()] == ["neighbour"]
 
 
 def test_a_cluster_has_to_name_its_shared_folder():

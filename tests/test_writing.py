@@ -236,6 +236,32 @@ class TestWarehouseTables:
         (untouched,) = before & set(target.read().inputFiles())
         assert "2024-01-01" in untouched
 
+    @pytest.mark.parametrize("broadcast", [True, False])
+    def test_a_merge_by_the_partitioned_key_opens_no_other_partition(self, spark, warehouse, request, broadcast):
+        if not broadcast:
+            request.getfixturevalue("no_broadcast")
+        rows = spark.range(40).withColumn("name", F.lit("old"))
+        target = filled(warehouse.table("t", Partitioning.by_key_ranges(rows, "id", 4)), rows)
+        before = set(target.read().inputFiles())
+        assert target.read_near(frame(PAIR, NEW, (39, "x")), "id").count() == 20
+        target.merge(frame(PAIR, NEW), "id", frame("id bigint", (39,)))
+        assert_same_rows(target.read(), [NEW, *[(number, "old") for number in range(39) if number != 2]])
+        kept = {file.split("/")[-2] for file in before & set(target.read().inputFiles())}
+        assert kept == {"key_range=1", "key_range=2"}
+
+    def test_rows_cannot_stray_into_a_partition_that_is_not_being_replaced(self, warehouse):
+        target = filled(warehouse.table("t", Partitioning.by_day("at")), frame(self.DAYS, *self.ROWS))
+        with pytest.raises(FerryError, match="2024-01-02"):
+            target.replace_partitions(frame(self.DAYS, (9, datetime(2024, 1, 2))), [date(2024, 1, 1)])
+        assert_same_rows(target.read(), self.ROWS)
+
+    def test_a_table_defined_elsewhere_takes_appends_but_is_not_replaced(self, warehouse):
+        frame(PAIR, OLD).write.saveAsTable(f"{warehouse.database}.t", format="orc", partitionBy="name")
+        warehouse.table("t").append(frame(PAIR, NEW))
+        with pytest.raises(FerryError, match="elsewhere"):
+            warehouse.table("t").replace(frame(PAIR))
+        assert_same_rows(warehouse.read("t"), [OLD, NEW])
+
     def test_key_range_partitions_are_even_despite_gaps(self, spark, warehouse):
         rows = spark.range(200).select((F.col("id") ** 7).cast("bigint").alias("id"))
         filled(warehouse.table("t", Partitioning.by_key_ranges(rows, "id", 4)), rows)
