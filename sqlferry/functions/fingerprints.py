@@ -13,6 +13,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 from sqlferry.functions.json_text import FLOATING_TYPES, NESTED_TYPES, WRITE_OPTIONS, map_leaves
 from sqlferry.functions.names import column
 
+_DIGEST_BITS = 128
+
 
 def _by_name(schema: StructType) -> list[StructField]:
     return sorted(schema, key=lambda field: field.name)
@@ -23,9 +25,12 @@ def _without_negative_zero(value: Column, data_type: DataType) -> Column:
 
 
 def row_digest(schema: StructType) -> Column:
-    """The SHA-256 of the row, in hexadecimal: strong enough to serve as its lasting identity."""
+    """The row's SHA-256 cut to 128 bits, in hexadecimal: strong enough to serve as its lasting identity.
+
+    Among a trillion distinct rows, the chance that any two share a digest is about 10^-15.
+    """
     values = [_without_negative_zero(column(f.name), f.dataType).alias(f.name) for f in _by_name(schema)]
-    return F.sha2(F.to_json(F.struct(*values), WRITE_OPTIONS), 256)
+    return F.substring(F.sha2(F.to_json(F.struct(*values), WRITE_OPTIONS), 256), 1, _DIGEST_BITS // 4)
 
 
 def rows_checksum(schema: StructType) -> Column:

@@ -30,6 +30,8 @@ _TYPE_LETTERS = 4
 
 _BASE64 = "[A-Za-z0-9+/]*={0,2}"
 
+MEMBERS_TYPE = "map<string,variant>"
+
 
 def kind_of(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
@@ -45,7 +47,7 @@ def is_integer(value: Column) -> Column:
 
 def members(value: Column) -> Column:
     """An object's members as a map from exact key to value; null for any other kind."""
-    return value.try_cast("map<string,variant>")
+    return value.try_cast(MEMBERS_TYPE)
 
 
 def pointer_step(key: Column) -> Column:

@@ -6,9 +6,9 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
+from sqlferry.cli.options import report, report_option
 from sqlferry.loyalty.jobs import JOBS
+from sqlferry.session import command_session
 from sqlferry.sources.inventory import open_store
 
 
@@ -21,18 +21,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("location", help="a folder of <table>.parquet, or a JDBC URL")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
+        report_option(command)
         if "store" in inspect.signature(job).parameters:
             command.add_argument("--store", help="where to write: a database of Spark's catalog, or a JDBC URL")
     options = parser.parse_args(arguments)
 
-    spark = SparkSession.builder.getOrCreate()
-    placement = {"store": open_store(spark, options.store)} if getattr(options, "store", None) else {}
-    result = JOBS[options.job](spark, options.location, **placement)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show()
+    store = getattr(options, "store", None)
+    spark = command_session(with_metastore=store is not None)
+    placement = {"store": open_store(spark, store)} if store else {}
+    report(JOBS[options.job](spark, options.location, **placement), options.save)
 
 
 if __name__ == "__main__":

@@ -10,7 +10,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sqlferry.functions.names import hashed_name
 from sqlferry.loyalty.tables import ACCOUNTS, LEDGER, MERCHANTS, query_file
@@ -27,7 +26,6 @@ from sqlferry.sources.base import Store
 from sqlferry.sources.database import Database
 from sqlferry.sources.dialects import dialect_named
 from sqlferry.sources.inventory import open_source
-from sqlferry.sources.json_lines import read_json_lines
 from sqlferry.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -104,7 +102,7 @@ def export_query_to_json_files(spark: SparkSession, location: str, folder: str |
     folder = folder or new_folder(spark, "export")
     ledger = open_source(spark, location).read(query="SELECT * FROM points_ledger")
     write_json_lines(ledger, folder, shards=None, metrics={"points": F.sum("points")})
-    return read_json_lines(spark, folder, StructType.fromDDL(EXPORTED_LEDGER_SCHEMA))
+    return spark.read.json(folder, EXPORTED_LEDGER_SCHEMA, mode="FAILFAST")
 
 
 def copy_across_dialects(spark: SparkSession, location: str, databases: Sequence[Database] = ()) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from sqlferry.functions.logic import any_of
 from sqlferry.functions.names import Names, as_list, column, columns
-from sqlferry.operators.joins import without_keys_of
+from sqlferry.operators.joins import narrowed_to
 from sqlferry.operators.ordering import Neighbour, RunningSum, over_groups
-from sqlferry.operators.ranges import KeyRanges
+from sqlferry.runtime import materialize
 
 ACTION = "action"
 IS_DELETED = "is_deleted"
@@ -24,7 +24,7 @@ class ChangeFeed:
     """The columns of a feed of changes. All its other columns hold the row as it is after the change.
 
     ``sequence`` is the position in the source's log. It alone decides the order, and rows that share it are
-    redeliveries of one change.
+    redeliveries of one change. The ``key`` of a change is never null.
     """
 
     key: Names
@@ -58,7 +58,8 @@ def latest_per_key(rows: DataFrame, key: Names, order_by: Names, **aggregates: C
 def apply_changes(rows: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The keyed table ``rows`` after ``changes``, in whatever order and however often they were delivered."""
     current = feed.latest(changes).where(~feed.is_delete()).select(columns(rows.columns))
-    return without_keys_of(rows, changes, feed.key).unionByName(current)
+    untouched = rows.join(changes.select(columns(feed.key)).distinct(), as_list(feed.key), "left_anti")
+    return current.unionByName(untouched)
 
 
 def newer_rows(source: DataFrame, stored: DataFrame, key: Names, version: Column) -> DataFrame:
@@ -69,7 +70,7 @@ def newer_rows(source: DataFrame, stored: DataFrame, key: Names, version: Column
     versions = stored.select(*columns(key), F.struct(version.alias("version")).alias("_stored"))
     is_newer = F.struct(version.alias("version")) > F.col("_stored")
     action = F.when(F.col("_stored").isNull(), INSERTED).when(is_newer, UPDATED)
-    joined = source.join(versions, as_list(key), "left")
+    joined = source.join(narrowed_to(versions, source, key), as_list(key), "left")
     return joined.select(*columns(source.columns), action.alias(ACTION)).where(F.col(ACTION).isNotNull())
 
 
@@ -101,22 +102,25 @@ def change_history(
     A key's events are its snapshot row, valid from ``snapshot_time``, and then its changes in log order. A delete
     ends the version before it and is no version itself. The output has the key, ``version_no``, the feed's
     sequence (null for the snapshot row), the ``tracked`` columns, ``valid_from``, ``valid_to`` and ``is_current``.
+
+    Only the changes are sorted. The snapshot, usually far larger, just looks up the time of each key's first change.
     """
-    key, values = columns(feed.key), columns(tracked)
-    first = snapshot.select(*key, *values, snapshot_time.alias("valid_from"), F.lit(1).alias("_is_version"))
+    key, values, sequence = columns(feed.key), columns(tracked), column(feed.sequence)
+    changed_at, is_version = column(feed.changed_at), F.col("_is_version")
+    first_changes = changes.groupBy(*key).agg(F.min_by(changed_at, sequence).alias("valid_to"))
+    originals = snapshot.select(*key, *values, snapshot_time.alias("valid_from"), F.lit(1).alias("version_no"))
+
     later = changes.select(
-        *key,
-        column(feed.sequence),
-        *values,
-        column(feed.changed_at).alias("valid_from"),
-        (~feed.is_delete()).cast("int").alias("_is_version"),
+        *key, sequence, *values, changed_at.alias("valid_from"), (~feed.is_delete()).cast("int").alias("_is_version")
     )
-    events = later.distinct().unionByName(first, allowMissingColumns=True)
-    order = [*as_list(feed.key), feed.sequence]
-    positions = changes.select(columns(order)).distinct().unionByName(snapshot.select(key), allowMissingColumns=True)
-    outputs = {"version_no": RunningSum(F.col("_is_version")), "valid_to": Neighbour(F.col("valid_from"), True)}
-    versions = over_groups(events, feed.key, feed.sequence, outputs, KeyRanges.sample(positions, order))
-    return versions.where(F.col("_is_version") == 1).select(
-        *key, "version_no", column(feed.sequence), *values, "valid_from", "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+    # A snapshot row takes part in the numbering as a bare key, which sorts first because it has no sequence.
+    earlier = snapshot.select(*key, F.lit(1).alias("_is_version")).join(first_changes, as_list(feed.key), "left_semi")
+    events = materialize(later.distinct().unionByName(earlier, allowMissingColumns=True))
+    outputs = {"version_no": RunningSum(is_version), "valid_to": Neighbour(F.col("valid_from"), following=True)}
+    revisions = over_groups(events, feed.key, feed.sequence, outputs).where((is_version == 1) & sequence.isNotNull())
+
+    return (
+        revisions.select(*key, "version_no", sequence, *values, "valid_from", "valid_to")
+        .unionByName(originals.join(first_changes, as_list(feed.key), "left"), allowMissingColumns=True)
+        .withColumn("is_current", F.col("valid_to").isNull())
     )

@@ -24,11 +24,12 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: str | N
     threshold. Otherwise the frequent keys of ``rows``, null among them, are found in a small sample and salted by
     the column ``spread_by`` (default: the first), which should have many values.
     """
-    large = [key for key, lookup in lookups.items() if not jvm.fits_broadcast(lookup)]
-    salts = _salts_of_frequent_keys(rows, large) if large else {}
+    large = {key: narrowed_to(lookup, rows, key) for key, lookup in lookups.items() if not jvm.fits_broadcast(lookup)}
+    salts = _salts_of_frequent_keys(rows, list(large)) if large else {}
     spread = F.xxhash64(column(spread_by or rows.columns[0]))
     for key, lookup in lookups.items():
         output = columns([*rows.columns, *(name for name in lookup.columns if name != key)])
+        lookup = large.get(key, lookup)
         if key not in large:
             joined = rows.join(F.broadcast(lookup), key, "left")
         elif not salts[key]:
@@ -76,3 +77,21 @@ def with_keys_of(rows: DataFrame, others: DataFrame, key: Names) -> DataFrame:
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Names) -> DataFrame:
     """The rows that :func:`with_keys_of` leaves out."""
     return _match_keys(rows, others, key, "left_anti")
+
+
+def keys_not_in(rows: DataFrame, others: DataFrame, key: Names) -> DataFrame:
+    """The distinct keys of ``rows`` that ``others`` lacks, from a single shuffle of the key columns alone."""
+    ours = rows.select(*columns(key), F.lit(False).alias("_known"))
+    theirs = others.select(*columns(key), F.lit(True).alias("_known"))
+    counted = ours.union(theirs).groupBy(*columns(key)).agg(F.bool_or("_known").alias("_known"))
+    return counted.where(~F.col("_known")).drop("_known")
+
+
+def narrowed_to(lookup: DataFrame, rows: DataFrame, key: Names) -> DataFrame:
+    """A part of ``lookup`` that holds every row with a key of ``rows``.
+
+    Spark cannot broadcast the left side of an outer or anti join, so a small batch would make it shuffle all of a
+    large table. If the batch's keys are within the broadcast threshold, they filter that table during its scan.
+    """
+    is_lopsided = not jvm.fits_broadcast(lookup) and jvm.fits_broadcast(rows.select(columns(key)))
+    return with_keys_of(lookup, rows, key) if is_lopsided else lookup

@@ -27,7 +27,7 @@ JSON_KEY = "json_key"
 MAX_DETECTED_PATHS = 10_000
 LEVELS_PER_PASS = 6
 
-_VALUE, _PATH = "_value", "_path"
+_VALUE, _IS_VALID, _PATH = "_value", "_is_valid", "_path"
 # Escaping leaves "~" only before 0 or 1, so no key can be mistaken for this step.
 _ANY_ELEMENT = "~2"
 
@@ -44,8 +44,8 @@ def encode_json(rows: DataFrame, strict: bool = False) -> DataFrame:
     return rows.withColumn("json_text", F.when(~non_finite, to_json_text(row, rows.schema)))
 
 
-def _parsed(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``_value``: the parsed text, or null if it is malformed.
+def _parsed(rows: DataFrame, text: str, as_type: str) -> DataFrame:
+    """Add ``_is_valid`` and ``_value``: the parsed text, or null if it is malformed or not of the type ``as_type``.
 
     Spark's parser stops after the first value and ignores the rest. So the text is put in an array with its own
     hash, and is valid only if the parser finds that hash right after the first value.
@@ -54,10 +54,9 @@ def _parsed(rows: DataFrame, text: str) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(column(text))
     sealed = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(_VALUE, "$[1]", "bigint") == seal
-    return computed_once(rows, _VALUE, sealed).withColumn(
-        _VALUE, F.when(is_whole, F.try_variant_get(_VALUE, "$[0]", "variant"))
-    )
+    is_valid = F.try_variant_get(_VALUE, "$[1]", "bigint").eqNullSafe(seal)
+    checked = computed_once(rows, _VALUE, sealed).withColumn(_IS_VALID, is_valid)
+    return computed_once(checked, _VALUE, F.when(F.col(_IS_VALID), F.try_variant_get(_VALUE, "$[0]", as_type)))
 
 
 def decode_json(
@@ -69,9 +68,8 @@ def decode_json(
     :func:`~sqlferry.functions.json_values.typed`. With ``strict``, any status but ``ok`` fails the job.
     """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    members = F.col("_members")
-    status = F.when(members.isNotNull(), OK).when(F.col(_VALUE).isNotNull(), NOT_OBJECT).otherwise(MALFORMED)
-    parsed = computed_once(_parsed(rows, text), "_members", json_values.members(F.col(_VALUE)))
+    parsed, members = _parsed(rows, text, json_values.MEMBERS_TYPE), F.col(_VALUE)
+    status = F.when(members.isNotNull(), OK).when(F.col(_IS_VALID), NOT_OBJECT).otherwise(MALFORMED)
     if strict:
         parsed = fail_where(parsed, members.isNull(), F.concat(F.lit(f"A value of {text} is "), status))
     fields = [
@@ -80,7 +78,7 @@ def decode_json(
         )
         for field in schema
     ]
-    return parsed.withColumns({"status": status, "decoded": F.struct(*fields)}).drop(_VALUE, "_members")
+    return parsed.withColumns({"status": status, "decoded": F.struct(*fields)}).drop(_VALUE, _IS_VALID)
 
 
 def json_members(rows: DataFrame, text: str) -> DataFrame:
@@ -88,30 +86,28 @@ def json_members(rows: DataFrame, text: str) -> DataFrame:
 
     An empty object gives one row in which all three are null.
     """
-    objects = computed_once(_parsed(rows, text), "_members", json_values.members(F.col(_VALUE)))
     others = columns([name for name in rows.columns if name != text])
     return (
-        objects.where(F.col("_members").isNotNull())
-        .select(*others, F.posexplode_outer("_members").alias("member_no", "key", "kind"))
+        _parsed(rows, text, json_values.MEMBERS_TYPE)
+        .where(F.col(_VALUE).isNotNull())
+        .select(*others, F.posexplode_outer(_VALUE).alias("member_no", "key", "kind"))
         .withColumn("kind", json_values.kind_of(F.col("kind")))
     )
 
 
 def _descend(nodes: DataFrame, levels: int, element_step: Column) -> DataFrame:
     """Replace each object or array by its parts, ``levels`` times over. Leaves stay as they are."""
+    step = F.coalesce(json_values.pointer_step(F.col("_key")), F.when(F.col("_position").isNotNull(), element_step))
+    deeper = {_PATH: F.concat_ws("/", _PATH, step), _VALUE: F.coalesce("_part", _VALUE)}
+    output = [deeper[name].alias(name) if name in deeper else column(name) for name in nodes.columns]
     for _ in range(levels):
         parts = nodes.sparkSession.tvf.variant_explode_outer(F.col(_VALUE).outer()).toDF("_position", "_key", "_part")
-        step = F.coalesce(json_values.pointer_step(F.col("_key")), F.when(F.col("_position").isNotNull(), element_step))
-        nodes = (
-            nodes.lateralJoin(parts)
-            .withColumns({_PATH: F.concat_ws("/", _PATH, step), _VALUE: F.coalesce("_part", _VALUE)})
-            .drop("_position", "_key", "_part")
-        )
+        nodes = nodes.lateralJoin(parts).select(output)
     return nodes
 
 
 def _roots(rows: DataFrame, text: str) -> DataFrame:
-    return _parsed(rows, text).where(F.col(_VALUE).isNotNull()).drop(text).withColumn(_PATH, F.lit(""))
+    return _parsed(rows, text, "variant").where(_IS_VALID).drop(text, _IS_VALID).withColumn(_PATH, F.lit(""))
 
 
 def json_leaves(rows: DataFrame, text: str) -> DataFrame:
@@ -148,10 +144,10 @@ def detect_json_schema(rows: DataFrame, text: str, depth: int = 4, max_paths: in
     below ``depth`` levels, or with keys that cannot be column names, become maps. So do all nested objects if they
     have more than ``max_paths`` distinct paths between them. That many top-level keys is an error.
     """
-    objects = _roots(rows.select(column(text)), text).where(json_values.members(F.col(_VALUE)).isNotNull())
+    objects = _roots(rows.select(column(text)).where(column(text).rlike(r"\A\s*\{")), text)
     kind = F.when(json_values.is_integer(F.col(_VALUE)), "integer").otherwise(json_values.kind_of(F.col(_VALUE)))
-    nodes = _descend(objects, depth, F.lit(_ANY_ELEMENT))
-    paths = nodes.groupBy(_PATH).agg(F.collect_set(kind)).take(max_paths + 1)
+    seen = _descend(objects, depth, F.lit(_ANY_ELEMENT)).select(_PATH, kind.alias("kind")).distinct()
+    paths = seen.groupBy(_PATH).agg(F.collect_list("kind")).take(max_paths + 1)
     if len(paths) > max_paths:
         if depth == 1:
             raise SchemaMismatchError(f"{text} has over {max_paths} distinct keys; store it with json_leaves instead")

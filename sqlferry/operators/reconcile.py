@@ -14,6 +14,7 @@ from sqlferry.functions.fingerprints import rows_checksum
 from sqlferry.functions.logic import all_of
 from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.operators.changes import latest_per_key
+from sqlferry.operators.frames import computed_once
 from sqlferry.operators.ordering import with_running_total
 from sqlferry.runtime import materialize
 
@@ -31,18 +32,17 @@ def differing_rows(source: DataFrame, replica: DataFrame, key: Names, latest_by:
     joined = source.select(*columns(key), row.alias("_source")).join(
         copies.select(*columns(key), row.alias("_replica"), "copies"), as_list(key), "full"
     )
-    changed = F.concat_ws(",", *[F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in values])
+    differences = F.concat_ws(",", *[F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in values])
+    compared = computed_once(joined, "changed_columns", F.when(ours.isNotNull() & theirs.isNotNull(), differences))
+    changed = F.nullif("changed_columns", F.lit(""))
     status = (
         F.when(theirs.isNull(), "missing")
         .when(ours.isNull(), "extra")
-        .when(changed != "", "changed")
+        .when(changed.isNotNull(), "changed")
         .when(F.col("copies") > 1, "repeated")
     )
-    return joined.where(status.isNotNull()).select(
-        *columns(key),
-        status.alias("status"),
-        F.coalesce("copies", F.lit(0)).alias("copies"),
-        F.when(status == "changed", changed).alias("changed_columns"),
+    return compared.where(status.isNotNull()).select(
+        *columns(key), status.alias("status"), F.zeroifnull("copies").alias("copies"), changed.alias("changed_columns")
     )
 
 

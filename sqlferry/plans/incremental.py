@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlferry import jvm
 from sqlferry.errors import FerryError
 from sqlferry.functions.logic import is_one_of
 from sqlferry.functions.names import Names, column, columns
 from sqlferry.operators import changes as versions
 from sqlferry.operators.changes import ACTION, DELETED, INSERTED, IS_DELETED, UPDATED, ChangeFeed
 from sqlferry.operators.frames import tap
+from sqlferry.operators.joins import with_keys_of, without_keys_of
 from sqlferry.operators.reconcile import compare_checksums
 from sqlferry.runtime import materialize, staged, unique_name
 from sqlferry.sinks.base import Table
@@ -152,10 +154,16 @@ def deduplicate_in_place(table: Table, key: Names, latest_by: Names) -> int:
     """Keep only each key's last row by ``latest_by``, and return the number of rows removed.
 
     A table without repeats is not rewritten. One with repeats keeps its old rows until the new ones are complete.
+    The repeated keys are found from the key columns alone. If they can be broadcast, no other row is shuffled.
     """
-    rows = table.read()
-    (surplus,) = rows.agg(F.count("*") - F.count_distinct(F.struct(*columns(key)))).first()
-    if surplus:
-        table.replace(versions.latest_per_key(rows, key, latest_by))
+    rows, copies = table.read(), F.col("_copies")
+    counted = rows.groupBy(*columns(key)).agg(F.count("*").alias("_copies"))
+    with staged(counted.where(copies > 1)) as repeated:
+        (surplus,) = repeated.agg(F.zeroifnull(F.sum(copies - 1))).first()
+        if surplus and jvm.fits_broadcast(repeated):
+            survivors = versions.latest_per_key(with_keys_of(rows, repeated, key), key, latest_by)
+            table.replace(without_keys_of(rows, repeated, key).unionByName(survivors))
+        elif surplus:
+            table.replace(versions.latest_per_key(rows, key, latest_by))
     log.info("Removed %d rows from %s", surplus, table.name)
     return surplus

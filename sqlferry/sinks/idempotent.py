@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from sqlferry.functions.names import Names, as_list
+from sqlferry import jvm
+from sqlferry.functions.names import Names, as_list, columns
 from sqlferry.operators.identity import ROW_ID, with_content_ids, with_copy_ids
-from sqlferry.operators.joins import without_keys_of
+from sqlferry.operators.joins import keys_not_in, narrowed_to, with_keys_of, without_keys_of
+from sqlferry.runtime import staged
 from sqlferry.sinks.base import Table
 
 
-def new_keys(rows: DataFrame, target: Table, key: Names) -> DataFrame:
-    """One row for each key of ``rows`` that the target lacks."""
-    distinct = rows.dropDuplicates(as_list(key))
-    return without_keys_of(distinct, target.read_near(rows, key), key) if target.exists() else distinct
-
-
 def insert_new_keys(rows: DataFrame, target: Table, key: Names) -> None:
     """Append one row for each key that the target lacks. Stored rows never change."""
-    missing = new_keys(rows, target, key)
-    target.create_if_missing(rows.schema)
-    target.append(missing)
+    with new_keys(rows, target, key) as missing:
+        _append(missing, target)
 
 
 def insert_new_contents(rows: DataFrame, target: Table) -> None:
     """Append each distinct row once, identified by a ``row_id`` made from its values. For input without a key."""
-    _insert_new_ids(with_content_ids(rows), target)
+    with new_keys(with_content_ids(rows), target, ROW_ID, is_unique=True) as missing:
+        _append(missing, target)
 
 
 def insert_new_copies(rows: DataFrame, target: Table) -> None:
     """Like :func:`insert_new_contents`, but identical rows all arrive, numbered by ``copy_no``."""
-    _insert_new_ids(with_copy_ids(rows), target)
-
-
-def _insert_new_ids(identified: DataFrame, target: Table) -> None:
-    target.create_if_missing(identified.schema)
-    target.append(without_keys_of(identified, target.read(), ROW_ID))
+    with new_keys(with_copy_ids(rows), target, ROW_ID, is_unique=True) as missing:
+        _append(missing, target)
+
+
+@contextmanager
+def new_keys(rows: DataFrame, target: Table, key: Names, is_unique: bool = False) -> Iterator[DataFrame]:
+    """Inside the ``with`` block, one row for each key of ``rows`` that the target lacks.
+
+    Unless the stored keys can be broadcast, the keys alone are compared first. A retry or a nightly reload lacks
+    few of them, so its rows are then picked during the scan instead of all being shuffled.
+    """
+    distinct = rows if is_unique else rows.dropDuplicates(as_list(key))
+    if not target.exists():
+        yield distinct
+        return
+    stored = target.read_near(rows, key).select(columns(key))
+    if jvm.fits_broadcast(stored):
+        yield without_keys_of(distinct, stored, key)
+        return
+    with staged(keys_not_in(rows, narrowed_to(stored, rows, key), key)) as missing:
+        yield distinct.limit(0) if missing.isEmpty() else with_keys_of(distinct, missing, key)
+
+
+def _append(rows: DataFrame, target: Table) -> None:
+    target.create_if_missing(rows.schema)
+    target.append(rows)

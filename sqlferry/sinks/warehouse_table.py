@@ -19,7 +19,6 @@ from sqlferry.errors import FerryError, SchemaMismatchError
 from sqlferry.functions.logic import is_one_of
 from sqlferry.functions.names import Names, as_list, column, columns, hashed_name, quoted, sql_string
 from sqlferry.operators.fitting import fit
-from sqlferry.operators.joins import with_keys_of, without_keys_of
 from sqlferry.runtime import run_concurrently, unique_name
 from sqlferry.sinks.base import Table, misfits_as_errors
 from sqlferry.sinks.partitioning import BY_LOAD, Partitioning
@@ -166,17 +165,17 @@ class WarehouseTable(Table):
         partitioning, keys = definition.partitioning, upserts.select(columns(key))
         keys = keys if deletes is None else keys.unionByName(deletes)
         if partitioning is None:
-            self._replace(without_keys_of(self.read(), keys, key).unionByName(definition.completed(upserts)))
+            self._replace(self.read().join(keys, key, "left_anti").unionByName(definition.completed(upserts)))
             return
 
         if partitioning.source in key:
             touched = partitioning.values_in(keys)
         else:
-            losing = with_keys_of(self.spark.table(self._address), keys, key).select(quoted(partitioning.name))
+            losing = self.spark.table(self._address).join(keys, key, "left_semi").select(quoted(partitioning.name))
             touched = {value for (value,) in losing.distinct().collect()}
             touched |= partitioning.values_in(definition.completed(upserts))
         if touched:
-            kept = without_keys_of(self._read_partitions(partitioning, touched), keys, key)
+            kept = definition.completed(self._read_partitions(partitioning, touched).join(keys, key, "left_anti"))
             # If the keys are broadcast, the kept rows stay in the order of their files and need no shuffle at all.
             kept = partitioning.label(kept) if jvm.fits_broadcast(keys) else partitioning.arrange(kept)
             self._switch_partitions(kept.unionByName(definition.arranged(upserts)), definition, touched)

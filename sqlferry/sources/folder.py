@@ -23,9 +23,14 @@ class ParquetFolder(SparkSqlSource):
         super().__init__(spark)
         self.path = str(path).rstrip("/")
         self.database = database or self.path.rpartition("/")[2]
+        self._opened: dict[str, DataFrame] = {}
 
     def _read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name.removeprefix(self.database + '.')}{_SUFFIX}")
+        """A dump does not change, so each table's files are listed and its schema is read only once."""
+        path = f"{self.path}/{name.removeprefix(self.database + '.')}{_SUFFIX}"
+        if path not in self._opened:
+            self._opened[path] = self.spark.read.parquet(path)
+        return self._opened[path]
 
     def _table_addresses(self) -> Mapping[str, str]:
         entries = [entry for entry in jvm.list_folder(self.spark, self.path) if entry.endswith(_SUFFIX)]

@@ -12,13 +12,20 @@ from sqlferry.schema import DeclaredSchema, spark_schema
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: DeclaredSchema | StructType) -> DataFrame:
-    """One typed row per line. Blank lines are skipped; any other line that is not one object fails the job.
+    """One typed row per line of the files at ``path``, see :func:`parse_json_lines`."""
+    return parse_json_lines(spark.read.text(path), schema)
+
+
+def parse_json_lines(lines: DataFrame, schema: DeclaredSchema | StructType) -> DataFrame:
+    """One typed row per line in the column ``value`` of a batch or a stream.
+
+    Blank lines are skipped; any other line that is not one object fails the job.
 
     Spark's own JSON reader ignores whatever follows a line's first object, so two rows that lost the line break
     between them would silently become one. Here each line is followed by its own hash, and the parser has to get
     that far.
     """
-    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    lines = lines.where(F.col("value").rlike(r"\S"))
     seal = F.xxhash64("value")
     sealed = F.concat(F.lit('{"row":'), "value", F.lit(',"seal":'), seal, F.lit("}"))
     sealed_type = StructType().add("row", spark_schema(schema)).add("seal", LongType())

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from sqlferry.functions.names import Names, as_list, columns
 from sqlferry.operators import json_rows
 from sqlferry.operators.joins import enrich
-from sqlferry.runtime import cached, run_together
+from sqlferry.runtime import cached, run_concurrently
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.idempotent import insert_new_keys, new_keys
 from sqlferry.sinks.writing import REASON
@@ -45,13 +45,14 @@ def insert_stream(
 
     ``lookups`` add columns as in :func:`~sqlferry.operators.joins.enrich`. They are read again for each batch.
     """
+    lookups = lookups or {}
 
     def load_batch(rows: DataFrame, _load_id: str) -> None:
-        with cached(new_keys(rows, target, key)) as fresh:
-            enriched = enrich(fresh, lookups or {}, as_list(key)[0])
-            target.create_if_missing(enriched.schema)
-            target.append(enriched)
+        with new_keys(rows, target, key) as missing, cached(missing) as fresh:
+            target.append(enrich(fresh, lookups, as_list(key)[0]))
 
+    added = [field for name, lookup in lookups.items() for field in lookup.drop(name).schema]
+    target.create_if_missing(StructType([*stream.schema, *added]))
     return start_stream(stream, settings, load_batch)
 
 
@@ -66,19 +67,23 @@ def load_message_stream(
 ) -> StreamingQuery:
     """Load each JSON message once, with the fields of ``schema`` in place of its ``text``.
 
-    A message that is no JSON object goes to ``dead_letters``, also once, with its text and a reason.
+    A message that is no JSON object goes to ``dead_letters``, also once, with its text and a reason. Missing tables
+    are created.
     """
     envelope = columns([name for name in messages.columns if name != text])
     is_object, reason = F.col("status") == json_rows.OK, F.col("status").alias(REASON)
 
+    def by_table(decoded: DataFrame) -> dict[Table, DataFrame]:
+        return {
+            target: decoded.where(is_object).select(*envelope, "decoded.*"),
+            dead_letters: decoded.where(~is_object).select(*columns(messages.columns), reason),
+        }
+
     def load_batch(rows: DataFrame, _load_id: str) -> None:
         with cached(json_rows.decode_json(rows, text, schema)) as decoded:
-            accepted = decoded.where(is_object).select(*envelope, "decoded.*")
-            refused = decoded.where(~is_object).select(*columns(rows.columns), reason)
-            run_together(
-                rows.sparkSession,
-                lambda: insert_new_keys(accepted, target, key),
-                lambda: insert_new_keys(refused, dead_letters, key),
-            )
+            shares = by_table(decoded)
+            run_concurrently(rows.sparkSession, lambda table: insert_new_keys(shares[table], table, key), shares)
 
+    for table, share in by_table(json_rows.decode_json(messages, text, schema)).items():
+        table.create_if_missing(share.schema)
     return start_stream(messages, settings, load_batch)

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from sqlferry import Database, Warehouse
 from sqlferry.runtime import unique_name
+from sqlferry.session import session_builder
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
 settings.register_profile(
@@ -20,14 +21,19 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
-    """In a zone with summer time, so that any dependence on the session's zone shows."""
+    """In a zone with summer time, so that any dependence on the session's zone shows.
+
+    A task gets two attempts, so that tests can lose one. The JVM skips its optimising compiler, which tiny jobs never
+    repay.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -43,6 +49,13 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Runs a test once with tables that can be broadcast and once with tables that cannot."""
+    if request.param == "large":
+        request.getfixturevalue("no_broadcast")
+
+
 @pytest.fixture
 def fixed_partitions(spark):
     """Stops Spark from merging small shuffle partitions, so that a test can see how rows are spread."""

@@ -1,21 +1,38 @@
 """The commands, against an embedded database."""
 
+from datetime import datetime
+
 import pytest
 
 from sqlferry.cli import main
+from sqlferry.cli.commands import COMMANDS
 from sqlferry.loyalty.__main__ import main as run_loyalty_job
 from tests.comparing import assert_same_rows
 from tests.frames import filled, frame
 
+PAIR = "id bigint, name string"
 ROWS = [(1, "O'Brien"), (2, None), (3, "")]
 
 
 @pytest.fixture
 def source(database):
-    filled(database.table("people"), frame("id bigint, name string", *ROWS))
+    filled(database.table("people"), frame(PAIR, *ROWS))
     return ["--dialect", "derby", "--database", database.database, "--rows-per-split", "2"]
 
 
+@pytest.fixture
+def target(warehouse):
+    return ["--target-warehouse", warehouse.database, "--target-table", "t"]
+
+
+@pytest.mark.parametrize("command", COMMANDS)
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit) as stop:
+        main([command, "--help"])
+    assert stop.value.code == 0
+    assert COMMANDS[command][0].__doc__.split()[0] in capsys.readouterr().out
+
+
 def test_snapshot(source, warehouse):
     main(["snapshot", *source, "--query", "SELECT * FROM people;", "--output-table", f"{warehouse.database}.people"])
     assert_same_rows(warehouse.read("people"), ROWS)
@@ -27,6 +44,95 @@ def test_copy(source, database):
     assert_same_rows(database.read("copied"), ROWS)
 
 
+def test_snapshot_tables(source, warehouse):
+    main(["snapshot-tables", *source[:4], "--tables", "people", "--target-warehouse", warehouse.database])
+    assert_same_rows(warehouse.read("people"), ROWS)
+    assert_same_rows(warehouse.read("manifest"), [("people", 2, 3, 3, 1, 3)])
+
+
+def test_copy_valid(source, database, capsys):
+    database.execute("CREATE TABLE named (id BIGINT, name VARCHAR(5) NOT NULL)")
+    target = ["--target-url", database.url, "--target-table", "named", "--rejects-table", "refused"]
+    main(["copy-valid", *source, "--table", "people", *target])
+    assert capsys.readouterr().out == "loaded=1 rejected=2\n"
+    assert_same_rows(database.read("refused"), [(*ROWS[0], "name_length"), (*ROWS[1], "null_name")])
+
+
+@pytest.mark.parametrize(("identity", "copies"), [(["--key", "id"], 1), ([], 1), (["--keep-repeats"], 2)])
+def test_copy_new(source, target, warehouse, identity, copies):
+    for _ in range(2):
+        main(["copy-new", *source, "--query", "SELECT * FROM people UNION ALL SELECT * FROM people", *target, *identity])
+    assert_same_rows(warehouse.read("t").select("id", "name"), ROWS * copies)
+
+
+def test_copy_resumable(source, target, warehouse, capsys):
+    for _ in range(2):
+        main(["copy-resumable", *source, "--table", "people", *target, "--progress-table", "progress"])
+    assert capsys.readouterr().out.split() == ["splits=2", "splits=0"]
+    assert_same_rows(warehouse.read("t"), ROWS)
+
+
+def test_migrate(source, target, database):
+    main(["migrate", *source, "--table", "people", "--target-url", database.url, "--target-table", "moved"])
+    assert database.table("moved").schema().simpleString() == "struct<id:bigint,name:varchar(32)>"
+    with pytest.raises(ValueError, match="database"):
+        main(["migrate", *source, "--table", "people", *target])
+
+
+def test_extract(source, target, database, warehouse):
+    events = database.table("events")
+    for number in (1, 2):
+        row = frame("id int, made timestamp_ntz, updated_at timestamp_ntz", (number, datetime(2024, 1, number), None))
+        events.create_if_missing(row.schema)
+        events.append(row)
+        main(["extract", *source, "--table", "events", *target, "--watermark-table", "marks", "--created", "made"])
+    assert_same_rows(warehouse.read("t").select("id"), [(1,), (2,)])
+
+
+def test_upsert(source, target, warehouse):
+    filled(warehouse.table("t"), frame(PAIR, (1, "O"), (3, "longer")))
+    main(["upsert", *source, "--table", "people", *target, "--key", "id", "--version", "length(name)"])
+    assert_same_rows(warehouse.read("t"), [*ROWS[:2], (3, "longer")])
+
+
+def test_a_damaged_copy_is_reconciled_deduplicated_and_mirrored(spark, source, target, warehouse, tmp_path):
+    filled(warehouse.table("t"), frame(PAIR, ROWS[0], ROWS[0], (2, "None"), (4, "gone")))
+    main(["reconcile", *source, "--table", "people", *target, "--key", "id", "--save", str(tmp_path / "found")])
+    found = spark.read.parquet(str(tmp_path / "found")).select("id", "status")
+    assert_same_rows(found, enumerate(["repeated", "changed", "missing", "extra"], start=1))
+    main(["deduplicate", *target, "--key", "id", "--latest-by", "name"])
+    main(["mirror", *source, "--table", "people", *target, "--key", "id"])
+    assert_same_rows(warehouse.read("t").where("is_deleted IS NOT TRUE").drop("is_deleted"), ROWS)
+
+
+def test_apply_changes(source, target, database, warehouse):
+    filled(database.table("log"), frame(f"lsn int, op string, {PAIR}", (2, "D", 1, None), (1, "U", 1, "late")))
+    filled(warehouse.table("t"), frame(PAIR, *ROWS))
+    feed = ["--key", "id", "--sequence", "lsn", "--operation", "op", "--delete-operation", "D"]
+    main(["apply-changes", *source, "--table", "log", *target, *feed])
+    assert_same_rows(warehouse.read("t"), ROWS[1:])
+
+
+@pytest.mark.parametrize(
+    ("command", "change_ids"),
+    [(["stream"], [2, 1]), (["stream", "--key", "id"], [2]), (["stream-changes", "--key", "id"], [2])],
+)
+def test_streams_carry_on_with_the_files_that_arrived_since(target, warehouse, tmp_path, command, change_ids):
+    (tmp_path / "inbox").mkdir()
+    if "stream-changes" in command:
+        filled(warehouse.table("t"), frame("id bigint, change_id bigint"))
+    stream = ["--input", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / "progress")]
+    for number in (2, 1):
+        (tmp_path / "inbox" / f"{number}.json").write_text(f'{{"id": 7, "change_id": {number}}}\n')
+        main([*command, *stream, "--schema", "id:INTEGER,change_id:INTEGER,change_type:STRING", *target])
+    assert_same_rows(warehouse.read("t").select("change_id"), zip(change_ids))
+
+
+def test_profile(source, capsys):
+    main(["profile", *source, "--table", "people"])
+    assert "distinct_count" in capsys.readouterr().out
+
+
 def test_export_and_import(source, database, tmp_path):
     folder, target = str(tmp_path / "out"), ["--target-url", database.url, "--target-table", "restored"]
     main(["export", *source, "--table", "people", "--output", folder])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sqlferry.operators.hierarchy import ancestors, load_waves
 from sqlferry.operators.identity import with_copy_ids
-from sqlferry.operators.joins import enrich
+from sqlferry.operators.joins import enrich, keys_not_in, narrowed_to
 from tests.comparing import assert_same_rows, largest_partition_share, physical_plan
 from tests.frames import frame
 
@@ -33,6 +33,21 @@ def test_a_small_lookup_costs_no_shuffle(entries, users):
     assert "hashpartitioning" not in physical_plan(enrich(entries, {"user": users}))
 
 
+def test_a_small_batch_filters_a_large_lookup_before_any_shuffle(spark):
+    lookup, batch = spark.range(3_000_000).withColumn("detail", -F.col("id")), frame("id bigint", (5,), (5,), (None,))
+    narrowed = narrowed_to(lookup, batch, "id")
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(narrowed)
+    assert_same_rows(narrowed, [(5, -5)])
+    assert_same_rows(enrich(batch, {"id": lookup}), [(5, -5), (5, -5), (None, None)])
+
+
+def test_missing_keys_are_found_with_one_shuffle():
+    rows = frame("a int, b string", (1, None), (1, None), (2, None), (None, "x"), (None, "y"))
+    missing = keys_not_in(rows, frame("B string, A bigint", (None, 2), ("x", None), ("z", 9)), ["a", "b"])
+    assert physical_plan(missing).count("hashpartitioning") == 1
+    assert_same_rows(missing, [(1, None), (None, "y")])
+
+
 def test_very_many_copies_are_numbered_by_many_tasks(spark, fixed_partitions):
     numbered = with_copy_ids(spark.range(10_003).select(F.least("id", F.lit(2)).alias("v")), copies_per_task=100)
     assert_same_rows(numbered.drop("row_id"), [(1, 0), (1, 1), *[(copy, 2) for copy in range(1, 10_002)]])

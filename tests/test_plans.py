@@ -157,10 +157,12 @@ def test_a_refresh_leaves_equal_days_untouched(warehouse):
     assert_same_rows(incremental.refresh_partitions(rows, target).select("action"), [("kept",)] * 4)
 
 
-def test_deduplication_reports_the_rows_removed(store):
-    target = filled(store.table("t"), frame("id int, load int, name string", (1, 1, "a"), (1, 2, None), (1, 2, None)))
-    assert [incremental.deduplicate_in_place(target, "id", "load") for _ in range(2)] == [2, 0]
-    assert_same_rows(target.read(), [(1, 2, None)])
+def test_deduplication_reports_the_rows_removed(store, any_size):
+    kept = [(1, 2, None), (2, 1, "single"), (None, 2, "keyless")]
+    rows = frame("id int, load int, name string", (1, 1, "a"), (1, 2, None), (None, 1, "older"), *kept)
+    target = filled(store.table("t"), rows)
+    assert [incremental.deduplicate_in_place(target, "id", "load") for _ in range(2)] == [3, 0]
+    assert_same_rows(target.read(), kept)
 
 
 def test_staged_lines_are_all_accounted_for(store):

@@ -158,14 +158,14 @@ def test_no_conversion_loses_information(warehouse, given, value, stored):
         warehouse.table("t").recreate(frame(f"a {given}", (value,)), StructType.fromDDL(f"a {stored}"))
 
 
-def test_loading_by_key_adds_only_missing_keys(store):
+def test_loading_by_key_adds_only_missing_keys(store, any_size):
     target = filled(store.table("t"), frame(PAIR, OLD, OLD))
     for _ in range(2):
         insert_new_keys(frame(PAIR, (1, "ignored"), NEW, NEW, (None, "keyless")), target, "id")
         assert_same_rows(target.read(), [OLD, OLD, NEW, (None, "keyless")])
 
 
-def test_loading_by_content_tells_all_rows_apart(store):
+def test_loading_by_content_tells_all_rows_apart(store, any_size):
     rows = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("a", ""), ("a", "null"), ("a", "None")]
     target = store.table("t")
     insert_new_contents(frame("x string, y string", *rows, *rows), target)
@@ -173,7 +173,7 @@ def test_loading_by_content_tells_all_rows_apart(store):
     assert_same_rows(target.read().drop("row_id"), rows)
 
 
-def test_loading_copies_keeps_true_repeats(store):
+def test_loading_copies_keeps_true_repeats(store, any_size):
     target = store.table("t")
     insert_new_copies(frame(PAIR, OLD, NEW, OLD), target)
     insert_new_copies(frame(PAIR, NEW, OLD, OLD, OLD).repartition(3), target)
@@ -236,10 +236,7 @@ class TestWarehouseTables:
         (untouched,) = before & set(target.read().inputFiles())
         assert "2024-01-01" in untouched
 
-    @pytest.mark.parametrize("broadcast", [True, False])
-    def test_a_merge_by_the_partitioned_key_opens_no_other_partition(self, spark, warehouse, request, broadcast):
-        if not broadcast:
-            request.getfixturevalue("no_broadcast")
+    def test_a_merge_by_the_partitioned_key_opens_no_other_partition(self, spark, warehouse, any_size):
         rows = spark.range(40).withColumn("name", F.lit("old"))
         target = filled(warehouse.table("t", Partitioning.by_key_ranges(rows, "id", 4)), rows)
         before = set(target.read().inputFiles())
