@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sqlferry.cli.options import (
     OptionSet,
     Request,
+    change_time_options,
     feed_options,
     key_option,
     option,
@@ -136,19 +138,25 @@ def _migrate(request: Request) -> None:
     migrate_table(request.rows, {request.target: request.store.dialect})
 
 
+@_command("extract", rows_options, target_options, change_time_options, option("--watermark-table", required=True))
+def _extract(request: Request) -> None:
+    """Append the rows that were created or updated since the last run."""
+    watermarks = request.store.table(request.options.watermark_table)
+    incremental.extract_since_watermark(request.rows, request.change_time, request.target, watermarks)
+
+
 @_command(
-    "extract",
+    "extract-recent",
     rows_options,
     target_options,
-    option("--watermark-table", required=True),
-    option("--updated", default=incremental.ChangeTime.updated, metavar="COLUMN"),
-    option("--created", default=incremental.ChangeTime.created, metavar="COLUMN"),
+    change_time_options,
+    key_option,
+    option("--lookback-hours", type=float, required=True),
 )
-def _extract(request: Request) -> None:
-    """Append the rows that were created or updated since the last run."""
-    change_time = incremental.ChangeTime(request.options.updated, request.options.created)
-    watermarks = request.store.table(request.options.watermark_table)
-    incremental.extract_since_watermark(request.rows, change_time, request.target, watermarks)
+def _extract_recent(request: Request) -> None:
+    """Like extract, but look back some hours for rows that were back-dated or committed late."""
+    key, lookback = request.options.key, timedelta(hours=request.options.lookback_hours)
+    incremental.extract_with_lookback(request.rows, request.change_time, key, request.target, lookback)
 
 
 @_command(
@@ -220,11 +228,18 @@ def _stream(request: Request) -> None:
         append_stream(rows, [request.target], settings).awaitTermination()
 
 
-@_command("stream-changes", stream_options, target_options, feed_options)
+@_command(
+    "stream-changes",
+    stream_options,
+    target_options,
+    feed_options,
+    option("--deletions-table", help="remembers deleted keys; default: <target table>_deletions"),
+)
 def _stream_changes(request: Request) -> None:
     """Keep a keyed target current from arriving files of changes, in whatever order they come."""
     changes, settings = _arriving(request)
-    apply_change_stream(changes, request.target, request.feed, settings).awaitTermination()
+    deletions = request.store.table(request.options.deletions_table or f"{request.options.target_table}_deletions")
+    apply_change_stream(changes, request.target, deletions, request.feed, settings).awaitTermination()
 
 
 def _arriving(request: Request) -> tuple[DataFrame, StreamSettings]:

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from sqlferry.operators.changes import ChangeFeed
+from sqlferry.plans.incremental import ChangeTime
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.database_table import Commit
 from sqlferry.sources.base import DEFAULT_SPLITTING, Relation, Source, Splitting, Store
@@ -80,6 +81,12 @@ def key_option(parser: ArgumentParser) -> None:
     parser.add_argument("--key", nargs="+", required=True, metavar="COLUMN", help="the columns that identify a row")
 
 
+def change_time_options(parser: ArgumentParser) -> None:
+    """The columns that tell when a row last changed."""
+    parser.add_argument("--updated", default=ChangeTime.updated, metavar="COLUMN", help="null if never updated")
+    parser.add_argument("--created", default=ChangeTime.created, metavar="COLUMN")
+
+
 def feed_options(parser: ArgumentParser) -> None:
     """The columns of a feed of changes."""
     key_option(parser)
@@ -143,6 +150,11 @@ class Request:
             return self.store.table(options.target_table, options.batch_size, options.commit, options.max_connections)
         return self.store.table(options.target_table)
 
+    @cached_property
+    def change_time(self) -> ChangeTime:
+        """The change time of :func:`change_time_options`."""
+        return ChangeTime(self.options.updated, self.options.created)
+
     @cached_property
     def feed(self) -> ChangeFeed:
         """The feed of :func:`feed_options`."""

@@ -2,7 +2,9 @@
 
 Every batch job takes a session and the ``location`` of the source tables, a folder of Parquet tables or a JDBC URL,
 and returns a DataFrame. A job that writes returns what it reads back from its targets. They lie in its ``store``, by
-default a new warehouse database under ``spark.checkpoint.dir``. The streaming jobs are in :mod:`.streams`.
+default a new warehouse database under ``spark.checkpoint.dir``.
+
+The jobs in :mod:`.upkeep` and :mod:`.streams` work on tables that outlive a run, so they take those instead.
 
 ``queries/`` holds the SQL that jobs send to their source. ``expected/`` states in DuckDB's SQL what a job returns.
 """

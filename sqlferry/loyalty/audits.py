@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlferry.loyalty.tables import ACCOUNTS, BATCHES, FETCH_ORDER, LEDGER, MESSAGES, REDEMPTIONS, REPLICA
-from sqlferry.operators import drift, profile, reconcile, renames, sketches
+from sqlferry.loyalty.tables import (
+    ACCOUNTS,
+    BATCHES,
+    FETCH_ORDER,
+    LEDGER,
+    LEDGER_CHANGE_TIME,
+    MESSAGES,
+    REDEMPTIONS,
+    REPLICA,
+)
+from sqlferry.operators import drift, faults, lateness, profile, reconcile, renames, sketches
 from sqlferry.operators.frames import labelled_union
 from sqlferry.operators.volume import score_daily_volume
 from sqlferry.sources.inventory import open_source
@@ -39,6 +50,18 @@ def find_lost_key_runs(spark: SparkSession, location: str) -> DataFrame:
     return reconcile.lost_key_runs(*_ledger_and_replica(spark, location), "entry_id")
 
 
+def diagnose_replica_faults(spark: SparkSession, location: str) -> DataFrame:
+    """How each column of the replica was damaged, and by the loads of which period, to know what to fix and reload."""
+    ledger, replica = _ledger_and_replica(spark, location)
+    return faults.diagnose_faults(ledger, replica, "entry_id", "loaded_at", LEDGER_CHANGE_TIME.value())
+
+
+def measure_watermark_lookback(spark: SparkSession, location: str) -> DataFrame:
+    """How many back-dated entries an extract by creation time could miss, for lookbacks from none to 30 days."""
+    lookbacks = [timedelta(hours=hours) for hours in (0, 1, 6, 24, 3 * 24, 7 * 24, 30 * 24)]
+    return lateness.rows_at_risk(open_source(spark, location).read(LEDGER), "entry_id", "created_at", lookbacks)
+
+
 def profile_split_columns(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, distinct values and skew of every ledger column, to choose a key or split column."""
     return profile.profile_columns(open_source(spark, location).read(LEDGER))

@@ -32,9 +32,9 @@ def archive_changes(changes: DataFrame, archives: Sequence[Table], settings: Str
     return append_stream(trail, archives, settings)
 
 
-def keep_ledger_current(changes: DataFrame, ledger: Table, settings: StreamSettings) -> StreamingQuery:
+def follow_ledger(changes: DataFrame, ledger: Table, deletions: Table, settings: StreamSettings) -> StreamingQuery:
     """Merge the feed into a copy of the ledger, so that each entry follows its last change in the log."""
-    return apply_change_stream(changes, ledger, LEDGER_FEED, settings)
+    return apply_change_stream(changes, ledger, deletions, LEDGER_FEED, settings)
 
 
 def load_activity(changes: DataFrame, source: Source, target: Table, settings: StreamSettings) -> StreamingQuery:

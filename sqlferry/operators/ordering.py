@@ -9,7 +9,8 @@ Every function reads its input more than once, so give it rows that cannot chang
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -28,8 +29,8 @@ def totals_before(rows: DataFrame, range_no: str, ranges: int, amount: Column) -
     return list(accumulate((totals.get(number) or 0 for number in range(ranges)), initial=0))
 
 
-def _for_range(values: list[int]) -> Column:
-    return F.from_json(F.lit(str(values)), "array<bigint>")[F.col(_RANGE)]
+def _for_range(values: Sequence[int | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")[F.col(_RANGE)]
 
 
 def with_rank(rows: DataFrame, order_by: Names, name: str) -> DataFrame:
@@ -65,6 +66,17 @@ def with_running_total(
     return placed.withColumn(name, RunningSum(amount).finish(inside, _for_range(earlier))).drop(_RANGE)
 
 
+def with_earlier_max(rows: DataFrame, order_by: Names, amount: Column, name: str) -> DataFrame:
+    """Add the greatest integer ``amount`` among all earlier rows, or null. ``order_by`` must identify a row."""
+    ranges = KeyRanges.sample(rows, order_by)
+    placed = ranges.numbered(rows, _RANGE)
+    peaks, earlier = dict(placed.groupBy(_RANGE).agg(F.max(amount)).collect()), [None]
+    for number in range(ranges.count):
+        earlier.append(max({earlier[-1], peaks.get(number)} - {None}, default=None))
+    before = Window.partitionBy(_RANGE).orderBy(*columns(order_by)).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn(name, F.greatest(F.max(amount).over(before), _for_range(earlier))).drop(_RANGE)
+
+
 @dataclass(frozen=True, eq=False)
 class RunningSum:
     """The sum of ``value`` over a group's rows up to and including the current one. Nulls count as 0."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sqlferry import jvm
 from sqlferry.errors import FerryError
 from sqlferry.functions.logic import is_one_of
-from sqlferry.functions.names import Names, column, columns
+from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.operators import changes as versions
 from sqlferry.operators.changes import ACTION, DELETED, INSERTED, IS_DELETED, UPDATED, ChangeFeed
 from sqlferry.operators.frames import tap
@@ -19,11 +20,13 @@ from sqlferry.operators.joins import with_keys_of, without_keys_of
 from sqlferry.operators.reconcile import compare_checksums
 from sqlferry.runtime import materialize, staged, unique_name
 from sqlferry.sinks.base import Table
+from sqlferry.sinks.idempotent import new_keys
 from sqlferry.sinks.warehouse_table import WarehouseTable
 
 log = logging.getLogger(__name__)
 
 CHANGE_TIME = "change_time"
+UNCHANGED = "unchanged"
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ def extract_since_watermark(
         return latest or watermark
 
     stamped = rows.withColumn(CHANGE_TIME, change_time.value())
-    target.create_if_missing(stamped.schema, track_loads=True)
+    target.create_if_missing(stamped.schema, track_loads=True, key=CHANGE_TIME)
     if not watermarks.exists():
         earlier = rows.limit(0) if loaded_before is None else loaded_before
         watermarks.recreate(earlier.agg(F.max(change_time.value()).alias("watermark")))
@@ -76,6 +79,23 @@ def extract_since_watermark(
         catch_up(start)
 
 
+def extract_with_lookback(
+    rows: DataFrame, change_time: ChangeTime, key: Names, target: Table, lookback: timedelta
+) -> None:
+    """Append the versions of rows that the target lacks, looking ``lookback`` behind its latest ``change_time``.
+
+    Unlike a strict watermark, this also catches rows that were back-dated or committed late. To choose ``lookback``,
+    see :func:`~sqlferry.operators.lateness.rows_at_risk`.
+    """
+    stamped = rows.withColumn(CHANGE_TIME, change_time.value())
+    start = target.exists() and target.read().agg((F.max(CHANGE_TIME) - lookback).cast("string")).first()[0]
+    if start:
+        stamped = stamped.where(change_time.is_after(F.lit(start).cast(stamped.schema[CHANGE_TIME].dataType)))
+    with new_keys(stamped, target, [CHANGE_TIME, *as_list(key)]) as missing:
+        target.create_if_missing(stamped.schema, track_loads=True, key=CHANGE_TIME)
+        target.append(missing, load_id=unique_name("extract"))
+
+
 def upsert_newer(
     rows: DataFrame, target: Table, key: Names, version: Column, record_action: bool = False
 ) -> dict[str, int]:
@@ -100,7 +120,7 @@ def merge_snapshot(snapshot: DataFrame, target: Table, key: Names, record_action
 def _merge_changes(
     changes: DataFrame, target: Table, key: Names, record_action: bool, actions: list[str | None]
 ) -> dict[str, int]:
-    metrics = {action or "unchanged": F.count_if(F.col(ACTION).eqNullSafe(action)) for action in actions}
+    metrics = {action or UNCHANGED: F.count_if(F.col(ACTION).eqNullSafe(action)) for action in actions}
     changes, observation = tap(changes, **metrics)
     with staged(changes.where(F.col(ACTION).isNotNull())) as changes:
         counts = {action: observation.get[action] for action in metrics}

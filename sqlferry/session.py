@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # The web UI would show queries and connection URLs to anyone who can reach its port.
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time spent on building wide plans.
+    # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -17,6 +17,9 @@ from sqlferry.errors import InvalidRowError
 from sqlferry.functions.names import Names, as_list, column, columns, find_field
 from sqlferry.operators.fitting import MISFIT_MESSAGE, fit
 
+# The types that Spark and every database put in the same order.
+_SPAN_TYPES = (IntegralType, DateType, TimestampNTZType)
+
 
 @contextmanager
 def misfits_as_errors() -> Iterator[None]:
@@ -62,7 +65,7 @@ class Table(ABC):
         keeps the cost of a small load independent of the size of the table.
         """
         leading = find_field(rows.schema, as_list(key)[0])
-        if not isinstance(leading.dataType, (IntegralType, DateType, TimestampNTZType)):
+        if not isinstance(leading.dataType, _SPAN_TYPES):
             return self.read()
         value = column(leading.name)
         ends = F.min(value).cast("string"), F.max(value).cast("string")
@@ -79,10 +82,17 @@ class Table(ABC):
     def create(self, schema: StructType, track_loads: bool = False) -> None:
         """Create the table, empty. With ``track_loads`` it can take appends that have a ``load_id``."""
 
-    def create_if_missing(self, schema: StructType, track_loads: bool = False) -> None:
-        """Create the table with these columns, all nullable, unless it exists."""
-        if not self.exists():
-            self.create(schema.toNullable(), track_loads)
+    def create_if_missing(self, schema: StructType, track_loads: bool = False, key: Names = ()) -> None:
+        """Create the table with these columns, all nullable, unless it exists.
+
+        If loads will look up stored rows by ``key``, a store that has indexes adds one for :meth:`read_near`.
+        """
+        if self.exists():
+            return
+        self.create(schema.toNullable(), track_loads)
+        leading = key and find_field(schema, as_list(key)[0])
+        if leading and isinstance(leading.dataType, _SPAN_TYPES):
+            self._add_index(leading.name)
 
     def add_missing_columns(self, schema: StructType) -> None:
         """Give the table those columns of ``schema`` that it lacks. They are null in existing rows."""
@@ -135,6 +145,9 @@ class Table(ABC):
         """The types in which the store would hold these columns."""
         return schema
 
+    def _add_index(self, name: str) -> None:
+        """Make spans of a column quick to find. Files need nothing for that but their own statistics."""
+
     @abstractmethod
     def _add_columns(self, schema: StructType) -> None: ...
 

@@ -124,6 +124,10 @@ class DatabaseTable(Table):
             stored.add(field.name, data_type, field.nullable)
         return stored
 
+    def _add_index(self, name: str) -> None:
+        index = unique_name("sqlferry_index")
+        self.database.execute(f"CREATE INDEX {index} ON {self._address} ({self.dialect.quote(name)})")
+
     def _add_columns(self, schema: T.StructType) -> None:
         definitions = map(self.dialect.column_definition, schema)
         self.database.execute(*[f"ALTER TABLE {self._address} ADD {definition}" for definition in definitions])

@@ -17,20 +17,17 @@ from sqlferry.sinks.base import Table
 
 def insert_new_keys(rows: DataFrame, target: Table, key: Names) -> None:
     """Append one row for each key that the target lacks. Stored rows never change."""
-    with new_keys(rows, target, key) as missing:
-        _append(missing, target)
+    _insert(rows, target, key, is_unique=False)
 
 
 def insert_new_contents(rows: DataFrame, target: Table) -> None:
     """Append each distinct row once, identified by a ``row_id`` made from its values. For input without a key."""
-    with new_keys(with_content_ids(rows), target, ROW_ID, is_unique=True) as missing:
-        _append(missing, target)
+    _insert(with_content_ids(rows), target, ROW_ID, is_unique=True)
 
 
 def insert_new_copies(rows: DataFrame, target: Table) -> None:
     """Like :func:`insert_new_contents`, but identical rows all arrive, numbered by ``copy_no``."""
-    with new_keys(with_copy_ids(rows), target, ROW_ID, is_unique=True) as missing:
-        _append(missing, target)
+    _insert(with_copy_ids(rows), target, ROW_ID, is_unique=True)
 
 
 @contextmanager
@@ -52,6 +49,7 @@ def new_keys(rows: DataFrame, target: Table, key: Names, is_unique: bool = False
         yield distinct.limit(0) if missing.isEmpty() else with_keys_of(distinct, missing, key)
 
 
-def _append(rows: DataFrame, target: Table) -> None:
-    target.create_if_missing(rows.schema)
-    target.append(rows)
+def _insert(rows: DataFrame, target: Table, key: Names, is_unique: bool) -> None:
+    with new_keys(rows, target, key, is_unique) as missing:
+        target.create_if_missing(rows.schema, key=key)
+        target.append(missing)

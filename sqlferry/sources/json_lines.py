@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sqlferry.functions.json_text import from_json_text
 from sqlferry.operators.frames import computed_once, fail_where
 from sqlferry.schema import DeclaredSchema, spark_schema
 
+_SEAL = "_line_hash"
+
 
 def read_json_lines(spark: SparkSession, path: str, schema: DeclaredSchema | StructType) -> DataFrame:
     """One typed row per line of the files at ``path``, see :func:`parse_json_lines`."""
@@ -22,13 +24,14 @@ def parse_json_lines(lines: DataFrame, schema: DeclaredSchema | StructType) -> D
     Blank lines are skipped; any other line that is not one object fails the job.
 
     Spark's own JSON reader ignores whatever follows a line's first object, so two rows that lost the line break
-    between them would silently become one. Here each line is followed by its own hash, and the parser has to get
-    that far.
+    between them would silently become one. Here each line is put in an array with its own hash, which the parser
+    has to find right after the first object.
     """
-    lines = lines.where(F.col("value").rlike(r"\S"))
-    seal = F.xxhash64("value")
-    sealed = F.concat(F.lit('{"row":'), "value", F.lit(',"seal":'), seal, F.lit("}"))
-    sealed_type = StructType().add("row", spark_schema(schema)).add("seal", LongType())
-    parsed = computed_once(lines, "parsed", from_json_text(sealed, sealed_type))
-    is_whole = F.col("parsed.row").isNotNull() & F.col("parsed.seal").eqNullSafe(seal)
-    return fail_where(parsed, ~is_whole, F.concat(F.lit("Malformed JSON line: "), "value")).select("parsed.row.*")
+    seal, sealed_type = F.xxhash64("value"), StructType([*spark_schema(schema), StructField(_SEAL, LongType())])
+    sealed = F.concat(F.lit("["), "value", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
+    filled = lines.where(F.col("value").rlike(r"\S"))
+    parsed = computed_once(filled, "parsed", from_json_text(sealed, ArrayType(sealed_type)))
+    row, follower = F.get("parsed", 0), F.get("parsed", 1)
+    is_whole = row.isNotNull() & follower[_SEAL].eqNullSafe(seal)
+    checked = fail_where(parsed, ~is_whole, F.concat(F.lit("Malformed JSON line: "), "value"))
+    return checked.select(row.alias("row")).select("row.*").drop(_SEAL)

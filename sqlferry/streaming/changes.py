@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sqlferry.functions.names import column, columns
+from sqlferry.functions.logic import all_of
+from sqlferry.functions.names import Names, as_list, column, columns, find_field
 from sqlferry.functions.times import micros_between, start_of_hour
-from sqlferry.operators.changes import ACTION, IS_DELETED, ChangeFeed, newer_rows
-from sqlferry.operators.joins import with_keys_of
+from sqlferry.operators.changes import ChangeFeed
+from sqlferry.operators.joins import narrowed_to, with_keys_of
 from sqlferry.runtime import staged
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.idempotent import insert_new_keys
@@ -22,30 +23,39 @@ LAST_CHANGE_ID = "last_change_id"
 
 
 def apply_change_stream(
-    changes: DataFrame, target: Table, feed: ChangeFeed, settings: StreamSettings
+    changes: DataFrame, target: Table, deletions: Table, feed: ChangeFeed, settings: StreamSettings
 ) -> StreamingQuery:
-    """Merge each batch of changes into an existing keyed table. Read the result with :func:`live_rows`.
+    """Merge each batch of changes into an existing keyed table, which gains the column ``last_change_id``.
 
-    The table gains ``last_change_id`` and ``is_deleted``. A change takes effect only if it is later in the log than
-    the row's last one. A deleted row stays as a marker, so that an older change cannot bring it back.
+    A change takes effect only if it is later in the log than its key's last one. For a deleted row that position is
+    kept in the narrow table ``deletions``, so that an older change cannot bring the row back.
     """
     stored = {name.lower() for name in target.schema().names}
     values = columns([name for name in changes.columns if name.lower() in stored])
-    target.add_missing_columns(StructType().add(LAST_CHANGE_ID, "long").add(IS_DELETED, "boolean"))
+    target.add_missing_columns(StructType().add(LAST_CHANGE_ID, "long"))
+    position, known = F.col(LAST_CHANGE_ID), F.col("_known")
 
     def load_batch(rows: DataFrame, _load_id: str) -> None:
-        marks = column(feed.sequence).alias(LAST_CHANGE_ID), feed.is_delete().alias(IS_DELETED)
-        latest = feed.latest(rows).select(*values, *marks)
-        effective = newer_rows(latest, target.read_near(rows, feed.key), feed.key, F.col(LAST_CHANGE_ID))
-        with staged(effective.drop(ACTION)) as effective:
-            target.merge(effective, feed.key)
-
+        latest = feed.latest(rows).withColumn(LAST_CHANGE_ID, column(feed.sequence))
+        unapplied = _without_outdated(latest, target, rows, feed.key, known >= position)
+        # A delete is recorded before it is applied. So its own record, left by a stopped batch, must not block it.
+        effective = _without_outdated(unapplied, deletions, rows, feed.key, known > position)
+        with staged(effective) as effective:
+            deletes = effective.where(feed.is_delete()).select(*columns(feed.key), position)
+            deletions.append(deletes.hint("rebalance"))
+            target.merge(effective.where(~feed.is_delete()).select(*values, position), feed.key, deletes)
+
+    key_fields = [find_field(target.schema(), name) for name in as_list(feed.key)]
+    deletions.create_if_missing(StructType(key_fields).add(LAST_CHANGE_ID, "long"), key=feed.key)
     return start_stream(changes, settings, load_batch)
 
 
-def live_rows(target: Table) -> DataFrame:
-    """The rows of a table kept by :func:`apply_change_stream`, without the markers of deleted rows."""
-    return target.read().where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED)
+def _without_outdated(changes: DataFrame, table: Table, batch: DataFrame, key: Names, is_outdated: Column) -> DataFrame:
+    """The changes of ``batch`` for which no position in ``table``, called ``_known``, meets ``is_outdated``."""
+    near = table.read_near(batch, key).select(*columns(key), F.col(LAST_CHANGE_ID).alias("_known"))
+    positions = narrowed_to(near, batch, key).alias("positions")
+    same_key = all_of(F.col(f"changes.{name}") == F.col(f"positions.{name}") for name in columns(key))
+    return changes.alias("changes").join(positions, same_key & is_outdated, "left_anti")
 
 
 def track_feed_lag(
@@ -89,5 +99,5 @@ def track_feed_lag(
         with staged(with_keys_of(hours, arrivals, "hour_start")) as touched:
             hourly.merge(touched, "hour_start")
 
-    hourly.create_if_missing(by_hour(arrivals_in(changes)).schema)
+    hourly.create_if_missing(by_hour(arrivals_in(changes)).schema, key="hour_start")
     return start_stream(changes, settings, load_batch)

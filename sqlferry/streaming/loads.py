@@ -52,7 +52,7 @@ def insert_stream(
             target.append(enrich(fresh, lookups, as_list(key)[0]))
 
     added = [field for name, lookup in lookups.items() for field in lookup.drop(name).schema]
-    target.create_if_missing(StructType([*stream.schema, *added]))
+    target.create_if_missing(StructType([*stream.schema, *added]), key=key)
     return start_stream(stream, settings, load_batch)
 
 
@@ -85,5 +85,5 @@ def load_message_stream(
             run_concurrently(rows.sparkSession, lambda table: insert_new_keys(shares[table], table, key), shares)
 
     for table, share in by_table(json_rows.decode_json(messages, text, schema)).items():
-        table.create_if_missing(share.schema)
+        table.create_if_missing(share.schema, key=key)
     return start_stream(messages, settings, load_batch)

@@ -23,8 +23,7 @@ settings.load_profile("spark")
 def spark(tmp_path_factory) -> SparkSession:
     """In a zone with summer time, so that any dependence on the session's zone shows.
 
-    A task gets two attempts, so that tests can lose one. The JVM skips its optimising compiler, which tiny jobs never
-    repay.
+    A task gets two attempts, so that tests can lose one.
     """
     session = (
         session_builder()
@@ -33,7 +32,6 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

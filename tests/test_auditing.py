@@ -2,11 +2,13 @@
 
 import random
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from sqlferry.operators import sketches
+from sqlferry.operators.faults import diagnose_faults
 from sqlferry.operators.profile import key_collisions
 from sqlferry.operators.reconcile import compare_checksums
 from sqlferry.operators.records import flatten_batches
@@ -38,6 +40,27 @@ def test_checksums_ignore_a_wider_type_in_the_copy():
     assert compare_checksums(source, copy, F.col("k")).first().matches
 
 
+def test_each_kind_of_damage_gets_its_own_name():
+    noon, later = datetime(2024, 1, 1, 12, 0, 0, 123456), datetime(2024, 2, 1)
+    original = {"note": "whole", "price": Decimal("-1.2345"), "at": noon}
+    cases = {
+        ("note", "null_as_text"): ({"note": None}, {"note": "None"}),
+        ("note", "cut"): ({}, {"note": "who"}),
+        ("note", "lost"): ({}, {"note": None}),
+        ("price", "rounded"): ({}, {"price": Decimal("-1.23")}),
+        ("price", "other"): ({}, {"price": Decimal("-1.25")}),
+        ("at", "rounded"): ({}, {"at": noon.replace(microsecond=123000)}),
+        ("at", "stale"): ({"at": later}, {}),
+    }
+    ddl = "id int, load int, note string, price decimal(6,4), at timestamp_ntz"
+    source, replica = (
+        frame(ddl, *[(no, no, *(original | case[side]).values()) for no, case in enumerate(cases.values())])
+        for side in (0, 1)
+    )
+    found = diagnose_faults(source.drop("load"), replica.union(replica), "id", "load", F.col("at"))
+    assert_same_rows(found, [(*fault, 1, load, load) for load, fault in enumerate(cases)])
+
+
 def test_folding_follows_unicode_default_lower_case():
     texts = ["ΟΔΟΣ", "οδος", "οδοσ", "İ", "i̇", "I ", "i"]
     collisions = key_collisions(frame("id int, text string", *enumerate(texts)), "id", "text")

@@ -79,13 +79,16 @@ def test_migrate(source, target, database):
         main(["migrate", *source, "--table", "people", *target])
 
 
-def test_extract(source, target, database, warehouse):
+@pytest.mark.parametrize(
+    "command", [["extract", "--watermark-table", "marks"], ["extract-recent", "--key", "id", "--lookback-hours", "48"]]
+)
+def test_extract(source, target, database, warehouse, command):
     events = database.table("events")
     for number in (1, 2):
         row = frame("id int, made timestamp_ntz, updated_at timestamp_ntz", (number, datetime(2024, 1, number), None))
         events.create_if_missing(row.schema)
         events.append(row)
-        main(["extract", *source, "--table", "events", *target, "--watermark-table", "marks", "--created", "made"])
+        main([*command, *source, "--table", "events", *target, "--created", "made"])
     assert_same_rows(warehouse.read("t").select("id"), [(1,), (2,)])
 
 

@@ -102,7 +102,10 @@ def test_a_strict_export_fails_on_infinity(tmp_path):
         write_json_lines(frame("x double", (float("inf"),)), str(tmp_path / "out"), strict=True)
 
 
-@pytest.mark.parametrize("line", ['{"a": 1', '{"a": 1}{"a": 2}', '{"a": 1}}', "{'a': 1}", '{"a": "x"}', "null"])
+@pytest.mark.parametrize(
+    "line",
+    ['{"a": 1', '{"a": 1}{"a": 2}', '{"a": 1}}', "{'a': 1}", '{"a": "x"}', "null", '{"a": 1}, "b": 2', '{"a": 1}, {}'],
+)
 def test_a_malformed_line_fails_the_import(warehouse, tmp_path, line):
     (tmp_path / "rows.json").write_text(f'{{"a": 0}}\n\n{line}\n')
     with pytest.raises((PySparkException, Py4JJavaError)):

@@ -8,7 +8,14 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sqlferry.operators.ordering import Neighbour, RunningSum, over_groups, with_rank, with_running_total
+from sqlferry.operators.ordering import (
+    Neighbour,
+    RunningSum,
+    over_groups,
+    with_earlier_max,
+    with_rank,
+    with_running_total,
+)
 from sqlferry.operators.paging import take_slice, with_pages
 from sqlferry.operators.ranges import KeyRanges
 from tests.comparing import assert_same_rows, largest_partition_share, physical_plan
@@ -53,6 +60,13 @@ def test_running_total_covers_the_whole_table(spark):
     assert_same_rows(totals, [(number, number * (number + 1) // 2) for number in range(500)])
 
 
+@given(amounts=st.lists(st.none() | st.integers(-(2**63), 2**63 - 1), max_size=80))
+def test_the_earlier_maximum_spans_all_ranges(amounts):
+    peaks = with_earlier_max(frame("position int, amount bigint", *enumerate(amounts)), "position", F.col("amount"), "m")
+    expected = [(no, amount, max(set(amounts[:no]) - {None}, default=None)) for no, amount in enumerate(amounts)]
+    assert_same_rows(peaks, expected)
+
+
 @pytest.mark.parametrize("row_count", [0, 1, 9, 10, 11, 20])
 def test_every_page_but_the_last_is_full(row_count):
     pages = with_pages(frame("id bigint", *[(3**number,) for number in range(row_count)]), page_size=10)

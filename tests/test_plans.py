@@ -1,6 +1,6 @@
 """Jobs of several steps: what they leave behind, how they recover and what they report."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +124,15 @@ def test_the_watermark_survives_a_stop_between_writing_and_saving(store):
     assert extract(4, store.table("marks")) == extract(4, store.table("marks")) == [2, 3, 4]
 
 
+def test_a_lookback_catches_back_dated_rows_and_repeats_none(store):
+    ddl, target = "id int, created_at timestamp_ntz, updated_at timestamp_ntz", store.table("t")
+    first = [(1, day(1), None), (2, day(9), None)]
+    second = [(1, day(1), day(8)), (2, day(9), None), (3, day(9), None), (4, day(7), None)]
+    for rows in ([], first, second, second):
+        incremental.extract_with_lookback(frame(ddl, *rows), incremental.ChangeTime(), "id", target, timedelta(days=2))
+    assert_same_rows(target.read().select("id", "change_time"), [(1, day(1)), (2, day(9)), (1, day(8)), (3, day(9))])
+
+
 def test_an_upsert_takes_only_newer_versions(store):
     ddl = "id int, version int, name string"
     target = filled(store.table("t"), frame(ddl, (1, 1, "old"), (2, 2, "tie"), (3, 1, "alone")))

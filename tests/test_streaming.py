@@ -4,9 +4,10 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from sqlferry import ChangeFeed
-from sqlferry.streaming.changes import apply_change_stream, live_rows, track_feed_lag
+from sqlferry.streaming.changes import apply_change_stream, track_feed_lag
 from sqlferry.streaming.loads import append_stream, insert_stream, load_message_stream
 from sqlferry.streaming.runner import StreamSettings
 from tests.comparing import assert_same_rows
@@ -77,8 +78,23 @@ def test_a_late_change_neither_overwrites_nor_revives(deliver, settings, store):
     )
     target = filled(store.table("t"), frame("id int, name string", (1, "a"), (2, "b"), (3, "c")))
     crash_at(target, "merge", 2, after_writing=True)
-    crash_and_restart(lambda: apply_change_stream(stream, target, ChangeFeed("id"), settings))
-    assert_same_rows(live_rows(target), [(2, "newest", 6), (3, "c", None), (4, "back", 7)])
+    crash_and_restart(lambda: apply_change_stream(stream, target, store.table("gone"), ChangeFeed("id"), settings))
+    assert_same_rows(target.read(), [(2, "newest", 6), (3, "c", None), (4, "back", 7)])
+
+
+def test_a_delete_that_was_only_recorded_is_applied_on_restart(deliver, settings, store):
+    stream = deliver(
+        "change_id bigint, change_type string, id int, name string",
+        [(2, "delete", 1, None), (3, "delete", 2, None)],
+        [(6, "delete", 2, None)],
+        [(5, "insert", 2, "between two deletes")],
+    )
+    target = store.table("t")
+    rows = frame("id int, name string", (1, "a"), (2, "b"), (3, "c"))
+    target.recreate(rows, StructType.fromDDL("id int NOT NULL, name string NOT NULL"))
+    crash_at(target, "merge", 1)
+    crash_and_restart(lambda: apply_change_stream(stream, target, store.table("gone"), ChangeFeed("id"), settings))
+    assert_same_rows(target.read(), [(3, "c", None)])
 
 
 def test_a_very_late_change_counts_once_in_its_own_hour(deliver, settings, store):

@@ -214,6 +214,11 @@ class TestDatabaseTables:
                 target.append(frame(PAIR, NEW))
         assert_same_rows(target.read(), [OLD, NEW] if retried_sends == 1 else [OLD])
 
+    def test_a_table_created_for_loads_by_key_is_indexed(self, database):
+        insert_new_keys(frame(PAIR, NEW), database.table("t"), "id")
+        query = "SELECT isindex FROM sys.sysconglomerates WHERE conglomeratename LIKE 'SQLFERRY_INDEX%'"
+        assert_same_rows(database.select(query), [(True,)])
+
     def test_nested_columns_are_stored_as_json(self, database):
         target = filled(database.table("t"), frame("tags array<decimal(3,2)>", ([Decimal("1.50"), None],), (None,)))
         assert_same_rows(target.read(), [('["1.50",null]',), (None,)])
