@@ -33,6 +33,7 @@ from sqlferry.plans.snapshot import snapshot, snapshot_tables
 from sqlferry.schema import spark_schema
 from sqlferry.sinks.idempotent import insert_new_contents, insert_new_copies, insert_new_keys
 from sqlferry.sinks.json_lines import write_json_lines
+from sqlferry.sinks.partitioning import Partitioning
 from sqlferry.sinks.writing import CreateDisposition, WriteDisposition, append_valid_rows, write
 from sqlferry.sources.database import Database
 from sqlferry.sources.inventory import describe_tables
@@ -61,13 +62,14 @@ def _command(name: str, *option_sets: OptionSet) -> Callable[[Command], Command]
     option("--output-table", required=True, metavar="[DATABASE.]TABLE"),
     option("--output-location", help="where to create the warehouse database if it is missing"),
     option("--output-format", default="parquet", choices=["parquet", "orc"]),
+    option("--partition-by-day", metavar="COLUMN", help="store by a timestamp's date, so that updates rewrite less"),
 )
 def _snapshot(request: Request) -> None:
     """Create or replace a warehouse table from a table or query."""
     options, relation = request.options, request.relation
     database, _, table = options.output_table.rpartition(".")
     warehouse = Warehouse(request.spark, database or "default", options.output_location, options.output_format)
-    target = warehouse.table(table)
+    target = warehouse.table(table, options.partition_by_day and Partitioning.by_day(options.partition_by_day))
     snapshot(request.source, target, table=relation.table, query=relation.query, splitting=request.splitting)
 
 
@@ -183,6 +185,14 @@ def _apply_changes(request: Request) -> None:
     incremental.apply_change_feed(request.rows, request.target, request.feed)
 
 
+@_command("refresh", rows_options, target_options, report_option)
+def _refresh(request: Request) -> None:
+    """Make a partitioned warehouse table equal to a table or query, rewriting only the partitions that differ."""
+    if not isinstance(request.store, Warehouse):
+        raise ValueError("Only warehouse tables have partitions; use mirror for a database")
+    report(incremental.refresh_partitions(request.rows, request.target), request.options.save)
+
+
 @_command("deduplicate", target_options, key_option, option("--latest-by", nargs="+", required=True, metavar="COLUMN"))
 def _deduplicate(request: Request) -> None:
     """Keep only the latest row of each key in a target."""

@@ -12,6 +12,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Catalyst counts a source without statistics as 2^63 bytes, and a choice of its columns as a fraction of that.
+_UNKNOWN_SIZE = 2**52
+
 
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -36,15 +39,23 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate. Sources without statistics, such as JDBC scans, count as huge."""
+def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def has_size_estimate(rows: DataFrame) -> bool:
+    """Whether Catalyst can estimate the size of ``rows``, as it can for files but not for a database."""
+    return _estimated_bytes(rows) < _UNKNOWN_SIZE
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether Catalyst's estimate puts ``rows`` within the broadcast limit. Without an estimate they are not."""
+    return _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 @contextmanager

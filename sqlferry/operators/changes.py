@@ -12,7 +12,7 @@ from sqlferry.functions.logic import any_of
 from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.operators.joins import narrowed_to
 from sqlferry.operators.ordering import Neighbour, RunningSum, over_groups
-from sqlferry.runtime import materialize
+from sqlferry.runtime import materialize, rereadable
 
 ACTION = "action"
 IS_DELETED = "is_deleted"
@@ -105,6 +105,7 @@ def change_history(
 
     Only the changes are sorted. The snapshot, usually far larger, just looks up the time of each key's first change.
     """
+    snapshot, changes = rereadable(snapshot), rereadable(changes)
     key, values, sequence = columns(feed.key), columns(tracked), column(feed.sequence)
     changed_at, is_version = column(feed.changed_at), F.col("_is_version")
     first_changes = changes.groupBy(*key).agg(F.min_by(changed_at, sequence).alias("valid_to"))

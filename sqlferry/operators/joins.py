@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlferry import jvm
+from sqlferry.functions.json_text import WRITE_OPTIONS
 from sqlferry.functions.logic import all_of
 from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.runtime import shuffle_partitions
@@ -24,7 +25,7 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: str | N
     threshold. Otherwise the frequent keys of ``rows``, null among them, are found in a small sample and salted by
     the column ``spread_by`` (default: the first), which should have many values.
     """
-    large = {key: narrowed_to(lookup, rows, key) for key, lookup in lookups.items() if not jvm.fits_broadcast(lookup)}
+    large = {key: narrowed_to(lookup, rows, key) for key, lookup in lookups.items() if not _is_small(lookup)}
     salts = _salts_of_frequent_keys(rows, list(large)) if large else {}
     spread = F.xxhash64(column(spread_by or rows.columns[0]))
     for key, lookup in lookups.items():
@@ -42,6 +43,15 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: str | N
     return rows
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    """Whether a lookup may be broadcast. One from a database is measured, which costs less than a needless shuffle."""
+    limit = jvm.broadcast_limit(lookup.sparkSession)
+    if limit < 0 or jvm.has_size_estimate(lookup):
+        return jvm.fits_broadcast(lookup)
+    (size,) = lookup.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"), WRITE_OPTIONS))))).first()
+    return size <= limit
+
+
 def _salts_of_frequent_keys(rows: DataFrame, keys: list[str]) -> dict[str, dict[int, int]]:
     """For each key column, into how many parts to cut each frequent value, by the value's hash.
 

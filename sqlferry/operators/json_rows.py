@@ -17,7 +17,7 @@ from sqlferry.functions import json_values
 from sqlferry.functions.json_text import has_non_finite, to_json_text
 from sqlferry.functions.names import column, columns, portable_names
 from sqlferry.operators.frames import computed_once, fail_where, union_by_name
-from sqlferry.runtime import materialize
+from sqlferry.runtime import materialize, rereadable
 
 OK, NOT_OBJECT, MALFORMED = "ok", "not_object", "malformed"
 
@@ -116,7 +116,7 @@ def json_leaves(rows: DataFrame, text: str) -> DataFrame:
     ``path`` is a JSON Pointer. Empty objects and arrays count as leaves; malformed texts are skipped. One pass
     opens several levels without a shuffle. Only what lies deeper is stored and taken through further passes.
     """
-    value, position = F.col(_VALUE), F.col("_position").cast("string")
+    rows, value, position = rereadable(rows), F.col(_VALUE), F.col("_position").cast("string")
     has_parts = F.coalesce(F.size(json_values.members(value)) > 0, F.lit(False)) | (
         F.try_variant_get(value, "$[0]", "variant").isNotNull()
     )

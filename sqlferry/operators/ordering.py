@@ -4,7 +4,7 @@ A plain window sends each of its partitions to a single task. Here the rows are
 similar size. A window runs inside each range, and what a range needs to know about the ranges before or after it
 comes from a summary of at most two rows per range.
 
-Every function reads its input more than once, so give it rows that cannot change in between.
+Every function reads its input more than once, so rows from a database are first copied to the shared folder.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from sqlferry.functions.names import Names, as_list, columns
 from sqlferry.operators.ranges import KeyRanges
+from sqlferry.runtime import rereadable
 
 _RANGE, _GROUP, _SALT = "_range", "_group", "_salt"
 
@@ -39,12 +41,14 @@ def with_rank(rows: DataFrame, order_by: Names, name: str) -> DataFrame:
     A frequent key is bound to be sampled as a bound. The rows on a bound all have one known rank, so they need
     not meet and are spread over the cluster.
     """
+    rows = rereadable(rows)
     ranges = KeyRanges.sample(rows, order_by)
     on_bound = ranges.on_bound(F.col(_RANGE))
+    hashable = columns([field.name for field in rows.schema if isinstance(field.dataType, (NumericType, StringType))])
     placed = ranges.numbered(rows, _RANGE).withColumns(
         {
             _RANGE: 2 * F.col(_RANGE) + on_bound.cast("int"),
-            _SALT: F.when(on_bound, F.xxhash64(F.to_json(F.struct("*")), F.spark_partition_id())),
+            _SALT: F.when(on_bound, F.xxhash64(*hashable, F.spark_partition_id())),
         }
     )
     earlier = totals_before(placed, _RANGE, 2 * ranges.count, F.lit(1))
@@ -59,6 +63,7 @@ def with_running_total(
 
     ``order_by`` must identify a row. Pass ``ranges`` on its leading columns if they are already known.
     """
+    rows = rereadable(rows)
     ranges = ranges or KeyRanges.sample(rows, order_by)
     placed = ranges.numbered(rows, _RANGE)
     earlier = totals_before(placed, _RANGE, ranges.count, amount)
@@ -68,6 +73,7 @@ def with_running_total(
 
 def with_earlier_max(rows: DataFrame, order_by: Names, amount: Column, name: str) -> DataFrame:
     """Add the greatest integer ``amount`` among all earlier rows, or null. ``order_by`` must identify a row."""
+    rows = rereadable(rows)
     ranges = KeyRanges.sample(rows, order_by)
     placed = ranges.numbered(rows, _RANGE)
     peaks, earlier = dict(placed.groupBy(_RANGE).agg(F.max(amount)).collect()), [None]
@@ -119,18 +125,15 @@ class Neighbour:
 
 
 def over_groups(
-    rows: DataFrame,
-    group_by: Names,
-    order_by: Names,
-    outputs: Mapping[str, RunningSum | Neighbour],
-    ranges: KeyRanges | None = None,
+    rows: DataFrame, group_by: Names, order_by: Names, outputs: Mapping[str, RunningSum | Neighbour]
 ) -> DataFrame:
     """Add running sums and neighbours within groups of any size. ``order_by`` must identify a row in its group.
 
     Only a group that holds a bound can span several ranges, so the summary that is broadcast has at most two rows
-    per range. Pass ``ranges`` on ``group_by`` plus ``order_by`` if there is a cheaper frame to sample.
+    per range.
     """
-    ranges = ranges or KeyRanges.sample(rows, as_list(group_by) + as_list(order_by))
+    rows = rereadable(rows)
+    ranges = KeyRanges.sample(rows, as_list(group_by) + as_list(order_by))
     placed = ranges.numbered(rows, _RANGE).withColumn(_GROUP, F.struct(*columns(group_by)))
     carried = {name: f"_carried_{number}" for number, name in enumerate(outputs)}
 

@@ -17,7 +17,7 @@ from sqlferry.operators import json_rows, records
 from sqlferry.operators.changes import latest_per_key
 from sqlferry.operators.conform import INVALID_FIELDS, MISSING_FIELDS, ORIGINAL, conform
 from sqlferry.operators.frames import tap
-from sqlferry.runtime import run_together, staged
+from sqlferry.runtime import rereadable, run_together, staged
 from sqlferry.schema import DeclaredSchema
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.writing import REASON, CreateDisposition, WriteDisposition, write
@@ -83,6 +83,7 @@ def load_json_objects(
     are no object go to ``quarantine``, or with ``strict`` fail the job. If no object has a key, there can be no
     table and none is written.
     """
+    messages = rereadable(messages)
     schema = json_rows.detect_json_schema(messages, text)
     decoded = json_rows.decode_json(messages, text, schema, strict, keep_as_text=True)
     is_object = F.col("status") == json_rows.OK
@@ -105,6 +106,7 @@ def load_fetched_batches(batches: DataFrame, target: Table, quarantine: Table) -
     Null and short records go to ``quarantine`` with their batch. Returns the target column of each name, which
     differs from the name only where a store could not take it. If no batch names a column, no target is written.
     """
+    batches = rereadable(batches)
     found = batches.select(F.explode(F.array_compact("cursor_columns.name"))).distinct().take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise SchemaMismatchError(f"The batches name over {MAX_COLUMNS} different columns")

@@ -54,6 +54,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through_parquet(rows, new_folder(rows.sparkSession, "rows"))
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is safe and cheap to read several times.
+
+    Files already are. A database may change between two reads and has to serve each of them, so it is read once.
+    """
+    return rows if jvm.has_size_estimate(rows) else materialize(rows)
+
+
 @contextmanager
 def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for rows that are needed only inside the ``with`` block.

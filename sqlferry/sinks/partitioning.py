@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from sqlferry import jvm
 from sqlferry.functions.names import column, quoted
 from sqlferry.operators.ranges import KeyRanges
+from sqlferry.runtime import shuffle_partitions
 
 _LANES = 8
 
@@ -34,7 +36,10 @@ class Partitioning:
 
     @classmethod
     def by_key_ranges(cls, rows: DataFrame, key: str, count: int | None = None) -> Partitioning:
-        """Ranges of an integer key that hold similar shares of ``rows``, whatever gaps the key has."""
+        """Ranges of an integer key that hold similar shares of ``rows``, whatever gaps the key has.
+
+        The bounds stay fixed, so rising keys collect in the last range until the table is recreated with new ones.
+        """
         if not isinstance(rows.schema[key].dataType, IntegralType):
             raise ValueError(f"{key!r} is not an integer column")
         ranges = KeyRanges.sample(rows.where(column(key).isNotNull()), key, count)
@@ -59,6 +64,9 @@ class Partitioning:
         A partition that many tasks feed is spread over several lanes. Rebalancing splits a lane that is still too big.
         """
         in_lanes = self.label(rows).withColumn("_lane", F.spark_partition_id() % _LANES)
+        if jvm.fits_broadcast(rows):
+            # Rebalancing would merge so few rows into one task, which then has to open every partition's file in turn.
+            return in_lanes.repartition(shuffle_partitions(rows.sparkSession), column(self.name), "_lane").drop("_lane")
         return in_lanes.hint("rebalance", self.name, "_lane").drop("_lane")
 
 

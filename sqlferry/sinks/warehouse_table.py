@@ -97,11 +97,15 @@ class WarehouseTable(Table):
         return self.spark.table(self._address).select(columns(self.schema().names))
 
     def read_near(self, rows: DataFrame, key: Names) -> DataFrame:
-        """If the key decides a row's partition, no partition without such a key is opened."""
+        """If the key decides a row's partition, no partition without such a key is opened.
+
+        A table that is small enough to broadcast is not worth a search for the span of the keys.
+        """
         partitioning = self.partitioning()
         if partitioning and partitioning.source in as_list(key):
             return self._read_partitions(partitioning, partitioning.values_in(rows))
-        return super().read_near(rows, key)
+        stored = self.read()
+        return stored if jvm.fits_broadcast(stored) else super().read_near(rows, key)
 
     def is_empty(self) -> bool:
         return self.spark.table(self._address).isEmpty()

@@ -72,32 +72,30 @@ def track_feed_lag(
     ``max_lag_micros``. The narrow table ``seen`` records each change once. The hours that a batch touches are
     computed afresh from it rather than added to, so a repeated batch cannot count twice. Missing tables are created.
     """
-    lag = F.col("lag_micros")
-
-    def arrivals_in(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            column(feed.sequence),
-            start_of_hour(column(feed.changed_at)).alias("hour_start"),
-            feed.is_delete().alias("is_delete"),
-            micros_between(column(feed.changed_at), column(feed.published_at)).alias("lag_micros"),
-        )
-
-    def by_hour(arrivals: DataFrame) -> DataFrame:
-        return arrivals.groupBy("hour_start").agg(
-            F.count("*").alias("change_count"),
-            F.count_if("is_delete").alias("delete_count"),
-            F.count_if(lag > late_after // timedelta(microseconds=1)).alias("late_count"),
-            F.min(lag).alias("min_lag_micros"),
-            F.max(lag).alias("max_lag_micros"),
-        )
+    arrivals = changes.select(
+        column(feed.sequence),
+        start_of_hour(column(feed.changed_at)).alias("hour_start"),
+        feed.is_delete().alias("is_delete"),
+        micros_between(column(feed.changed_at), column(feed.published_at)).alias("lag_micros"),
+    )
 
     def load_batch(rows: DataFrame, _load_id: str) -> None:
-        arrivals = arrivals_in(rows)
-        insert_new_keys(arrivals, seen, feed.sequence)
+        insert_new_keys(rows, seen, feed.sequence)
         # Totals come before the join, because a single hour can hold a large share of all changes.
-        hours = by_hour(seen.read_near(arrivals, "hour_start"))
-        with staged(with_keys_of(hours, arrivals, "hour_start")) as touched:
+        hours = _by_hour(seen.read_near(rows, "hour_start"), late_after)
+        with staged(with_keys_of(hours, rows, "hour_start")) as touched:
             hourly.merge(touched, "hour_start")
 
-    hourly.create_if_missing(by_hour(arrivals_in(changes)).schema, key="hour_start")
-    return start_stream(changes, settings, load_batch)
+    hourly.create_if_missing(_by_hour(arrivals, late_after).schema, key="hour_start")
+    return start_stream(arrivals, settings, load_batch)
+
+
+def _by_hour(arrivals: DataFrame, late_after: timedelta) -> DataFrame:
+    lag = F.col("lag_micros")
+    return arrivals.groupBy("hour_start").agg(
+        F.count("*").alias("change_count"),
+        F.count_if("is_delete").alias("delete_count"),
+        F.count_if(lag > late_after // timedelta(microseconds=1)).alias("late_count"),
+        F.min(lag).alias("min_lag_micros"),
+        F.max(lag).alias("max_lag_micros"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sqlferry.functions.names import Names, as_list, columns
+from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.operators import json_rows
 from sqlferry.operators.joins import enrich
 from sqlferry.runtime import cached, run_concurrently
@@ -79,11 +79,11 @@ def load_message_stream(
             dead_letters: decoded.where(~is_object).select(*columns(messages.columns), reason),
         }
 
-    def load_batch(rows: DataFrame, _load_id: str) -> None:
-        with cached(json_rows.decode_json(rows, text, schema)) as decoded:
-            shares = by_table(decoded)
-            run_concurrently(rows.sparkSession, lambda table: insert_new_keys(shares[table], table, key), shares)
+    def load_batch(decoded: DataFrame, _load_id: str) -> None:
+        shares = by_table(decoded)
+        run_concurrently(decoded.sparkSession, lambda table: insert_new_keys(shares[table], table, key), shares)
 
-    for table, share in by_table(json_rows.decode_json(messages, text, schema)).items():
+    stream = json_rows.decode_json(messages, text, schema).withColumn(text, F.when(~is_object, column(text)))
+    for table, share in by_table(stream).items():
         table.create_if_missing(share.schema, key=key)
-    return start_stream(messages, settings, load_batch)
+    return start_stream(stream, settings, load_batch)

@@ -60,8 +60,9 @@ def test_copy_valid(source, database, capsys):
 
 @pytest.mark.parametrize(("identity", "copies"), [(["--key", "id"], 1), ([], 1), (["--keep-repeats"], 2)])
 def test_copy_new(source, target, warehouse, identity, copies):
+    doubled = "SELECT * FROM people UNION ALL SELECT * FROM people"
     for _ in range(2):
-        main(["copy-new", *source, "--query", "SELECT * FROM people UNION ALL SELECT * FROM people", *target, *identity])
+        main(["copy-new", *source, "--query", doubled, *target, *identity])
     assert_same_rows(warehouse.read("t").select("id", "name"), ROWS * copies)
 
 
@@ -108,6 +109,17 @@ def test_a_damaged_copy_is_reconciled_deduplicated_and_mirrored(spark, source, t
     assert_same_rows(warehouse.read("t").where("is_deleted IS NOT TRUE").drop("is_deleted"), ROWS)
 
 
+def test_a_snapshot_by_day_is_refreshed(spark, source, target, database, warehouse, tmp_path):
+    days = [(datetime(2024, 1, number),) for number in (1, 2)]
+    events = filled(database.table("events"), frame("at timestamp_ntz", days[0]))
+    output = ["--output-table", f"{warehouse.database}.t", "--partition-by-day", "at"]
+    main(["snapshot", *source, "--table", "events", *output])
+    events.append(frame("at timestamp_ntz", days[1]))
+    main(["refresh", *source, "--table", "events", *target, "--save", str(tmp_path / "days")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "days")).select("action"), [("kept",), ("added",)])
+    assert_same_rows(warehouse.read("t"), days)
+
+
 def test_apply_changes(source, target, database, warehouse):
     filled(database.table("log"), frame(f"lsn int, op string, {PAIR}", (2, "D", 1, None), (1, "U", 1, "late")))
     filled(warehouse.table("t"), frame(PAIR, *ROWS))

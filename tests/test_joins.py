@@ -9,7 +9,7 @@ from sqlferry.operators.hierarchy import ancestors, load_waves
 from sqlferry.operators.identity import with_copy_ids
 from sqlferry.operators.joins import enrich, keys_not_in, narrowed_to
 from tests.comparing import assert_same_rows, largest_partition_share, physical_plan
-from tests.frames import frame
+from tests.frames import filled, frame
 
 
 @pytest.fixture
@@ -33,6 +33,15 @@ def test_a_small_lookup_costs_no_shuffle(entries, users):
     assert "hashpartitioning" not in physical_plan(enrich(entries, {"user": users}))
 
 
+def test_a_lookup_from_a_database_is_broadcast_only_if_it_measures_small(spark, entries, database):
+    def plan_with(note_length):
+        lookup = spark.range(3).select(F.col("id").alias("user"), F.repeat(F.lit("x"), note_length).alias("note"))
+        return physical_plan(enrich(entries, {"user": filled(database.table("users"), lookup).read()}))
+
+    assert "BroadcastHashJoin LeftOuter" in plan_with(note_length=1)
+    assert "BroadcastHashJoin LeftOuter" not in plan_with(note_length=4_000_000)
+
+
 def test_a_small_batch_filters_a_large_lookup_before_any_shuffle(spark):
     lookup, batch = spark.range(3_000_000).withColumn("detail", -F.col("id")), frame("id bigint", (5,), (5,), (None,))
     narrowed = narrowed_to(lookup, batch, "id")

@@ -62,7 +62,7 @@ def test_running_total_covers_the_whole_table(spark):
 
 @given(amounts=st.lists(st.none() | st.integers(-(2**63), 2**63 - 1), max_size=80))
 def test_the_earlier_maximum_spans_all_ranges(amounts):
-    peaks = with_earlier_max(frame("position int, amount bigint", *enumerate(amounts)), "position", F.col("amount"), "m")
+    peaks = with_earlier_max(frame("id int, amount bigint", *enumerate(amounts)), "id", F.col("amount"), "peak")
     expected = [(no, amount, max(set(amounts[:no]) - {None}, default=None)) for no, amount in enumerate(amounts)]
     assert_same_rows(peaks, expected)
 

@@ -7,7 +7,8 @@ from urllib.parse import urlsplit
 import pytest
 
 from sqlferry import jvm
-from sqlferry.runtime import run_concurrently, shared_folder, staged
+from sqlferry.runtime import rereadable, run_concurrently, shared_folder, staged
+from tests.frames import filled
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
@@ -18,6 +19,14 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
+def test_only_rows_from_a_database_are_copied_to_be_read_again(spark, database, warehouse):
+    files, table = filled(warehouse.table("t"), spark.range(3)).read(), filled(database.table("t"), spark.range(3))
+    assert rereadable(files) is files
+    rows = rereadable(table.read())
+    table.append(spark.range(1))
+    assert rows.count() == 3
+
+
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     (tmp_path / "neighbour").touch()
     with pytest.raises(ZeroDivisionError), jvm.temporary_folder(spark, str(tmp_path)):
