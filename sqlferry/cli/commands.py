@@ -66,7 +66,8 @@ def _command(name: str, *option_sets: OptionSet) -> Callable[[Command], Command]
 )
 def _snapshot(request: Request) -> None:
     """Create or replace a warehouse table from a table or query."""
-    options, relation = request.options, request.relation
+    options = request.options
+    relation = request.relation
     database, _, table = options.output_table.rpartition(".")
     warehouse = Warehouse(request.spark, database or "default", options.output_location, options.output_format)
     target = warehouse.table(table, options.partition_by_day and Partitioning.by_day(options.partition_by_day))
@@ -157,7 +158,8 @@ def _extract(request: Request) -> None:
 )
 def _extract_recent(request: Request) -> None:
     """Like extract, but look back some hours for rows that were back-dated or committed late."""
-    key, lookback = request.options.key, timedelta(hours=request.options.lookback_hours)
+    key = request.options.key
+    lookback = timedelta(hours=request.options.lookback_hours)
     incremental.extract_with_lookback(request.rows, request.change_time, key, request.target, lookback)
 
 
@@ -253,7 +255,8 @@ def _stream_changes(request: Request) -> None:
 
 
 def _arriving(request: Request) -> tuple[DataFrame, StreamSettings]:
-    options, reader = request.options, request.spark.readStream
+    options = request.options
+    reader = request.spark.readStream
     if options.input_format == "json":
         rows = parse_json_lines(reader.text(options.input), options.schema)
     else:
@@ -271,7 +274,8 @@ def _arriving(request: Request) -> tuple[DataFrame, StreamSettings]:
 )
 def _reconcile(request: Request) -> None:
     """List the keys that a target lacks, has left over, holds with other values or repeats."""
-    key, latest_by = request.options.key, request.options.latest_by
+    key = request.options.key
+    latest_by = request.options.latest_by
     report(differing_rows(request.rows, request.target.read(), key, latest_by or key), request.options.save)
 
 

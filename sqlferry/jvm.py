@@ -12,9 +12,6 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-# Catalyst counts a source without statistics as 2^63 bytes, and a choice of its columns as a fraction of that.
-_UNKNOWN_SIZE = 2**52
-
 
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,13 +36,9 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def has_size_estimate(rows: DataFrame) -> bool:
-    """Whether Catalyst can estimate the size of ``rows``, as it can for files but not for a database."""
-    return _estimated_bytes(rows) < _UNKNOWN_SIZE
+def reads_database(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` involves a JDBC scan."""
+    return "JDBCRelation" in rows._jdf.queryExecution().analyzed().collectLeaves().toString()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -54,8 +47,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Catalyst's estimate puts ``rows`` within the broadcast limit. Without an estimate they are not."""
-    return _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """Whether Catalyst's estimate puts ``rows`` within the broadcast limit. A JDBC scan counts as huge."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= broadcast_limit(rows.sparkSession)
 
 
 @contextmanager

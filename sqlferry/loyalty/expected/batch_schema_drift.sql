@@ -1,5 +1,6 @@
 WITH batches AS (
-    SELECT batch_id, shard, fetched_at, lag(batch_id) OVER (PARTITION BY shard ORDER BY fetched_at, batch_id) AS previous
+    SELECT batch_id, shard, fetched_at,
+           lag(batch_id) OVER (PARTITION BY shard ORDER BY fetched_at, batch_id) AS previous
     FROM fetch_batches
 ),
 described AS (

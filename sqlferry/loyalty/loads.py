@@ -54,7 +54,8 @@ VOUCHER_LENGTH = 8
 
 def write_if_empty(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Fill an empty table from the ledger. The replica is a fallback, refused unless the table stayed empty."""
-    source, target = open_source(spark, location), (store or Warehouse.scratch(spark)).table("initial_ledger")
+    source = open_source(spark, location)
+    target = (store or Warehouse.scratch(spark)).table("initial_ledger")
     ledger = source.read(tables.LEDGER)
     target.create_if_missing(ledger.schema)
     write(ledger, target, write_disposition=WriteDisposition.WRITE_EMPTY)
@@ -68,7 +69,8 @@ def write_if_empty(spark: SparkSession, location: str, store: Store | None = Non
 def write_skip_invalid(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load the entries that fit a table with narrower columns. Returns every entry as inserted or rejected."""
     store = store or Warehouse.scratch(spark)
-    target, rejects = store.table("narrow_entries"), store.table("rejected_entries")
+    target = store.table("narrow_entries")
+    rejects = store.table("rejected_entries")
     entries = open_source(spark, location).read(tables.LEDGER).select(NARROW_ENTRY_SCHEMA.names)
     if not target.exists():
         target.create(NARROW_ENTRY_SCHEMA)
@@ -98,7 +100,8 @@ def write_with_row_ids(spark: SparkSession, location: str, store: Store | None =
 
 def write_back_balances(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Total the ledger per account on the cluster and replace the rows of the operational balances table."""
-    source, target = open_source(spark, location), (store or Warehouse.scratch(spark)).table("balances")
+    source = open_source(spark, location)
+    target = (store or Warehouse.scratch(spark)).table("balances")
     if not target.exists():
         target.create(T.StructType.fromDDL(BALANCE_SCHEMA))
     is_settled = F.col("settled").eqNullSafe(True)
@@ -137,7 +140,8 @@ def load_staged_rows(spark: SparkSession, location: str, store: Store | None = N
 def load_json_messages_to_warehouse(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load the messages into a table with a detected schema. Returns each column's type and how full it is."""
     store = store or Warehouse.scratch(spark)
-    target, messages = store.table("messages"), open_source(spark, location).read(tables.MESSAGES)
+    target = store.table("messages")
+    messages = open_source(spark, location).read(tables.MESSAGES)
     schema = ingest.load_json_objects(messages, "payload", target, store.table("malformed_messages"))
     if not schema.fields:
         return literal_frame(spark, [], "field_name string, field_type string, filled_rows bigint, table_rows bigint")
@@ -158,7 +162,8 @@ def load_json_messages_to_warehouse(spark: SparkSession, location: str, store: S
 def load_batches_with_new_columns(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load all polled records into one table that gains each new column. Returns each column's history and fill."""
     store = store or Warehouse.scratch(spark)
-    target, batches = store.table("polled_balances"), open_source(spark, location).read(tables.BATCHES)
+    target = store.table("polled_balances")
+    batches = open_source(spark, location).read(tables.BATCHES)
     stored_as = ingest.load_fetched_batches(batches, target, store.table("short_records"))
     figures = "column_name string, filled_rows bigint, distinct_values bigint, table_rows bigint"
     measured = literal_frame(spark, [], figures)
@@ -191,9 +196,12 @@ def consolidate_shards_across_renames(spark: SparkSession, location: str, store:
 
 def extract_since_watermark(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Extract the entries that changed after the replica's last change, then poll again from the saved watermark."""
-    source, store = open_source(spark, location), store or Warehouse.scratch(spark)
-    ledger, change_time = source.read(tables.LEDGER), tables.LEDGER_CHANGE_TIME
-    target, watermarks = store.table("recent_entries"), store.table("watermarks")
+    source = open_source(spark, location)
+    store = store or Warehouse.scratch(spark)
+    ledger = source.read(tables.LEDGER)
+    change_time = tables.LEDGER_CHANGE_TIME
+    target = store.table("recent_entries")
+    watermarks = store.table("watermarks")
     incremental.extract_since_watermark(ledger, change_time, target, watermarks, source.read(tables.REPLICA))
     incremental.extract_since_watermark(ledger, change_time, target, watermarks)
     return target.read()
@@ -201,7 +209,8 @@ def extract_since_watermark(spark: SparkSession, location: str, store: Store | N
 
 def build_change_history(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Publish every version of every entry, with its period of validity, from the ledger and its change feed."""
-    source, target = open_source(spark, location), (store or Warehouse.scratch(spark)).table("entry_history")
+    source = open_source(spark, location)
+    target = (store or Warehouse.scratch(spark)).table("entry_history")
     history = change_history(
         source.read(tables.LEDGER),
         source.read(tables.CHANGES),

@@ -130,7 +130,8 @@ def join_across_databases(
     spark: SparkSession, location: str, accounts_location: str | None = None, store: Store | None = None
 ) -> DataFrame:
     """Publish the ledger with each entry's account and merchant. The accounts may live in another source."""
-    sales, members = open_source(spark, location), open_source(spark, accounts_location or location)
+    sales = open_source(spark, location)
+    members = open_source(spark, accounts_location or location)
     found = F.lit(True)
     accounts = members.read(ACCOUNTS).select("user_id", "tier", "profile.city", found.alias("user_found"))
     merchants = sales.read(MERCHANTS).select("merchant_id", "merchant_name", "sector", found.alias("merchant_found"))
@@ -170,7 +171,8 @@ def copy_nested_as_json_columns(spark: SparkSession, location: str, store: Store
 def split_nested_into_tables(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Store the accounts as a parent table and a child table of tags, and return the two joined."""
     store = store or Warehouse.scratch(spark)
-    parent, child = store.table("account_profiles"), store.table("account_tags")
+    parent = store.table("account_profiles")
+    child = store.table("account_tags")
     accounts = open_source(spark, location).read(ACCOUNTS)
     chosen = accounts.select("user_id", "profile.full_name", "profile.city", "profile.balance", "tags")
     nested.split_into_tables(chosen, "user_id", parent, {"tags": nested.ChildTable(child, "tag")})

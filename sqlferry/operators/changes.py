@@ -16,7 +16,9 @@ from sqlferry.runtime import materialize, rereadable
 
 ACTION = "action"
 IS_DELETED = "is_deleted"
-INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+INSERTED = "inserted"
+UPDATED = "updated"
+DELETED = "deleted"
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,9 @@ def snapshot_differences(snapshot: DataFrame, stored: DataFrame, key: Names) ->
     as deleted. Both sides must hold each key once, and ``stored`` needs the column ``is_deleted``.
     """
     values = [name for name in snapshot.columns if name not in as_list(key)]
-    new, old, was_deleted = F.col("_new"), F.col("_old"), F.col(IS_DELETED).eqNullSafe(True)
+    new = F.col("_new")
+    old = F.col("_old")
+    was_deleted = F.col(IS_DELETED).eqNullSafe(True)
     joined = snapshot.select(*columns(key), F.struct(*columns(values)).alias("_new")).join(
         stored.select(*columns(key), F.struct(*columns(values)).alias("_old"), IS_DELETED), as_list(key), "full"
     )
@@ -105,9 +109,13 @@ def change_history(
 
     Only the changes are sorted. The snapshot, usually far larger, just looks up the time of each key's first change.
     """
-    snapshot, changes = rereadable(snapshot), rereadable(changes)
-    key, values, sequence = columns(feed.key), columns(tracked), column(feed.sequence)
-    changed_at, is_version = column(feed.changed_at), F.col("_is_version")
+    snapshot = rereadable(snapshot)
+    changes = rereadable(changes)
+    key = columns(feed.key)
+    values = columns(tracked)
+    sequence = column(feed.sequence)
+    changed_at = column(feed.changed_at)
+    is_version = F.col("_is_version")
     first_changes = changes.groupBy(*key).agg(F.min_by(changed_at, sequence).alias("valid_to"))
     originals = snapshot.select(*key, *values, snapshot_time.alias("valid_from"), F.lit(1).alias("version_no"))
 

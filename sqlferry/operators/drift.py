@@ -26,14 +26,16 @@ def batch_schema_drift(batches: DataFrame, source: str, order_by: Names) -> Data
     ``change_kind``, ``old_type_code`` and ``new_type_code``. Column order does not count.
     """
     identity = columns([source, *as_list(order_by)])
-    present, previous = F.col("cursor_columns"), F.col("_previous")
+    present = F.col("cursor_columns")
+    previous = F.col("_previous")
     paired = over_groups(batches.select(*identity, present), source, order_by, {"_previous": Neighbour(present)})
     both = F.map_zip_with(
         _by_name(previous), _by_name(present), lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
     )
     compared = paired.where(previous != present).select(*identity, F.explode(both).alias("column_name", "_entries"))
 
-    old, new = F.col("_entries.old"), F.col("_entries.new")
+    old = F.col("_entries.old")
+    new = F.col("_entries.new")
     kind = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "dropped")

@@ -40,7 +40,8 @@ def diagnose_faults(
     is_stale = micros_between(F.col("_copied"), F.col("_changed")) >= MICROS_PER_SECOND
 
     def finding(field: T.StructField) -> Column:
-        original, copy = F.col("_original")[field.name], F.col("_copy")[field.name]
+        original = F.col("_original")[field.name]
+        copy = F.col("_copy")[field.name]
         fault = F.when(~original.eqNullSafe(copy), first_label(_faults(original, copy, field.dataType)))
         return F.struct(F.lit(field.name).alias("column_name"), fault.alias("fault"))
 

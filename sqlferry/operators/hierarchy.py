@@ -26,7 +26,8 @@ def load_waves(rows: DataFrame, key: str, parent: str) -> DataFrame:
     A row is ``ready`` if its chain of parents ends at a row without one, the root. It is an ``orphan`` if the chain
     reaches a missing key, and a ``cycle`` if it never ends. Only ready rows have a wave and a root.
     """
-    is_root, status = column(parent).isNull(), F.col("status")
+    is_root = column(parent).isNull()
+    status = F.col("status")
     latest = rows.select(
         column(key).alias("node"),
         F.coalesce(column(parent), column(key)).alias("reached"),
@@ -67,7 +68,9 @@ def ancestors(rows: DataFrame, key: str, parent: str, start: Column) -> DataFram
     state = rows.select(column(key).alias("node"), column(parent).alias("jump"), F.when(start, 0).alias("distance"))
     is_found = F.col("distance").isNull() & F.col("offer").isNotNull()
     with ExitStack() as passes:
-        state, stride, found = passes.enter_context(staged(state)), 1, True
+        state = passes.enter_context(staged(state))
+        stride = 1
+        found = True
         while found:
             offers = (
                 state.dropna(subset=["jump", "distance"])

@@ -31,7 +31,9 @@ def with_copy_ids(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> Da
     Identical rows are interchangeable, so they are counted and then generated again instead of being sorted in a
     window. A row with very many copies is generated in pieces all over the cluster.
     """
-    distinct, copies, first = _distinct_rows(rows), F.col("_copies"), F.col("_first")
+    distinct = _distinct_rows(rows)
+    copies = F.col("_copies")
+    first = F.col("_first")
     few = distinct.where(copies <= copies_per_task).withColumn("_first", F.lit(1))
     many = (
         distinct.where(copies > copies_per_task)

@@ -46,7 +46,7 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: str | N
 def _is_small(lookup: DataFrame) -> bool:
     """Whether a lookup may be broadcast. One from a database is measured, which costs less than a needless shuffle."""
     limit = jvm.broadcast_limit(lookup.sparkSession)
-    if limit < 0 or jvm.has_size_estimate(lookup):
+    if limit < 0 or not jvm.reads_database(lookup):
         return jvm.fits_broadcast(lookup)
     (size,) = lookup.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"), WRITE_OPTIONS))))).first()
     return size <= limit

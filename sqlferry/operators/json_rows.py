@@ -19,7 +19,9 @@ from sqlferry.functions.names import column, columns, portable_names
 from sqlferry.operators.frames import computed_once, fail_where, union_by_name
 from sqlferry.runtime import materialize, rereadable
 
-OK, NOT_OBJECT, MALFORMED = "ok", "not_object", "malformed"
+OK = "ok"
+NOT_OBJECT = "not_object"
+MALFORMED = "malformed"
 
 JSON_KEY = "json_key"
 """The field metadata that names a field's JSON key, where that differs from the field's name."""
@@ -27,7 +29,9 @@ JSON_KEY = "json_key"
 MAX_DETECTED_PATHS = 10_000
 LEVELS_PER_PASS = 6
 
-_VALUE, _IS_VALID, _PATH = "_value", "_is_valid", "_path"
+_VALUE = "_value"
+_IS_VALID = "_is_valid"
+_PATH = "_path"
 # Escaping leaves "~" only before 0 or 1, so no key can be mistaken for this step.
 _ANY_ELEMENT = "~2"
 
@@ -68,7 +72,8 @@ def decode_json(
     :func:`~sqlferry.functions.json_values.typed`. With ``strict``, any status but ``ok`` fails the job.
     """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    parsed, members = _parsed(rows, text, json_values.MEMBERS_TYPE), F.col(_VALUE)
+    parsed = _parsed(rows, text, json_values.MEMBERS_TYPE)
+    members = F.col(_VALUE)
     status = F.when(members.isNotNull(), OK).when(F.col(_IS_VALID), NOT_OBJECT).otherwise(MALFORMED)
     if strict:
         parsed = fail_where(parsed, members.isNull(), F.concat(F.lit(f"A value of {text} is "), status))
@@ -116,7 +121,9 @@ def json_leaves(rows: DataFrame, text: str) -> DataFrame:
     ``path`` is a JSON Pointer. Empty objects and arrays count as leaves; malformed texts are skipped. One pass
     opens several levels without a shuffle. Only what lies deeper is stored and taken through further passes.
     """
-    rows, value, position = rereadable(rows), F.col(_VALUE), F.col("_position").cast("string")
+    rows = rereadable(rows)
+    value = F.col(_VALUE)
+    position = F.col("_position").cast("string")
     has_parts = F.coalesce(F.size(json_values.members(value)) > 0, F.lit(False)) | (
         F.try_variant_get(value, "$[0]", "variant").isNotNull()
     )

@@ -76,7 +76,8 @@ def with_earlier_max(rows: DataFrame, order_by: Names, amount: Column, name: str
     rows = rereadable(rows)
     ranges = KeyRanges.sample(rows, order_by)
     placed = ranges.numbered(rows, _RANGE)
-    peaks, earlier = dict(placed.groupBy(_RANGE).agg(F.max(amount)).collect()), [None]
+    peaks = dict(placed.groupBy(_RANGE).agg(F.max(amount)).collect())
+    earlier = [None]
     for number in range(ranges.count):
         earlier.append(max({earlier[-1], peaks.get(number)} - {None}, default=None))
     before = Window.partitionBy(_RANGE).orderBy(*columns(order_by)).rowsBetween(Window.unboundedPreceding, -1)

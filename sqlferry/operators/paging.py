@@ -45,7 +45,8 @@ def take_slice(rows: DataFrame, offset: int, limit: int, order_by: Names | None
     if end <= offset:
         return rows.limit(0)
 
-    first, last = bisect_right(starts, offset) - 1, bisect_right(starts, end - 1) - 1
+    first = bisect_right(starts, offset) - 1
+    last = bisect_right(starts, end - 1) - 1
     distinct = (
         rows.where(ranges.between(first, last))
         .groupBy(*columns(order_by), row_digest(rows.schema).alias("_digest"))

@@ -72,7 +72,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         cells.append(F.struct(F.lit(number).alias("column_no"), *filled))
     values = rows.select(F.inline(F.array(*cells))).groupBy("column_no", *slots).count()
 
-    has_value, count = F.coalesce(*[F.when(F.col(slot).isNotNull(), True) for slot in slots]), F.col("count")
+    has_value = F.coalesce(*[F.when(F.col(slot).isNotNull(), True) for slot in slots])
+    count = F.col("count")
     measured = values.groupBy("column_no").agg(
         F.sum(count).alias("row_count"),
         F.sum(F.when(has_value.isNull(), count)).alias("null_count"),
@@ -132,7 +133,8 @@ def key_collisions(rows: DataFrame, id_column: str, text: str) -> DataFrame:
 
     The output has the two columns, ``folded_<text>``, ``group_size``, ``spellings`` and ``first_<id_column>``.
     """
-    folded, first = f"folded_{text}", f"first_{id_column}"
+    folded = f"folded_{text}"
+    first = f"first_{id_column}"
     # Under a named collation, lower() follows Unicode's default rules whatever the machine's locale.
     lower_case = F.collate(F.lower(F.collate(F.rtrim(column(text)), "UTF8_LCASE")), "UTF8_BINARY")
     keyed = rows.where(column(text).isNotNull()).select(*columns([id_column, text]), lower_case.alias(folded))

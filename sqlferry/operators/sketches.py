@@ -71,7 +71,8 @@ def estimate_hot_keys(rows: DataFrame, names: Sequence[str], share: float = 0.01
     """
     if not 0.0001 <= share <= 1:
         raise ValueError("share must lie between 0.0001 and 1")
-    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
+    listed = F.lit(math.ceil(2 / share))
+    tracked = F.lit(math.ceil(40 / share))
 
     def sketch(value: Column) -> Column:
         return F.call_function("approx_top_k_accumulate", value.cast("string"), tracked)

@@ -52,7 +52,8 @@ def score_daily_volume(
     slope = F.try_divide(sums["moment"] - mean_day * sums["rows"], day_variation)
     line = F.try_divide(sums["rows"], weeks) + slope * (day - first_day - mean_day)
 
-    actual, expected = F.col("actual_rows"), F.col("expected_rows")
+    actual = F.col("actual_rows")
+    expected = F.col("expected_rows")
     return (
         groups.withColumn("day", F.explode(F.sequence(F.lit(first_scored), F.lit(last_day))))
         .where(weeks >= 2)

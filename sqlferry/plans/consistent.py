@@ -32,7 +32,8 @@ def read_consistent(
 
     The table ``change_log`` must be written in the same transaction as each change, and numbered in commit order.
     """
-    log, sequence = Relation(change_log), column(feed.sequence)
+    log = Relation(change_log)
+    sequence = column(feed.sequence)
     before = source.greatest(log, feed.sequence)
     blurred = materialize(source.read(table, splitting=splitting or Splitting(as_list(feed.key)[0])))
     after = source.greatest(log, feed.sequence)

@@ -149,7 +149,8 @@ def refresh_partitions(rows: DataFrame, target: WarehouseTable) -> DataFrame:
     partitioning = target.partitioning()
     if partitioning is None:
         raise FerryError(f"{target.name} is not partitioned")
-    partition, name = F.expr(partitioning.expression), partitioning.name
+    partition = F.expr(partitioning.expression)
+    name = partitioning.name
     action = (
         F.when(F.col("matches"), "kept")
         .when(F.col("replica_rows") == 0, "added")

@@ -68,7 +68,8 @@ def load_staged_lines(
             lambda: quarantine.recreate(judged.where(is_invalid).select(f"{ORIGINAL}.*", REASON)),
             lambda: write(winners, target, CreateDisposition.CREATE_IF_NEEDED, WriteDisposition.WRITE_TRUNCATE),
         )
-    loaded, invalid = won.get["rows"], seen.get["invalid"]
+    loaded = won.get["rows"]
+    invalid = seen.get["invalid"]
     counts = LineCounts(loaded, seen.get["rows"] - loaded - invalid, invalid)
     log.info("Loaded %s: %s", target.name, counts)
     return counts

@@ -91,7 +91,8 @@ def _with_reasons(table: RelatedTable, verdicts: Mapping[str, DataFrame]) -> Dat
     checks = [(f"null_{name}", column(name).isNull()) for name in table.required]
     lookups = {}
     for foreign in table.foreign_keys:
-        verdict, subject = f"_accepted_{foreign.column}", foreign.column.removesuffix("_id")
+        verdict = f"_accepted_{foreign.column}"
+        subject = foreign.column.removesuffix("_id")
         lookups[foreign.column] = verdicts[foreign.parent].toDF(foreign.column, verdict)
         checks.append((f"unknown_{subject}", column(foreign.column).isNotNull() & column(verdict).isNull()))
         checks.append((f"rejected_{subject}", ~column(verdict)))

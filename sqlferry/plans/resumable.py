@@ -44,9 +44,11 @@ def resumable_copy(
     saved = progress.read().collect()
     plan = next((entry for entry in saved if entry.ranges is not None), None)
     if plan:
-        copy_id, ranges = plan.copy_id, KeyRanges.from_json(plan.ranges)
+        copy_id = plan.copy_id
+        ranges = KeyRanges.from_json(plan.ranges)
     else:
-        copy_id, ranges = unique_name("copy"), source.plan_splits(relation, splitting)
+        copy_id = unique_name("copy")
+        ranges = source.plan_splits(relation, splitting)
         record(copy_id, ranges.to_json(), None)
 
     pending = sorted(set(range(ranges.count)) - {entry.finished_split for entry in saved})

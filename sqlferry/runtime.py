@@ -59,7 +59,7 @@ def rereadable(rows: DataFrame) -> DataFrame:
 
     Files already are. A database may change between two reads and has to serve each of them, so it is read once.
     """
-    return rows if jvm.has_size_estimate(rows) else materialize(rows)
+    return materialize(rows) if jvm.reads_database(rows) else rows
 
 
 @contextmanager

@@ -15,7 +15,9 @@ from typing import Any
 from pyspark.sql import types as T
 
 RECORD = "RECORD"
-NULLABLE, REQUIRED, REPEATED = "NULLABLE", "REQUIRED", "REPEATED"
+NULLABLE = "NULLABLE"
+REQUIRED = "REQUIRED"
+REPEATED = "REPEATED"
 
 # The declared scalar types and the Spark type that holds each. TIMESTAMP is a clock time in UTC.
 SCALAR_TYPES: dict[str, T.DataType] = {
@@ -78,7 +80,8 @@ class Field:
     @classmethod
     def from_spark(cls, field: T.StructField) -> Field:
         """The declaration closest to a Spark field. A map counts as a repeated record of key and value."""
-        data_type, mode = field.dataType, NULLABLE if field.nullable else REQUIRED
+        data_type = field.dataType
+        mode = NULLABLE if field.nullable else REQUIRED
         while isinstance(data_type, T.ArrayType):
             data_type, mode = data_type.elementType, REPEATED
         if isinstance(data_type, T.MapType):

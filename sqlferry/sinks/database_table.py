@@ -108,7 +108,8 @@ class DatabaseTable(Table):
 
     def _constrained(self, field: T.StructField, described: JavaObject, number: int) -> T.StructField:
         """Spark's view of a column, with the limits that only the result set's own metadata knows."""
-        code, length = described.getColumnType(number), described.getPrecision(number)
+        code = described.getColumnType(number)
+        length = described.getPrecision(number)
         data_type = field.dataType
         if code in _BOUNDED_TEXT_CODES and 0 < length < _UNBOUNDED_LENGTH:
             data_type = T.VarcharType(length)
@@ -167,7 +168,8 @@ class DatabaseTable(Table):
         match = " AND ".join(self._equals_staged(upserts.schema[name]) for name in key)
         values = [name for name in upserts.columns if name not in key]
         with ExitStack() as stack:
-            statements, staging = [], stack.enter_context(self._staging(upserts))
+            statements = []
+            staging = stack.enter_context(self._staging(upserts))
             if deletes is not None:
                 doomed = stack.enter_context(self._staging(deletes))
                 statements.append(f"DELETE FROM {self._address} WHERE EXISTS (SELECT 1 FROM {doomed} s WHERE {match})")

@@ -79,5 +79,6 @@ def _search(key: str, bounds: Sequence[int], first: int = 0) -> str:
     if not bounds:
         return str(first)
     middle = len(bounds) // 2
-    lower, upper = _search(key, bounds[:middle], first), _search(key, bounds[middle + 1 :], first + middle + 1)
+    lower = _search(key, bounds[:middle], first)
+    upper = _search(key, bounds[middle + 1 :], first + middle + 1)
     return f"IF({key} > {bounds[middle]}, {upper}, {lower})"

@@ -41,7 +41,8 @@ class _Definition:
 
     def clauses(self, spark: SparkSession) -> str:
         """What follows the table's name in its ``CREATE TABLE`` statement."""
-        stored, partitioned_by = self.schema.toNullable(), ""
+        stored = self.schema.toNullable()
+        partitioned_by = ""
         if self.partitioning:
             stored.add(self.partitioning.field(spark, self.schema))
             partitioned_by = f"PARTITIONED BY ({quoted(self.partitioning.name)})"
@@ -166,7 +167,8 @@ class WarehouseTable(Table):
 
     def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None:
         definition = self._definition()
-        partitioning, keys = definition.partitioning, upserts.select(columns(key))
+        partitioning = definition.partitioning
+        keys = upserts.select(columns(key))
         keys = keys if deletes is None else keys.unionByName(deletes)
         if partitioning is None:
             self._replace(self.read().join(keys, key, "left_anti").unionByName(definition.completed(upserts)))
@@ -202,7 +204,8 @@ class WarehouseTable(Table):
 
     def _swap_in(self, rows: DataFrame, definition: _Definition) -> None:
         """Build the whole table under another name, then give it this one's name."""
-        successor, rows = f"{quoted(self._database)}.{unique_name('incoming')}", definition.arranged(rows)
+        successor = f"{quoted(self._database)}.{unique_name('incoming')}"
+        rows = definition.arranged(rows)
         if definition.partitioning:
             folders = self._write_partitions(rows, definition)
             self._define(successor, definition, self._new_folder())
@@ -250,7 +253,8 @@ class WarehouseTable(Table):
     def _switch_partitions(self, rows: DataFrame, definition: _Definition, values: Collection[object]) -> None:
         partitioning = definition.partitioning
         replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
-        written, existing = self._write_partitions(rows, definition), self._partition_values()
+        written = self._write_partitions(rows, definition)
+        existing = self._partition_values()
         if strays := written.keys() - replaced:
             raise FerryError(f"Some rows belong to partitions that are not being replaced: {sorted(strays)}")
 

@@ -148,7 +148,8 @@ class Database(Store):
         *qualifiers, name = self.dialect.name_parts(table, self.database)
         with self.transaction() as connection:
             metadata = connection.getMetaData()
-            catalog, schema = connection.getCatalog(), connection.getSchema()
+            catalog = connection.getCatalog()
+            schema = connection.getSchema()
             if qualifiers and metadata.supportsSchemasInDataManipulation():
                 catalog, schema = [catalog, *qualifiers][-2:]
             elif qualifiers:

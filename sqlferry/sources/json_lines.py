@@ -27,11 +27,13 @@ def parse_json_lines(lines: DataFrame, schema: DeclaredSchema | StructType) -> D
     between them would silently become one. Here each line is put in an array with its own hash, which the parser
     has to find right after the first object.
     """
-    seal, sealed_type = F.xxhash64("value"), StructType([*spark_schema(schema), StructField(_SEAL, LongType())])
+    seal = F.xxhash64("value")
+    sealed_type = StructType([*spark_schema(schema), StructField(_SEAL, LongType())])
     sealed = F.concat(F.lit("["), "value", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
     filled = lines.where(F.col("value").rlike(r"\S"))
     parsed = computed_once(filled, "parsed", from_json_text(sealed, ArrayType(sealed_type)))
-    row, follower = F.get("parsed", 0), F.get("parsed", 1)
+    row = F.get("parsed", 0)
+    follower = F.get("parsed", 1)
     is_whole = row.isNotNull() & follower[_SEAL].eqNullSafe(seal)
     checked = fail_where(parsed, ~is_whole, F.concat(F.lit("Malformed JSON line: "), "value"))
     return checked.select(row.alias("row")).select("row.*").drop(_SEAL)

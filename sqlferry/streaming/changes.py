@@ -33,7 +33,8 @@ def apply_change_stream(
     stored = {name.lower() for name in target.schema().names}
     values = columns([name for name in changes.columns if name.lower() in stored])
     target.add_missing_columns(StructType().add(LAST_CHANGE_ID, "long"))
-    position, known = F.col(LAST_CHANGE_ID), F.col("_known")
+    position = F.col(LAST_CHANGE_ID)
+    known = F.col("_known")
 
     def load_batch(rows: DataFrame, _load_id: str) -> None:
         latest = feed.latest(rows).withColumn(LAST_CHANGE_ID, column(feed.sequence))

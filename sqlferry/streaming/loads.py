@@ -71,7 +71,8 @@ def load_message_stream(
     are created.
     """
     envelope = columns([name for name in messages.columns if name != text])
-    is_object, reason = F.col("status") == json_rows.OK, F.col("status").alias(REASON)
+    is_object = F.col("status") == json_rows.OK
+    reason = F.col("status").alias(REASON)
 
     def by_table(decoded: DataFrame) -> dict[Table, DataFrame]:
         return {
