@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from sqlferry.errors import SchemaMismatchError
 
@@ -29,8 +29,30 @@ def quoted(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a Spark SQL string literal, in which not even ``${...}`` is substituted."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def columns_ddl(schema: StructType) -> str:
+    """The columns with their comments in Spark SQL, all nullable.
+
+    ``toDDL`` does not escape backslashes, so a comment that comes from data could break out of its literal.
+    """
+    definitions = []
+    for field in schema:
+        comment = f" COMMENT {sql_string(field.metadata['comment'])}" if "comment" in field.metadata else ""
+        definitions.append(f"{quoted(field.name)} {_type_ddl(field.dataType)}{comment}")
+    return ", ".join(definitions)
+
+
+def _type_ddl(data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        return f"STRUCT<{columns_ddl(data_type)}>"
+    if isinstance(data_type, ArrayType):
+        return f"ARRAY<{_type_ddl(data_type.elementType)}>"
+    if isinstance(data_type, MapType):
+        return f"MAP<{_type_ddl(data_type.keyType)}, {_type_ddl(data_type.valueType)}>"
+    return data_type.simpleString()
 
 
 def column(name: str) -> Column:

@@ -165,7 +165,8 @@ def refresh_partitions(rows: DataFrame, target: WarehouseTable) -> DataFrame:
             F.col("source_rows").alias("rows_after"),
         )
     )
-    stale = [value for (value,) in report.where(F.col(ACTION) != "kept").select(column(name)).collect()]
+    differing = report.where(F.col(ACTION) != "kept").select(column(name).cast("string"))
+    stale = [value for (value,) in differing.collect()]
     if stale:
         target.replace_partitions(rows.where(is_one_of(partition, stale)), stale)
     return report

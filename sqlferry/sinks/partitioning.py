@@ -50,9 +50,9 @@ class Partitioning:
         template = spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
         return StructField(self.name, template.selectExpr(self.expression).schema[0].dataType)
 
-    def values_in(self, rows: DataFrame) -> set[object]:
-        """The partitions that ``rows`` belong to."""
-        return {value for (value,) in rows.selectExpr(self.expression).distinct().collect()}
+    def values_in(self, rows: DataFrame) -> set[str | None]:
+        """The partitions that ``rows`` belong to. They are text, because PySpark mangles early dates in literals."""
+        return {value for (value,) in rows.select(F.expr(self.expression).cast("string")).distinct().collect()}
 
     def label(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column."""

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructType
 from sqlferry import jvm
 from sqlferry.errors import FerryError, SchemaMismatchError
 from sqlferry.functions.logic import is_one_of
-from sqlferry.functions.names import Names, as_list, column, columns, hashed_name, quoted, sql_string
+from sqlferry.functions.names import Names, as_list, column, columns, columns_ddl, hashed_name, quoted, sql_string
 from sqlferry.operators.fitting import fit
 from sqlferry.runtime import run_concurrently, unique_name
 from sqlferry.sinks.base import Table, misfits_as_errors
@@ -52,7 +52,7 @@ class _Definition:
             "format": self.file_format,
         }
         properties = f"TBLPROPERTIES ('{_PROPERTY}' = {sql_string(json.dumps(saved))})"
-        return f"({stored.toDDL()}) USING {self.file_format} {partitioned_by} {properties}"
+        return f"({columns_ddl(stored)}) USING {self.file_format} {partitioned_by} {properties}"
 
     def completed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with every column of the table, in its order; the ones that ``rows`` lacks are null."""
@@ -134,7 +134,7 @@ class WarehouseTable(Table):
             self._switch_partitions(definition.arranged(fit(rows, definition.schema)), definition, values)
 
     def _add_columns(self, schema: StructType) -> None:
-        self.spark.sql(f"ALTER TABLE {self._address} ADD COLUMNS ({schema.toDDL()})")
+        self.spark.sql(f"ALTER TABLE {self._address} ADD COLUMNS ({columns_ddl(schema)})")
 
     def _append(self, rows: DataFrame, load_id: str | None) -> None:
         definition = self._definition()
@@ -177,9 +177,8 @@ class WarehouseTable(Table):
         if partitioning.source in key:
             touched = partitioning.values_in(keys)
         else:
-            losing = self.spark.table(self._address).join(keys, key, "left_semi").select(quoted(partitioning.name))
-            touched = {value for (value,) in losing.distinct().collect()}
-            touched |= partitioning.values_in(definition.completed(upserts))
+            replaced = self.read().join(keys, key, "left_semi")
+            touched = partitioning.values_in(replaced.unionByName(definition.completed(upserts)))
         if touched:
             kept = definition.completed(self._read_partitions(partitioning, touched).join(keys, key, "left_anti"))
             # If the keys are broadcast, the kept rows stay in the order of their files and need no shuffle at all.
@@ -237,7 +236,7 @@ class WarehouseTable(Table):
         entries = [entry for entry in jvm.list_folder(self.spark, folder) if entry.startswith(f"{name}=")]
         return {entry.removeprefix(f"{name}="): f"{folder}/{entry}" for entry in entries}
 
-    def _read_partitions(self, partitioning: Partitioning, values: Collection[object]) -> DataFrame:
+    def _read_partitions(self, partitioning: Partitioning, values: Collection[str | None]) -> DataFrame:
         wanted = is_one_of(column(partitioning.name), values)
         return self.spark.table(self._address).where(wanted).drop(partitioning.name)
 

@@ -1,5 +1,6 @@
 """JSON text in columns and in files. The broken texts are made up for the tests."""
 
+import json
 from decimal import Decimal
 from pathlib import Path
 
@@ -70,6 +71,14 @@ def test_detection_types_nested_values_and_loses_none(warehouse):
     assert_same_rows(quarantine.read(), [(texts[2], "malformed")])
 
 
+def test_any_key_can_be_stored_and_is_kept_as_the_comment_of_its_column(warehouse):
+    keys = ["ends in \\", "\\' OPTIONS", "${env:HOME}", "two\nlines"]
+    target = warehouse.table("t")
+    load_json_objects(frame("text string", (json.dumps(dict.fromkeys(keys, 1)),)), "text", target, warehouse.table("b"))
+    assert [field.metadata["comment"] for field in target.schema()] == sorted(keys)
+    assert_same_rows(target.read(), [(1, 1, 1, 1)])
+
+
 def test_detection_copes_with_objects_that_are_used_as_maps(spark):
     keyed = spark.range(50).selectExpr("""concat('{"k', id, '": 1}') AS text""")
     nested = keyed.selectExpr("""concat('{"by_id": ', text, '}') AS text""")

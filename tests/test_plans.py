@@ -166,6 +166,14 @@ def test_a_refresh_leaves_equal_days_untouched(warehouse):
     assert_same_rows(incremental.refresh_partitions(rows, target).select("action"), [("kept",)] * 4)
 
 
+def test_days_before_the_gregorian_calendar_are_refreshed_and_merged(warehouse):
+    ddl, times = "id int, at timestamp_ntz", [datetime(1, 1, 1), datetime(1582, 10, 10)]
+    target = filled(warehouse.table("t", Partitioning.by_day("at")), frame(ddl))
+    incremental.refresh_partitions(frame(ddl, *enumerate(times)), target)
+    target.merge(frame(ddl, (0, times[1])), "id")
+    assert_same_rows(target.read(), [(0, times[1]), (1, times[1])])
+
+
 def test_deduplication_reports_the_rows_removed(store, any_size):
     kept = [(1, 2, None), (2, 1, "single"), (None, 2, "keyless")]
     rows = frame("id int, load int, name string", (1, 1, "a"), (1, 2, None), (None, 1, "older"), *kept)
