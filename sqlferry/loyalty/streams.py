@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sqlferry.loyalty.tables import ACCOUNTS, LEDGER_FEED, MERCHANTS
+from sqlferry.runtime import rereadable
 from sqlferry.sinks.base import Table
 from sqlferry.sources.base import Source
 from sqlferry.streaming.changes import apply_change_stream, track_feed_lag
@@ -38,12 +39,12 @@ def follow_ledger(changes: DataFrame, ledger: Table, deletions: Table, settings:
 
 
 def load_activity(changes: DataFrame, source: Source, target: Table, settings: StreamSettings) -> StreamingQuery:
-    """Load each insert and update once, with the account's tier and the merchant's details from ``source``."""
+    """Load each insert and update once, with the account's tier and the merchant's details as of the start."""
     written = changes.where(~LEDGER_FEED.is_delete())
     activity = written.select("change_id", "entry_id", "user_id", "merchant_id", "points", "changed_at")
     lookups = {
-        "user_id": source.read(ACCOUNTS).select("user_id", "tier"),
-        "merchant_id": source.read(MERCHANTS).select("merchant_id", "merchant_name", "sector"),
+        "user_id": rereadable(source.read(ACCOUNTS).select("user_id", "tier")),
+        "merchant_id": rereadable(source.read(MERCHANTS).select("merchant_id", "merchant_name", "sector")),
     }
     return insert_stream(activity, target, "change_id", settings, lookups)
 

@@ -15,8 +15,8 @@ from sqlferry.functions.names import column, find_field, quoted
 
 MISFIT_MESSAGE = "A row does not fit the target: "
 
-UTF16_LENGTH = "utf16_length"
-"""The field metadata that tells that a column's length limit counts UTF-16 units instead of characters."""
+# Field metadata for a database's own limits: lengths count UTF-16 units, there is no NaN or infinity, or no U+0000.
+UTF16_LENGTH, FINITE_ONLY, NO_NUL = "utf16_length", "finite_only", "no_nul"
 
 _BOUNDED_TEXT = (T.VarcharType, T.CharType)
 _TEXT = (T.StringType, *_BOUNDED_TEXT)
@@ -86,6 +86,10 @@ def _column_checks(source: T.StructField, target: T.StructField) -> Iterator[Che
         is_inexact = _is_inexact(value, source.dataType, target.dataType)
         if is_inexact is not None:
             yield f"{name}_precision", is_inexact
+    if isinstance(target.dataType, FLOATING_TYPES) and target.metadata.get(FINITE_ONLY):
+        yield f"{name}_range", has_non_finite(converted, target.dataType)
+    if isinstance(target.dataType, _TEXT) and target.metadata.get(NO_NUL):
+        yield f"{name}_character", converted.contains("\0")
     if isinstance(target.dataType, _BOUNDED_TEXT):
         length = utf16_length(converted) if target.metadata.get(UTF16_LENGTH) else F.length(converted)
         yield f"{name}_length", length > target.dataType.length
@@ -99,8 +103,8 @@ def utf16_length(text: Column) -> Column:
 def misfit_checks(source: T.StructType, target: T.StructType) -> list[Check]:
     """Every way in which a row can fail to fit, in the target's column order.
 
-    The labels are ``null_<column>``, ``<column>_type``, ``<column>_range``, ``<column>_precision`` and
-    ``<column>_length``.
+    The labels are ``null_<column>``, ``<column>_type``, ``<column>_range``, ``<column>_precision``,
+    ``<column>_character`` and ``<column>_length``.
     """
     return [check for pair in match_columns(source, target) for check in _column_checks(*pair)]
 
@@ -112,7 +116,8 @@ def fit(rows: DataFrame, target: T.StructType) -> DataFrame:
 
 
 def _fitted(source: T.StructField, target: T.StructField) -> Column | str:
-    if target.nullable and _same_type(source.dataType, target.dataType):
+    has_limits = not target.nullable or target.metadata.get(FINITE_ONLY) or target.metadata.get(NO_NUL)
+    if not has_limits and _same_type(source.dataType, target.dataType):
         return quoted(source.name)
     value = _converted(column(source.name), source.dataType, target.dataType)
     for label, applies in reversed(list(_column_checks(source, target))):

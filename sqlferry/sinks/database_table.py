@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from sqlferry.errors import IncompleteLoadError
 from sqlferry.functions.json_text import NESTED_TYPES
 from sqlferry.functions.names import find_field
-from sqlferry.operators.fitting import UTF16_LENGTH
+from sqlferry.operators.fitting import FINITE_ONLY, NO_NUL, UTF16_LENGTH
 from sqlferry.operators.frames import tap
 from sqlferry.runtime import unique_name
 from sqlferry.sinks.base import Table
@@ -115,14 +115,20 @@ class DatabaseTable(Table):
             data_type = T.VarcharType(length)
         elif code in _SMALL_INTEGER_CODES and isinstance(data_type, T.IntegralType) and described.isSigned(number):
             data_type = _SMALL_INTEGER_CODES[code]
-        metadata = {UTF16_LENGTH: self.dialect.counts_utf16_units}
-        return T.StructField(field.name, data_type, bool(described.isNullable(number)), metadata)
+        return T.StructField(field.name, data_type, bool(described.isNullable(number)), self._limits())
+
+    def _limits(self) -> dict[str, bool]:
+        return {
+            UTF16_LENGTH: self.dialect.counts_utf16_units,
+            FINITE_ONLY: not self.dialect.holds_non_finite,
+            NO_NUL: not self.dialect.holds_nul_character,
+        }
 
     def _as_stored(self, schema: T.StructType) -> T.StructType:
         stored = T.StructType()
         for field in schema:
             data_type = T.StringType() if isinstance(field.dataType, NESTED_TYPES) else field.dataType
-            stored.add(field.name, data_type, field.nullable)
+            stored.add(field.name, data_type, field.nullable, self._limits())
         return stored
 
     def _add_index(self, name: str) -> None:

@@ -91,7 +91,8 @@ def append_valid_rows(
     checks = [(names.get(label, label), applies) for label, applies in misfit_checks(rows.schema, target.schema())]
     judged, observation = tap(rows.withColumn(REASON, first_label(checks)), rejected=F.count(REASON))
     with staged(judged) as judged:
-        target.append(judged.where(F.col(REASON).isNull()).drop(REASON))
+        # The target comes last, so that a job that fails at any point can be run again without doubling its rows.
         write(judged.where(F.col(REASON).isNotNull()), rejects, CreateDisposition.CREATE_IF_NEEDED)
+        target.append(judged.where(F.col(REASON).isNull()).drop(REASON))
     counts = observation.get
     return LoadCounts(counts["rows"] - counts["rejected"], counts["rejected"])

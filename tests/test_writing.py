@@ -214,6 +214,16 @@ class TestDatabaseTables:
                 target.append(frame(PAIR, NEW))
         assert_same_rows(target.read(), [OLD, NEW] if retried_sends == 1 else [OLD])
 
+    def test_values_that_the_dialect_cannot_hold_are_set_aside(self, database, warehouse, monkeypatch):
+        monkeypatch.setattr(type(database.dialect), "holds_nul_character", False)
+        ddl, rejects = "x double, note string", warehouse.table("rejects")
+        rows = frame(ddl, (1.0, "fine"), (float("nan"), None), (None, "a\0b"))
+        append_valid_rows(rows, filled(database.table("t"), frame(ddl)), rejects)
+        assert_same_rows(database.read("t"), [(1.0, "fine")])
+        assert_same_rows(rejects.read().select("reject_reason"), [("x_range",), ("note_character",)])
+        with pytest.raises(InvalidRowError):
+            database.table("other").recreate(rows)
+
     def test_a_table_created_for_loads_by_key_is_indexed(self, database):
         insert_new_keys(frame(PAIR, NEW), database.table("t"), "id")
         query = "SELECT isindex FROM sys.sysconglomerates WHERE conglomeratename LIKE 'SQLFERRY_INDEX%'"
