@@ -75,7 +75,9 @@ def _ways(key_hash: Column, salts: Mapping[int, int]) -> Column:
 
 def _match_keys(rows: DataFrame, others: DataFrame, key: Names, how: str) -> DataFrame:
     aliases = {name: f"_other_{number}" for number, name in enumerate(as_list(key))}
-    keys = others.select([column(name).alias(alias) for name, alias in aliases.items()]).distinct()
+    keys = others.select([column(name).alias(alias) for name, alias in aliases.items()])
+    if not jvm.fits_broadcast(keys):
+        keys = keys.distinct()
     return rows.join(keys, all_of(column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()), how)
 
 
@@ -101,7 +103,7 @@ def narrowed_to(lookup: DataFrame, rows: DataFrame, key: Names) -> DataFrame:
     """A part of ``lookup`` that holds every row with a key of ``rows``.
 
     Spark cannot broadcast the left side of an outer or anti join, so a small batch would make it shuffle all of a
-    large table. If the batch's keys are within the broadcast threshold, they filter that table during its scan.
+    large table. If the batch is within the broadcast threshold, its keys filter that table during the scan.
     """
-    is_lopsided = not jvm.fits_broadcast(lookup) and jvm.fits_broadcast(rows.select(columns(key)))
+    is_lopsided = not jvm.fits_broadcast(lookup) and jvm.fits_broadcast(rows)
     return with_keys_of(lookup, rows, key) if is_lopsided else lookup

@@ -6,9 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sqlferry import jvm
-from sqlferry.functions.names import Names, as_list, columns
+from sqlferry.functions.logic import any_of
+from sqlferry.functions.names import Names, as_list, column
+from sqlferry.operators.frames import tap
 from sqlferry.operators.identity import ROW_ID, with_content_ids, with_copy_ids
 from sqlferry.operators.joins import keys_not_in, narrowed_to, with_keys_of, without_keys_of
 from sqlferry.runtime import staged
@@ -34,19 +37,28 @@ def insert_new_copies(rows: DataFrame, target: Table) -> None:
 def new_keys(rows: DataFrame, target: Table, key: Names, is_unique: bool = False) -> Iterator[DataFrame]:
     """Inside the ``with`` block, one row for each key of ``rows`` that the target lacks.
 
-    Unless the stored keys can be broadcast, the keys alone are compared first. A retry or a nightly reload lacks
-    few of them, so its rows are then picked during the scan instead of all being shuffled.
+    Unless the target is small, the keys alone are compared first. A retry or a nightly reload lacks few of them, so
+    its rows are then picked during the scan instead of all being shuffled.
     """
     distinct = rows if is_unique else rows.dropDuplicates(as_list(key))
     if not target.exists():
         yield distinct
         return
-    stored = target.read_near(rows, key).select(columns(key))
+    stored = target.read_near(rows, key)
     if jvm.fits_broadcast(stored):
         yield without_keys_of(distinct, stored, key)
         return
-    with staged(keys_not_in(rows, narrowed_to(stored, rows, key), key)) as missing:
-        yield distinct.limit(0) if missing.isEmpty() else with_keys_of(distinct, missing, key)
+
+    has_null = any_of(column(name).isNull() for name in as_list(key))
+    missing, seen = tap(keys_not_in(rows, narrowed_to(stored, rows, key), key), with_null=F.count_if(has_null))
+    with staged(missing) as missing:
+        if seen.get["rows"] == 0:
+            yield distinct.limit(0)
+        elif seen.get["with_null"]:
+            yield with_keys_of(distinct, missing, key)
+        else:
+            # Only a join on plain equality can reuse the shuffle that made the rows distinct.
+            yield distinct.join(missing, as_list(key), "left_semi")
 
 
 def _insert(rows: DataFrame, target: Table, key: Names, is_unique: bool) -> None:

@@ -16,6 +16,8 @@ from sqlferry.operators.ranges import KeyRanges
 from sqlferry.runtime import shuffle_partitions
 
 _LANES = 8
+# With fewer hash buckets, large partitions often fall into the same one.
+_LEAST_BUCKETS = 200
 
 
 @dataclass(frozen=True)
@@ -58,16 +60,17 @@ class Partitioning:
         """``rows`` with the partition column."""
         return rows.withColumn(self.name, F.expr(self.expression))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, lanes: int = _LANES) -> DataFrame:
         """``rows`` labelled and shuffled so that a small partition gets few files and a huge one many tasks.
 
-        A partition that many tasks feed is spread over several lanes. Rebalancing splits a lane that is still too big.
+        A partition that many tasks feed is spread over ``lanes``. Rebalancing splits a lane that is still too big.
         """
-        in_lanes = self.label(rows).withColumn("_lane", F.spark_partition_id() % _LANES)
+        in_lanes = self.label(rows).withColumn("_lane", F.spark_partition_id() % lanes)
+        tasks = shuffle_partitions(rows.sparkSession)
         if jvm.fits_broadcast(rows):
             # Rebalancing would merge so few rows into one task, which then has to open every partition's file in turn.
-            return in_lanes.repartition(shuffle_partitions(rows.sparkSession), column(self.name), "_lane").drop("_lane")
-        return in_lanes.hint("rebalance", self.name, "_lane").drop("_lane")
+            return in_lanes.repartition(tasks, column(self.name), "_lane").drop("_lane")
+        return in_lanes.hint("rebalance", max(tasks, _LEAST_BUCKETS), self.name, "_lane").drop("_lane")
 
 
 BY_LOAD = Partitioning("load_id", "'untracked'")

@@ -168,22 +168,26 @@ class WarehouseTable(Table):
     def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None:
         definition = self._definition()
         partitioning = definition.partitioning
+        upserts = definition.completed(upserts)
         keys = upserts.select(columns(key))
         keys = keys if deletes is None else keys.unionByName(deletes)
         if partitioning is None:
-            self._replace(self.read().join(keys, key, "left_anti").unionByName(definition.completed(upserts)))
+            self._replace(self.read().join(keys, key, "left_anti").unionByName(upserts))
             return
 
         if partitioning.source in key:
             touched = partitioning.values_in(keys)
         else:
-            replaced = self.read().join(keys, key, "left_semi")
-            touched = partitioning.values_in(replaced.unionByName(definition.completed(upserts)))
-        if touched:
-            kept = definition.completed(self._read_partitions(partitioning, touched).join(keys, key, "left_anti"))
-            # If the keys are broadcast, the kept rows stay in the order of their files and need no shuffle at all.
-            kept = partitioning.label(kept) if jvm.fits_broadcast(keys) else partitioning.arrange(kept)
-            self._switch_partitions(kept.unionByName(definition.arranged(upserts)), definition, touched)
+            touched = partitioning.values_in(self.read().join(keys, key, "left_semi").unionByName(upserts))
+        if not touched:
+            return
+        kept = self._read_partitions(partitioning, touched).join(keys, key, "left_anti")
+        if jvm.fits_broadcast(keys):
+            # The kept rows stay in the order of their files and need no shuffle at all.
+            merged = partitioning.arrange(upserts, lanes=1).unionByName(partitioning.label(kept))
+        else:
+            merged = partitioning.arrange(upserts.unionByName(kept))
+        self._switch_partitions(merged, definition, touched)
 
     def _definition(self) -> _Definition:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._address}").collect())

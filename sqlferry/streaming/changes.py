@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from sqlferry.functions.logic import all_of
 from sqlferry.functions.names import Names, as_list, column, columns, find_field
 from sqlferry.functions.times import micros_between, start_of_hour
-from sqlferry.operators.changes import ChangeFeed
+from sqlferry.operators.changes import ACTION, UPDATED, ChangeFeed, newer_rows
 from sqlferry.operators.joins import narrowed_to, with_keys_of
 from sqlferry.runtime import staged
 from sqlferry.sinks.base import Table
@@ -30,33 +30,32 @@ def apply_change_stream(
     A change takes effect only if it is later in the log than its key's last one. For a deleted row that position is
     kept in the narrow table ``deletions``, so that an older change cannot bring the row back.
     """
-    stored = {name.lower() for name in target.schema().names}
+    schema = target.schema()
+    stored = {name.lower() for name in schema.names}
     values = columns([name for name in changes.columns if name.lower() in stored])
-    target.add_missing_columns(StructType().add(LAST_CHANGE_ID, "long"))
-    position = F.col(LAST_CHANGE_ID)
-    known = F.col("_known")
+    position, is_delete = F.col(LAST_CHANGE_ID), F.col("_is_delete")
 
     def load_batch(rows: DataFrame, _load_id: str) -> None:
-        latest = feed.latest(rows).withColumn(LAST_CHANGE_ID, column(feed.sequence))
-        unapplied = _without_outdated(latest, target, rows, feed.key, known >= position)
-        # A delete is recorded before it is applied. So its own record, left by a stopped batch, must not block it.
-        effective = _without_outdated(unapplied, deletions, rows, feed.key, known > position)
-        with staged(effective) as effective:
-            deletes = effective.where(feed.is_delete()).select(*columns(feed.key), position)
-            deletions.append(deletes.hint("rebalance"))
-            target.merge(effective.where(~feed.is_delete()).select(*values, position), feed.key, deletes)
-
-    key_fields = [find_field(target.schema(), name) for name in as_list(feed.key)]
+        marks = column(feed.sequence).alias(LAST_CHANGE_ID), feed.is_delete().alias("_is_delete")
+        latest = feed.latest(rows).select(*values, *marks)
+        surviving = _without_deleted_later(latest, deletions.read_near(rows, feed.key), feed.key)
+        with staged(newer_rows(surviving, target.read_near(rows, feed.key), feed.key, position)) as effective:
+            # Deletes are recorded first. If the job stops in between, the repeated batch still finds their rows.
+            deletions.append(effective.where(is_delete).select(*columns(feed.key), position).hint("rebalance"))
+            removals = effective.where(is_delete & (F.col(ACTION) == UPDATED))
+            target.merge(effective.where(~is_delete).select(*values, position), feed.key, removals)
+
+    key_fields = [find_field(schema, name) for name in as_list(feed.key)]
     deletions.create_if_missing(StructType(key_fields).add(LAST_CHANGE_ID, "long"), key=feed.key)
+    target.add_missing_columns(StructType().add(LAST_CHANGE_ID, "long"))
     return start_stream(changes, settings, load_batch)
 
 
-def _without_outdated(changes: DataFrame, table: Table, batch: DataFrame, key: Names, is_outdated: Column) -> DataFrame:
-    """The changes of ``batch`` for which no position in ``table``, called ``_known``, meets ``is_outdated``."""
-    near = table.read_near(batch, key).select(*columns(key), F.col(LAST_CHANGE_ID).alias("_known"))
-    positions = narrowed_to(near, batch, key).alias("positions")
-    same_key = all_of(F.col(f"changes.{name}") == F.col(f"positions.{name}") for name in columns(key))
-    return changes.alias("changes").join(positions, same_key & is_outdated, "left_anti")
+def _without_deleted_later(changes: DataFrame, deletions: DataFrame, key: Names) -> DataFrame:
+    recorded = narrowed_to(deletions, changes, key).alias("deletion")
+    same_key = all_of(F.col(f"change.{name}") == F.col(f"deletion.{name}") for name in columns(key))
+    is_later = F.col(f"deletion.{LAST_CHANGE_ID}") > F.col(f"change.{LAST_CHANGE_ID}")
+    return changes.alias("change").join(recorded, same_key & is_later, "left_anti")
 
 
 def track_feed_lag(

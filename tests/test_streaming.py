@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from sqlferry import ChangeFeed
+from sqlferry import ChangeFeed, Partitioning
 from sqlferry.streaming.changes import apply_change_stream, track_feed_lag
 from sqlferry.streaming.loads import append_stream, insert_stream, load_message_stream
 from sqlferry.streaming.runner import StreamSettings
@@ -97,6 +97,17 @@ def test_a_delete_that_was_only_recorded_is_applied_on_restart(deliver, settings
     assert_same_rows(target.read(), [(3, "c", None)])
 
 
+def test_a_repeated_batch_of_changes_rewrites_nothing(spark, deliver, tmp_path, warehouse):
+    stream = deliver("change_id bigint, change_type string, id bigint", [(1, "delete", 0), (2, "update", 9)])
+    target = filled(warehouse.table("t", Partitioning.by_key_ranges(spark.range(10), "id", 2)), spark.range(10))
+    files = []
+    for run in ("one", "two"):
+        settings = StreamSettings(str(tmp_path / run))
+        apply_change_stream(stream, target, warehouse.table("gone"), ChangeFeed("id"), settings).awaitTermination()
+        files.append(sorted(target.read().inputFiles()))
+    assert files[0] == files[1]
+
+
 def test_a_very_late_change_counts_once_in_its_own_hour(deliver, settings, store):
     hour, next_year = datetime(2024, 3, 10, 2), datetime(2025, 3, 10, 2)
     first = (1, "delete", hour, hour + timedelta(minutes=10))
