@@ -72,9 +72,7 @@ def write_skip_invalid(spark: SparkSession, location: str, store: Store | None =
     target = store.table("narrow_entries")
     rejects = store.table("rejected_entries")
     entries = open_source(spark, location).read(tables.LEDGER).select(NARROW_ENTRY_SCHEMA.names)
-    if not target.exists():
-        target.create(NARROW_ENTRY_SCHEMA)
-    append_valid_rows(entries, target, rejects, reason_names={"null_user_id": "null_user"})
+    append_valid_rows(entries, target, rejects, NARROW_ENTRY_SCHEMA, reason_names={"null_user_id": "null_user"})
     fates = labelled_union("outcome", {"rejected": rejects.read(), "inserted": target.read()})
     return fates.select("entry_id", "outcome", F.col(REASON).alias("reason"), "user_id", "points", "amount", "note")
 

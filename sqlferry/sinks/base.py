@@ -94,6 +94,10 @@ class Table(ABC):
         if leading and isinstance(leading.dataType, _SPAN_TYPES):
             self._add_index(leading.name)
 
+    def wide_enough_for(self, schema: StructType) -> StructType:
+        """The columns to create so that any text of the declared number of characters fits."""
+        return schema
+
     def add_missing_columns(self, schema: StructType) -> None:
         """Give the table those columns of ``schema`` that it lacks. They are null in existing rows."""
         present = {name.lower() for name in self.schema().names}

@@ -99,6 +99,16 @@ class DatabaseTable(Table):
         """Create the table. Any database table can track loads, because they are recorded in a table of their own."""
         self.database.execute(self.dialect.create_table(self._address, schema), *self._forget_loads())
 
+    def wide_enough_for(self, schema: T.StructType) -> T.StructType:
+        """Where lengths count UTF-16 units, a character such as an emoji takes two."""
+        units = 2 if self.dialect.counts_utf16_units else 1
+        wide = T.StructType()
+        for field in schema:
+            is_varchar = isinstance(field.dataType, T.VarcharType)
+            data_type = T.VarcharType(units * field.dataType.length) if is_varchar else field.dataType
+            wide.add(field.name, data_type, field.nullable)
+        return wide
+
     def _read_span(self, field: T.StructField, least: str, greatest: str) -> DataFrame:
         """The span is part of the query, so that only its rows are sized and split."""
         name = find_field(self.database.scan(Relation(self.name)).schema, field.name).name

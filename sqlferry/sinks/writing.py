@@ -77,18 +77,29 @@ def write(
 
 
 def append_valid_rows(
-    rows: DataFrame, target: Table, rejects: Table, reason_names: Mapping[str, str] | None = None
+    rows: DataFrame,
+    target: Table,
+    rejects: Table,
+    schema: StructType | None = None,
+    reason_names: Mapping[str, str] | None = None,
 ) -> LoadCounts:
     """Append the rows that fit the target's required columns, types and lengths, and the others to ``rejects``.
 
     Rejected rows keep their original values and gain ``reject_reason``, the first check that they fail (see
     :func:`~sqlferry.operators.fitting.misfit_checks`); ``reason_names`` renames reasons. Unique keys, foreign keys
     and triggers are not known beforehand and still fail the load.
+
+    With ``schema``, rows have to fit that as well, and a missing target is created so that it holds all that do.
     """
     if not target.exists():
-        raise TableMissingError(f"{target.name} does not exist, so there is nothing to check the rows against")
-    names = reason_names or {}
-    checks = [(names.get(label, label), applies) for label, applies in misfit_checks(rows.schema, target.schema())]
+        if schema is None:
+            raise TableMissingError(f"{target.name} does not exist, so there is nothing to check the rows against")
+        target.create(target.wide_enough_for(schema))
+    stored = target.schema()
+    checks = misfit_checks(rows.schema, stored)
+    if schema not in (None, stored):
+        checks = misfit_checks(rows.schema, schema) + checks
+    checks = [((reason_names or {}).get(label, label), applies) for label, applies in checks]
     judged, observation = tap(rows.withColumn(REASON, first_label(checks)), rejected=F.count(REASON))
     with staged(judged) as judged:
         # The target comes last, so that a job that fails at any point can be run again without doubling its rows.

@@ -141,6 +141,15 @@ def test_invalid_rows_are_set_aside_with_their_first_reason(store, warehouse):
     assert_same_rows(rejects.read(), [(*row, reason) for row, reason in rows.items() if reason])
 
 
+def test_a_declared_length_counts_characters_in_every_store(store, warehouse):
+    rows, declared = frame("code string", ("🧾🧾",), ("abc",)), StructType.fromDDL("code varchar(2)")
+    with pytest.raises(TableMissingError):
+        append_valid_rows(rows, store.table("t"), warehouse.table("rejects"))
+    append_valid_rows(rows, store.table("t"), warehouse.table("rejects"), declared)
+    assert_same_rows(store.read("t"), [("🧾🧾",)])
+    assert_same_rows(warehouse.read("rejects"), [("abc", "code_length")])
+
+
 @pytest.mark.parametrize(
     ("given", "value", "stored"),
     [
