@@ -21,6 +21,7 @@ from sqlferry.operators.reconcile import compare_checksums
 from sqlferry.runtime import materialize, staged, unique_name
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.idempotent import new_keys
+from sqlferry.sinks.partitioning import BY_LOAD
 from sqlferry.sinks.warehouse_table import WarehouseTable
 
 log = logging.getLogger(__name__)
@@ -147,8 +148,8 @@ def refresh_partitions(rows: DataFrame, target: WarehouseTable) -> DataFrame:
     ``rewritten``), ``rows_before`` and ``rows_after``.
     """
     partitioning = target.partitioning()
-    if partitioning is None:
-        raise FerryError(f"{target.name} is not partitioned")
+    if partitioning in (None, BY_LOAD):
+        raise FerryError(f"{target.name} is not partitioned by its own columns")
     partition = F.expr(partitioning.expression)
     name = partitioning.name
     action = (

@@ -61,11 +61,11 @@ class Partitioning:
         return rows.withColumn(self.name, F.expr(self.expression))
 
     def arrange(self, rows: DataFrame, lanes: int = _LANES) -> DataFrame:
-        """``rows`` labelled and shuffled so that a small partition gets few files and a huge one many tasks.
+        """Labelled ``rows``, shuffled so that a small partition gets few files and a huge one many tasks.
 
         A partition that many tasks feed is spread over ``lanes``. Rebalancing splits a lane that is still too big.
         """
-        in_lanes = self.label(rows).withColumn("_lane", F.spark_partition_id() % lanes)
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % lanes)
         tasks = shuffle_partitions(rows.sparkSession)
         if jvm.fits_broadcast(rows):
             # Rebalancing would merge so few rows into one task, which then has to open every partition's file in turn.

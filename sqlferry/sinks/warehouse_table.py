@@ -66,7 +66,7 @@ class _Definition:
     def arranged(self, rows: DataFrame) -> DataFrame:
         """``rows`` completed and ready to be written to their partitions."""
         rows = self.completed(rows)
-        return self.partitioning.arrange(rows) if self.partitioning else rows
+        return self.partitioning.arrange(self.partitioning.label(rows)) if self.partitioning else rows
 
 
 class WarehouseTable(Table):
@@ -104,7 +104,7 @@ class WarehouseTable(Table):
         """
         partitioning = self.partitioning()
         if partitioning and partitioning.source in as_list(key):
-            return self._read_partitions(partitioning, partitioning.values_in(rows))
+            return self._read_partitions(partitioning, partitioning.values_in(rows)).drop(partitioning.name)
         stored = self.read()
         return stored if jvm.fits_broadcast(stored) else super().read_near(rows, key)
 
@@ -178,13 +178,14 @@ class WarehouseTable(Table):
         if partitioning.source in key:
             touched = partitioning.values_in(keys)
         else:
-            touched = partitioning.values_in(self.read().join(keys, key, "left_semi").unionByName(upserts))
+            touched = self._partitions_with(keys, key, partitioning) | partitioning.values_in(upserts)
         if not touched:
             return
         kept = self._read_partitions(partitioning, touched).join(keys, key, "left_anti")
+        upserts = partitioning.label(upserts)
         if jvm.fits_broadcast(keys):
             # The kept rows stay in the order of their files and need no shuffle at all.
-            merged = partitioning.arrange(upserts, lanes=1).unionByName(partitioning.label(kept))
+            merged = partitioning.arrange(upserts, lanes=1).unionByName(kept)
         else:
             merged = partitioning.arrange(upserts.unionByName(kept))
         self._switch_partitions(merged, definition, touched)
@@ -242,7 +243,11 @@ class WarehouseTable(Table):
 
     def _read_partitions(self, partitioning: Partitioning, values: Collection[str | None]) -> DataFrame:
         wanted = is_one_of(column(partitioning.name), values)
-        return self.spark.table(self._address).where(wanted).drop(partitioning.name)
+        return self.spark.table(self._address).where(wanted)
+
+    def _partitions_with(self, keys: DataFrame, key: list[str], partitioning: Partitioning) -> set[str | None]:
+        holding = self.spark.table(self._address).join(keys, key, "left_semi")
+        return {value for (value,) in holding.select(column(partitioning.name).cast("string")).distinct().collect()}
 
     def _partition_values(self, spec: str = "") -> set[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self._address} {spec}").collect()
@@ -261,6 +266,10 @@ class WarehouseTable(Table):
         if strays := written.keys() - replaced:
             raise FerryError(f"Some rows belong to partitions that are not being replaced: {sorted(strays)}")
 
+        if partitioning == BY_LOAD:
+            # A partition is the record that its load happened, so it stays even without rows.
+            written = {value: self._new_folder() for value in replaced & existing} | written
+
         def switch(value: str) -> None:
             spec = _partition_spec(partitioning, value)
             self.spark.sql(f"ALTER TABLE {self._address} {spec} SET LOCATION {sql_string(written[value])}")

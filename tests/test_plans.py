@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlferry import ChangeFeed, Partitioning, Relation, Splitting, Warehouse, snapshot
-from sqlferry.errors import IncompleteLoadError, LossyMappingError, TableMissingError
+from sqlferry.errors import FerryError, IncompleteLoadError, LossyMappingError, TableMissingError
 from sqlferry.plans import incremental, ingest, nested
 from sqlferry.plans.consistent import read_consistent
 from sqlferry.plans.fan_out import copy_to_targets, route_rows
@@ -166,6 +166,13 @@ def test_a_refresh_leaves_equal_days_untouched(warehouse):
     assert_same_rows(incremental.refresh_partitions(rows, target).select("action"), [("kept",)] * 4)
 
 
+@pytest.mark.parametrize("track_loads", [False, True])
+def test_a_refresh_needs_partitions_that_follow_from_the_rows(warehouse, track_loads):
+    warehouse.table("t").create(frame(PAIR).schema, track_loads)
+    with pytest.raises(FerryError, match="partitioned"):
+        incremental.refresh_partitions(frame(PAIR, (1, "a")), warehouse.table("t"))
+
+
 def test_days_before_the_gregorian_calendar_are_refreshed_and_merged(warehouse):
     ddl, times = "id int, at timestamp_ntz", [datetime(1, 1, 1), datetime(1582, 10, 10)]
     target = filled(warehouse.table("t", Partitioning.by_day("at")), frame(ddl))

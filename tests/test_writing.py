@@ -105,6 +105,18 @@ def test_a_load_id_takes_effect_once(store):
     assert_same_rows(target.read(), [OLD, NEW])
 
 
+def test_a_table_that_tracks_loads_can_be_merged_into(store):
+    target = store.table("t")
+    target.create(StructType.fromDDL(PAIR), track_loads=True)
+    target.append(frame(PAIR, OLD, (3, "doomed")), "monday")
+    target.append(frame(PAIR, (2, "old")), "tuesday")
+    target.merge(frame(PAIR), "id", frame("id bigint", (3,)))
+    target.merge(frame(PAIR, NEW), "id")
+    assert_same_rows(target.read(), [OLD, NEW])
+    target.append(frame(PAIR, (2, "old")), "tuesday")
+    assert_same_rows(target.read(), [OLD, NEW])
+
+
 def test_merge_inserts_updates_and_deletes(store):
     ddl = "shop string, id int, note string"
     target = store.table("t")
