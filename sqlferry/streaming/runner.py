@@ -25,16 +25,17 @@ class StreamSettings:
 def start_stream(
     stream: DataFrame, settings: StreamSettings, load_batch: Callable[[DataFrame, str], None]
 ) -> StreamingQuery:
-    """Call ``load_batch(rows, load_id)`` for each batch. A repeated batch has the same ``load_id``.
+    """Call ``load_batch(rows, load_id)`` for each batch with rows. A repeated batch has the same ``load_id``.
 
-    The rows are cached, so the source is read once however often they are used.
+    The rows are cached first. So the source is read only once, and joins know the batch's true size.
     """
 
     def handle(rows: DataFrame, batch_no: int) -> None:
         # The query's id is saved in its checkpoint, so a stream that starts afresh does not reuse old load ids.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with cached(rows):
-            load_batch(rows, f"{query_id or settings.checkpoint}_{batch_no}")
+            if rows.count():
+                load_batch(rows, f"{query_id or settings.checkpoint}_{batch_no}")
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", settings.checkpoint)
