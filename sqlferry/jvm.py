@@ -18,6 +18,12 @@ def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of the file system on which Spark would look for it."""
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder on any file system that Spark can read."""
     file_system, location = _hadoop_path(spark, folder)
