@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sqlferry.llm.frames import Save
 
+_LINKS_PER_TASK = 500_000
+
 
 def component_roots(links: DataFrame, save: Save) -> DataFrame:
     """For links (low, high) with ``low < high``: each linked node as ``high``, with the least one of its component.
@@ -15,13 +17,15 @@ def component_roots(links: DataFrame, save: Save) -> DataFrame:
     one and moves on to the least neighbour of that one. This halves every chain, so few passes are needed, and the
     links never get more.
     """
-    links = links.select("low", "high")
+    # Links are far fewer than the rows that a session's partitions are sized for.
+    tasks = links.count() // _LINKS_PER_TASK + 1
     while True:
-        least = save(links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least")))
+        least = save(links.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least")).coalesce(tasks))
         moving_on = least.selectExpr("via AS node", "least AS via")
         handed_over = links.selectExpr("low AS node", "high AS via")
         moved = moving_on.union(handed_over).join(least, "via", "left")
         moved = moved.selectExpr("coalesce(least, via) AS low", "node AS high", "least IS NOT NULL AS is_new")
-        links = save(moved.where("low != high").groupBy("low", "high").agg(F.max("is_new").alias("is_new")))
+        merged = moved.where("low != high").groupBy("low", "high").agg(F.max("is_new").alias("is_new"))
+        links = save(merged.coalesce(tasks))
         if not links.where("is_new").count():
             return links.drop("is_new")

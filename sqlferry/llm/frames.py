@@ -21,6 +21,7 @@ Save = Callable[[DataFrame], DataFrame]
 KEY = ["doc_rank", "text_hash"]
 KEY_DDL = "doc_rank bigint, text_hash bigint"
 
+_SIEVE_WORDS = 1 << 18
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,6 +51,20 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.withColumns({name: found[name] for name in names})
 
 
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of ``keys`` in its columns, and the others, which need not enter a join's shuffle.
+
+    The keys are broadcast as a Bloom filter of 2**24 bits, however many they are. A fuller one lets more rows pass.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word, bit = F.shiftright(hashed, 6).bitwiseAND(_SIEVE_WORDS - 1), hashed.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bloom = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("sieve_word"), "left")
+    passes = F.getbit("sieve_bits", bit).eqNullSafe(1)
+    return probed.where(passes).drop(*bloom.columns), probed.where(~passes).drop(*bloom.columns)
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """What an operator reads, and the whole row as the struct ``document``, out of reach of the columns it adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sqlferry.llm.components import component_roots
-from sqlferry.llm.frames import KEY, Save, annotate, boxed, keep, keyed_texts, scratch_tables, with_findings
+from sqlferry.llm.frames import KEY, Save, annotate, document_key, keep, keyed_texts, scratch_tables, sieve
 from sqlferry.llm.shingles import RarityOrder, Shingles, measure_rarity
 from sqlferry.llm.texts import Texts
 
@@ -61,11 +61,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         members = _Join(docs, width, threshold, None, save).members_with_groups().where("component_size > 1")
         leading_rows = F.count_if(F.struct(*KEY) == F.col("leader")).alias("leading_rows")
         surplus = keep(members.groupBy(KEY).agg(leading_rows).where("leading_rows != 1"))
-    kept = with_findings(boxed(docs), surplus).where("leading_rows IS NULL")
+    suspects, others = sieve(docs.select(*document_key(), F.struct("*").alias("document")), surplus.select(KEY))
+    kept = others.union(_join(suspects, surplus, KEY, "left_anti"))
     repeated = surplus.where("leading_rows > 1")
     if repeated.count():
-        leaders = with_findings(boxed(docs), repeated).where("leading_rows > 1")
-        kept = kept.union(leaders.dropDuplicates(["doc_id", "text"]))
+        kept = kept.union(_join(suspects, repeated, KEY, "left_semi").dropDuplicates(KEY))
     return kept.select("document.*")
 
 
@@ -122,8 +122,10 @@ class _Join:
         rows = self.save(described.drop("text").withColumn("row", F.monotonically_increasing_id()))
         classes = rows.where("size > 0").groupBy("digest")
         classes = classes.agg(F.min_by("row", "doc_rank").alias("set_id"), F.count("*").alias("copies"))
-        rows = rows.join(self.save(classes.where("copies > 1")), "digest", "left")
-        return self.save(rows.withColumn("set_id", F.coalesce("set_id", "row")).drop("digest", "copies"))
+        classes = self.save(classes.where("copies > 1").drop("copies"))
+        suspects, singles = sieve(rows, classes.select("digest"))
+        rows = _join(suspects, classes, "digest", "left").unionByName(singles, allowMissingColumns=True)
+        return self.save(rows.withColumn("set_id", F.coalesce("set_id", "row")).drop("digest"))
 
     def _shared_postings(self) -> DataFrame:
         """The entries of the inverted lists that hold two sets or more.
@@ -136,7 +138,7 @@ class _Join:
         lists = entries.groupBy("token").agg(F.count("*").alias("length"), pivot)
         top, bottom = self.threshold.as_integer_ratio()
         reach = F.expr(f"least(size, size - position + 1) * {top + bottom} div {top} - size")
-        return self.save(entries.join(self.save(lists.where("length > 1")), "token").withColumn("reach", reach))
+        return self.save(_join(entries, self.save(lists.where("length > 1")), "token").withColumn("reach", reach))
 
     def members_with_groups(self) -> DataFrame:
         """The members with the least id, the least key (``leader``) and the size of their connected component."""
@@ -149,7 +151,7 @@ class _Join:
             F.min(F.struct(*KEY)).alias("leader"),
             F.count("*").alias("component_size"),
         )
-        return members.join(self.save(groups), "label")
+        return _join(members, self.save(groups), "label")
 
     def _pivot_pairs(self) -> DataFrame:
         """Each set of a long list with the pivots that it meets most often."""
@@ -168,8 +170,7 @@ class _Join:
         probes = signatures.where("probes").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         listed = signatures.withColumn("chunk", F.pmod(F.hash("set_id"), F.col("chunks")))
         meetings = (
-            probes.alias("a")
-            .join(listed.alias("b"), ["signature", "chunk"])
+            _join(probes.alias("a"), listed.alias("b"), ["signature", "chunk"])
             .where("a.label != b.label AND (a.set_id < b.set_id OR NOT b.probes)")
             .where("a.size <= b.reach AND b.size <= a.reach")
         )
@@ -187,7 +188,7 @@ class _Join:
             F.min("size").alias("smallest"),
             F.max("reach").alias("farthest"),
         )
-        entries = postings.join(self.save(lists.where("others > 0")), "token")
+        entries = _join(postings, self.save(lists.where("others > 0")), "token")
         entries = entries.where("reach >= smallest AND size <= farthest").withColumns(
             {"probes": F.expr("label != commonest"), "chunks": F.ceil(F.col("length") / _CHUNK_SETS).cast("int")}
         )
@@ -214,15 +215,15 @@ class _Join:
         large = prefixes.where(F.col("size") >= math.ceil(self.threshold * (boundary + 1)))
         singles = large.select(*owner, F.explode("entries").alias("entry"))
         singles = singles.select(*common, F.col("entry.token").alias("signature"), F.lit(1).alias("shingles"))
-        # Spark estimates exploded rows by the file that they come from, and must not broadcast them on that ground.
-        return singles.union(subsets.select(singles.columns)).hint("merge")
+        return singles.union(subsets.select(singles.columns))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those pairs (low, high) of sets whose whole texts reach the threshold, with their ``similarity``."""
         sides = pairs.withColumn("set_id", F.explode(F.array("low", "high")))
         sides = self.save(sides.join(self.sets.select("set_id", *KEY), "set_id"))
         texts = [F.first(F.when(F.col("set_id") == F.col(side), F.col("text")), True) for side in ("low", "high")]
-        both = sides.join(self.texts, KEY).repartition("low", "high").groupBy("low", "high")
+        wanted, _ = sieve(self.texts, sides.select(KEY))
+        both = _join(sides, wanted, KEY).repartition("low", "high").groupBy("low", "high")
         both = both.agg(texts[0].alias("text"), texts[1].alias("other"))
         measured = annotate(both, "common bigint, total bigint", partial(_overlaps, width=self.width), "other")
         top, bottom = self.threshold.as_integer_ratio()
@@ -230,13 +231,18 @@ class _Join:
         return self.save(links.selectExpr("low", "high", "common / total AS similarity"))
 
 
+def _join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join of two tables that grow with the corpus. Neither is broadcast, whatever its compressed files suggest."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """Add ``label``: the least set that each row's set is known to be connected with."""
-    known = rows.join(roots.selectExpr("high AS set_id", "low AS label"), "set_id", "left")
+    known = _join(rows, roots.selectExpr("high AS set_id", "low AS label"), "set_id", "left")
     return known.withColumn("label", F.coalesce("label", "set_id"))
 
 
