@@ -82,12 +82,11 @@ def typed(value: Column, data_type: T.DataType, keep_as_text: bool = False) -> C
 
 
 def _typed_array(value: Column, element_type: T.DataType, keep_as_text: bool) -> Column:
-    def convert(item: Column) -> Column:
-        return typed(item, element_type, keep_as_text)
-
     items = value.try_cast("array<variant>")
-    all_fit = F.forall(items, lambda item: F.is_variant_null(item) | convert(item).isNotNull())
-    return F.when(all_fit, F.transform(items, convert))
+    converted = F.transform(items, lambda item: typed(item, element_type, keep_as_text))
+    filled = F.size(F.filter(items, lambda item: ~F.is_variant_null(item)))
+    # Naming the conversion once keeps the expression from doubling with every level of nested arrays.
+    return F.get(F.filter(F.array(converted), lambda array: F.size(F.array_compact(array)) == filled), 0)
 
 
 def _typed_string(text: Column, data_type: T.DataType) -> Column:

@@ -20,6 +20,7 @@ from sqlferry.loyalty.tables import (
 from sqlferry.operators import drift, faults, lateness, profile, reconcile, renames, sketches
 from sqlferry.operators.frames import labelled_union
 from sqlferry.operators.volume import score_daily_volume
+from sqlferry.session import allow_repeated_json_keys
 from sqlferry.sources.inventory import open_source
 
 
@@ -94,6 +95,7 @@ def batch_schema_drift(spark: SparkSession, location: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """Which keys and kinds of value each topic's messages have used, and since when."""
+    allow_repeated_json_keys(spark)
     messages = open_source(spark, location).read(MESSAGES).distinct()
     usage = drift.json_schema_drift(messages, "topic", "payload", "published_at")
     total = F.col("sender_messages").alias("topic_messages")

@@ -18,6 +18,7 @@ from sqlferry.operators.profile import per_column, profile_columns
 from sqlferry.operators.renames import match_renamed_columns, undo_renames
 from sqlferry.plans import incremental, ingest
 from sqlferry.schema import REPEATED, REQUIRED, Field
+from sqlferry.session import allow_repeated_json_keys
 from sqlferry.sinks.idempotent import insert_new_contents, insert_new_copies
 from sqlferry.sinks.writing import REASON, WriteDisposition, append_valid_rows, write
 from sqlferry.sources.base import Store
@@ -137,6 +138,7 @@ def load_staged_rows(spark: SparkSession, location: str, store: Store | None = N
 
 def load_json_messages_to_warehouse(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Load the messages into a table with a detected schema. Returns each column's type and how full it is."""
+    allow_repeated_json_keys(spark)
     store = store or Warehouse.scratch(spark)
     target = store.table("messages")
     messages = open_source(spark, location).read(tables.MESSAGES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sqlferry.loyalty.tables import ACCOUNTS, BATCHES, LEDGER, MESSAGES, REDEMPTIONS
 from sqlferry.operators import json_rows, records
 from sqlferry.operators.conform import INVALID_FIELDS, MISSING_FIELDS, conform, format_epochs
+from sqlferry.session import allow_repeated_json_keys
 from sqlferry.sources.inventory import open_source
 
 CAMPAIGN_SCHEMA = (
@@ -114,6 +115,7 @@ def encode_json_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def decode_json_rows(spark: SparkSession, location: str) -> DataFrame:
     """Each message's payload as typed columns. ``status`` tells malformed text from merely missing values."""
+    allow_repeated_json_keys(spark)
     messages = open_source(spark, location).read(MESSAGES)
     decoded = json_rows.decode_json(messages, "payload", PAYLOAD_SCHEMA).select("message_id", "status", "decoded.*")
     return decoded.withColumn("device", F.col("device.kind")).withColumnRenamed("device", "device_kind")
@@ -121,5 +123,6 @@ def decode_json_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def decode_json_without_schema(spark: SparkSession, location: str) -> DataFrame:
     """Every leaf value of every distinct message with its path, which any relational table can store."""
+    allow_repeated_json_keys(spark)
     messages = open_source(spark, location).read(MESSAGES).select("message_id", "payload").distinct()
     return json_rows.json_leaves(messages, "payload")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sqlferry.loyalty.tables import ACCOUNTS, LEDGER_FEED, MERCHANTS
 from sqlferry.runtime import rereadable
+from sqlferry.session import allow_repeated_json_keys
 from sqlferry.sinks.base import Table
 from sqlferry.sources.base import Source
 from sqlferry.streaming.changes import apply_change_stream, track_feed_lag
@@ -24,6 +25,7 @@ ENTRY_MESSAGE_SCHEMA = "user_id bigint, entry_type string, points bigint, note s
 
 def load_messages(messages: DataFrame, target: Table, dead_letters: Table, settings: StreamSettings) -> StreamingQuery:
     """Load each message once as a typed row, and set aside those whose payload is no JSON object."""
+    allow_repeated_json_keys(messages.sparkSession)
     return load_message_stream(messages, "message_id", "payload", ENTRY_MESSAGE_SCHEMA, target, dead_letters, settings)
 
 

@@ -1,23 +1,28 @@
 """Whole tables to and from JSON text, with a declared schema, a detected one or none.
 
 Parsing is strict: a text must be exactly one JSON value, with no single quotes, trailing commas or NaN. Keys are
-case-sensitive and the last of a repeated key wins.
+case-sensitive and the last of a repeated key wins, which needs :func:`sqlferry.session.allow_repeated_json_keys`.
+Ordinary texts stay in the JVM; for the others see :mod:`~sqlferry.functions.json_outliers`.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sqlferry.errors import SchemaMismatchError
-from sqlferry.functions import json_values
+from sqlferry.errors import FerryError, SchemaMismatchError
+from sqlferry.functions import json_outliers, json_values
 from sqlferry.functions.json_text import has_non_finite, to_json_text
 from sqlferry.functions.names import column, columns, portable_names
-from sqlferry.operators.frames import computed_once, fail_where, union_by_name
-from sqlferry.runtime import materialize, rereadable
+from sqlferry.operators.frames import computed_once, fail_where
+from sqlferry.session import REPEATED_JSON_KEYS
+
+log = logging.getLogger(__name__)
 
 OK = "ok"
 NOT_OBJECT = "not_object"
@@ -27,13 +32,15 @@ JSON_KEY = "json_key"
 """The field metadata that names a field's JSON key, where that differs from the field's name."""
 
 MAX_DETECTED_PATHS = 10_000
-LEVELS_PER_PASS = 6
+MAX_COLUMN_DEPTH = 15
+LEVELS_IN_JVM = 6
 
 _VALUE = "_value"
 _IS_VALID = "_is_valid"
 _PATH = "_path"
-# Escaping leaves "~" only before 0 or 1, so no key can be mistaken for this step.
-_ANY_ELEMENT = "~2"
+_OUTLIER = "_outlier"
+# Escaping leaves "~" only before 0 or 1, so no key can be mistaken for these steps.
+_ANY_ELEMENT, _ANY_KEY = "~2", "~3"
 
 
 def encode_json(rows: DataFrame, strict: bool = False) -> DataFrame:
@@ -54,8 +61,8 @@ def _parsed(rows: DataFrame, text: str, as_type: str) -> DataFrame:
     Spark's parser stops after the first value and ignores the rest. So the text is put in an array with its own
     hash, and is valid only if the parser finds that hash right after the first value.
     """
-    # Spark offers no other way to let the last of a repeated key win; by default such a text counts as malformed.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_JSON_KEYS).lower() != "true":
+        raise FerryError(f"Set {REPEATED_JSON_KEYS} to true, or valid texts with a repeated key count as malformed")
     seal = F.xxhash64(column(text))
     sealed = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(","), seal, F.lit("]")))
     is_valid = F.try_variant_get(_VALUE, "$[1]", "bigint").eqNullSafe(seal)
@@ -63,6 +70,20 @@ def _parsed(rows: DataFrame, text: str, as_type: str) -> DataFrame:
     return computed_once(checked, _VALUE, F.when(F.col(_IS_VALID), F.try_variant_get(_VALUE, "$[0]", as_type)))
 
 
+def _may_exceed_limits(text: str) -> Column:
+    return ~F.col(_IS_VALID) & (F.octet_length(column(text)) >= json_outliers.SHORTEST_OUTLIER)
+
+
+def _parsed_members(rows: DataFrame, text: str) -> DataFrame:
+    """:func:`_parsed` for objects, with a second opinion on the long texts that Spark refuses."""
+    outlier = F.col(_OUTLIER)
+    parsed = _parsed(rows, text, json_values.MEMBERS_TYPE)
+    parsed = parsed.withColumn(_OUTLIER, json_outliers.members(F.when(_may_exceed_limits(text), column(text))))
+    members = F.coalesce(_VALUE, F.transform_values(outlier["members"], lambda _, value: F.parse_json(value)))
+    rescued = computed_once(parsed, _VALUE, members)
+    return rescued.withColumn(_IS_VALID, F.col(_IS_VALID) | outlier.isNotNull()).drop(_OUTLIER)
+
+
 def decode_json(
     rows: DataFrame, text: str, schema: T.StructType | str, strict: bool = False, keep_as_text: bool = False
 ) -> DataFrame:
@@ -72,7 +93,7 @@ def decode_json(
     :func:`~sqlferry.functions.json_values.typed`. With ``strict``, any status but ``ok`` fails the job.
     """
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    parsed = _parsed(rows, text, json_values.MEMBERS_TYPE)
+    parsed = _parsed_members(rows, text)
     members = F.col(_VALUE)
     status = F.when(members.isNotNull(), OK).when(F.col(_IS_VALID), NOT_OBJECT).otherwise(MALFORMED)
     if strict:
@@ -93,7 +114,7 @@ def json_members(rows: DataFrame, text: str) -> DataFrame:
     """
     others = columns([name for name in rows.columns if name != text])
     return (
-        _parsed(rows, text, json_values.MEMBERS_TYPE)
+        _parsed_members(rows, text)
         .where(F.col(_VALUE).isNotNull())
         .select(*others, F.posexplode_outer(_VALUE).alias("member_no", "key", "kind"))
         .withColumn("kind", json_values.kind_of(F.col("kind")))
@@ -111,58 +132,81 @@ def _descend(nodes: DataFrame, levels: int, element_step: Column) -> DataFrame:
     return nodes
 
 
-def _roots(rows: DataFrame, text: str) -> DataFrame:
-    return _parsed(rows, text, "variant").where(_IS_VALID).drop(text, _IS_VALID).withColumn(_PATH, F.lit(""))
+def _nests_deeper(text: Column, levels: int) -> Column:
+    """Whether a valid text has more levels than that. Each step removes the innermost pairs of its brackets."""
+    brackets = F.translate(F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++', ""), "{}", "[]")
+    for _ in range(levels):
+        brackets = F.replace(brackets, F.lit("[]"))
+    return (F.regexp_count(text, F.lit(r"[\[{]")) > levels) & (brackets != "")
+
+
+def _leaves(rows: DataFrame, text: str, element_step: str | None = None) -> DataFrame:
+    """One row per leaf with ``_path`` and ``_value``, in one pass. Outliers enter the descent as leaves already."""
+    is_outlier = _may_exceed_limits(text) | (F.col(_IS_VALID) & _nests_deeper(column(text), LEVELS_IN_JVM))
+    outlier = F.col(_OUTLIER)
+    roots = (
+        _parsed(rows, text, "variant")
+        .withColumn(_OUTLIER, json_outliers.leaves(F.when(is_outlier, column(text)), element_step))
+        .withColumn(_OUTLIER, F.explode_outer(outlier))
+        .where(F.col(_IS_VALID) | outlier.isNotNull())
+        .withColumn(_PATH, F.coalesce(outlier["path"], F.lit("")))
+        .withColumn(_VALUE, F.coalesce(F.parse_json(outlier["leaf"]), _VALUE))
+        .drop(text, _IS_VALID, _OUTLIER)
+    )
+    return _descend(roots, LEVELS_IN_JVM, F.lit(element_step) if element_step else F.col("_position").cast("string"))
 
 
 def json_leaves(rows: DataFrame, text: str) -> DataFrame:
     """One row per leaf at any depth: the other columns, ``path``, ``kind``, ``text_value`` and ``number_value``.
 
-    ``path`` is a JSON Pointer. Empty objects and arrays count as leaves; malformed texts are skipped. One pass
-    opens several levels without a shuffle. Only what lies deeper is stored and taken through further passes.
+    ``path`` is a JSON Pointer. Empty objects and arrays count as leaves; malformed texts are skipped. This takes one
+    pass without a shuffle, however deep a text is.
     """
-    rows = rereadable(rows)
-    value = F.col(_VALUE)
-    position = F.col("_position").cast("string")
-    has_parts = F.coalesce(F.size(json_values.members(value)) > 0, F.lit(False)) | (
-        F.try_variant_get(value, "$[0]", "variant").isNotNull()
-    )
-    passes = [_descend(_roots(rows, text), LEVELS_PER_PASS, position)]
-    # A text cannot nest deeper than it has brackets, which spares nearly all texts a second parse.
-    unfinished = _roots(rows.where(F.regexp_count(column(text), F.lit(r"[\[{]")) > LEVELS_PER_PASS), text)
-    while not unfinished.isEmpty():
-        unfinished = materialize(_descend(unfinished, LEVELS_PER_PASS, position).where(has_parts))
-        passes.append(_descend(unfinished, LEVELS_PER_PASS, position))
-
-    kind = F.col("kind")
-    leaves = union_by_name(passes).where(~has_parts).withColumnRenamed(_PATH, "path")
+    value, kind = F.col(_VALUE), F.col("kind")
     return (
-        leaves.withColumn("kind", json_values.kind_of(value))
+        _leaves(rows, text)
+        .withColumnRenamed(_PATH, "path")
+        .withColumn("kind", json_values.kind_of(value))
         .withColumn("text_value", F.when(kind.isin("string", "boolean"), value.try_cast("string")))
         .withColumn("number_value", F.when(kind == "number", value.try_cast("double")))
         .drop(_VALUE)
     )
 
 
-def detect_json_schema(rows: DataFrame, text: str, depth: int = 4, max_paths: int = MAX_DETECTED_PATHS) -> T.StructType:
+def detect_json_schema(
+    rows: DataFrame,
+    text: str,
+    map_paths: Sequence[str] = (),
+    max_paths: int = MAX_DETECTED_PATHS,
+    max_depth: int = MAX_COLUMN_DEPTH,
+) -> T.StructType:
     """The schema that holds every value of every object in a column, for ``decode_json(..., keep_as_text=True)``.
 
-    A field is a boolean, a bigint, a double, a struct or an array if all its values are; else it is a string. Objects
-    below ``depth`` levels, or with keys that cannot be column names, become maps. So do all nested objects if they
-    have more than ``max_paths`` distinct paths between them. That many top-level keys is an error.
+    A field is a boolean, a bigint, a double, a struct or an array if all its values are; else it is a string. Its type
+    depends on no other field. The objects at the JSON Pointers ``map_paths``, where ``*`` stands for any index, become
+    maps, as do those with keys that cannot be column names. More than ``max_paths`` other paths is an error.
+
+    Stores limit how deeply a column may nest, so what lies below ``max_depth`` levels stays JSON text, with a warning.
     """
-    objects = _roots(rows.select(column(text)).where(column(text).rlike(r"\A\s*\{")), text)
+    leaves = _leaves(rows.select(column(text)).where(column(text).rlike(r"\A\s*\{")), text, _ANY_ELEMENT)
+    path = F.col(_PATH)
+    for pointer in map_paths:
+        prefix = "/".join(_ANY_ELEMENT if step == "*" else step for step in pointer.split("/")) + "/"
+        path = F.when(F.col(_PATH).startswith(prefix), prefix + _ANY_KEY).otherwise(path)
     kind = F.when(json_values.is_integer(F.col(_VALUE)), "integer").otherwise(json_values.kind_of(F.col(_VALUE)))
-    seen = _descend(objects, depth, F.lit(_ANY_ELEMENT)).select(_PATH, kind.alias("kind")).distinct()
+    seen = leaves.select(path.alias(_PATH), kind.alias("kind")).distinct()
     paths = seen.groupBy(_PATH).agg(F.collect_list("kind")).take(max_paths + 1)
     if len(paths) > max_paths:
-        if depth == 1:
-            raise SchemaMismatchError(f"{text} has over {max_paths} distinct keys; store it with json_leaves instead")
-        return detect_json_schema(rows, text, 1, max_paths)
+        raise SchemaMismatchError(
+            f"{text} has over {max_paths} distinct paths; name its map-like objects in map_paths, or use json_leaves"
+        )
 
     root = _Shape()
-    for path, kinds in paths:
-        root.add(path.split("/")[1:], kinds)
+    for pointer, kinds in paths:
+        steps = pointer.split("/")[1:]
+        root.add(steps[:max_depth], ["string"] if len(steps) > max_depth else kinds)
+    if any(pointer.count("/") > max_depth for pointer, _ in paths):
+        log.warning("%s nests deeper than %d levels; what lies below is kept as JSON text", text, max_depth)
     schema = T.StructType()
     for key, name in sorted(portable_names(root.members).items()):
         schema.add(name, root.members[key].data_type(), metadata={JSON_KEY: key, "comment": key})

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The library itself works in any session that its caller brings."""
+"""The Spark session of the command line. The library changes no setting of its caller's session for good."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ import logging
 
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
+    REPEATED_JSON_KEYS: "true",
     # The web UI would show queries and connection URLs to anyone who can reach its port.
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of wide plans.
@@ -19,6 +22,11 @@ def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("sqlferry").config(map=SETTINGS)
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Prepare a session that was built elsewhere for decoding JSON, where the last of a repeated key wins."""
+    spark.conf.set(REPEATED_JSON_KEYS, "true")
+
+
 def command_session(with_metastore: bool = False) -> SparkSession:
     """The active session, or else a new one, with the library's reports going to standard error.
 

@@ -5,16 +5,19 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from sqlferry.errors import SchemaMismatchError
-from sqlferry.operators.json_rows import decode_json, detect_json_schema, encode_json
+from sqlferry.errors import FerryError, SchemaMismatchError
+from sqlferry.functions import json_outliers
+from sqlferry.operators.json_rows import decode_json, detect_json_schema, encode_json, json_leaves, json_members
 from sqlferry.plans.ingest import import_json_lines, load_json_objects
+from sqlferry.session import REPEATED_JSON_KEYS, allow_repeated_json_keys
 from sqlferry.sinks.json_lines import write_json_lines
+from tests import brute_force as slow
 from tests.comparing import assert_same_rows
 from tests.frames import AWKWARD_ROWS, AWKWARD_SCHEMA, frame
 
@@ -79,12 +82,51 @@ def test_any_key_can_be_stored_and_is_kept_as_the_comment_of_its_column(warehous
     assert_same_rows(target.read(), [(1, 1, 1, 1)])
 
 
-def test_detection_copes_with_objects_that_are_used_as_maps(spark):
-    keyed = spark.range(50).selectExpr("""concat('{"k', id, '": 1}') AS text""")
-    nested = keyed.selectExpr("""concat('{"by_id": ', text, '}') AS text""")
-    assert detect_json_schema(nested, "text", max_paths=10).simpleString() == "struct<by_id:map<string,string>>"
-    with pytest.raises(SchemaMismatchError):
-        detect_json_schema(keyed, "text", max_paths=10)
+def test_a_wide_object_must_be_named_as_a_map_and_changes_no_other_type(spark):
+    keyed = """'{"k', id, '": 1}'"""
+    rows = spark.range(50).selectExpr(f"""concat('{{"box": {{"n": [1]}}, "by_id": [', {keyed}, ']}}') AS text""")
+    with pytest.raises(SchemaMismatchError, match="map_paths"):
+        detect_json_schema(rows, "text", max_paths=10)
+    schema = detect_json_schema(rows, "text", ["/by_id/*"], max_paths=10)
+    assert schema.simpleString() == "struct<box:struct<n:array<bigint>>,by_id:array<map<string,string>>>"
+
+
+def test_deep_objects_are_fully_typed(warehouse):
+    rows = frame("text string", ('{"a": [' * 5 + "12.0" + "]}" * 5,))
+    schema = load_json_objects(rows, "text", warehouse.table("t"), warehouse.table("bad"))
+    assert schema.simpleString() == "struct<a:array<" * 5 + "double" + ">>" * 5
+    assert warehouse.read("t").selectExpr(".".join(["a[0]"] * 5)).first()[0] == 12.0
+
+
+def test_texts_beyond_the_limits_of_sparks_parser(warehouse):
+    key, deep = "k" * 50_001, "[" * 20_000 + "7" + "]" * 20_000
+    texts = [f'{{"n": 1, "x": {"9" * 1001}}}', f'{{"n": 2, "{key}": "é"}}', f'{{"n": 3, "y": {deep}}}']
+    rows = frame("text string", *zip([*texts, deep, texts[2][:-1], f"{texts[0]} 1"]))
+    statuses = [("ok", 1), ("ok", 2), ("ok", 3), ("not_object", None), ("malformed", None), ("malformed", None)]
+    assert_same_rows(decode_json(rows, "text", "n bigint").select("status", "decoded.n"), statuses)
+    kinds = [("n", "number")] * 3 + [("x", "number"), (key, "string"), ("y", "array")]
+    assert_same_rows(json_members(rows, "text").select("key", "kind"), kinds)
+    leaves = [("/n", 1), ("/n", 2), ("/n", 3), ("/x", float("inf")), (f"/{key}", None)]
+    leaves += [(top + "/0" * 20_000, 7) for top in ("", "/y")]
+    assert_same_rows(json_leaves(rows, "text").select("path", "number_value"), leaves)
+    load_json_objects(rows, "text", warehouse.table("t"), warehouse.table("bad"))
+    assert_same_rows(warehouse.read("t").selectExpr("n", "y IS NULL"), [(1, True), (2, True), (3, False)])
+
+
+@settings(max_examples=2000)
+@given(st.lists(st.sampled_from([*"[]{},: 1-", '"a"', '{"a":', "[1,", "null", "NaN", "0.5"]), max_size=9).map("".join))
+def test_the_parser_for_outliers_is_strict(text):
+    expected = slow.strict_json(text)
+    assert json_outliers.parse(text) == (... if expected is slow.MALFORMED else expected)
+
+
+def test_a_session_that_refuses_repeated_keys_is_reported(spark):
+    spark.conf.set(REPEATED_JSON_KEYS, "false")
+    try:
+        with pytest.raises(FerryError, match=REPEATED_JSON_KEYS):
+            decode_json(frame("text string", ("{}",)), "text", "a bigint")
+    finally:
+        allow_repeated_json_keys(spark)
 
 
 def test_files_restore_the_exported_rows(store, tmp_path):
