@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sqlferry.errors import SchemaMismatchError
+from sqlferry.functions.fingerprints import rows_checksum
 from sqlferry.functions.logic import Check, first_label
 from sqlferry.functions.names import Names, as_list, column, columns, portable_names
 from sqlferry.operators import json_rows, records
@@ -20,7 +22,7 @@ from sqlferry.operators.frames import tap
 from sqlferry.runtime import rereadable, run_together, staged
 from sqlferry.schema import DeclaredSchema
 from sqlferry.sinks.base import Table
-from sqlferry.sinks.writing import REASON, CreateDisposition, WriteDisposition, write
+from sqlferry.sinks.writing import REASON, CreateDisposition, WriteDisposition, append_once, write
 from sqlferry.sources.json_lines import read_json_lines
 
 log = logging.getLogger(__name__)
@@ -76,16 +78,16 @@ def load_staged_lines(
 
 
 def load_json_objects(
-    messages: DataFrame, text: str, target: Table, quarantine: Table, strict: bool = False
+    messages: DataFrame, text: str, target: Table, quarantine: Table, strict: bool = False, **detection: Any
 ) -> StructType:
     """Create or replace ``target`` with one typed row per JSON object, and return the detected schema.
 
     The schema comes from every message, see :func:`~sqlferry.operators.json_rows.detect_json_schema`. Messages that
     are no object go to ``quarantine``, or with ``strict`` fail the job. If no object has a key, there can be no
-    table and none is written.
+    table and none is written. ``detection`` holds that function's options, such as ``map_paths``.
     """
     messages = rereadable(messages)
-    schema = json_rows.detect_json_schema(messages, text)
+    schema = json_rows.detect_json_schema(messages, text, **detection)
     decoded = json_rows.decode_json(messages, text, schema, strict, keep_as_text=True)
     is_object = F.col("status") == json_rows.OK
     refused = decoded.where(~is_object).select(*columns(messages.columns), F.col("status").alias(REASON))
@@ -106,12 +108,14 @@ def load_fetched_batches(batches: DataFrame, target: Table, quarantine: Table) -
 
     Null and short records go to ``quarantine`` with their batch. Returns the target column of each name, which
     differs from the name only where a store could not take it. If no batch names a column, no target is written.
+    Both appends are a load named after the batches, so a rerun after a stop adds only what is missing.
     """
     batches = rereadable(batches)
     found = batches.select(F.explode(F.array_compact("cursor_columns.name"))).distinct().take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise SchemaMismatchError(f"The batches name over {MAX_COLUMNS} different columns")
     stored_as = portable_names((name for (name,) in found), target.schema().names if target.exists() else ())
+    (load_id,) = batches.agg(rows_checksum(batches.schema)).first()
 
     def load() -> None:
         # Numbered at first, because a cursor's name may equal one that flattening uses.
@@ -120,11 +124,11 @@ def load_fetched_batches(batches: DataFrame, target: Table, quarantine: Table) -
         rows = flat.select(*numbered.values()).toDF(*stored_as.values())
         if target.exists():
             target.add_missing_columns(rows.schema)
-        write(rows, target, CreateDisposition.CREATE_IF_NEEDED)
+        append_once(rows, target, load_id)
 
     def set_aside() -> None:
         short = records.batch_records(batches).where(F.col("status") == records.SHORT)
-        write(short.withColumnRenamed("status", REASON), quarantine, CreateDisposition.CREATE_IF_NEEDED)
+        append_once(short.withColumnRenamed("status", REASON), quarantine, load_id)
 
     run_together(batches.sparkSession, set_aside, *([load] if stored_as else []))
     return stored_as

@@ -11,13 +11,14 @@ from graphlib import TopologicalSorter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlferry.functions.fingerprints import rows_checksum
 from sqlferry.functions.logic import first_label
 from sqlferry.functions.names import column, columns
-from sqlferry.operators.frames import union_by_name
+from sqlferry.operators.frames import tap, union_by_name
 from sqlferry.operators.joins import enrich
 from sqlferry.runtime import run_together, staged
 from sqlferry.sinks.base import Table
-from sqlferry.sinks.writing import REASON, CreateDisposition, write
+from sqlferry.sinks.writing import REASON, append_once
 
 
 @dataclass(frozen=True)
@@ -72,13 +73,16 @@ def migrate_related(
     A row's reason is the first that applies of ``null_<column>`` and then, for a foreign key such as ``user_id``,
     ``unknown_user`` or ``rejected_user``. Rejections thus cascade through any number of tables. For a table that
     refers to itself, see :func:`~sqlferry.operators.hierarchy.load_waves`.
+
+    Each append is a load named after the table's rows, so a rerun after a stop adds only what is missing.
     """
     parents = {name: [foreign.parent for foreign in table.foreign_keys] for name, table in tables.items()}
     is_accepted, verdicts = F.col(REASON).isNull(), {}
     with ExitStack() as stack:
         for name in TopologicalSorter(parents).static_order():
-            judged = stack.enter_context(staged(_with_reasons(tables[name], verdicts)))
-            append = partial(write, create_disposition=CreateDisposition.CREATE_IF_NEEDED)
+            judged, seen = tap(_with_reasons(tables[name], verdicts), checksum=rows_checksum(tables[name].rows.schema))
+            judged = stack.enter_context(staged(judged))
+            append = partial(append_once, load_id=seen.get["checksum"])
             run_together(
                 judged.sparkSession,
                 partial(append, judged.where(is_accepted).drop(REASON), open_target(name)),

@@ -29,13 +29,14 @@ def snapshot(
     sql_url: str | None = None,
     sql_url_headers: Headers = None,
     splitting: Splitting = DEFAULT_SPLITTING,
-) -> None:
+) -> int:
     """Make ``target`` a copy of a table or query result, with the result's own columns and types.
 
     The target is created if it is missing. Otherwise its rows and columns are replaced once the copy is complete.
+    Returns the number of rows written.
     """
     rows = source.read(table, query=query, sql_url=sql_url, sql_url_headers=sql_url_headers, splitting=splitting)
-    target.recreate(rows)
+    return target.recreate(rows)
 
 
 def snapshot_tables(source: Source, tables: Sequence[str], store: Store, manifest: Table) -> None:

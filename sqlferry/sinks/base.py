@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -37,6 +37,7 @@ class Table(ABC):
     """A handle on a table that may not exist yet.
 
     Every write matches columns by name and raises :class:`InvalidRowError` instead of cutting or rounding a value.
+    ``append``, ``replace`` and ``recreate`` return the number of rows that they wrote.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -82,6 +83,13 @@ class Table(ABC):
     def create(self, schema: StructType, track_loads: bool = False) -> None:
         """Create the table, empty. With ``track_loads`` it can take appends that have a ``load_id``."""
 
+    @abstractmethod
+    def tracks_loads(self) -> bool:
+        """Whether the table's appends can take a ``load_id`` at no further cost."""
+
+    def prefer_days(self, timestamp: str) -> None:
+        """If this handle creates the table, store it so that :meth:`read_near` opens only the days in question."""
+
     def create_if_missing(self, schema: StructType, track_loads: bool = False, key: Names = ()) -> None:
         """Create the table with these columns, all nullable, unless it exists.
 
@@ -98,31 +106,31 @@ class Table(ABC):
         """The columns to create so that any text of the declared number of characters fits."""
         return schema
 
-    def add_missing_columns(self, schema: StructType) -> None:
-        """Give the table those columns of ``schema`` that it lacks. They are null in existing rows."""
+    def add_missing_columns(self, schema: StructType, defaults: Mapping[str, bool | str] | None = None) -> None:
+        """Give the table those columns of ``schema`` that it lacks. Existing rows get their ``defaults``, or null."""
         present = {name.lower() for name in self.schema().names}
         missing = [field for field in schema.toNullable() if field.name.lower() not in present]
         if missing:
-            self._add_columns(StructType(missing))
+            self._add_columns(StructType(missing), defaults or {})
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Add rows. Of several appends with the same ``load_id``, only the first that succeeds has any effect."""
         with misfits_as_errors():
-            self._append(fit(rows, self.schema()), load_id)
+            return self._append(fit(rows, self.schema()), load_id)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> int:
         """Replace all rows and keep the columns.
 
         The old rows stay until the new ones are complete, so ``rows`` may be computed from this very table.
         """
         with misfits_as_errors():
-            self._replace(fit(rows, self.schema()))
+            return self._replace(fit(rows, self.schema()))
 
-    def recreate(self, rows: DataFrame, schema: StructType | None = None) -> None:
+    def recreate(self, rows: DataFrame, schema: StructType | None = None) -> int:
         """Like :meth:`replace`, but create or redefine the table with ``schema``, by default that of ``rows``."""
         schema = rows.schema.toNullable() if schema is None else schema
         with misfits_as_errors():
-            self._recreate(fit(rows, self._as_stored(schema)), schema)
+            return self._recreate(fit(rows, self._as_stored(schema)), schema)
 
     def merge(self, upserts: DataFrame, key: Names, deletes: DataFrame | None = None) -> None:
         """Set the rows with the keys of ``upserts``, adding missing ones, and remove the keys of ``deletes``.
@@ -140,6 +148,9 @@ class Table(ABC):
             keys = fit((upserts if deletes is None else deletes).select(columns(key)), key_schema)
             self._merge(fit(upserts, StructType(fields)), keys.columns, None if deletes is None else keys)
 
+    def compact(self) -> None:
+        """Fold earlier merges into the stored rows. A store that merges in place has nothing to do."""
+
     def _read_span(self, field: StructField, least: str, greatest: str) -> DataFrame:
         """The rows in which a column lies between two values of the field's type, given as text, inclusive."""
         ends = [F.lit(end).cast(field.dataType) for end in (least, greatest)]
@@ -153,16 +164,16 @@ class Table(ABC):
         """Make spans of a column quick to find. Files need nothing for that but their own statistics."""
 
     @abstractmethod
-    def _add_columns(self, schema: StructType) -> None: ...
+    def _add_columns(self, schema: StructType, defaults: Mapping[str, bool | str]) -> None: ...
 
     @abstractmethod
-    def _append(self, rows: DataFrame, load_id: str | None) -> None: ...
+    def _append(self, rows: DataFrame, load_id: str | None) -> int: ...
 
     @abstractmethod
-    def _replace(self, rows: DataFrame) -> None: ...
+    def _replace(self, rows: DataFrame) -> int: ...
 
     @abstractmethod
-    def _recreate(self, rows: DataFrame, schema: StructType) -> None: ...
+    def _recreate(self, rows: DataFrame, schema: StructType) -> int: ...
 
     @abstractmethod
     def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None: ...

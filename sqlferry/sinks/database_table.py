@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from enum import StrEnum
 from typing import TYPE_CHECKING
@@ -99,6 +99,9 @@ class DatabaseTable(Table):
         """Create the table. Any database table can track loads, because they are recorded in a table of their own."""
         self.database.execute(self.dialect.create_table(self._address, schema), *self._forget_loads())
 
+    def tracks_loads(self) -> bool:
+        return self.commit == Commit.LOAD
+
     def wide_enough_for(self, schema: T.StructType) -> T.StructType:
         """Where lengths count UTF-16 units, a character such as an emoji takes two."""
         units = 2 if self.dialect.counts_utf16_units else 1
@@ -145,31 +148,34 @@ class DatabaseTable(Table):
         index = unique_name("sqlferry_index")
         self.database.execute(f"CREATE INDEX {index} ON {self._address} ({self.dialect.quote(name)})")
 
-    def _add_columns(self, schema: T.StructType) -> None:
-        definitions = map(self.dialect.column_definition, schema)
-        self.database.execute(*[f"ALTER TABLE {self._address} ADD {definition}" for definition in definitions])
+    def _add_columns(self, schema: T.StructType, defaults: Mapping[str, bool | str]) -> None:
+        additions = [self.dialect.add_column(self._address, field, defaults.get(field.name)) for field in schema]
+        self.database.execute(*additions)
 
-    def _append(self, rows: DataFrame, load_id: str | None) -> None:
+    def _append(self, rows: DataFrame, load_id: str | None) -> int:
         if load_id is None and self.commit != Commit.LOAD:
-            self._send(rows, self._address)
-        elif load_id is None or not self._has_load(load_id):
-            with self._staging(rows) as staging:
-                record = [] if load_id is None else [self._record_load(load_id)]
-                self.database.execute(*record, self._insert_from(staging, rows.columns))
-
-    def _replace(self, rows: DataFrame) -> None:
-        with self._staging(rows) as staging:
+            return self._send(rows, self._address)
+        if load_id is not None and self._has_load(load_id):
+            return 0
+        with self._staging(rows) as (staging, count):
+            record = [] if load_id is None else [self._record_load(load_id)]
+            self.database.execute(*record, self._insert_from(staging, rows.columns))
+        return count
+
+    def _replace(self, rows: DataFrame) -> int:
+        with self._staging(rows) as (staging, count):
             # TRUNCATE would be faster, but MySQL cannot roll it back.
             self.database.execute(
                 f"DELETE FROM {self._address}", self._insert_from(staging, rows.columns), *self._forget_loads()
             )
+        return count
 
-    def _recreate(self, rows: DataFrame, schema: T.StructType) -> None:
+    def _recreate(self, rows: DataFrame, schema: T.StructType) -> int:
         name = self.dialect.sibling(self._address, unique_name("sqlferry_new"))
         successor = self.database.table(name, self.batch_size, Commit.LOAD, self.max_connections)
         successor.create(schema)
         try:
-            successor._append(rows, None)
+            count = successor._append(rows, None)
         except BaseException:
             self.database.execute(f"DROP TABLE {successor._address}")
             raise
@@ -179,15 +185,16 @@ class DatabaseTable(Table):
             self.dialect.rename_table(successor._address, self._address),
             *self._forget_loads(),
         )
+        return count
 
     def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None:
         match = " AND ".join(self._equals_staged(upserts.schema[name]) for name in key)
         values = [name for name in upserts.columns if name not in key]
         with ExitStack() as stack:
             statements = []
-            staging = stack.enter_context(self._staging(upserts))
+            staging, _ = stack.enter_context(self._staging(upserts))
             if deletes is not None:
-                doomed = stack.enter_context(self._staging(deletes))
+                doomed, _ = stack.enter_context(self._staging(deletes))
                 statements.append(f"DELETE FROM {self._address} WHERE EXISTS (SELECT 1 FROM {doomed} s WHERE {match})")
             if values:
                 statements.append(self.dialect.update_from(self._address, staging, match, values))
@@ -220,8 +227,8 @@ class DatabaseTable(Table):
         return observation.get["rows"]
 
     @contextmanager
-    def _staging(self, rows: DataFrame) -> Iterator[str]:
-        """A table that holds each of ``rows`` exactly once for the length of the ``with`` block.
+    def _staging(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """A table that holds each of ``rows`` exactly once for the length of the ``with`` block, and their number.
 
         An executor that is lost just after its commit has its task run again, which repeats rows. Spark counts
         each task once, so the repeats show as a surplus, and the table is filled anew.
@@ -239,7 +246,7 @@ class DatabaseTable(Table):
                 self.database.execute(f"TRUNCATE TABLE {address}")
             else:
                 raise IncompleteLoadError(f"Staged {arrived} rows for {self.name} instead of {sent}")
-            yield address
+            yield address, sent
         finally:
             self.database.execute(f"DROP TABLE {address}")
 

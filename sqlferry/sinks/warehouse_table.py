@@ -2,10 +2,15 @@
 
 Files are never overwritten or deleted. New contents go to a new folder, and once they are complete the catalog is
 pointed at it. A failed job therefore leaves the table as it was, and running readers keep their files.
+
+A merge writes only its own rows, as a delta. Until the table is compacted, its rows lie in ``<table>__base`` and
+``<table>__deltas``, and its name is a view of the two. A table with new columns is finished as ``<table>__incoming``
+before the old one is dropped. If a job stops while the name passes between these, the next access hands it over.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import astuple, dataclass
@@ -18,13 +23,20 @@ from sqlferry import jvm
 from sqlferry.errors import FerryError, SchemaMismatchError
 from sqlferry.functions.logic import is_one_of
 from sqlferry.functions.names import Names, as_list, column, columns, columns_ddl, hashed_name, quoted, sql_string
+from sqlferry.operators.changes import latest_per_key
 from sqlferry.operators.fitting import fit
+from sqlferry.operators.frames import tap
 from sqlferry.runtime import run_concurrently, unique_name
 from sqlferry.sinks.base import Table, misfits_as_errors
+from sqlferry.sinks.deltas import BY_DELTA, IS_DELETE, merged_rows
 from sqlferry.sinks.partitioning import BY_LOAD, Partitioning
 
 # The catalog forgets NOT NULL and knows no computed partitions, so a table property records them.
 _PROPERTY = "sqlferry.definition"
+_KEY_PROPERTY = "sqlferry.merged_by"
+
+MAX_DELTAS = 64
+"""A merge first compacts a table with this many deltas, so that an endless stream keeps its reads cheap."""
 
 # Spark's names for the partition of null values and for the field metadata that holds a VARCHAR's length.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -81,11 +93,14 @@ class WarehouseTable(Table):
         self._database = database
         self._table = table
         self._address = f"{quoted(database)}.{quoted(table)}"
+        self._base, self._deltas, self._incoming = (
+            f"{quoted(database)}.{quoted(f'{table}__{part}')}" for part in ("base", "deltas", "incoming")
+        )
         self._new_format = file_format
         self._new_partitioning = partitioning
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self._address)
+        return self.spark.catalog.tableExists(self._address) or self._hand_over_name()
 
     def schema(self) -> StructType:
         return self._definition().schema
@@ -95,7 +110,8 @@ class WarehouseTable(Table):
         return self._definition().partitioning
 
     def read(self) -> DataFrame:
-        return self.spark.table(self._address).select(columns(self.schema().names))
+        names = self.schema().names
+        return self.spark.table(self._address).select(columns(names))
 
     def read_near(self, rows: DataFrame, key: Names) -> DataFrame:
         """If the key decides a row's partition, no partition without such a key is opened.
@@ -109,13 +125,20 @@ class WarehouseTable(Table):
         return stored if jvm.fits_broadcast(stored) else super().read_near(rows, key)
 
     def is_empty(self) -> bool:
-        return self.spark.table(self._address).isEmpty()
+        return self.read().isEmpty()
+
+    def tracks_loads(self) -> bool:
+        return self.partitioning() == BY_LOAD
+
+    def prefer_days(self, timestamp: str) -> None:
+        self._new_partitioning = self._new_partitioning or Partitioning.by_day(timestamp)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed writes, for a retention job to remove while no writer is running."""
         self.spark.catalog.refreshTable(self._address)
         home = self._home()
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._address}").collect()
+        tables = [self._base, self._deltas] if self._has_deltas() else [self._address]
+        details = [row for table in tables for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()]
         in_use = [row.data_type for row in details if row.col_name == "Location"] + self.read().inputFiles()
         used_names = {part for path in in_use for part in path.split("/")}
         return [f"{home}/{name}" for name in jvm.list_folder(self.spark, home) if name not in used_names]
@@ -129,48 +152,91 @@ class WarehouseTable(Table):
 
         Each partition switches atomically. One that gets no rows is dropped.
         """
+        self.compact()
         definition = self._definition()
         with misfits_as_errors():
             self._switch_partitions(definition.arranged(fit(rows, definition.schema)), definition, values)
 
-    def _add_columns(self, schema: StructType) -> None:
-        self.spark.sql(f"ALTER TABLE {self._address} ADD COLUMNS ({columns_ddl(schema)})")
+    def compact(self) -> None:
+        """Rewrite the partitions that the deltas touch, and make the name a plain table again.
 
-    def _append(self, rows: DataFrame, load_id: str | None) -> None:
+        Applying a delta twice changes nothing, so the view stays right wherever this stops.
+        """
+        if not (self.exists() and self._has_deltas()):
+            return
+        key, deltas = self._merged_by(), self.spark.table(self._deltas)
+        upserts = latest_per_key(deltas, key, BY_DELTA.name).where(~F.col(IS_DELETE))
+        self._base_table()._rewrite(upserts, deltas.select(columns(key)))
+        self._drop(self._incoming, self._address, self._deltas)
+        self._hand_over_name()
+
+    def _add_columns(self, schema: StructType, defaults: Mapping[str, bool | str]) -> None:
+        """Spark reads a default from the files that lack its column, so nothing is rewritten."""
+        self.compact()
+        clauses = {name: f" DEFAULT {sql_string(v) if isinstance(v, str) else v}" for name, v in defaults.items()}
+        added = [columns_ddl(StructType([field])) + clauses.get(field.name, "") for field in schema]
+        self.spark.sql(f"ALTER TABLE {self._address} ADD COLUMNS ({', '.join(added)})")
+
+    def _append(self, rows: DataFrame, load_id: str | None) -> int:
+        self.compact()
         definition = self._definition()
         if load_id is None:
-            definition.arranged(rows).write.insertInto(self._address)
+            rows, seen = tap(definition.arranged(rows))
+            rows.write.insertInto(self._address)
             # A streaming batch belongs to a session of its own, whose write does not refresh this one.
             self.spark.catalog.refreshTable(self._address)
-        elif definition.partitioning != BY_LOAD:
+            return seen.get["rows"]
+        if definition.partitioning != BY_LOAD:
             raise FerryError(f"{self.name} cannot record loads; create it with track_loads=True")
-        elif not self._partition_values(_partition_spec(BY_LOAD, hashed_name(load_id))):
-            folder = self._write_files(definition.completed(rows), definition.file_format)
-            self._add_partitions(self._address, BY_LOAD, {hashed_name(load_id): folder})
-
-    def _replace(self, rows: DataFrame) -> None:
-        definition = self._definition()
-        if definition.file_format is None:
-            raise FerryError(f"{self.name} was defined elsewhere and its layout is unknown; recreate it first")
-        if definition.partitioning:
-            self._swap_in(rows, definition)
-        else:
-            folder = self._write_files(definition.completed(rows), definition.file_format)
-            self.spark.sql(f"ALTER TABLE {self._address} SET LOCATION {sql_string(folder)}")
-
-    def _recreate(self, rows: DataFrame, schema: StructType) -> None:
+        if self._partition_values(self._address, _partition_spec(BY_LOAD, hashed_name(load_id))):
+            return 0
+        folder, count = self._write_files(definition.completed(rows), definition.file_format)
+        self._add_partitions(self._address, BY_LOAD, {hashed_name(load_id): folder})
+        return count
+
+    def _replace(self, rows: DataFrame) -> int:
+        definition = self._own_definition()
+        if definition.partitioning or self._has_deltas():
+            return self._swap_in(rows, definition)
+        folder, count = self._write_files(definition.completed(rows), definition.file_format)
+        self.spark.sql(f"ALTER TABLE {self._address} SET LOCATION {sql_string(folder)}")
+        return count
+
+    def _recreate(self, rows: DataFrame, schema: StructType) -> int:
         definition = _Definition(schema, self._new_partitioning, self._new_format)
         if self.exists() and self._definition().clauses(self.spark) == definition.clauses(self.spark):
-            self._replace(rows)
-        else:
-            self._swap_in(rows, definition)
+            return self._replace(rows)
+        return self._swap_in(rows, definition)
 
     def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None:
-        definition = self._definition()
+        definition = self._own_definition()
+        delta = definition.completed(upserts).withColumn(IS_DELETE, F.lit(False))
+        if deletes is not None:
+            delta = delta.unionByName(deletes.withColumn(IS_DELETE, F.lit(True)), allowMissingColumns=True)
+        folder, count = self._write_files(delta, definition.file_format)
+        if not count:
+            return
+        earlier = len(self._partition_values(self._deltas)) if self._has_deltas() else 0
+        if 0 < earlier < MAX_DELTAS and self._merged_by() == key:
+            self._add_partitions(self._deltas, BY_DELTA, {str(earlier): folder})
+            self.spark.catalog.refreshTable(self._deltas)
+            return
+
+        self.compact()
+        self._drop(self._incoming, self._base, self._deltas)
+        stored = StructType([*definition.schema.toNullable()]).add(IS_DELETE, "boolean")
+        self._define(self._deltas, _Definition(stored, BY_DELTA, definition.file_format), self._new_folder())
+        merged_by = f"'{_KEY_PROPERTY}' = {sql_string(json.dumps(key))}"
+        self.spark.sql(f"ALTER TABLE {self._deltas} SET TBLPROPERTIES ({merged_by})")
+        self._add_partitions(self._deltas, BY_DELTA, {"0": folder})
+        self.spark.sql(f"ALTER TABLE {self._address} RENAME TO {self._base}")
+        self._hand_over_name()
+
+    def _rewrite(self, upserts: DataFrame, keys: DataFrame) -> None:
+        """Replace the rows that have one of ``keys`` by ``upserts``, in the files themselves."""
+        definition, key = self._definition(), keys.columns
         partitioning = definition.partitioning
         upserts = definition.completed(upserts)
-        keys = upserts.select(columns(key))
-        keys = keys if deletes is None else keys.unionByName(deletes)
         if partitioning is None:
             self._replace(self.read().join(keys, key, "left_anti").unionByName(upserts))
             return
@@ -191,11 +257,11 @@ class WarehouseTable(Table):
         self._switch_partitions(merged, definition, touched)
 
     def _definition(self) -> _Definition:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._address}").collect())
-        saved = json.loads(properties.get(_PROPERTY, "{}"))
+        address = self._base if self.exists() and self._has_deltas() else self._address
+        saved = json.loads(self._properties(address).get(_PROPERTY, "{}"))
         partitioning = Partitioning(*saved["partitioning"]) if saved.get("partitioning") else None
         schema = StructType()
-        for field in self.spark.table(self._address).schema:
+        for field in self.spark.table(address).schema:
             metadata = dict(field.metadata)
             bounded_text = metadata.pop(_VARCHAR_METADATA, None)
             if partitioning is None or field.name != partitioning.name:
@@ -203,25 +269,74 @@ class WarehouseTable(Table):
                 schema.add(field.name, data_type, field.name not in saved.get("required", ()), metadata)
         return _Definition(schema, partitioning, saved.get("format"))
 
+    def _own_definition(self) -> _Definition:
+        definition = self._definition()
+        if definition.file_format is None:
+            raise FerryError(f"{self.name} was defined elsewhere and its layout is unknown; recreate it first")
+        return definition
+
+    def _properties(self, address: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {address}").collect())
+
+    def _merged_by(self) -> list[str]:
+        return json.loads(self._properties(self._deltas)[_KEY_PROPERTY])
+
+    def _kind(self, address: str) -> str | None:
+        return self.spark.catalog.getTable(address).tableType if self.spark.catalog.tableExists(address) else None
+
+    def _has_deltas(self) -> bool:
+        return self.spark.catalog.tableExists(self._deltas) and self._kind(self._address) == "VIEW"
+
+    def _hand_over_name(self) -> bool:
+        """Give the table's name, if it is free, to whatever waits for it. Returns whether the table exists then."""
+        exists = self.spark.catalog.tableExists
+        if exists(self._address):
+            return True
+        if exists(self._incoming):
+            self.spark.sql(f"ALTER TABLE {self._incoming} RENAME TO {self._address}")
+        elif exists(self._base) and exists(self._deltas):
+            definition = self._base_table()._definition()
+            names = definition.schema.names
+            merged = merged_rows(self._base, self._deltas, names, self._merged_by(), definition.partitioning)
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._address} AS {merged}")
+        elif exists(self._base):
+            self.spark.sql(f"ALTER TABLE {self._base} RENAME TO {self._address}")
+        return exists(self._address)
+
+    def _base_table(self) -> WarehouseTable:
+        base = copy.copy(self)
+        base._address = self._base
+        return base
+
+    def _drop(self, *addresses: str) -> None:
+        """Remove from the catalog those of the tables and views that exist. Their files stay."""
+        for address in addresses:
+            kind = self._kind(address)
+            if kind == "MANAGED":
+                # Dropping a managed table deletes its folder, so that has to be one without data.
+                self.spark.sql(f"ALTER TABLE {address} SET LOCATION {sql_string(self._new_folder())}")
+            if kind:
+                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {address}")
+
     def _define(self, address: str, definition: _Definition, folder: str) -> None:
         self.spark.sql(f"CREATE TABLE {address} {definition.clauses(self.spark)} LOCATION {sql_string(folder)}")
 
-    def _swap_in(self, rows: DataFrame, definition: _Definition) -> None:
+    def _swap_in(self, rows: DataFrame, definition: _Definition) -> int:
         """Build the whole table under another name, then give it this one's name."""
-        successor = f"{quoted(self._database)}.{unique_name('incoming')}"
         rows = definition.arranged(rows)
+        self._drop(self._incoming)
         if definition.partitioning:
-            folders = self._write_partitions(rows, definition)
-            self._define(successor, definition, self._new_folder())
-            self._add_partitions(successor, definition.partitioning, folders)
+            unfinished = f"{quoted(self._database)}.{unique_name('unfinished')}"
+            folders, count = self._write_partitions(rows, definition)
+            self._define(unfinished, definition, self._new_folder())
+            self._add_partitions(unfinished, definition.partitioning, folders)
+            self.spark.sql(f"ALTER TABLE {unfinished} RENAME TO {self._incoming}")
         else:
-            self._define(successor, definition, self._write_files(rows, definition.file_format))
-        if self.exists():
-            if self.spark.catalog.getTable(self._address).tableType == "MANAGED":
-                # Dropping a managed table deletes its folder, so that has to be one without data.
-                self.spark.sql(f"ALTER TABLE {self._address} SET LOCATION {sql_string(self._new_folder())}")
-            self.spark.sql(f"DROP TABLE {self._address}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self._address}")
+            folder, count = self._write_files(rows, definition.file_format)
+            self._define(self._incoming, definition, folder)
+        self._drop(self._address, self._base, self._deltas)
+        self._hand_over_name()
+        return count
 
     def _home(self) -> str:
         return f"{self.spark.catalog.getDatabase(quoted(self._database)).locationUri}/{self._table.lower()}"
@@ -229,17 +344,19 @@ class WarehouseTable(Table):
     def _new_folder(self) -> str:
         return f"{self._home()}/{unique_name('data')}"
 
-    def _write_files(self, rows: DataFrame, file_format: str, partition_by: str | None = None) -> str:
+    def _write_files(self, rows: DataFrame, file_format: str, partition_by: str | None = None) -> tuple[str, int]:
+        """Write ``rows`` to a new folder, and return that and their number."""
         folder = self._new_folder()
+        rows, seen = tap(rows)
         rows.write.save(folder, file_format, partitionBy=partition_by)
-        return folder
+        return folder, seen.get["rows"]
 
-    def _write_partitions(self, rows: DataFrame, definition: _Definition) -> dict[str, str]:
-        """Write ``rows`` to a new folder and return the subfolder of each partition value."""
+    def _write_partitions(self, rows: DataFrame, definition: _Definition) -> tuple[dict[str, str], int]:
+        """Like :meth:`_write_files`, with the subfolder of each partition value."""
         name = definition.partitioning.name
-        folder = self._write_files(rows, definition.file_format, name)
+        folder, count = self._write_files(rows, definition.file_format, name)
         entries = [entry for entry in jvm.list_folder(self.spark, folder) if entry.startswith(f"{name}=")]
-        return {entry.removeprefix(f"{name}="): f"{folder}/{entry}" for entry in entries}
+        return {entry.removeprefix(f"{name}="): f"{folder}/{entry}" for entry in entries}, count
 
     def _read_partitions(self, partitioning: Partitioning, values: Collection[str | None]) -> DataFrame:
         wanted = is_one_of(column(partitioning.name), values)
@@ -249,8 +366,8 @@ class WarehouseTable(Table):
         holding = self.spark.table(self._address).join(keys, key, "left_semi")
         return {value for (value,) in holding.select(column(partitioning.name).cast("string")).distinct().collect()}
 
-    def _partition_values(self, spec: str = "") -> set[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._address} {spec}").collect()
+    def _partition_values(self, address: str, spec: str = "") -> set[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {address} {spec}").collect()
         return {partition.partition("=")[2] for (partition,) in listed}
 
     def _add_partitions(self, address: str, partitioning: Partitioning, folders: Mapping[str, str]) -> None:
@@ -261,8 +378,8 @@ class WarehouseTable(Table):
     def _switch_partitions(self, rows: DataFrame, definition: _Definition, values: Collection[object]) -> None:
         partitioning = definition.partitioning
         replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
-        written = self._write_partitions(rows, definition)
-        existing = self._partition_values()
+        written, _ = self._write_partitions(rows, definition)
+        existing = self._partition_values(self._address)
         if strays := written.keys() - replaced:
             raise FerryError(f"Some rows belong to partitions that are not being replaced: {sorted(strays)}")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sqlferry.errors import SchemaMismatchError, TableMissingError, TableNotEmptyError
+from sqlferry.functions.fingerprints import rows_checksum
 from sqlferry.functions.logic import first_label
 from sqlferry.operators.fitting import misfit_checks
 from sqlferry.operators.frames import tap
@@ -38,7 +39,7 @@ class WriteDisposition(StrEnum):
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """How many rows reached the target and how many were set aside."""
+    """How many rows a run added to the target, and how many to the rejects."""
 
     loaded: int
     rejected: int
@@ -50,11 +51,12 @@ def write(
     create_disposition: CreateDisposition | str = CreateDisposition.CREATE_NEVER,
     write_disposition: WriteDisposition | str = WriteDisposition.WRITE_APPEND,
     schema: DeclaredSchema | StructType | None = None,
-) -> None:
+) -> int:
     """Write ``rows`` to ``target``, matching columns by name. A load that fails leaves the target as it was.
 
     ``schema`` defines the table when it is created or truncated. Without one, a new table gets the columns of
     ``rows`` and a truncated table keeps its own. ``WRITE_EMPTY`` takes no lock against other writers.
+    Returns the number of rows written.
     """
     may_create = CreateDisposition(create_disposition) == CreateDisposition.CREATE_IF_NEEDED
     disposition = WriteDisposition(write_disposition)
@@ -65,15 +67,21 @@ def write(
     if not target.exists():
         if not may_create:
             raise TableMissingError(f"{target.name} does not exist, and CREATE_NEVER forbids creating it")
-        target.recreate(rows, definition)
-    elif disposition == WriteDisposition.WRITE_TRUNCATE and definition is not None:
-        target.recreate(rows, definition)
-    elif disposition == WriteDisposition.WRITE_TRUNCATE:
-        target.replace(rows)
-    elif disposition == WriteDisposition.WRITE_EMPTY and not target.is_empty():
+        return target.recreate(rows, definition)
+    if disposition == WriteDisposition.WRITE_TRUNCATE:
+        return target.replace(rows) if definition is None else target.recreate(rows, definition)
+    if disposition == WriteDisposition.WRITE_EMPTY and not target.is_empty():
         raise TableNotEmptyError(f"{target.name} has rows, and WRITE_EMPTY forbids adding to them")
-    else:
-        target.append(rows)
+    return target.append(rows)
+
+
+def append_once(rows: DataFrame, target: Table, load_id: str) -> int:
+    """One of a job's several appends, such that a rerun after a stop does not repeat it. Returns the rows added.
+
+    A missing target is created to track loads. An existing one that does not track them gets a plain append.
+    """
+    target.create_if_missing(rows.schema, track_loads=True)
+    return target.append(rows, load_id if target.tracks_loads() else None)
 
 
 def append_valid_rows(
@@ -82,6 +90,7 @@ def append_valid_rows(
     rejects: Table,
     schema: StructType | None = None,
     reason_names: Mapping[str, str] | None = None,
+    load_id: str | None = None,
 ) -> LoadCounts:
     """Append the rows that fit the target's required columns, types and lengths, and the others to ``rejects``.
 
@@ -90,20 +99,20 @@ def append_valid_rows(
     and triggers are not known beforehand and still fail the load.
 
     With ``schema``, rows have to fit that as well, and a missing target is created so that it holds all that do.
+    Both appends go by :func:`append_once` under ``load_id``, which by default follows from the rows themselves.
     """
     if not target.exists():
         if schema is None:
             raise TableMissingError(f"{target.name} does not exist, so there is nothing to check the rows against")
-        target.create(target.wide_enough_for(schema))
+        target.create(target.wide_enough_for(schema), track_loads=True)
     stored = target.schema()
     checks = misfit_checks(rows.schema, stored)
     if schema not in (None, stored):
         checks = misfit_checks(rows.schema, schema) + checks
     checks = [((reason_names or {}).get(label, label), applies) for label, applies in checks]
-    judged, observation = tap(rows.withColumn(REASON, first_label(checks)), rejected=F.count(REASON))
+    judged, seen = tap(rows.withColumn(REASON, first_label(checks)), checksum=rows_checksum(rows.schema))
     with staged(judged) as judged:
-        # The target comes last, so that a job that fails at any point can be run again without doubling its rows.
-        write(judged.where(F.col(REASON).isNotNull()), rejects, CreateDisposition.CREATE_IF_NEEDED)
-        target.append(judged.where(F.col(REASON).isNull()).drop(REASON))
-    counts = observation.get
-    return LoadCounts(counts["rows"] - counts["rejected"], counts["rejected"])
+        load_id = load_id or seen.get["checksum"]
+        # The target comes last, so that a failed job can be run again even if the target does not track loads.
+        rejected = append_once(judged.where(F.col(REASON).isNotNull()), rejects, load_id)
+        return LoadCounts(append_once(judged.where(F.col(REASON).isNull()).drop(REASON), target, load_id), rejected)

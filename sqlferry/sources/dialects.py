@@ -30,6 +30,9 @@ class Dialect(ABC):
     column_types: ClassVar[Mapping[type[T.DataType], str]]
     varchar = "VARCHAR({})"
     count_function = "COUNT"
+    booleans = ("FALSE", "TRUE")
+    default_clause = "DEFAULT {}"
+    page_clause = "OFFSET {offset} ROWS FETCH NEXT {limit} ROWS ONLY"
 
     max_name_length = 128
     max_varchar_length = 4000
@@ -110,6 +113,19 @@ class Dialect(ABC):
             parts.append(f"PRIMARY KEY ({self.column_list(primary_key)})")
         return f"CREATE TABLE {table} ({', '.join(parts)})"
 
+    def add_column(self, table: str, field: T.StructField, default: bool | str | None = None) -> str:
+        """The statement that adds a column, in which existing rows hold ``default``."""
+        statement = f"ALTER TABLE {table} ADD {self.column_definition(field)}"
+        if default is None:
+            return statement
+        value = self.text_literal(default) if isinstance(default, str) else self.booleans[default]
+        return f"{statement} {self.default_clause.format(value)}"
+
+    def page(self, relation: str, order_by: Sequence[str], offset: int, limit: int) -> str:
+        """The query for ``limit`` rows of a sorted relation, after the first ``offset``."""
+        clause = self.page_clause.format(offset=int(offset), limit=int(limit))
+        return f"SELECT * FROM {relation} ORDER BY {self.column_list(order_by)} {clause}"
+
     def column_list(self, names: Sequence[str]) -> str:
         """Quoted names, separated by commas."""
         return ", ".join(map(self.quote, names))
@@ -179,6 +195,8 @@ class MySQL(Dialect):
         T.TimestampType: "DATETIME(6)",
     }
     varchar = "VARCHAR({}) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin"
+    default_clause = "DEFAULT ({})"
+    page_clause = "LIMIT {limit} OFFSET {offset}"
     max_name_length = 64
     max_decimal_scale = 30
     first_year = 1000
@@ -271,6 +289,8 @@ class SQLServer(Dialect):
     }
     varchar = "NVARCHAR({})"
     count_function = "COUNT_BIG"
+    booleans = ("0", "1")
+    default_clause = "DEFAULT {} WITH VALUES"
     counts_utf16_units = True
 
     def url(self, host: str, port: int | None, database: str) -> str:

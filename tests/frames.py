@@ -47,11 +47,11 @@ def crash_at(table: Table, method: str, call_no: int, after_writing: bool = Fals
     original, calls = getattr(table, method), itertools.count(1)
 
     def faulty(*args, **kwargs):
-        is_due = next(calls) == call_no
-        if after_writing or not is_due:
+        if next(calls) != call_no:
+            return original(*args, **kwargs)
+        if after_writing:
             original(*args, **kwargs)
-        if is_due:
-            raise Crash
+        raise Crash
 
     setattr(table, method, faulty)
     return table

@@ -111,3 +111,17 @@ def test_publishing_statements(dialect, update, rename):
     table = dialect.table_name("x.t")
     assert dialect.update_from("t", "stage", "m", ["a"]) == update
     assert dialect.rename_table(dialect.sibling(table, "new"), table) == rename
+
+
+@pytest.mark.parametrize(
+    ("name", "page", "default"),
+    [
+        ("mysql", "`id` LIMIT 5 OFFSET 20", "`gone` BOOLEAN DEFAULT (FALSE)"),
+        ("postgresql", '"id" OFFSET 20 ROWS FETCH NEXT 5 ROWS ONLY', '"gone" BOOLEAN DEFAULT FALSE'),
+        ("sqlserver", "[id] OFFSET 20 ROWS FETCH NEXT 5 ROWS ONLY", "[gone] BIT DEFAULT 0 WITH VALUES"),
+    ],
+)
+def test_pages_and_filled_columns(name, page, default):
+    dialect = dialect_named(name)
+    assert dialect.page("t", ["id"], 20, 5) == f"SELECT * FROM t ORDER BY {page}"
+    assert dialect.add_column("t", T.StructField("gone", T.BooleanType()), False) == f"ALTER TABLE t ADD {default}"

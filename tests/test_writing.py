@@ -135,6 +135,14 @@ def test_added_columns_are_null_in_old_rows(store):
     assert_same_rows(target.read(), [(*OLD, None)])
 
 
+def test_writes_return_their_number_of_rows(store):
+    target = store.table("t")
+    target.create(StructType.fromDDL(PAIR), track_loads=True)
+    assert [target.append(frame(PAIR, OLD, NEW), "monday") for _ in range(2)] == [2, 0]
+    assert (write(frame(PAIR, NEW), target), target.append(frame(PAIR))) == (1, 0)
+    assert (target.replace(target.read()), target.recreate(target.read().distinct())) == (3, 2)
+
+
 def test_invalid_rows_are_set_aside_with_their_first_reason(store, warehouse):
     target, rejects = store.table("t"), warehouse.table("rejects")
     target.create(StructType.fromDDL("id bigint NOT NULL, small smallint, price decimal(4,2), code varchar(2)"))
@@ -264,11 +272,13 @@ class TestWarehouseTables:
     DAYS = "id int, at timestamp_ntz"
     ROWS = [(1, datetime(2024, 1, 1, 9)), (2, datetime(2024, 1, 2, 9)), (3, datetime(2024, 1, 3, 9)), (4, None)]
 
-    def test_a_merge_rewrites_only_the_partitions_it_touches(self, warehouse):
+    def test_compaction_rewrites_only_the_partitions_that_merges_touched(self, warehouse):
         target = filled(warehouse.table("t", Partitioning.by_day("at")), frame(self.DAYS, *self.ROWS))
         before, moved = set(target.read().inputFiles()), (2, datetime(2024, 1, 3, 10))
         warehouse.table("t").merge(frame(self.DAYS, moved), "id", frame("id int", (4,)))
         assert_same_rows(target.read(), [self.ROWS[0], moved, self.ROWS[2]])
+        target.compact()
+        assert_same_rows(target.read(), [self.ROWS[0], moved, self.ROWS[2]])
         (untouched,) = before & set(target.read().inputFiles())
         assert "2024-01-01" in untouched
 
@@ -278,6 +288,8 @@ class TestWarehouseTables:
         before = set(target.read().inputFiles())
         assert target.read_near(frame(PAIR, NEW, (39, "x")), "id").count() == 20
         target.merge(frame(PAIR, NEW), "id", frame("id bigint", (39,)))
+        assert target.read_near(frame(PAIR, NEW, (39, "x")), "id").count() == 19
+        target.compact()
         assert_same_rows(target.read(), [NEW, *[(number, "old") for number in range(39) if number != 2]])
         kept = {file.split("/")[-2] for file in before & set(target.read().inputFiles())}
         assert kept == {"key_range=1", "key_range=2"}
