@@ -1,6 +1,6 @@
 """Bringing an existing, keyed copy of the ledger up to date.
 
-Each job returns the copy as it is afterwards. Its column ``action`` tells what the last merge that touched a row did.
+Each job returns the copy as it is afterwards. Its column ``action`` tells what the latest run did to each row.
 """
 
 from __future__ import annotations
@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sqlferry.loyalty.tables import LEDGER_CHANGE_TIME
-from sqlferry.operators.changes import ACTION, IS_DELETED
 from sqlferry.plans import incremental
 from sqlferry.sinks.base import Table
 
@@ -16,10 +15,10 @@ from sqlferry.sinks.base import Table
 def upsert_ledger(ledger: DataFrame, copy: Table) -> DataFrame:
     """Add the entries that the copy lacks and replace those that changed later. All others are ``kept``."""
     incremental.upsert_newer(ledger, copy, "entry_id", LEDGER_CHANGE_TIME.value(), record_action=True)
-    return copy.read().fillna({ACTION: "kept"})
+    return copy.read()
 
 
 def mirror_ledger(ledger: DataFrame, copy: Table) -> DataFrame:
     """Make the copy equal to the ledger, whatever the change times say, and mark the entries that are gone."""
     incremental.merge_snapshot(ledger, copy, "entry_id", record_action=True)
-    return copy.read().fillna({IS_DELETED: False, ACTION: incremental.UNCHANGED})
+    return copy.read()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlferry import jvm
-from sqlferry.errors import FerryError
+from sqlferry.errors import FerryError, IncompleteLoadError
 from sqlferry.functions.logic import is_one_of
 from sqlferry.functions.names import Names, as_list, column, columns
 from sqlferry.operators import changes as versions
@@ -18,7 +18,7 @@ from sqlferry.operators.changes import ACTION, DELETED, INSERTED, IS_DELETED, UP
 from sqlferry.operators.frames import tap
 from sqlferry.operators.joins import with_keys_of, without_keys_of
 from sqlferry.operators.reconcile import compare_checksums
-from sqlferry.runtime import materialize, staged, unique_name
+from sqlferry.runtime import materialize, rereadable, staged, unique_name
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.idempotent import new_keys
 from sqlferry.sinks.partitioning import BY_LOAD
@@ -27,7 +27,7 @@ from sqlferry.sinks.warehouse_table import WarehouseTable
 log = logging.getLogger(__name__)
 
 CHANGE_TIME = "change_time"
-UNCHANGED = "unchanged"
+KEPT, UNCHANGED = "kept", "unchanged"
 
 
 @dataclass(frozen=True)
@@ -102,37 +102,57 @@ def upsert_newer(
 ) -> dict[str, int]:
     """Add the rows that the target lacks and replace those of a lower ``version``. Returns the count per action.
 
-    Only these rows are sent to the target. With ``record_action`` they are marked in its column ``action``.
+    Only these rows are sent to the target. With ``record_action``, its column ``action`` tells what this run did to
+    each row: ``inserted``, ``updated`` or ``kept``.
     """
     changes = versions.newer_rows(rows, target.read(), key, version)
-    return _merge_changes(changes, target, key, record_action, [INSERTED, UPDATED])
+    return _merge_changes(changes, target, key, {ACTION: KEPT} if record_action else {}, [INSERTED, UPDATED])
 
 
 def merge_snapshot(snapshot: DataFrame, target: Table, key: Names, record_action: bool = False) -> dict[str, int]:
-    """Make the target equal to a full snapshot, keeping vanished rows with ``is_deleted`` set.
+    """Make the target equal to a full snapshot. Vanished rows stay, and ``is_deleted`` is true for them alone.
 
-    Returns the count per action. Only rows that change are sent, as in :func:`upsert_newer`.
+    Returns the count per action. Only rows that change are sent, as in :func:`upsert_newer`; the action of the others
+    is ``unchanged``.
     """
-    target.add_missing_columns(snapshot.withColumn(IS_DELETED, F.lit(False)).schema)
-    differences = versions.snapshot_differences(snapshot, target.read(), key)
-    return _merge_changes(differences, target, key, record_action, [INSERTED, UPDATED, DELETED, None])
+    stored = target.read()
+    if IS_DELETED not in map(str.lower, stored.columns):
+        stored = stored.withColumn(IS_DELETED, F.lit(False))
+    stored = stored.unionByName(snapshot.limit(0), allowMissingColumns=True)
+    marks = {IS_DELETED: False} | ({ACTION: UNCHANGED} if record_action else {})
+    differences = versions.snapshot_differences(snapshot, stored, key)
+    return _merge_changes(differences, target, key, marks, [INSERTED, UPDATED, DELETED, None])
 
 
 def _merge_changes(
-    changes: DataFrame, target: Table, key: Names, record_action: bool, actions: list[str | None]
+    changes: DataFrame, target: Table, key: Names, marks: dict[str, bool | str], actions: list[str | None]
 ) -> dict[str, int]:
+    """Merge the rows that have an action. ``marks`` are the values of the bookkeeping columns in all other rows."""
     metrics = {action or UNCHANGED: F.count_if(F.col(ACTION).eqNullSafe(action)) for action in actions}
     changes, observation = tap(changes, **metrics)
+    was_marked = not marks.keys().isdisjoint(map(str.lower, target.schema().names))
     with staged(changes.where(F.col(ACTION).isNotNull())) as changes:
         counts = {action: observation.get[action] for action in metrics}
-        changes = changes if record_action else changes.drop(ACTION)
-        target.add_missing_columns(changes.schema)
+        changes = changes if ACTION in marks else changes.drop(ACTION)
+        target.add_missing_columns(changes.schema, marks)
+        if was_marked:
+            _reset_marks(target, key, marks)
         if any(counts[action] for action in actions if action):
             target.merge(changes, key)
     log.info("Merged into %s: %s", target.name, counts)
     return counts
 
 
+def _reset_marks(target: Table, key: Names, marks: dict[str, bool | str]) -> None:
+    """Clear the actions of the run before, and fill ``is_deleted`` where another writer has left it null."""
+    resting = {name: F.lit(mark) if name == ACTION else F.coalesce(name, F.lit(mark)) for name, mark in marks.items()}
+    # As structs, the comparison stays in Spark; some databases cannot compare their unbounded text.
+    outdated = target.read().where(F.struct(*resting) != F.struct(*[resting[name].alias(name) for name in resting]))
+    with staged(outdated.withColumns(resting)) as reset:
+        if not reset.isEmpty():
+            target.merge(reset, key)
+
+
 def apply_change_feed(changes: DataFrame, target: Table, feed: ChangeFeed) -> None:
     """Merge each key's last change into the target. The feed must not be older than changes applied before."""
     stored = {name.lower() for name in target.schema().names}
@@ -145,11 +165,13 @@ def refresh_partitions(rows: DataFrame, target: WarehouseTable) -> DataFrame:
     """Make a partitioned table equal to ``rows``, rewriting only the partitions whose checksums differ.
 
     Returns one row per partition of either side: its value, ``action`` (``added``, ``removed``, ``kept`` or
-    ``rewritten``), ``rows_before`` and ``rows_after``.
+    ``rewritten``), ``rows_before`` and ``rows_after``. The last is counted in the stored table afterwards, and the
+    job fails if it differs from the source's count.
     """
     partitioning = target.partitioning()
     if partitioning in (None, BY_LOAD):
         raise FerryError(f"{target.name} is not partitioned by its own columns")
+    rows = rereadable(rows)
     partition = F.expr(partitioning.expression)
     name = partitioning.name
     action = (
@@ -163,14 +185,19 @@ def refresh_partitions(rows: DataFrame, target: WarehouseTable) -> DataFrame:
             column(name),
             action.alias(ACTION),
             F.col("replica_rows").alias("rows_before"),
-            F.col("source_rows").alias("rows_after"),
+            "source_rows",
         )
     )
     differing = report.where(F.col(ACTION) != "kept").select(column(name).cast("string"))
     stale = [value for (value,) in differing.collect()]
     if stale:
         target.replace_partitions(rows.where(is_one_of(partition, stale)), stale)
-    return report
+    stored = target.read().groupBy(partition.alias("_stored")).count()
+    measured = report.join(stored, column(name).eqNullSafe(F.col("_stored")), "full")
+    measured = materialize(measured.withColumn("rows_after", F.zeroifnull("count")))
+    if wrong := measured.where("rows_after != zeroifnull(source_rows)").count():
+        raise IncompleteLoadError(f"{wrong} partitions of {target.name} differ in size from the source after a refresh")
+    return measured.select(column(name), ACTION, "rows_before", "rows_after")
 
 
 def deduplicate_in_place(table: Table, key: Names, latest_by: Names) -> int:

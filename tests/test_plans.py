@@ -148,8 +148,23 @@ def test_a_snapshot_merge_marks_and_revives_rows(store):
     counts = incremental.merge_snapshot(frame(PAIR, (1, "same"), (2, None), (4, "new")), target, "id")
     assert counts == {"inserted": 1, "updated": 1, "deleted": 1, "unchanged": 1}
     assert_same_rows(target.read().where("is_deleted"), [(3, "gone", True)])
+    assert_same_rows(target.read().where("NOT is_deleted").select("id"), zip([1, 2, 4]))
     incremental.merge_snapshot(frame(PAIR, *original), target, "id")
-    assert_same_rows(target.read().where("is_deleted IS NOT TRUE").drop("is_deleted"), original)
+    assert_same_rows(target.read().where("NOT is_deleted").drop("is_deleted"), original)
+
+
+def test_stored_marks_describe_the_latest_merge(store):
+    target = filled(store.table("t"), frame(f"{PAIR}, is_deleted boolean", (1, "same", None), (2, "gone", None)))
+    for actions in (["unchanged", "deleted", "inserted"], ["unchanged"] * 3):
+        incremental.merge_snapshot(frame(PAIR, (1, "same"), (3, "new")), target, "id", record_action=True)
+        assert_same_rows(target.read().drop("name"), zip([1, 2, 3], [False, True, False], actions))
+
+
+def test_a_refresh_that_does_not_arrive_fails(warehouse, monkeypatch):
+    target = filled(warehouse.table("t", Partitioning.by_day("at")), frame("at timestamp_ntz", (day(1),)))
+    monkeypatch.setattr(target, "replace_partitions", lambda *_: None)
+    with pytest.raises(IncompleteLoadError):
+        incremental.refresh_partitions(frame("at timestamp_ntz", (day(2),)), target)
 
 
 def test_a_refresh_leaves_equal_days_untouched(warehouse):
