@@ -71,6 +71,7 @@ def track_feed_lag(
     The columns are ``hour_start``, ``change_count``, ``delete_count``, ``late_count``, ``min_lag_micros`` and
     ``max_lag_micros``. The narrow table ``seen`` records each change once. The hours that a batch touches are
     computed afresh from it rather than added to, so a repeated batch cannot count twice. Missing tables are created.
+    In the warehouse ``seen`` is stored by day, so a late change opens its own day and none of those since.
     """
     arrivals = changes.select(
         column(feed.sequence),
@@ -80,12 +81,13 @@ def track_feed_lag(
     )
 
     def load_batch(rows: DataFrame, _load_id: str) -> None:
-        insert_new_keys(rows, seen, feed.sequence)
+        insert_new_keys(rows, seen, ["hour_start", feed.sequence])
         # Totals come before the join, because a single hour can hold a large share of all changes.
         hours = _by_hour(seen.read_near(rows, "hour_start"), late_after)
         with staged(with_keys_of(hours, rows, "hour_start")) as touched:
             hourly.merge(touched, "hour_start")
 
+    seen.prefer_days("hour_start")
     hourly.create_if_missing(_by_hour(arrivals, late_after).schema, key="hour_start")
     return start_stream(arrivals, settings, load_batch)
 

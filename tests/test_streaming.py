@@ -1,6 +1,8 @@
 """Streaming jobs, each crashed once and restarted."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -119,3 +121,20 @@ def test_a_very_late_change_counts_once_in_its_own_hour(deliver, settings, store
     hourly = crash_at(store.table("hourly"), "merge", 2)
     crash_and_restart(lambda: track_feed_lag(stream, ChangeFeed("id"), store.table("seen"), hourly, settings))
     assert_same_rows(hourly.read(), [(hour, 2, 1, 1, 600_000_000, 660_000_000), (next_year, 1, 0, 0, -1, -1)])
+
+
+def test_a_very_late_change_opens_no_day_but_its_own(deliver, settings, warehouse, no_broadcast):
+    ddl = "change_id bigint, change_type string, changed_at timestamp_ntz, published_at timestamp_ntz"
+    days = [datetime(2024, month, 1) for month in (1, 6, 12)]
+    seen, hourly = warehouse.table("seen"), warehouse.table("hourly")
+
+    def run(changes):
+        stream = deliver(ddl, [(change_id, "update", day, day) for change_id, day in changes])
+        track_feed_lag(stream, ChangeFeed("id"), seen, hourly, settings).awaitTermination()
+
+    run(enumerate(days))
+    # The day in between is corrupted on purpose, so that opening it would fail the stream.
+    (between,) = (file for file in seen.read().inputFiles() if "day=2024-06-01" in file)
+    Path(urlsplit(between).path).write_text("unreadable")
+    run([(3, days[0]), (4, days[2])])
+    assert_same_rows(hourly.read().select("hour_start", "change_count"), zip(days, [2, 1, 2]))
