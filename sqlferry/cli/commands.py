@@ -29,7 +29,7 @@ from sqlferry.plans import incremental
 from sqlferry.plans.ingest import import_json_lines
 from sqlferry.plans.migration import migrate_table
 from sqlferry.plans.resumable import resumable_copy
-from sqlferry.plans.snapshot import snapshot, snapshot_tables
+from sqlferry.plans.snapshot import snapshot_tables
 from sqlferry.schema import spark_schema
 from sqlferry.sinks.idempotent import insert_new_contents, insert_new_copies, insert_new_keys
 from sqlferry.sinks.json_lines import write_json_lines
@@ -67,11 +67,10 @@ def _command(name: str, *option_sets: OptionSet) -> Callable[[Command], Command]
 def _snapshot(request: Request) -> None:
     """Create or replace a warehouse table from a table or query."""
     options = request.options
-    relation = request.relation
     database, _, table = options.output_table.rpartition(".")
     warehouse = Warehouse(request.spark, database or "default", options.output_location, options.output_format)
     target = warehouse.table(table, options.partition_by_day and Partitioning.by_day(options.partition_by_day))
-    snapshot(request.source, target, table=relation.table, query=relation.query, splitting=request.splitting)
+    print(f"written={target.recreate(request.rows)}")
 
 
 @_command(
@@ -98,7 +97,8 @@ def _snapshot_tables(request: Request) -> None:
 def _copy(request: Request) -> None:
     """Load a table or query into a target. A row that does not fit fails the whole load."""
     options = request.options
-    write(request.rows, request.target, options.create_disposition, options.write_disposition, options.schema)
+    written = write(request.rows, request.target, options.create_disposition, options.write_disposition, options.schema)
+    print(f"written={written}")
 
 
 @_command("copy-valid", rows_options, target_options, option("--rejects-table", required=True))
@@ -187,6 +187,12 @@ def _apply_changes(request: Request) -> None:
     incremental.apply_change_feed(request.rows, request.target, request.feed)
 
 
+@_command("compact", target_options)
+def _compact(request: Request) -> None:
+    """Fold the merges that wait beside a warehouse table into its files, which makes reading it cheaper."""
+    request.target.compact()
+
+
 @_command("refresh", rows_options, target_options, report_option)
 def _refresh(request: Request) -> None:
     """Make a partitioned warehouse table equal to a table or query, rewriting only the partitions that differ."""

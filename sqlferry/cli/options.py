@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sqlferry.operators.changes import ChangeFeed
 from sqlferry.plans.incremental import ChangeTime
+from sqlferry.runtime import cached
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.database_table import Commit
 from sqlferry.sources.base import DEFAULT_SPLITTING, Relation, Source, Splitting, Store
@@ -21,6 +22,8 @@ from sqlferry.sources.dialects import DIALECTS
 from sqlferry.sources.folder import ParquetFolder
 from sqlferry.sources.warehouse import Warehouse
 
+SHOWN_ROWS = 20
+
 OptionSet = Callable[[ArgumentParser], object]
 """A function that adds options to a command's parser."""
 
@@ -40,6 +43,7 @@ def _connection(parser: ArgumentParser, prefix: str, title: str) -> None:
     group.add_argument(f"--{prefix}user")
     group.add_argument(f"--{prefix}password", help="visible to other users of this machine")
     group.add_argument(f"--{prefix}password-env", metavar="NAME", help="environment variable that holds the password")
+    group.add_argument(f"--{prefix}jdbc-option", action="append", default=[], metavar="NAME=VALUE", help="repeatable")
 
 
 def source_options(parser: ArgumentParser) -> None:
@@ -57,8 +61,10 @@ def rows_options(parser: ArgumentParser) -> None:
     relation.add_argument("--sql-url", help="a file or HTTP(S) URL that holds the query")
     parser.add_argument("--sql-url-headers", metavar="JSON", help="headers for fetching --sql-url")
     parser.add_argument("--split-by", metavar="COLUMN", help="default: the primary key, or else the first column")
-    parser.add_argument("--rows-per-split", type=int, default=DEFAULT_SPLITTING.rows_per_split)
+    parser.add_argument("--rows-per-split", type=int, help="default: from a thousand to a million, by size")
     parser.add_argument("--max-splits", type=int, default=DEFAULT_SPLITTING.max_splits)
+    parser.add_argument("--max-source-connections", type=int, default=DEFAULT_SPLITTING.max_connections)
+    parser.add_argument("--as-written", action="store_true", help="do not nest, count or split the query")
 
 
 def store_options(parser: ArgumentParser) -> None:
@@ -129,11 +135,14 @@ class Request:
     @cached_property
     def splitting(self) -> Splitting:
         """The splitting of :func:`rows_options`."""
-        return Splitting(self.options.split_by, self.options.rows_per_split, self.options.max_splits)
+        options = self.options
+        return Splitting(options.split_by, options.rows_per_split, options.max_splits, options.max_source_connections)
 
     @cached_property
     def rows(self) -> DataFrame:
         """The rows of :func:`rows_options`."""
+        if self.options.as_written and self.relation.query:
+            return self.source.read_as_written(self.relation.query)
         return self.source.read(self.relation.table, query=self.relation.query, splitting=self.splitting)
 
     @cached_property
@@ -166,15 +175,19 @@ class Request:
             return getattr(self.options, prefix + name)
 
         password = os.environ[given("password_env")] if given("password_env") else given("password")
-        login = {"database": given("database"), "user": given("user"), "password": password}
+        options = dict(option.split("=", 1) for option in given("jdbc_option"))
+        login = {"database": given("database"), "user": given("user"), "password": password, "options": options}
         if given("url"):
             return Database.from_url(self.spark, given("url"), **login)
         return Database(self.spark, given("dialect"), host=given("host"), port=given("port"), **login)
 
 
 def report(rows: DataFrame, folder: str | None) -> None:
-    """Save all of ``rows`` in a new folder, or without one, print the first of them."""
+    """Save all of ``rows`` in a new folder, or without one, print the first of them in full and say how many follow."""
     if folder:
         rows.write.parquet(folder)
-    else:
-        rows.show(truncate=40)
+        return
+    with cached(rows):
+        total = rows.count()
+        rows.show(SHOWN_ROWS, truncate=False)
+    print(f"{total} rows" + ("; use --save to get them all" if total > SHOWN_ROWS else ""))

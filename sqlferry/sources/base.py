@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sqlferry.errors import SchemaMismatchError
-from sqlferry.functions.names import column, find_field, quoted
+from sqlferry.functions.names import Names, column, find_field, quoted
+from sqlferry.operators.paging import take_slice
 from sqlferry.operators.ranges import MAX_RANGES, KeyRanges, bound_text
 from sqlferry.sinks.base import Table
 from sqlferry.sources.sql_text import Headers, limits_itself, load_sql, strip_semicolons
@@ -58,21 +59,31 @@ class Splitting:
 
     ``column`` may be of any sortable type and have gaps, repeats and nulls; an indexed one is fastest. It defaults
     to a table's primary key, or else the first column. A query with its own row limit is split only if ``column`` is
-    given, because separate splits could see different rows unless the query's order is total. ``max_splits`` also
-    limits the connections.
+    given, because separate splits could see different rows unless the query's order is total.
+
+    A split is what a resumed copy does again. It has about ``rows_per_split`` rows. By default that is as many as give
+    each connection one split, but from a thousand to a million. However many splits there are, at most
+    ``max_connections`` of them are read at once.
     """
 
     column: str | None = None
-    rows_per_split: int = 1000
-    max_splits: int = 64
+    rows_per_split: int | None = None
+    max_splits: int = MAX_RANGES
+    max_connections: int = 64
 
     def __post_init__(self) -> None:
-        if self.rows_per_split < 1 or not 1 <= self.max_splits <= MAX_RANGES:
-            raise ValueError(f"rows_per_split must be positive and max_splits between 1 and {MAX_RANGES}")
+        if self.max_connections < 1 or (self.rows_per_split is not None and self.rows_per_split < 1):
+            raise ValueError("rows_per_split and max_connections must be positive")
+        if not 1 <= self.max_splits <= MAX_RANGES:
+            raise ValueError(f"max_splits must lie between 1 and {MAX_RANGES}")
 
     def splits_for(self, row_count: int) -> int:
         """How many splits a result of this size gets."""
-        return min(-(-row_count // self.rows_per_split), self.max_splits)
+        size = self.rows_per_split or min(max(-(-row_count // self.max_connections), 1000), 1_000_000)
+        wanted = -(-row_count // size)
+        if wanted > self.max_splits:
+            log.warning("%d rows get %d splits, so each has more than %d rows", row_count, self.max_splits, size)
+        return min(wanted, self.max_splits)
 
 
 DEFAULT_SPLITTING = Splitting()
@@ -102,14 +113,25 @@ class Source(ABC):
 
     def read_splits(self, relation: Relation, splitting: Splitting = DEFAULT_SPLITTING) -> DataFrame:
         """Like :meth:`read`, with the column ``split_no``: the key range that each row was read in."""
-        return self.scan_ranges(relation, self.plan_splits(relation, splitting))
+        return self._throttled(self.scan_ranges(relation, self.plan_splits(relation, splitting)), splitting)
+
+    def read_as_written(self, statement: str) -> DataFrame:
+        """The result of a statement that the source would refuse inside a subquery. It is not counted or split."""
+        return self.scan(Relation.of(query=statement))
+
+    def read_slice(self, relation: Relation, offset: int, limit: int, order_by: Names | None = None) -> DataFrame:
+        """The ``limit`` rows after the first ``offset``, by the unique key ``order_by`` or else the first column."""
+        return take_slice(self.scan(relation), offset, limit, order_by)
 
     def plan_splits(self, relation: Relation, splitting: Splitting = DEFAULT_SPLITTING) -> KeyRanges:
         """Size the relation and cut it into key ranges. If sizing fails, warn and use a single range."""
         schema = self.scan(relation).schema
         key = find_field(schema, splitting.column or self._default_split_column(relation, schema))
         whole = KeyRanges(StructType().add(key.name, key.dataType))
-        if splitting.max_splits == 1 or (splitting.column is None and limits_itself(relation.query or "")):
+        if splitting.max_splits == 1:
+            return whole
+        if splitting.column is None and limits_itself(relation.query or ""):
+            log.warning("The query limits its own rows, so it is read as one split unless a split column is named")
             return whole
         try:
             return KeyRanges(whole.key, self._find_bounds(relation, key, splitting))
@@ -121,6 +143,10 @@ class Source(ABC):
     def _default_split_column(self, relation: Relation, schema: StructType) -> str:
         return schema.names[0]
 
+    def _throttled(self, splits: DataFrame, splitting: Splitting) -> DataFrame:
+        """A scan that keeps to the limit on connections. Files need none."""
+        return splits
+
     @abstractmethod
     def scan(self, relation: Relation) -> DataFrame:
         """The relation's rows, without any sizing."""

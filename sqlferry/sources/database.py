@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sqlferry import jvm
-from sqlferry.functions.names import find_field
+from sqlferry.functions.names import Names, as_list, find_field
 from sqlferry.operators.ranges import KeyRanges, bound_text
+from sqlferry.runtime import materialize
 from sqlferry.sinks.database_table import Commit, DatabaseTable
 from sqlferry.sources.base import SPLIT_NO, Relation, Splitting, Store
 from sqlferry.sources.dialects import Dialect, dialect_named
@@ -93,6 +94,28 @@ class Database(Store):
         """The result of a small query, read by one task."""
         return self.scan(Relation(query=query))
 
+    def read_as_written(self, statement: str) -> DataFrame:
+        """Spark always adds a ``SELECT`` of its own. Here that follows the statement as a comment.
+
+        Spark opens the statement once for its columns and once for its rows. They go straight to the shared folder,
+        because the database would ignore any filter or choice of columns in that comment.
+        """
+        options = {**self.jdbc_options(), "prepareQuery": f"{Relation.of(query=statement).query}\n--"}
+        return materialize(self.spark.read.jdbc(self.url, "as_written", properties=options))
+
+    def read_slice(self, relation: Relation, offset: int, limit: int, order_by: Names | None = None) -> DataFrame:
+        """The database sorts and skips, in its own collation, and sends only the slice."""
+        if offset < 0 or limit < 0:
+            raise ValueError("offset and limit cannot be negative")
+        rows = self.scan(relation)
+        names = [find_field(rows.schema, name).name for name in as_list(order_by or rows.columns[0])]
+        page = self.dialect.page(self._from_clause(relation), names, offset, limit)
+        return self.select(page) if limit else rows.limit(0)
+
+    def _throttled(self, splits: DataFrame, splitting: Splitting) -> DataFrame:
+        """Each task reads its splits one after the other."""
+        return splits.coalesce(splitting.max_connections)
+
     def _from_clause(self, relation: Relation) -> str:
         if relation.table:
             return self.dialect.table_name(relation.table, self.database)
@@ -110,7 +133,7 @@ class Database(Store):
         if ranges.count == 1:
             # One task has to fetch the rows, but whatever follows need not run in that task.
             return self.scan(relation).hint("rebalance")
-        return self._scan_where(relation, list(self.range_predicates(ranges)))
+        return self._throttled(self._scan_where(relation, list(self.range_predicates(ranges))), splitting)
 
     def scan_ranges(self, relation: Relation, ranges: KeyRanges) -> DataFrame:
         rows = self._scan_where(relation, list(self.range_predicates(ranges)))

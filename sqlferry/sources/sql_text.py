@@ -1,4 +1,4 @@
-"""Getting the text of a caller's query. The text is wrapped as a subquery and never rewritten."""
+"""Getting the text of a caller's query. The text may be wrapped as a subquery, but is never rewritten."""
 
 from __future__ import annotations
 
@@ -17,23 +17,40 @@ FETCH_TIMEOUT_SECONDS = 60
 Headers = str | Mapping[str, str] | None
 
 _LEADING_SEMICOLONS = re.compile(r"\A[\s;]+")
-_TRAILING_SEMICOLONS = re.compile(r"""; (?: [\s;] | --[^\n'"]*+(?:\n|\Z) | /\*[^*'"]*+\*/ )*+ \Z""", re.VERBOSE)
-_QUOTED_OR_COMMENT = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*.*?\*/""", re.DOTALL)
-_ROW_LIMIT = re.compile(r"\b(?:limit|offset|top|tablesample|fetch\s+(?:first|next))\b", re.IGNORECASE)
+_QUOTED_OR_COMMENT = re.compile(r"""('[^']*'|"[^"]*"|`[^`]*`|\[[\w ]*\])|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+_INNERMOST_PARENTHESES = re.compile(r"\(([^()]*)\)")
+_ROW_LIMIT = re.compile(
+    r"""(?<![\w.]) (?: (?:limit|offset) \s* (?<!\w) [\d?:@$] | (?:select|distinct|all) \s+ top \s+ [\d@]
+                     | fetch \s+ (?:first|next) \b | tablesample \b )""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# What precedes a subquery that gives one value: an operator, or a select list that has not reached its FROM.
+_BEFORE_SCALAR = re.compile(r"(?:[-+/=<>]\s*|\bselect\b(?:(?!\bfrom\b).)*)\Z", re.IGNORECASE | re.DOTALL)
+
+
+def _masked(sql: str) -> str:
+    """A text of the same length in which quoted parts are underscores and comments are spaces."""
+    return _QUOTED_OR_COMMENT.sub(lambda match: ("_" if match[1] else " ") * len(match[0]), sql)
 
 
 def strip_semicolons(sql: str) -> str:
     """The statement without the semicolons and white space around it."""
-    return _TRAILING_SEMICOLONS.sub("", _LEADING_SEMICOLONS.sub("", sql)).strip()
+    sql = _LEADING_SEMICOLONS.sub("", sql)
+    trailing = re.search(r";[\s;]*\Z", _masked(sql))
+    return (sql[: trailing.start()] if trailing else sql).strip()
 
 
 def limits_itself(sql: str) -> bool:
-    """Whether a query may limit its own rows, and so may pick other rows each time it runs.
+    """Whether a query has a clause that limits its rows, and so may pick other rows each time it runs.
 
-    Literals, quoted names and comments do not count. A false alarm only costs parallelism.
+    Names, literals and comments do not count, nor does the limit of a subquery that gives a single value.
     """
     # Dialects disagree on where a literal with \' ends, so such a query is searched whole.
-    searched = sql if "\\'" in sql else _QUOTED_OR_COMMENT.sub(" ", sql)
+    searched = sql if "\\'" in sql else _masked(sql)
+    while group := _INNERMOST_PARENTHESES.search(searched):
+        before = searched[: group.start()]
+        kept = "limit 0" if _ROW_LIMIT.search(group[1]) and not _BEFORE_SCALAR.search(before) else "0"
+        searched = f"{before} {kept} {searched[group.end() :]}"
     return bool(_ROW_LIMIT.search(searched))
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from sqlferry.cli import main
 from sqlferry.cli.commands import COMMANDS
+from sqlferry.cli.options import report
 from sqlferry.loyalty.__main__ import main as run_loyalty_job
 from tests.comparing import assert_same_rows
 from tests.frames import filled, frame
@@ -38,6 +39,19 @@ def test_snapshot(source, warehouse):
     assert_same_rows(warehouse.read("people"), ROWS)
 
 
+def test_a_statement_is_sent_as_written(source, warehouse, capsys):
+    query = ["--query", 'SELECT * FROM people ORDER BY "id" FOR READ ONLY WITH UR;', "--as-written"]
+    main(["snapshot", *source, "--jdbc-option", "fetchsize=2", *query, "--output-table", f"{warehouse.database}.t"])
+    assert capsys.readouterr().out == "written=3\n"
+    assert_same_rows(warehouse.read("t"), ROWS)
+
+
+def test_a_report_cuts_no_value_and_tells_its_size(spark, capsys):
+    report(spark.range(30).selectExpr("repeat('x', 100)"), None)
+    printed = capsys.readouterr().out
+    assert "x" * 100 in printed and "30 rows; use --save" in printed
+
+
 def test_copy(source, database):
     target = ["--target-url", database.url, "--target-table", "copied", "--create-disposition", "CREATE_IF_NEEDED"]
     main(["copy", *source, "--table", "people", *target])
@@ -106,7 +120,7 @@ def test_a_damaged_copy_is_reconciled_deduplicated_and_mirrored(spark, source, t
     assert_same_rows(found, enumerate(["repeated", "changed", "missing", "extra"], start=1))
     main(["deduplicate", *target, "--key", "id", "--latest-by", "name"])
     main(["mirror", *source, "--table", "people", *target, "--key", "id"])
-    assert_same_rows(warehouse.read("t").where("is_deleted IS NOT TRUE").drop("is_deleted"), ROWS)
+    assert_same_rows(warehouse.read("t").where("NOT is_deleted").drop("is_deleted"), ROWS)
 
 
 def test_a_snapshot_by_day_is_refreshed(spark, source, target, database, warehouse, tmp_path):
@@ -125,6 +139,7 @@ def test_apply_changes(source, target, database, warehouse):
     filled(warehouse.table("t"), frame(PAIR, *ROWS))
     feed = ["--key", "id", "--sequence", "lsn", "--operation", "op", "--delete-operation", "D"]
     main(["apply-changes", *source, "--table", "log", *target, *feed])
+    main(["compact", *target])
     assert_same_rows(warehouse.read("t"), ROWS[1:])
 
 

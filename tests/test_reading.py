@@ -107,15 +107,35 @@ def test_queries_run_in_the_source(keyed, tmp_path):
     assert_same_rows(keyed.read(sql_url=str(tmp_path / "query.sql"), splitting=ONE_SPLIT), [(7, 18)])
 
 
-def test_a_query_with_its_own_limit_is_split_only_on_request(database, spark):
+def test_a_query_with_its_own_limit_is_split_only_on_request(database, spark, caplog):
     filled(database.table("numbers"), spark.range(100).toDF("N"))
     relation = Relation.of(query="SELECT N FROM numbers ORDER BY N DESC\nFETCH FIRST 25 ROWS ONLY;")
     assert database.plan_splits(relation, Splitting(rows_per_split=10)).count == 1
+    assert "one split" in caplog.text
     assert database.plan_splits(relation, Splitting("N", rows_per_split=10)).count == 3
     for name in (None, "N"):
         assert_same_rows(database.read(query=relation.query, splitting=Splitting(name, 10)), zip(range(75, 100)))
 
 
+def test_the_size_of_splits_does_not_depend_on_the_connections(database, spark):
+    filled(database.table("numbers"), spark.range(140))
+    rows = database.read_splits(Relation("numbers"), Splitting(rows_per_split=2, max_connections=3))
+    assert_same_rows(rows, [(number, number // 2) for number in range(140)])
+    assert len(bag(rows.select(F.spark_partition_id()))) == 3
+    assert [Splitting().splits_for(10**power) for power in (3, 4, 6, 9)] == [1, 10, 64, 1000]
+
+
+def test_the_source_cuts_a_slice_itself(store, spark):
+    filled(store.table("numbers"), spark.range(30).repartition(3))
+    for offset, limit in [(10, 5), (28, 5), (3, 0)]:
+        assert_same_rows(store.read_slice(Relation("numbers"), offset, limit), zip(range(30)[offset : offset + limit]))
+
+
+def test_filters_and_columns_apply_to_a_statement_read_as_written(keyed):
+    rows = keyed.read_as_written("SELECT NAME, ID FROM things ORDER BY ID; -- it's sorted")
+    assert_same_rows(rows.where("ID = 7").select("ID"), [(7,)] * 18)
+
+
 def test_filters_and_columns_reach_the_source(keyed):
     plan = physical_plan(keyed.read(query="SELECT * FROM things").where("ID > 5").select("NAME"))
     assert "GreaterThan(ID,5)" in plan
@@ -153,7 +173,12 @@ def test_a_relation_needs_exactly_one_form(given_as):
 
 @pytest.mark.parametrize(
     ("text", "stripped"),
-    [("; SELECT 1 ;;\n", "SELECT 1"), ("SELECT '; -- x'", "SELECT '; -- x'"), ("SELECT ';'; /* end */", "SELECT ';'")],
+    [
+        ("; SELECT 1 ;;\n", "SELECT 1"),
+        ("SELECT '; -- x'", "SELECT '; -- x'"),
+        ("SELECT ';'; /* end */", "SELECT ';'"),
+        ("SELECT 1; -- it's done", "SELECT 1"),
+    ],
 )
 def test_only_outer_semicolons_are_stripped(text, stripped):
     assert strip_semicolons(text) == stripped
@@ -165,6 +190,12 @@ def test_only_outer_semicolons_are_stripped(text, stripped):
         ("SELECT * FROM t\nLIMIT 5", True),
         ("SELECT TOP 5 * FROM t", True),
         ("SELECT 'it\\'s' FROM t LIMIT 5 -- it's", True),
+        ("SELECT TOP(5) * FROM t", True),
+        ("SELECT a FROM (SELECT a FROM t LIMIT 5) s, u", True),
+        ("WITH s AS (SELECT a FROM t OFFSET 5 ROWS) SELECT count(*) FROM s", True),
+        ("SELECT a FROM t WHERE a IN (SELECT a FROM u LIMIT 5)", True),
+        ("SELECT m.offset, [top], top, limit1 FROM m WHERE offset > 5", False),
+        ("SELECT a, (SELECT b FROM u ORDER BY b LIMIT 1) FROM t WHERE a = (SELECT TOP 1 max(c) FROM v)", False),
         ("SELECT CREDIT_LIMIT FROM t", False),
         ("SELECT \"limit\" FROM t WHERE note = ' limit ' -- limit", False),
     ],
