@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sqlferry.loyalty.tables import ACCOUNTS, LEDGER, REPLICA, query_file
-from sqlferry.operators.paging import take_slice, with_pages
+from sqlferry.operators.ordering import RunningSum, over_groups
+from sqlferry.operators.paging import with_pages
 from sqlferry.sources import inventory
 from sqlferry.sources.base import Relation, Splitting
 from sqlferry.sources.inventory import open_source
@@ -30,8 +32,13 @@ def read_query_grouped(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_query_running_balance(spark: SparkSession, location: str) -> DataFrame:
-    """Each entry with its user's balance after it, from a query whose rows depend on their neighbours."""
-    return open_source(spark, location).read(query=query_file("running_balances").read_text())
+    """Each entry of a query with its position in its user's history and the balance after it.
+
+    The rows are shuffled once, into ranges of user and time, so even the busiest user is shared between many tasks.
+    """
+    entries = open_source(spark, location).read(query=query_file("user_entries").read_text())
+    totals = {"entry_no": RunningSum(F.lit(1)), "balance": RunningSum(F.col("points"))}
+    return over_groups(entries, "user_id", ["created_at", "entry_id"], totals)
 
 
 def read_key_ranges(spark: SparkSession, location: str) -> DataFrame:
@@ -57,7 +64,7 @@ def read_slice(spark: SparkSession, location: str) -> DataFrame:
     """The page of 1000 entries that starts halfway through the ledger."""
     source = open_source(spark, location)
     halfway = source.count(Relation(LEDGER)).first().row_count // 2
-    return take_slice(source.read(LEDGER), offset=halfway, limit=PAGE_SIZE)
+    return source.read_slice(Relation(LEDGER), offset=halfway, limit=PAGE_SIZE)
 
 
 def read_limited_query(spark: SparkSession, location: str) -> DataFrame:

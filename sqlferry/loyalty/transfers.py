@@ -6,8 +6,9 @@ import logging
 import unicodedata
 from collections.abc import Callable, Mapping, Sequence
 from importlib import resources
-from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from sqlferry.functions.names import hashed_name
 from sqlferry.loyalty.tables import ACCOUNTS, LEDGER, MERCHANTS, query_file
 from sqlferry.operators.frames import labelled_union, literal_frame, tap
 from sqlferry.operators.joins import enrich
-from sqlferry.operators.steps import map_rows, pseudonymize
+from sqlferry.operators.steps import map_batches, pseudonymize
 from sqlferry.plans import migration, nested
 from sqlferry.plans.fan_out import copy_to_targets, route_rows
 from sqlferry.plans.snapshot import snapshot, snapshot_tables
@@ -55,6 +56,14 @@ def snapshot_sql_file_to_warehouse(spark: SparkSession, location: str, store: St
     return target.read()
 
 
+def publish_statement_as_written(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
+    """Publish each joining month's activity by month, from a statement whose WITH and ORDER BY forbid nesting it."""
+    target = (store or Warehouse.scratch(spark)).table("cohort_activity")
+    written = target.recreate(open_source(spark, location).read_as_written(query_file("cohort_activity").read_text()))
+    log.info("Published %d rows", written)
+    return target.read()
+
+
 def snapshot_many_tables(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
     """Snapshot the seven tables of the sales database and return the manifest."""
     store = store or Warehouse.scratch(spark)
@@ -84,12 +93,18 @@ def normalize_receipts_in_transit(spark: SparkSession, location: str, store: Sto
     normalisation, for which Spark has no function.
     """
 
-    def with_key(row: dict[str, Any], form: str) -> dict[str, Any]:
-        receipt = row["receipt_no"]
-        return row | {"receipt_key": receipt and unicodedata.normalize(form, receipt).strip().upper()}
+    def with_key(batch: pa.RecordBatch, form: str) -> pa.RecordBatch:
+        receipts = batch["receipt_no"]
+        # ASCII is normal already. Arrow's own normalisation would leave accents apart from their letters.
+        is_other = pc.invert(pc.string_is_ascii(receipts)).fill_null(False)
+        others = receipts.filter(is_other).dictionary_encode()
+        normal = pa.array([unicodedata.normalize(form, text) for text in others.dictionary.to_pylist()], receipts.type)
+        keys = pc.replace_with_mask(receipts, is_other, normal.take(others.indices))
+        return batch.append_column("receipt_key", pc.utf8_trim_whitespace(keys))
 
     receipts = open_source(spark, location).read(LEDGER).select("entry_id", "receipt_no")
-    keyed = map_rows(receipts, with_key, "NFKC", schema="entry_id bigint, receipt_no string, receipt_key string")
+    keyed = map_batches(receipts, with_key, "NFKC", schema="entry_id bigint, receipt_no string, receipt_key string")
+    keyed = keyed.withColumn("receipt_key", F.upper("receipt_key"))
     passing, observation = tap(keyed, respelled=F.count_if(F.col("receipt_key") != F.col("receipt_no")))
     target = (store or Warehouse.scratch(spark)).table("receipt_keys")
     target.recreate(passing)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import TYPE_CHECKING, Any
+from collections.abc import Callable
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,9 +13,6 @@ from pyspark.sql.types import StructType
 
 from sqlferry.functions.names import column
 
-if TYPE_CHECKING:
-    import pyarrow
-
 
 def pseudonymize(rows: DataFrame, name: str, output: str | None = None) -> DataFrame:
     """Replace a column, in place, by the hexadecimal SHA-256 of its text. ``user_id`` becomes ``user_ref``.
@@ -25,20 +23,28 @@ def pseudonymize(rows: DataFrame, name: str, output: str | None = None) -> DataF
     return rows.withColumn(name, hashed).withColumnRenamed(name, output or f"{name.removesuffix('_id')}_ref")
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[..., pa.RecordBatch], *args: Any, schema: StructType | str | None = None
+) -> DataFrame:
+    """Call ``function(batch, *args)`` on Arrow batches of rows, for logic that column expressions cannot state.
+
+    The function returns a batch of any length that has ``schema``, by default the input's.
+    """
+    return rows.mapInArrow(lambda batches: (function(batch, *args) for batch in batches), _output(rows, schema))
+
+
 def map_rows(
     rows: DataFrame, function: Callable[..., dict[str, Any] | None], *args: Any, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Call ``function(row, *args)`` on every row as a dictionary, for logic that column expressions cannot state.
+    """Like :func:`map_batches`, but far slower, for a function of one row as a dictionary. ``None`` drops the row."""
+    arrow_schema = to_arrow_schema(_output(rows, schema))
 
-    The function returns the new row, which has ``schema`` (default: the input's), or ``None`` to drop the row.
-    Rows travel to Python in Arrow batches.
-    """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or rows.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
+        results = (function(row, *args) for row in batch.to_pylist())
+        return batch.from_pylist([result for result in results if result is not None], arrow_schema)
+
+    return map_batches(rows, apply, schema=schema)
 
-    def apply(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            results = (function(row, *args) for row in batch.to_pylist())
-            yield batch.from_pylist([result for result in results if result is not None], arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+def _output(rows: DataFrame, schema: StructType | str | None) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema or rows.schema.toNullable()

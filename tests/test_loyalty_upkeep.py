@@ -3,11 +3,11 @@
 import pytest
 
 from sqlferry import ParquetFolder
-from sqlferry.loyalty import streams, upkeep
-from sqlferry.loyalty.tables import CHANGES, LEDGER, MESSAGES
+from sqlferry.loyalty import loads, reads, streams, transfers, upkeep
+from sqlferry.loyalty.tables import ACCOUNTS, CHANGES, LEDGER, MESSAGES
 from sqlferry.streaming.runner import StreamSettings
-from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.frames import filled
+from tests.comparing import assert_matches_sql, assert_same_rows, largest_partition_share
+from tests.frames import filled, frame
 
 LAST_CHANGES = "SELECT * FROM ledger_changes QUALIFY change_id = max(change_id) OVER (PARTITION BY entry_id)"
 
@@ -36,6 +36,35 @@ def test_a_merge_labels_every_entry(source, warehouse, job, untouched):
     assert_matches_sql(merged.drop("is_deleted"), source.path, expected)
 
 
+def test_the_live_rows_of_a_mirror_equal_the_ledger(source, warehouse):
+    ledger = source.read(LEDGER)
+    copy = filled(warehouse.table("copy"), ledger.where("settled"))
+    for snapshot in (ledger.where("points > 0"), ledger):
+        upkeep.mirror_ledger(snapshot, copy)
+        live = warehouse.read(query="SELECT * FROM copy WHERE NOT is_deleted")
+        assert_same_rows(live.select(ledger.columns), snapshot)
+
+
+def test_balances_replace_those_of_the_run_before(spark, source, warehouse):
+    for _ in range(2):
+        assert loads.write_back_balances(spark, source.path, warehouse).count() == source.read(ACCOUNTS).count()
+
+
+def test_the_running_balance_of_a_busy_user_is_shared_between_tasks(spark, tmp_path, fixed_partitions):
+    columns = "id AS entry_id", "if(id % 3 = 0, 0, id) AS user_id", "timestamp(NULL) AS created_at", "2 AS points"
+    spark.range(9000).selectExpr(*columns).write.parquet(str(tmp_path / f"{LEDGER}.parquet"))
+    balances = reads.read_query_running_balance(spark, str(tmp_path)).where("user_id = 0")
+    assert_same_rows(balances.select("entry_no", "balance"), [(number, 2 * number) for number in range(1, 3001)])
+    assert largest_partition_share(balances) < 0.5
+
+
+def test_receipt_keys_follow_unicode(spark, tmp_path):
+    keys = {"straße": "STRASSE", "\u3000ｒﬁ\x1c": "RFI", "e\u0301": "É", "ǰ": "J\u030c", " r1 ": "R1", None: None}
+    receipts = frame("entry_id bigint, receipt_no string", *enumerate(keys)).coalesce(1)
+    receipts.write.parquet(str(tmp_path / f"{LEDGER}.parquet"))
+    assert_same_rows(transfers.normalize_receipts_in_transit(spark, str(tmp_path)).drop("entry_id"), keys.items())
+
+
 def test_every_message_is_loaded_or_set_aside(run, source, warehouse):
     target, dead_letters = warehouse.table("messages"), warehouse.table("dead_letters")
     run(streams.load_messages, MESSAGES, target, dead_letters)
