@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import string
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -100,16 +101,27 @@ class Encoder:
         words = Texts(visible.tobytes(), np.append(np.flatnonzero(begins[is_visible]), len(visible)))
         words = words.to_arrow().dictionary_encode()
 
-        spellings = [word.lower() if word.isalpha() else word for word in words.dictionary.to_pylist()]
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        unknown = list(set(spellings).difference(self._cache))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        encoded = Texts.of(pa.array(list(map(self._cache.get, spellings)), pa.large_binary()).take(words.indices))
+        spellings = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = self._look_up([word.lower() if word.isalpha() else word for word in spellings])
+        encoded = Texts.of(pa.array(ids, pa.large_binary()).take(words.indices))
         offsets = encoded.offsets[np.searchsorted(np.flatnonzero(begins), texts.offsets)]
         return np.frombuffer(encoded.data, TOKEN), offsets // TOKEN.itemsize
 
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word. A new one of only a to z needs neither normalising nor splitting, just the model."""
+        if len(self._cache) > _CACHED_WORDS:
+            self._cache.clear()
+        known, model, others = list(map(self._cache.get, words)), self._tokenizer.model, []
+        for word in {word for word, ids in zip(words, known) if ids is None}:
+            if word.isalpha():
+                ids = [token.id for token in model.tokenize(word.decode())]
+                self._cache[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            self._learn(others[first : first + _WORDS_PER_CALL])
+        return [self._cache[word] if ids is None else ids for word, ids in zip(words, known)]
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode words in one call, with a divider between them; or one by one, if the divider is not unmistakable."""
         ids = self._ids_of(_DIVIDER.encode().join(words).decode(errors="replace"))
