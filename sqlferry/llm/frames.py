@@ -22,7 +22,12 @@ KEY = ["doc_rank", "text_hash"]
 KEY_DDL = "doc_rank bigint, text_hash bigint"
 
 _SIEVE_WORDS = 1 << 18
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# In force while an intermediate table is written: shuffle files go once it is complete, and Arrow buffers stay small.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def text_column(name: str = "text") -> Column:
@@ -120,18 +125,17 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+def _lean(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in _LEAN_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def keep(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder for a lazy result to read, and free the shuffle files behind them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _lean(rows.sparkSession):
         return materialize(rows)
 
 
@@ -145,7 +149,7 @@ def scratch_tables() -> Iterator[Save]:
     with ExitStack() as tables:
 
         def save(rows: DataFrame) -> DataFrame:
-            with _freeing_shuffles(rows.sparkSession):
+            with _lean(rows.sparkSession):
                 return tables.enter_context(staged(rows))
 
         yield save
