@@ -20,6 +20,7 @@ Save = Callable[[DataFrame], DataFrame]
 
 KEY = ["doc_rank", "text_hash"]
 KEY_DDL = "doc_rank bigint, text_hash bigint"
+LAST_RANK = 2**63 - 1
 
 _SIEVE_WORDS = 1 << 18
 
@@ -37,7 +38,7 @@ def text_column(name: str = "text") -> Column:
 
 def document_key() -> list[Column]:
     """The columns :data:`KEY`, which tell documents apart even where ids repeat or are null."""
-    rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
+    rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_RANK))
     return [rank.alias("doc_rank"), F.xxhash64(text_column()).alias("text_hash")]
 
 

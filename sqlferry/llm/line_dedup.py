@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sqlferry.llm.frames import (
     KEY,
     KEY_DDL,
+    LAST_RANK,
     Batches,
     annotate,
     keep,
@@ -32,6 +33,7 @@ LINES = rb"\n"
 PARAGRAPHS = rb"\n(?:[ \t\r]*\n)+"
 
 _DIGEST = ["digest_high", "digest_low"]
+_UNITS = f"rank bigint, {KEY_DDL}, start bigint, stop bigint, digest_high bigint, digest_low bigint"
 
 
 def remove_repeated_lines(
@@ -45,35 +47,41 @@ def remove_repeated_lines(
 
     A unit is what lies between two matches of ``separator``, if it has at least ``min_words`` words. Units are equal
     if their words are, ignoring case, Unicode composition, spacing and ASCII punctuation. The occurrence that stays is
-    the first by ``rank``, then by ``doc_id``, then by its place in the text.
+    the first by the integer ``rank``, then by ``doc_id``, then by its place in the text.
 
     A passage pasted into the middle of a line changes that line's digest. So phrases of half of ``passage_words``
     (and one more word) are units too, at places chosen by their content such that every passage of ``passage_words``
     holds one. A later copy of a passage goes except for a few words at its ends. ``None`` turns this off.
 
     Adds, or replaces, ``removed_spans``, as offsets in code points into the original text, and ``kept_text``, which is
-    null where the text is. Null ids rank last. Rows equal in id and text are one document and get the same result;
-    other ties go by the text's hash. An empty table stays empty.
+    null where the text is. Null ranks and ids come last. Rows equal in id and text are one document and get the same
+    result; other ties go by the text's hash. An empty table stays empty.
     """
     if min_words < 1 or (passage_words is not None and passage_words < 1):
         raise ValueError("A unit needs at least one word")
-    texts = keyed_texts(docs, (F.lit(0) if rank is None else rank).alias("rank"))
-    columns = f"rank {texts.schema['rank'].dataType.simpleString()}, {KEY_DDL}, start bigint, stop bigint"
+    rank = F.coalesce((F.lit(0) if rank is None else rank).cast("bigint"), F.lit(LAST_RANK))
+    texts = keyed_texts(docs, rank.alias("rank"))
     find_units = partial(_units, separator=re.compile(separator), min_words=min_words, passage_words=passage_words)
     with scratch_tables() as save:
-        units = save(map_batches(texts, f"{columns}, digest_high bigint, digest_low bigint", find_units))
+        found = save(map_batches(texts, _UNITS, find_units))
+        units, settled = found.where("digest_high IS NOT NULL"), found.where("digest_high IS NULL")
         groups = units.groupBy(_DIGEST).agg(
             F.min(F.struct("rank", *KEY, "start", "stop")).alias("first"), F.count("*").alias("occurrences")
         )
         repeats = units.join(save(groups.where("occurrences > 1")), _DIGEST)
         later = repeats.where("doc_rank != first.doc_rank OR text_hash != first.text_hash OR start >= first.stop")
+        later = later.select(settled.columns).union(settled)
         removed = keep(later.groupBy(KEY).agg(F.collect_list(F.struct("start", "stop")).alias("removed_spans")))
     cut = annotate(with_findings(docs, removed), f"removed_spans {SPANS}, kept_text binary", _cut, "removed_spans")
     return cut.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string")))
 
 
 def _units(batches: Batches, separator: re.Pattern, min_words: int, passage_words: int | None) -> Iterator[list]:
-    """Each unit's document, its place there in bytes, and a 128-bit digest of its normalised words."""
+    """Each unit's document, its place there in bytes, and a 128-bit digest of its normalised words.
+
+    What repeats within a block is settled at once and comes without a digest. So however common a line is, it enters
+    the shuffle about once per block.
+    """
     for texts, rows in text_blocks(batches):
         words = texts.words(ALPHANUMERIC)
         spelling = _normalised(texts.spaced(words, ALPHANUMERIC))
@@ -83,9 +91,26 @@ def _units(batches: Batches, separator: re.Pattern, min_words: int, passage_word
         starts, stops, first_words, after_words = units
         spelt = spelling.slices(spelling.offsets[first_words], spelling.offsets[after_words])
         halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spelt)), np.int64).reshape(-1, 2).T
-        owners = texts.owners(starts)
-        places = starts - texts.offsets[owners], stops - texts.offsets[owners]
-        yield [*rows.select(["rank", *KEY]).take(owners).columns, *places, *halves]
+        is_settled = _follows_its_first(_places(texts, rows, starts, stops), halves)
+        yield [*_places(texts, rows, starts[~is_settled], stops[~is_settled]), *halves[:, ~is_settled]]
+        settled = texts.merged(starts[is_settled], stops[is_settled])
+        yield [*_places(texts, rows, settled.starts, settled.stops), *[pa.nulls(len(settled), pa.int64())] * 2]
+
+
+def _places(texts: Texts, rows: pa.RecordBatch, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Five rows: the rank and the key of each stretch's document, and its start and stop in there."""
+    owners = texts.owners(starts)
+    document = [rows[name].to_numpy()[owners] for name in ("rank", *KEY)]
+    return np.stack([*document, starts - texts.offsets[owners], stops - texts.offsets[owners]])
+
+
+def _follows_its_first(places: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """Whether the first of these units with the same digest lies in another document, or ends before this one."""
+    order = np.lexsort([*places[::-1], *halves])
+    opens_group = run_starts(halves[0, order]) | run_starts(halves[1, order])
+    first = np.empty_like(places)
+    first[:, order] = places[:, order[opens_group][np.cumsum(opens_group) - 1]]
+    return np.any(first[1:3] != places[1:3], axis=0) | (first[4] <= places[3])
 
 
 def _normalised(spelling: Texts) -> Texts:
