@@ -30,6 +30,7 @@ from sqlferry.llm.texts import Texts
 # These figures shape the work and never the result. The sets of a longer list are first compared with a few pivots,
 # and a list is joined in chunks. Shuffling a subset costs about as much as this many steps along a list.
 _LONG_LIST, _PIVOTS_PER_SET, _CHUNK_SETS, _SUBSET_COST = 8, 2, 256, 2
+_SHINGLES_PER_FILE = 10_000_000
 
 
 def near_duplicate_groups(
@@ -105,21 +106,29 @@ class _Join:
     """The intermediate tables of one join, and its steps."""
 
     def __init__(self, docs: DataFrame, width: int, threshold: float, boundary: int | None, save: Save) -> None:
-        self.width, self.boundary, self.save = width, boundary, save
+        self.width, self.boundary = width, boundary
         self.threshold = Fraction(threshold).limit_denominator(10**6)
         if width < 1 or not 0.5 < self.threshold <= 1:
             raise ValueError("Shingles need at least one word, and the threshold must lie above 0.5 and at most at 1")
         self.texts = keyed_texts(docs)
-        self.members = self._members(keyed_texts(docs, F.col("doc_id")))
+        rows = save(self._described(keyed_texts(docs, F.col("doc_id"))))
+        # All further tables are small beside the texts; with the session's partitions they would be tiny files.
+        (shingles,) = rows.agg(F.zeroifnull(F.sum("size"))).first()
+        files = max(docs.sparkSession.sparkContext.defaultParallelism, shingles // _SHINGLES_PER_FILE)
+        self.save = lambda table: save(table.repartition(files))
+        self.members = self._members(rows)
         self.sets = self.members.where("row = set_id")
         self.postings = self._shared_postings()
 
-    def _members(self, texts: DataFrame) -> DataFrame:
-        """Each document with its size and prefix, and as ``set_id`` the row of the first document with the same set."""
+    def _described(self, texts: DataFrame) -> DataFrame:
+        """Each document with the size, digest and prefix of its set, and a ``row`` number of its own."""
         order = measure_rarity(texts, self.width)
         describe = partial(_describe_sets, order=order, width=self.width, threshold=self.threshold)
         described = annotate(texts, "size bigint, digest binary, prefix array<bigint>", describe)
-        rows = self.save(described.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        return described.drop("text").withColumn("row", F.monotonically_increasing_id())
+
+    def _members(self, rows: DataFrame) -> DataFrame:
+        """Add ``set_id``: the row of the first document with the same set."""
         classes = rows.where("size > 0").groupBy("digest")
         classes = classes.agg(F.min_by("row", "doc_rank").alias("set_id"), F.count("*").alias("copies"))
         classes = self.save(classes.where("copies > 1").drop("copies"))
