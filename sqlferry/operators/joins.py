@@ -36,7 +36,7 @@ def enrich(rows: DataFrame, lookups: Mapping[str, DataFrame], spread_by: str | N
         elif not salts[key]:
             joined = rows.join(lookup, key, "left")
         else:
-            ways = _ways(F.xxhash64(column(key).try_cast(rows.schema[key].dataType)), salts[key])
+            ways = salt_count(F.xxhash64(column(key).try_cast(rows.schema[key].dataType)), salts[key])
             copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), ways - 1)))
             joined = rows.withColumn(_SALT, F.pmod(spread, ways)).join(copies, [key, _SALT], "left")
         rows = joined.select(output)
@@ -67,7 +67,8 @@ def _salts_of_frequent_keys(rows: DataFrame, keys: list[str]) -> dict[str, dict[
     return salts
 
 
-def _ways(key_hash: Column, salts: Mapping[int, int]) -> Column:
+def salt_count(key_hash: Column, salts: Mapping[int, int]) -> Column:
+    """Into how many parts a key is cut: its hash's entry in the non-empty ``salts``, or else one."""
     entries = ", ".join(f"{value}L, {ways}L" for value, ways in salts.items())
     # A map is searched entry by entry, so a hashed set first turns away the ordinary keys.
     return F.when(key_hash.isin(*salts), F.expr(f"map({entries})")[key_hash]).otherwise(1)

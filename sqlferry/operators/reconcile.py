@@ -82,9 +82,7 @@ def compare_checksums(source: DataFrame, replica: DataFrame, group: Column) -> D
             F.count("*").alias(f"{side}_rows"), rows_checksum(source.schema).alias(f"{side}_checksum")
         )
 
-    # The hash depends on the type, so a replica with wider columns is compared in the wider types.
-    widened = source.limit(0).unionByName(replica.select(columns(source.columns)).limit(0))
-    sides = [widened.unionByName(rows.select(columns(source.columns))) for rows in (source, replica)]
+    sides = in_common_types(source, replica)
     return _side_by_side(checksums(sides[0], "source"), checksums(sides[1], "replica"), name).select(
         column(name),
         *[F.coalesce(figure, F.lit(0)).alias(figure) for figure in ("source_rows", "replica_rows")],
@@ -94,6 +92,12 @@ def compare_checksums(source: DataFrame, replica: DataFrame, group: Column) -> D
     )
 
 
+def in_common_types(source: DataFrame, replica: DataFrame) -> list[DataFrame]:
+    """Both sides with the source's columns, each in the wider of its two types, so that equal values hash alike."""
+    widened = source.limit(0).unionByName(replica.select(columns(source.columns)).limit(0))
+    return [widened.unionByName(rows.select(columns(source.columns))) for rows in (source, replica)]
+
+
 def _side_by_side(source: DataFrame, replica: DataFrame, name: str) -> DataFrame:
     joined = source.join(replica, F.col("_source").eqNullSafe(F.col("_replica")), "full")
     return joined.withColumn(name, F.coalesce("_source", "_replica"))

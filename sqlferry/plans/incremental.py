@@ -21,7 +21,7 @@ from sqlferry.operators.reconcile import compare_checksums
 from sqlferry.runtime import materialize, rereadable, staged, unique_name
 from sqlferry.sinks.base import Table
 from sqlferry.sinks.idempotent import new_keys
-from sqlferry.sinks.partitioning import BY_LOAD
+from sqlferry.sinks.partitioning import BY_LOAD, partition_values
 from sqlferry.sinks.warehouse_table import WarehouseTable
 
 log = logging.getLogger(__name__)
@@ -188,8 +188,7 @@ def refresh_partitions(rows: DataFrame, target: WarehouseTable) -> DataFrame:
             "source_rows",
         )
     )
-    differing = report.where(F.col(ACTION) != "kept").select(column(name).cast("string"))
-    stale = [value for (value,) in differing.collect()]
+    stale = partition_values(report.where(F.col(ACTION) != "kept"), column(name))
     if stale:
         target.replace_partitions(rows.where(is_one_of(partition, stale)), stale)
     stored = target.read().groupBy(partition.alias("_stored")).count()

@@ -37,7 +37,7 @@ class Table(ABC):
     """A handle on a table that may not exist yet.
 
     Every write matches columns by name and raises :class:`InvalidRowError` instead of cutting or rounding a value.
-    ``append``, ``replace`` and ``recreate`` return the number of rows that they wrote.
+    ``append``, ``replace``, ``recreate`` and ``merge`` return the number of rows that they wrote.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
@@ -47,6 +47,10 @@ class Table(ABC):
     def __repr__(self) -> str:
         return f"{type(self).__name__}({self.name})"
 
+    def is_same_table(self, other: Table) -> bool:
+        """Whether another handle names this table in the same store, as far as their addresses tell."""
+        return self._full_address().lower() == other._full_address().lower()
+
     @abstractmethod
     def exists(self) -> bool:
         """Whether the table exists."""
@@ -132,10 +136,11 @@ class Table(ABC):
         with misfits_as_errors():
             return self._recreate(fit(rows, self._as_stored(schema)), schema)
 
-    def merge(self, upserts: DataFrame, key: Names, deletes: DataFrame | None = None) -> None:
+    def merge(self, upserts: DataFrame, key: Names, deletes: DataFrame | None = None) -> int:
         """Set the rows with the keys of ``upserts``, adding missing ones, and remove the keys of ``deletes``.
 
-        ``upserts`` holds whole rows. A key may occur only once in the two frames together and cannot be null.
+        ``upserts`` holds whole rows, and their number is returned. A key may occur only once in each frame and cannot
+        be null. One that is in both loses all its stored rows, however many they are, and then gets the new one.
         Both frames may be read more than once. Repeating a merge changes nothing.
         """
         wanted = {name.lower() for name in as_list(key)}
@@ -146,7 +151,7 @@ class Table(ABC):
         key_schema = StructType([field for field in fields if field.name.lower() in wanted])
         with misfits_as_errors():
             keys = fit((upserts if deletes is None else deletes).select(columns(key)), key_schema)
-            self._merge(fit(upserts, StructType(fields)), keys.columns, None if deletes is None else keys)
+            return self._merge(fit(upserts, StructType(fields)), keys.columns, None if deletes is None else keys)
 
     def compact(self) -> None:
         """Fold earlier merges into the stored rows. A store that merges in place has nothing to do."""
@@ -163,6 +168,9 @@ class Table(ABC):
     def _add_index(self, name: str) -> None:
         """Make spans of a column quick to find. Files need nothing for that but their own statistics."""
 
+    @abstractmethod
+    def _full_address(self) -> str: ...
+
     @abstractmethod
     def _add_columns(self, schema: StructType, defaults: Mapping[str, bool | str]) -> None: ...
 
@@ -176,4 +184,4 @@ class Table(ABC):
     def _recreate(self, rows: DataFrame, schema: StructType) -> int: ...
 
     @abstractmethod
-    def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None: ...
+    def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> int: ...

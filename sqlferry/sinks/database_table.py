@@ -144,6 +144,9 @@ class DatabaseTable(Table):
             stored.add(field.name, data_type, field.nullable, self._limits())
         return stored
 
+    def _full_address(self) -> str:
+        return f"{self.database.url} {self._address}"
+
     def _add_index(self, name: str) -> None:
         index = unique_name("sqlferry_index")
         self.database.execute(f"CREATE INDEX {index} ON {self._address} ({self.dialect.quote(name)})")
@@ -175,7 +178,7 @@ class DatabaseTable(Table):
         successor = self.database.table(name, self.batch_size, Commit.LOAD, self.max_connections)
         successor.create(schema)
         try:
-            count = successor._append(rows, None)
+            count = successor._fill(rows, name, successor._address)
         except BaseException:
             self.database.execute(f"DROP TABLE {successor._address}")
             raise
@@ -187,12 +190,12 @@ class DatabaseTable(Table):
         )
         return count
 
-    def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None:
+    def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> int:
         match = " AND ".join(self._equals_staged(upserts.schema[name]) for name in key)
         values = [name for name in upserts.columns if name not in key]
         with ExitStack() as stack:
             statements = []
-            staging, _ = stack.enter_context(self._staging(upserts))
+            staging, count = stack.enter_context(self._staging(upserts))
             if deletes is not None:
                 doomed, _ = stack.enter_context(self._staging(deletes))
                 statements.append(f"DELETE FROM {self._address} WHERE EXISTS (SELECT 1 FROM {doomed} s WHERE {match})")
@@ -200,6 +203,7 @@ class DatabaseTable(Table):
                 statements.append(self.dialect.update_from(self._address, staging, match, values))
             is_new = f"NOT EXISTS (SELECT 1 FROM {self._address} WHERE {match})"
             self.database.execute(*statements, f"{self._insert_from(staging, upserts.columns)} s WHERE {is_new}")
+        return count
 
     def _equals_staged(self, field: T.StructField) -> str:
         name = self.dialect.quote(field.name)
@@ -228,28 +232,30 @@ class DatabaseTable(Table):
 
     @contextmanager
     def _staging(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
-        """A table that holds each of ``rows`` exactly once for the length of the ``with`` block, and their number.
-
-        An executor that is lost just after its commit has its task run again, which repeats rows. Spark counts
-        each task once, so the repeats show as a surplus, and the table is filled anew.
-        """
+        """A table that holds each of ``rows`` exactly once for the length of the ``with`` block, and their number."""
         name = unique_name("sqlferry_stage")
         address = self.dialect.table_name(name)
         self.database.execute(self.dialect.create_staging(address, self._address, rows.schema))
         try:
-            for _ in range(STAGING_ATTEMPTS):
-                sent = self._send(rows, address)
-                arrived = self.database.count(Relation(name)).first().row_count
-                if arrived == sent:
-                    break
-                log.warning("Staged %d rows for %s instead of %d", arrived, self.name, sent)
-                self.database.execute(f"TRUNCATE TABLE {address}")
-            else:
-                raise IncompleteLoadError(f"Staged {arrived} rows for {self.name} instead of {sent}")
-            yield address, sent
+            yield address, self._fill(rows, name, address)
         finally:
             self.database.execute(f"DROP TABLE {address}")
 
+    def _fill(self, rows: DataFrame, name: str, address: str) -> int:
+        """Put each of ``rows`` exactly once into an empty table that this load has made, and return their number.
+
+        An executor that is lost just after its commit has its task run again, which repeats rows. Spark counts
+        each task once, so the repeats show as a surplus, and the table is filled anew.
+        """
+        for _ in range(STAGING_ATTEMPTS):
+            sent = self._send(rows, address)
+            arrived = self.database.count(Relation(name)).first().row_count
+            if arrived == sent:
+                return sent
+            log.warning("Staged %d rows for %s instead of %d", arrived, self.name, sent)
+            self.database.execute(f"TRUNCATE TABLE {address}")
+        raise IncompleteLoadError(f"Staged {arrived} rows for {self.name} instead of {sent}")
+
     def _logged_loads(self) -> str:
         """The FROM and WHERE clauses that select this table's rows of the load log."""
         return f"FROM {self.dialect.table_name(LOAD_LOG)} WHERE {self.dialect.quote('target')} = {_key(self._address)}"

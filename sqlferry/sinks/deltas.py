@@ -18,14 +18,15 @@ def merged_rows(
 ) -> str:
     """SQL for the rows of ``base`` whose key no delta has, and for each other key's last version unless it is deleted.
 
-    Only the deltas are sorted, and only their keys meet the base.
+    Only the deltas are sorted, and only their keys meet the base. Within one delta, deletes come before upserts.
     """
     listed, keys = ", ".join(columns(names)), ", ".join(columns(key))
     stored, computed = (f", {quoted(partitioning.name)}", f", {partitioning.expression}") if partitioning else ("", "")
+    age = f"row_number() OVER (PARTITION BY {keys} ORDER BY {BY_DELTA.name} DESC, {IS_DELETE})"
     return f"""
         SELECT {listed}{stored} FROM {base} LEFT ANTI JOIN (SELECT {keys} FROM {deltas}) USING ({keys})
         UNION ALL
         SELECT {listed}{computed}
-        FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {BY_DELTA.name} DESC) AS _age FROM {deltas})
+        FROM (SELECT *, {age} AS _age FROM {deltas})
         WHERE _age = 1 AND NOT {IS_DELETE}
     """

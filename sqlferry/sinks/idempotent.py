@@ -1,4 +1,7 @@
-"""Loads that can be repeated: a second run with the same input adds nothing. Missing targets are created."""
+"""Loads that can be repeated: a second run with the same input adds nothing.
+
+Missing targets are created, and each load returns the number of rows that it added.
+"""
 
 from __future__ import annotations
 
@@ -18,19 +21,24 @@ from sqlferry.runtime import staged
 from sqlferry.sinks.base import Table
 
 
-def insert_new_keys(rows: DataFrame, target: Table, key: Names) -> None:
-    """Append one row for each key that the target lacks. Stored rows never change."""
-    _insert(rows, target, key, is_unique=False)
+def insert_new_keys(rows: DataFrame, target: Table, key: Names, is_unique: bool = False) -> int:
+    """Append one row for each key that the target lacks. Stored rows never change.
+
+    ``is_unique`` promises that ``rows`` holds no key twice, which saves a shuffle.
+    """
+    with new_keys(rows, target, key, is_unique) as missing:
+        target.create_if_missing(rows.schema, key=key)
+        return target.append(missing)
 
 
-def insert_new_contents(rows: DataFrame, target: Table) -> None:
+def insert_new_contents(rows: DataFrame, target: Table) -> int:
     """Append each distinct row once, identified by a ``row_id`` made from its values. For input without a key."""
-    _insert(with_content_ids(rows), target, ROW_ID, is_unique=True)
+    return insert_new_keys(with_content_ids(rows), target, ROW_ID, is_unique=True)
 
 
-def insert_new_copies(rows: DataFrame, target: Table) -> None:
+def insert_new_copies(rows: DataFrame, target: Table) -> int:
     """Like :func:`insert_new_contents`, but identical rows all arrive, numbered by ``copy_no``."""
-    _insert(with_copy_ids(rows), target, ROW_ID, is_unique=True)
+    return insert_new_keys(with_copy_ids(rows), target, ROW_ID, is_unique=True)
 
 
 @contextmanager
@@ -59,9 +67,3 @@ def new_keys(rows: DataFrame, target: Table, key: Names, is_unique: bool = False
         else:
             # Only a join on plain equality can reuse the shuffle that made the rows distinct.
             yield distinct.join(missing, as_list(key), "left_semi")
-
-
-def _insert(rows: DataFrame, target: Table, key: Names, is_unique: bool) -> None:
-    with new_keys(rows, target, key, is_unique) as missing:
-        target.create_if_missing(rows.schema, key=key)
-        target.append(missing)

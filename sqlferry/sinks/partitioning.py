@@ -6,15 +6,19 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from sqlferry import jvm
+from sqlferry.errors import FerryError
 from sqlferry.functions.names import column, quoted
 from sqlferry.operators.ranges import KeyRanges
 from sqlferry.runtime import shuffle_partitions
 
+MAX_PARTITIONS = 100_000
+"""One job may touch this many partitions of a table, which bounds the lists of them that are collected."""
+
 _LANES = 8
 # With fewer hash buckets, large partitions often fall into the same one.
 _LEAST_BUCKETS = 200
@@ -53,8 +57,8 @@ class Partitioning:
         return StructField(self.name, template.selectExpr(self.expression).schema[0].dataType)
 
     def values_in(self, rows: DataFrame) -> set[str | None]:
-        """The partitions that ``rows`` belong to. They are text, because PySpark mangles early dates in literals."""
-        return {value for (value,) in rows.select(F.expr(self.expression).cast("string")).distinct().collect()}
+        """The partitions that ``rows`` belong to, see :func:`partition_values`."""
+        return partition_values(rows, F.expr(self.expression))
 
     def label(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column."""
@@ -77,6 +81,17 @@ BY_LOAD = Partitioning("load_id", "'untracked'")
 """One partition per load, which makes adding a load a single catalog operation."""
 
 
+def partition_values(rows: DataFrame, partition: Column) -> set[str | None]:
+    """The distinct values of ``partition``; more than :data:`MAX_PARTITIONS` are an error.
+
+    They are text, because PySpark mangles early dates in literals.
+    """
+    found = rows.select(partition.cast("string")).distinct().limit(MAX_PARTITIONS + 1).collect()
+    if len(found) > MAX_PARTITIONS:
+        raise FerryError(f"The rows touch more than {MAX_PARTITIONS} partitions; recreate the table with larger ones")
+    return {value for (value,) in found}
+
+
 def _search(key: str, bounds: Sequence[int], first: int = 0) -> str:
     """SQL for the number of bounds below the key, as a binary search."""
     if not bounds:

@@ -29,7 +29,7 @@ from sqlferry.operators.frames import tap
 from sqlferry.runtime import run_concurrently, unique_name
 from sqlferry.sinks.base import Table, misfits_as_errors
 from sqlferry.sinks.deltas import BY_DELTA, IS_DELETE, merged_rows
-from sqlferry.sinks.partitioning import BY_LOAD, Partitioning
+from sqlferry.sinks.partitioning import BY_LOAD, Partitioning, partition_values
 
 # The catalog forgets NOT NULL and knows no computed partitions, so a table property records them.
 _PROPERTY = "sqlferry.definition"
@@ -134,12 +134,15 @@ class WarehouseTable(Table):
         self._new_partitioning = self._new_partitioning or Partitioning.by_day(timestamp)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or failed writes, for a retention job to remove while no writer is running."""
-        self.spark.catalog.refreshTable(self._address)
-        home = self._home()
-        tables = [self._base, self._deltas] if self._has_deltas() else [self._address]
-        details = [row for table in tables for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()]
-        in_use = [row.data_type for row in details if row.col_name == "Location"] + self.read().inputFiles()
+        """Folders of superseded or failed writes, for a retention job to remove while no writer is running.
+
+        The catalog tells which folders are in use, so none of their files is listed.
+        """
+        home, partitioning = self._home(), self._own_definition().partitioning
+        if self._has_deltas():
+            in_use = self._locations(self._base, partitioning) + self._locations(self._deltas, BY_DELTA)
+        else:
+            in_use = self._locations(self._address, partitioning)
         used_names = {part for path in in_use for part in path.split("/")}
         return [f"{home}/{name}" for name in jvm.list_folder(self.spark, home) if name not in used_names]
 
@@ -165,11 +168,15 @@ class WarehouseTable(Table):
         if not (self.exists() and self._has_deltas()):
             return
         key, deltas = self._merged_by(), self.spark.table(self._deltas)
-        upserts = latest_per_key(deltas, key, BY_DELTA.name).where(~F.col(IS_DELETE))
+        versions = deltas.withColumn("_is_upsert", ~F.col(IS_DELETE))
+        upserts = latest_per_key(versions, key, [BY_DELTA.name, "_is_upsert"]).where("_is_upsert")
         self._base_table()._rewrite(upserts, deltas.select(columns(key)))
         self._drop(self._incoming, self._address, self._deltas)
         self._hand_over_name()
 
+    def _full_address(self) -> str:
+        return self._address
+
     def _add_columns(self, schema: StructType, defaults: Mapping[str, bool | str]) -> None:
         """Spark reads a default from the files that lack its column, so nothing is rewritten."""
         self.compact()
@@ -188,7 +195,7 @@ class WarehouseTable(Table):
             return seen.get["rows"]
         if definition.partitioning != BY_LOAD:
             raise FerryError(f"{self.name} cannot record loads; create it with track_loads=True")
-        if self._partition_values(self._address, _partition_spec(BY_LOAD, hashed_name(load_id))):
+        if self._listed_partitions(self._address, _partition_spec(BY_LOAD, hashed_name(load_id))):
             return 0
         folder, count = self._write_files(definition.completed(rows), definition.file_format)
         self._add_partitions(self._address, BY_LOAD, {hashed_name(load_id): folder})
@@ -208,15 +215,20 @@ class WarehouseTable(Table):
             return self._replace(rows)
         return self._swap_in(rows, definition)
 
-    def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> None:
+    def _merge(self, upserts: DataFrame, key: list[str], deletes: DataFrame | None) -> int:
         definition = self._own_definition()
         delta = definition.completed(upserts).withColumn(IS_DELETE, F.lit(False))
         if deletes is not None:
             delta = delta.unionByName(deletes.withColumn(IS_DELETE, F.lit(True)), allowMissingColumns=True)
+        delta, seen = tap(delta, upserts=F.count_if(~F.col(IS_DELETE)))
         folder, count = self._write_files(delta, definition.file_format)
         if not count:
-            return
-        earlier = len(self._partition_values(self._deltas)) if self._has_deltas() else 0
+            return 0
+        self._add_delta(folder, key, definition)
+        return seen.get["upserts"]
+
+    def _add_delta(self, folder: str, key: list[str], definition: _Definition) -> None:
+        earlier = len(self._listed_partitions(self._deltas)) if self._has_deltas() else 0
         if 0 < earlier < MAX_DELTAS and self._merged_by() == key:
             self._add_partitions(self._deltas, BY_DELTA, {str(earlier): folder})
             self.spark.catalog.refreshTable(self._deltas)
@@ -278,6 +290,17 @@ class WarehouseTable(Table):
     def _properties(self, address: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {address}").collect())
 
+    def _locations(self, address: str, partitioning: Partitioning | None) -> list[str]:
+        """The folders that the catalog names for a table and for each of its partitions."""
+
+        def describe(spec: str) -> list[str]:
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {address} {spec}").collect()
+            return [row.data_type for row in details if row.col_name == "Location"]
+
+        values = self._listed_partitions(address) if partitioning else ()
+        specs = ["", *(_partition_spec(partitioning, value) for value in values)]
+        return [folder for folders in run_concurrently(self.spark, describe, specs) for folder in folders]
+
     def _merged_by(self) -> list[str]:
         return json.loads(self._properties(self._deltas)[_KEY_PROPERTY])
 
@@ -364,9 +387,9 @@ class WarehouseTable(Table):
 
     def _partitions_with(self, keys: DataFrame, key: list[str], partitioning: Partitioning) -> set[str | None]:
         holding = self.spark.table(self._address).join(keys, key, "left_semi")
-        return {value for (value,) in holding.select(column(partitioning.name).cast("string")).distinct().collect()}
+        return partition_values(holding, column(partitioning.name))
 
-    def _partition_values(self, address: str, spec: str = "") -> set[str]:
+    def _listed_partitions(self, address: str, spec: str = "") -> set[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {address} {spec}").collect()
         return {partition.partition("=")[2] for (partition,) in listed}
 
@@ -379,7 +402,7 @@ class WarehouseTable(Table):
         partitioning = definition.partitioning
         replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
         written, _ = self._write_partitions(rows, definition)
-        existing = self._partition_values(self._address)
+        existing = self._listed_partitions(self._address)
         if strays := written.keys() - replaced:
             raise FerryError(f"Some rows belong to partitions that are not being replaced: {sorted(strays)}")
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sqlferry import Partitioning
+from sqlferry.errors import FerryError
 from sqlferry.plans.ingest import load_fetched_batches
 from sqlferry.plans.related import RelatedTable, migrate_related
+from sqlferry.sinks import partitioning as partitions
 from sqlferry.sinks import warehouse_table
 from sqlferry.sinks.writing import append_valid_rows
 from tests.comparing import assert_same_rows, bag
@@ -49,6 +51,41 @@ def test_other_writes_see_the_merges_before_them(warehouse, monkeypatch):
     assert_same_rows(target.read(), [OLD, NEW])
 
 
+def test_a_key_that_is_deleted_and_set_keeps_one_row(store):
+    target = filled(store.table("t"), frame(PAIR, OLD, OLD, NEW))
+    assert target.merge(frame(PAIR, (1, "one")), "id", frame(PAIR, OLD, NEW)) == 1
+    assert_same_rows(target.read(), [(1, "one")])
+    target.compact()
+    assert_same_rows(target.read(), [(1, "one")])
+
+
+def test_too_many_partitions_fail_a_compaction_and_lose_nothing(warehouse, monkeypatch):
+    monkeypatch.setattr(partitions, "MAX_PARTITIONS", 1)
+    target = filled(warehouse.table("t", BY_PARITY), frame(PAIR, (1, "older")))
+    target.merge(frame(PAIR, OLD, NEW), "id")
+    with pytest.raises(FerryError, match="more than 1 partitions"):
+        target.compact()
+    assert_same_rows(target.read(), [OLD, NEW])
+
+
+def test_a_folder_is_in_use_while_any_partition_lies_in_it(warehouse):
+    target = filled(warehouse.table("t", BY_PARITY), frame(PAIR, OLD, (None, "unkeyed")))
+    first_files = target.read().inputFiles()
+    target.replace_partitions(frame(PAIR, (1, "newer")), [1])
+    assert target.unused_folders() == []
+    target.replace_partitions(frame(PAIR, (None, "newer")), [None])
+    (unused,) = target.unused_folders()
+    assert all(unused.rpartition("/")[2] in file for file in first_files)
+
+
+def test_a_new_database_table_gets_each_row_written_once(database, monkeypatch):
+    execute, statements = database.execute, []
+    monkeypatch.setattr(database, "execute", lambda *given: (statements.extend(given), execute(*given)))
+    assert database.table("t").recreate(frame(PAIR, OLD, NEW)) == 2
+    assert not [statement for statement in statements if statement.startswith("INSERT")]
+    assert_same_rows(database.read("t"), [OLD, NEW])
+
+
 @pytest.mark.parametrize(
     ("partitioning", "is_merged", "job", "result"),
     [
