@@ -22,8 +22,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sqlferry.functions.names import Names
 from sqlferry.llm.components import component_roots
 from sqlferry.llm.frames import KEY, Save, annotate, document_key, keep, keyed_texts, scratch_tables, sieve
+from sqlferry.llm.hot_keys import HotKeys
 from sqlferry.llm.shingles import RarityOrder, Shingles, measure_rarity
 from sqlferry.llm.texts import Texts
 
@@ -116,9 +118,9 @@ class _Join:
         (shingles,) = rows.agg(F.zeroifnull(F.sum("size"))).first()
         files = max(docs.sparkSession.sparkContext.defaultParallelism, shingles // _SHINGLES_PER_FILE)
         self.save = lambda table: save(table.repartition(files))
-        self.members = self._members(rows)
+        self.members, self.hot_sets = self._members(rows)
         self.sets = self.members.where("row = set_id")
-        self.postings = self._shared_postings()
+        self.postings, self.hot_tokens = self._shared_postings()
 
     def _described(self, texts: DataFrame) -> DataFrame:
         """Each document with the size, digest and prefix of its set, and a ``row`` number of its own."""
@@ -127,17 +129,18 @@ class _Join:
         described = annotate(texts, "size bigint, digest binary, prefix array<bigint>", describe)
         return described.drop("text").withColumn("row", F.monotonically_increasing_id())
 
-    def _members(self, rows: DataFrame) -> DataFrame:
-        """Add ``set_id``: the row of the first document with the same set."""
+    def _members(self, rows: DataFrame) -> tuple[DataFrame, HotKeys]:
+        """Add ``set_id``, the row of the first document with the same set, and find the sets with very many copies."""
         classes = rows.where("size > 0").groupBy("digest")
         classes = classes.agg(F.min_by("row", "doc_rank").alias("set_id"), F.count("*").alias("copies"))
-        classes = self.save(classes.where("copies > 1").drop("copies"))
+        classes = self.save(classes.where("copies > 1"))
         suspects, singles = sieve(rows, classes.select("digest"))
-        rows = _join(suspects, classes, "digest", "left").unionByName(singles, allowMissingColumns=True)
-        return self.save(rows.withColumn("set_id", F.coalesce("set_id", "row")).drop("digest"))
+        copies = _salted_join(suspects, classes.drop("copies"), HotKeys.of(classes, "digest", "copies"), "row", "left")
+        rows = copies.unionByName(singles, allowMissingColumns=True).withColumn("set_id", F.coalesce("set_id", "row"))
+        return self.save(rows.drop("digest")), HotKeys.of(classes, "set_id", "copies")
 
-    def _shared_postings(self) -> DataFrame:
-        """The entries of the inverted lists that hold two sets or more.
+    def _shared_postings(self) -> tuple[DataFrame, HotKeys]:
+        """The entries of the inverted lists that hold two sets or more, and the shingles whose lists are very long.
 
         ``reach`` is the size of the largest partner for which this shingle can be one of the first two in common.
         A list's pivot is the set with the fewest rarer shingles, which among near copies is the least edited.
@@ -147,20 +150,28 @@ class _Join:
         lists = entries.groupBy("token").agg(F.count("*").alias("length"), pivot)
         top, bottom = self.threshold.as_integer_ratio()
         reach = F.expr(f"least(size, size - position + 1) * {top + bottom} div {top} - size")
-        return self.save(_join(entries, self.save(lists.where("length > 1")), "token").withColumn("reach", reach))
+        lists = self.save(lists.where("length > 1"))
+        hot_tokens = HotKeys.of(lists, "token", "length")
+        return self.save(_salted_join(entries, lists, hot_tokens, "set_id").withColumn("reach", reach)), hot_tokens
 
     def members_with_groups(self) -> DataFrame:
         """The members with the least id, the least key (``leader``) and the size of their connected component."""
         early = component_roots(self.verified(self._pivot_pairs()), self.save)
-        links = self.verified(self.candidates(self.save(_labelled(self.postings, early))))
+        links = self.verified(self.candidates(self.save(self._labelled(self.postings, early, "token"))))
         roots = component_roots(links.select(early.columns).union(early), self.save)
-        members = _labelled(self.members.drop("prefix"), roots)
+        members = self._labelled(self.members.drop("prefix"), roots, "row")
         groups = members.groupBy("label").agg(
             F.min("doc_id").alias("component_id"),
             F.min(F.struct(*KEY)).alias("leader"),
             F.count("*").alias("component_size"),
         )
-        return _join(members, self.save(groups), "label")
+        groups = self.save(groups)
+        return _salted_join(members, groups, HotKeys.of(groups, "label", "component_size"), "row")
+
+    def _labelled(self, rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
+        """Add ``label``: the least set that each row's set is known to be connected with."""
+        known = _salted_join(rows, roots.selectExpr("high AS set_id", "low AS label"), self.hot_sets, spread_by, "left")
+        return known.withColumn("label", F.coalesce("label", "set_id"))
 
     def _pivot_pairs(self) -> DataFrame:
         """Each set of a long list with the pivots that it meets most often."""
@@ -197,7 +208,7 @@ class _Join:
             F.min("size").alias("smallest"),
             F.max("reach").alias("farthest"),
         )
-        entries = _join(postings, self.save(lists.where("others > 0")), "token")
+        entries = _salted_join(postings, self.save(lists.where("others > 0")), self.hot_tokens, "set_id")
         entries = entries.where("reach >= smallest AND size <= farthest").withColumns(
             {"probes": F.expr("label != commonest"), "chunks": F.ceil(F.col("length") / _CHUNK_SETS).cast("int")}
         )
@@ -232,7 +243,9 @@ class _Join:
         sides = self.save(sides.join(self.sets.select("set_id", *KEY), "set_id"))
         texts = [F.first(F.when(F.col("set_id") == F.col(side), F.col("text")), True) for side in ("low", "high")]
         wanted, _ = sieve(self.texts, sides.select(KEY))
-        both = _join(sides, wanted, KEY).repartition("low", "high").groupBy("low", "high")
+        # A pivot's text is copied for each of its pairs. Spark would not split that task, since its input is small.
+        pivots = HotKeys.of(sides.groupBy(KEY).count(), KEY, "count")
+        both = _salted_join(sides, wanted, pivots, ["low", "high"]).repartition("low", "high").groupBy("low", "high")
         both = both.agg(texts[0].alias("text"), texts[1].alias("other"))
         measured = annotate(both, "common bigint, total bigint", partial(_overlaps, width=self.width), "other")
         top, bottom = self.threshold.as_integer_ratio()
@@ -245,14 +258,13 @@ def _join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "in
     return left.join(right.hint("merge"), on, how)
 
 
-def _pair(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
+def _salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, spread_by: Names, how: str = "inner") -> DataFrame:
+    """Like :func:`_join`, on a key that very many rows of ``left`` may share."""
+    return hot.join(left, right.hint("merge"), spread_by, how)
 
 
-def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add ``label``: the least set that each row's set is known to be connected with."""
-    known = _join(rows, roots.selectExpr("high AS set_id", "low AS label"), "set_id", "left")
-    return known.withColumn("label", F.coalesce("label", "set_id"))
+def _pair(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
 
 
 def _describe_sets(texts: Texts, order: RarityOrder, width: int, threshold: Fraction) -> list:

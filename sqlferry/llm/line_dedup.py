@@ -27,6 +27,7 @@ from sqlferry.llm.frames import (
     with_findings,
 )
 from sqlferry.llm.hashing import PrefixHashes, run_starts, scramble, window_minima
+from sqlferry.llm.hot_keys import HotKeys
 from sqlferry.llm.texts import ALPHANUMERIC, SPANS, Spans, Texts, text_blocks
 
 LINES = rb"\n"
@@ -51,7 +52,8 @@ def remove_repeated_lines(
 
     A passage pasted into the middle of a line changes that line's digest. So phrases of half of ``passage_words``
     (and one more word) are units too, at places chosen by their content such that every passage of ``passage_words``
-    holds one. A later copy of a passage goes except for a few words at its ends. ``None`` turns this off.
+    holds one. A later copy of a passage goes, except that fewer words than a phrase has may stay at either end.
+    ``None`` turns this off.
 
     Adds, or replaces, ``removed_spans``, as offsets in code points into the original text, and ``kept_text``, which is
     null where the text is. Null ranks and ids come last. Rows equal in id and text are one document and get the same
@@ -68,7 +70,8 @@ def remove_repeated_lines(
         groups = units.groupBy(_DIGEST).agg(
             F.min(F.struct("rank", *KEY, "start", "stop")).alias("first"), F.count("*").alias("occurrences")
         )
-        repeats = units.join(save(groups.where("occurrences > 1")), _DIGEST)
+        repeated = save(groups.where("occurrences > 1"))
+        repeats = HotKeys.of(repeated, _DIGEST, "occurrences").join(units, repeated, KEY)
         later = repeats.where("doc_rank != first.doc_rank OR text_hash != first.text_hash OR start >= first.stop")
         later = later.select(settled.columns).union(settled)
         removed = keep(later.groupBy(KEY).agg(F.collect_list(F.struct("start", "stop")).alias("removed_spans")))

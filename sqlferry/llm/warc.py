@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sqlferry import jvm
 from sqlferry.llm.frames import Batches, map_batches, rows_of, scratch_tables, text_column
+from sqlferry.llm.hot_keys import HotKeys
 from sqlferry.llm.seekable import SeekableReader, SeekableWriter
 from sqlferry.runtime import shuffle_partitions
 
@@ -73,8 +74,9 @@ def write_archive(
     groups = groups.agg(F.min(rank).alias("original"), F.count("*").alias("copies"))
     write = partial(_write_bundles, folder=folder, date=date, frame_bytes=frame_bytes, bundle_bytes=bundle_bytes)
     with scratch_tables() as save:
-        records = pages.join(save(groups.where("copies > 1")), "digest", "left").select(*_Page._fields)
-        map_batches(records, _INDEX, write).write.parquet(f"{folder}/index")
+        copied = save(groups.where("copies > 1"))
+        records = HotKeys.of(copied, "digest", "copies").join(pages, copied, "record_id", "left")
+        map_batches(records.select(*_Page._fields), _INDEX, write).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
