@@ -1,11 +1,14 @@
-"""Bringing an existing, keyed copy of the ledger up to date.
+"""Bringing an existing, keyed copy of the ledger up to date, and choosing what to archive from it.
 
-Each job returns the copy as it is afterwards. Its column ``action`` tells what the latest run did to each row.
+Each update returns the copy as it is afterwards. Its column ``action`` tells what the latest run did to each row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sqlferry.loyalty.tables import LEDGER_CHANGE_TIME
 from sqlferry.plans import incremental
@@ -22,3 +25,8 @@ def mirror_ledger(ledger: DataFrame, copy: Table) -> DataFrame:
     """Make the copy equal to the ledger, whatever the change times say, and mark the entries that are gone."""
     incremental.merge_snapshot(ledger, copy, "entry_id", record_action=True)
     return copy.read()
+
+
+def is_final_before(cutoff: datetime) -> Column:
+    """Whether an entry is settled and last changed before ``cutoff``, in UTC, so that it may be archived."""
+    return F.col("settled") & (LEDGER_CHANGE_TIME.value() < F.lit(cutoff.isoformat()).cast("timestamp_ntz"))
