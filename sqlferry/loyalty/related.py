@@ -11,6 +11,7 @@ from sqlferry.loyalty.tables import ACCOUNTS, LEDGER, MERCHANTS
 from sqlferry.operators import hierarchy
 from sqlferry.operators.frames import labelled_union
 from sqlferry.plans.related import ForeignKey, RelatedTable, copy_sample, count_orphans, linked_rows, migrate_related
+from sqlferry.plans.renumbering import NEW_ID, OLD_ID, Destination, NumberedTable, migrate_renumbered
 from sqlferry.runtime import run_together
 from sqlferry.sinks.writing import REASON
 from sqlferry.sources.base import Source, Store
@@ -49,6 +50,29 @@ def migrate_related_tables(spark: SparkSession, location: str, store: Store | No
     return labelled_union("table_name", {name: fates(name) for name in tables})
 
 
+def migrate_with_new_keys(spark: SparkSession, location: str, store: Store | None = None) -> DataFrame:
+    """Move accounts and entries under new keys, numbered by age, and point referrers and entries at the new keys.
+
+    Returns each stored row's old and new key, its reference to an account, and whether that account was missing.
+    """
+    source = open_source(spark, location)
+    store = store or Warehouse.scratch(spark)
+    tables = {
+        ACCOUNTS: NumberedTable(source.read(ACCOUNTS), "user_id", "joined_at", [ForeignKey("referred_by", ACCOUNTS)]),
+        LEDGER: NumberedTable(source.read(LEDGER), "entry_id", "created_at", [ForeignKey("user_id", ACCOUNTS)]),
+    }
+    destinations = {name: Destination.named(store, f"renumbered_{name}") for name in tables}
+    migrate_renumbered(tables, destinations)
+
+    def read_back(table: NumberedTable, stored: Destination) -> DataFrame:
+        rows = stored.rows.read().select(table.key, table.foreign_keys[0].column).toDF(NEW_ID, "new_reference")
+        dangling = stored.dangling.read().select(OLD_ID, F.lit(True).alias("dangling"))
+        rows = rows.join(stored.key_map.read(), NEW_ID, "left").join(dangling, OLD_ID, "left")
+        return rows.select(OLD_ID, NEW_ID, "new_reference", F.col("dangling").isNotNull().alias("dangling"))
+
+    return labelled_union("table_name", {name: read_back(tables[name], destinations[name]) for name in tables})
+
+
 def order_self_referencing_load(spark: SparkSession, location: str) -> DataFrame:
     """The wave in which each account can be inserted after the account that referred it."""
     return hierarchy.load_waves(open_source(spark, location).read(ACCOUNTS), "user_id", "referred_by")
