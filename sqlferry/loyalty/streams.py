@@ -19,8 +19,10 @@ from sqlferry.sources.base import Source
 from sqlferry.streaming.changes import apply_change_stream, track_feed_lag
 from sqlferry.streaming.loads import append_stream, insert_stream, load_message_stream
 from sqlferry.streaming.runner import StreamSettings
+from sqlferry.streaming.totals import Summary, maintain_totals
 
 ENTRY_MESSAGE_SCHEMA = "user_id bigint, entry_type string, points bigint, note string"
+USER_TOTALS = Summary("user_id", {"points_sum": "points", "amount_sum": "amount"}, count="entry_count")
 
 
 def load_messages(messages: DataFrame, target: Table, dead_letters: Table, settings: StreamSettings) -> StreamingQuery:
@@ -54,3 +56,11 @@ def load_activity(changes: DataFrame, source: Source, target: Table, settings: S
 def monitor_feed(changes: DataFrame, seen: Table, hourly: Table, settings: StreamSettings) -> StreamingQuery:
     """Keep the feed's hourly volume and delay in ``hourly``. A change is late if it took over ten minutes."""
     return track_feed_lag(changes, LEDGER_FEED, seen, hourly, settings)
+
+
+def total_by_user(
+    changes: DataFrame, ledger: DataFrame, shares: Table, totals: Table, settings: StreamSettings
+) -> StreamingQuery:
+    """Keep each user's number of entries, points and amount in ``totals``, starting from the ledger before the feed."""
+    needed = changes.select("change_id", "change_type", "entry_id", "user_id", "points", "amount")
+    return maintain_totals(needed, LEDGER_FEED, ledger, USER_TOTALS, shares, totals, settings)

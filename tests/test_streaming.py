@@ -1,6 +1,7 @@
 """Streaming jobs, each crashed once and restarted."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -12,6 +13,7 @@ from sqlferry import ChangeFeed, Partitioning
 from sqlferry.streaming.changes import apply_change_stream, track_feed_lag
 from sqlferry.streaming.loads import append_stream, insert_stream, load_message_stream
 from sqlferry.streaming.runner import StreamSettings
+from sqlferry.streaming.totals import Summary, maintain_totals
 from tests.comparing import assert_same_rows
 from tests.frames import crash_at, filled, frame
 
@@ -138,3 +140,22 @@ def test_a_very_late_change_opens_no_day_but_its_own(deliver, settings, warehous
     Path(urlsplit(between).path).write_text("unreadable")
     run([(3, days[0]), (4, days[2])])
     assert_same_rows(hourly.read().select("hour_start", "change_count"), zip(days, [2, 1, 2]))
+
+
+@pytest.mark.parametrize("stopped", ["totals", "shares"])
+def test_totals_take_back_what_changed_rows_had_added(deliver, settings, store, stopped):
+    row, least, half = "id bigint, owner int, points int, amount decimal(18,4)", -(2**31), Decimal("0.5")
+    initial = frame(row, (1, 7, least, half), (2, 8, 2, None), (3, None, 3, half), (4, 9, None, None))
+    gone = None, None, None
+    stream = deliver(
+        f"change_id bigint, change_type string, {row}",
+        [(5, "update", 1, None, 10, half), (6, "delete", 2, *gone), (7, "insert", 5, 6, 1, None)],
+        [(5, "update", 1, None, 10, half), (2, "update", 2, 8, 99, half), (8, "delete", 5, *gone)],
+        [(9, "insert", 2, 7, 4, half), (3, "delete", 1, *gone), (10, "delete", 77, *gone)],
+    )
+    tables = {name: store.table(name) for name in ("shares", "totals")}
+    crash_at(tables[stopped], "merge", 1, after_writing=True)
+    summary = Summary("owner", {"points_sum": "points", "amount_sum": "amount"})
+    crash_and_restart(lambda: maintain_totals(stream, ChangeFeed("id"), initial, summary, *tables.values(), settings))
+    totals = tables["totals"].read().select("owner", *summary.figures())
+    assert_same_rows(totals, [(None, 2, 13, 1), (7, 1, 4, half), (9, 1, 0, 0)])
