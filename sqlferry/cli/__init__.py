@@ -25,5 +25,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active Spark session, or in a new one."""
     options = build_parser().parse_args(arguments)
-    uses_warehouse = any(getattr(options, name, None) for name in ("output_table", "target_warehouse"))
+    uses_warehouse = any(getattr(options, name, None) for name in ("output_table", "archive_table", "target_warehouse"))
     options.run(Request(command_session(with_metastore=uses_warehouse), options))

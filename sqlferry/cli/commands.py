@@ -26,8 +26,11 @@ from sqlferry.cli.options import (
 from sqlferry.operators.profile import profile_columns
 from sqlferry.operators.reconcile import differing_rows
 from sqlferry.plans import incremental
+from sqlferry.plans.archiving import archive_rows
+from sqlferry.plans.deliveries import Deliveries, load_deliveries
 from sqlferry.plans.ingest import import_json_lines
 from sqlferry.plans.migration import migrate_table
+from sqlferry.plans.repair import repair_copy, repair_page
 from sqlferry.plans.resumable import resumable_copy
 from sqlferry.plans.snapshot import snapshot_tables
 from sqlferry.schema import spark_schema
@@ -42,6 +45,7 @@ from sqlferry.sources.warehouse import Warehouse
 from sqlferry.streaming.changes import apply_change_stream
 from sqlferry.streaming.loads import append_stream, insert_stream
 from sqlferry.streaming.runner import StreamSettings
+from sqlferry.streaming.totals import Summary, maintain_totals
 
 Command = Callable[[Request], None]
 
@@ -118,11 +122,30 @@ def _copy_valid(request: Request) -> None:
 def _copy_new(request: Request) -> None:
     """Append only the rows that the target lacks, so that running again adds nothing."""
     if request.options.key:
-        insert_new_keys(request.rows, request.target, request.options.key)
+        inserted = insert_new_keys(request.rows, request.target, request.options.key)
     elif request.options.keep_repeats:
-        insert_new_copies(request.rows, request.target)
+        inserted = insert_new_copies(request.rows, request.target)
     else:
-        insert_new_contents(request.rows, request.target)
+        inserted = insert_new_contents(request.rows, request.target)
+    print(f"inserted={inserted}")
+
+
+@_command(
+    "load-deliveries",
+    rows_options,
+    target_options,
+    key_option,
+    option("--delivery", default=Deliveries.name, metavar="COLUMN", help="names the file that a line came in"),
+    option("--line-no", default=Deliveries.line_no, metavar="COLUMN", help="numbers all lines by arrival"),
+    option("--rejects-table", required=True),
+    option("--journal-table", required=True),
+)
+def _load_deliveries(request: Request) -> None:
+    """Load the delivered files that the journal does not list yet, each key once, and journal what each one added."""
+    options = request.options
+    deliveries = Deliveries(options.key, options.delivery, options.line_no)
+    rejects, journal = map(request.store.table, (options.rejects_table, options.journal_table))
+    print(f"inserted={load_deliveries(request.rows, deliveries, request.target, rejects, journal)}")
 
 
 @_command("copy-resumable", rows_options, target_options, option("--progress-table", required=True))
@@ -193,6 +216,50 @@ def _compact(request: Request) -> None:
     request.target.compact()
 
 
+@_command("unused-folders", target_options)
+def _unused_folders(request: Request) -> None:
+    """Print the folders that a warehouse table no longer uses, for a retention job to remove."""
+    if not isinstance(request.store, Warehouse):
+        raise ValueError("Only warehouse tables have folders")
+    for folder in request.target.unused_folders():
+        print(folder)
+
+
+@_command(
+    "archive",
+    target_options,
+    key_option,
+    option("--due", required=True, help="a Spark SQL condition that picks the rows to move"),
+    option("--archive-table", required=True, metavar="[DATABASE.]TABLE", help="a table of the warehouse"),
+)
+def _archive(request: Request) -> None:
+    """Move rows from a target to a warehouse archive, deleting them only once their copies are verified."""
+    database, _, table = request.options.archive_table.rpartition(".")
+    archive = Warehouse(request.spark, database or "default").table(table)
+    counts = archive_rows(request.target, archive, request.options.key, F.expr(request.options.due))
+    print(f"archived={counts.archived} deleted={counts.deleted}")
+
+
+@_command(
+    "repair",
+    rows_options,
+    target_options,
+    report_option,
+    option("--key", required=True, metavar="COLUMN", help="the source's primary key"),
+    option("--page-size", type=int, default=1000),
+    option("--page-offset", type=int, help="fetch and repair only the page that starts after this many rows"),
+)
+def _repair(request: Request) -> None:
+    """Make a faulty copy equal to a table or query, changing only the keys that are wrong, and report each page."""
+    options = request.options
+    if options.page_offset is None:
+        pages = repair_copy(request.rows, request.target, options.key, options.page_size)
+    else:
+        page = options.page_offset, options.page_size
+        pages = repair_page(request.source, request.relation, request.target, options.key, *page)
+    report(pages, options.save)
+
+
 @_command("refresh", rows_options, target_options, report_option)
 def _refresh(request: Request) -> None:
     """Make a partitioned warehouse table equal to a table or query, rewriting only the partitions that differ."""
@@ -260,6 +327,25 @@ def _stream_changes(request: Request) -> None:
     apply_change_stream(changes, request.target, deletions, request.feed, settings).awaitTermination()
 
 
+@_command(
+    "stream-totals",
+    rows_options,
+    stream_options,
+    target_options,
+    feed_options,
+    option("--group-by", nargs="+", required=True, metavar="COLUMN"),
+    option("--sum", nargs="+", default=[], metavar="COLUMN", help="each is kept as <column>_sum"),
+    option("--shares-table", help="remembers what each row adds; default: <target table>_shares"),
+)
+def _stream_totals(request: Request) -> None:
+    """Keep the totals per group of a table or query current in a target, from arriving files of its changes."""
+    options = request.options
+    changes, settings = _arriving(request)
+    summary = Summary(options.group_by, {f"{name}_sum": name for name in options.sum})
+    shares = request.store.table(options.shares_table or f"{options.target_table}_shares")
+    maintain_totals(changes, request.feed, request.rows, summary, shares, request.target, settings).awaitTermination()
+
+
 def _arriving(request: Request) -> tuple[DataFrame, StreamSettings]:
     options = request.options
     reader = request.spark.readStream

@@ -194,3 +194,46 @@ def test_a_loyalty_job_writes_to_the_chosen_store(spark, small_tables, database,
 def test_incomplete_or_contradictory_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(["snapshot", "--database", "shop", *arguments])
+
+
+def test_archive(source, database, warehouse, capsys):
+    live = ["--target-url", database.url, "--target-table", "people", "--key", "id"]
+    main(["archive", *live, "--due", "id < 3", "--archive-table", f"{warehouse.database}.old"])
+    assert capsys.readouterr().out == "archived=2 deleted=2\n"
+    assert_same_rows(warehouse.read("old"), ROWS[:2])
+    assert_same_rows(database.read("people"), ROWS[2:])
+
+
+def test_repair_a_page_and_then_the_rest(source, target, warehouse):
+    filled(warehouse.table("t"), frame(PAIR, (1, "stale"), (9, "gone")))
+    repair = ["repair", *source, "--table", "people", *target, "--key", "id", "--page-size", "2"]
+    main([*repair, "--page-offset", "2"])
+    assert_same_rows(warehouse.read("t"), [(1, "stale"), ROWS[2]])
+    main(repair)
+    assert_same_rows(warehouse.read("t"), ROWS)
+
+
+def test_load_deliveries(source, target, capsys):
+    lines = ["--query", """SELECT "id", "name", 'monday' AS "file_name" FROM people""", "--line-no", "id"]
+    tables = [*target, "--rejects-table", "rejects", "--journal-table", "journal"]
+    for _ in range(2):
+        main(["load-deliveries", *source, *lines, *tables, "--key", "name"])
+    assert capsys.readouterr().out == "inserted=2\ninserted=0\n"
+
+
+def test_stream_totals(source, target, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.json").write_text('{"change_id": 1, "change_type": "update", "id": 1, "name": ""}\n')
+    stream = ["--input", str(tmp_path / "inbox"), "--checkpoint", str(tmp_path / "progress")]
+    schema = ["--schema", "change_id:INTEGER,change_type:STRING,id:INTEGER,name:STRING"]
+    summary = ["--key", "id", "--group-by", "name", "--sum", "id"]
+    main(["stream-totals", *source, "--table", "people", *stream, *schema, *target, *summary])
+    assert_same_rows(warehouse.read("t").select("name", "row_count", "id_sum"), [("", 2, 4), (None, 1, 2)])
+
+
+def test_unused_folders(target, warehouse, capsys):
+    table = filled(warehouse.table("t"), frame(PAIR, *ROWS))
+    table.replace(table.read())
+    main(["unused-folders", *target])
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert not any(unused.rpartition("/")[2] in file for file in table.read().inputFiles())
