@@ -178,7 +178,11 @@ class DatabaseTable(Table):
         successor = self.database.table(name, self.batch_size, Commit.LOAD, self.max_connections)
         successor.create(schema)
         try:
-            count = successor._fill(rows, name, successor._address)
+            # Nobody sees the successor yet, so it needs a staging table only for columns that Spark cannot write to.
+            if self.dialect.takes_null_varchar or not any(isinstance(f.dataType, T.VarcharType) for f in schema):
+                count = successor._fill(rows, name, successor._address)
+            else:
+                count = successor._append(rows, None)
         except BaseException:
             self.database.execute(f"DROP TABLE {successor._address}")
             raise

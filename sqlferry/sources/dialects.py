@@ -42,6 +42,7 @@ class Dialect(ABC):
     holds_non_finite = False
     holds_nul_character = True
     counts_utf16_units = False
+    takes_null_varchar = True
 
     @abstractmethod
     def url(self, host: str, port: int | None, database: str) -> str:
@@ -337,6 +338,7 @@ class Derby(Dialect):
     max_decimal_precision = 31
     max_decimal_scale = 31
     counts_utf16_units = True
+    takes_null_varchar = False
 
     def url(self, host: str, port: int | None, database: str) -> str:
         return f"jdbc:derby:{database};create=true"
