@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -24,10 +26,11 @@ LAST_RANK = 2**63 - 1
 
 _SIEVE_WORDS = 1 << 18
 
-# In force while an intermediate table is written: shuffle files go once it is complete, and Arrow buffers stay small.
+# Shuffle files go once their job is complete. Batches are sized for rows that hold whole texts.
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
@@ -76,6 +79,17 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
 
 
+def release_memory() -> None:
+    """Hand what a task has freed back to the system.
+
+    Spark keeps its Python workers between tasks, and their allocators keep freed pages. Without this, every idle worker
+    takes as much of the executor's memory as the largest step that it ever ran.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(rows: DataFrame, ddl: str, step: Callable[[Batches], Iterable[Sequence]]) -> DataFrame:
     """``mapInArrow`` for a step that yields lists of columns."""
     schema = StructType.fromDDL(ddl)
@@ -84,6 +98,7 @@ def map_batches(rows: DataFrame, ddl: str, step: Callable[[Batches], Iterable[Se
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -96,6 +111,7 @@ def annotate(rows: DataFrame, ddl: str, step: Callable[..., Sequence], *inputs:
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts, block in text_blocks(map(pa.RecordBatch.from_struct_array, structs)):
             yield pa.record_batch(list(step(texts, *block.columns[1:])), schema=arrow_schema).to_struct_array()
+        release_memory()
 
     # Catalyst would copy a deterministic function into every filter on its result, and so run it again.
     function = F.arrow_udf(run, schema).asNondeterministic()
@@ -126,7 +142,8 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
 
 
 @contextmanager
-def _lean(spark: SparkSession) -> Iterator[None]:
+def lean(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside the ``with`` block spare memory and disk. The session's own settings return afterwards."""
     with ExitStack() as restore:
         for name, value in _LEAN_SETTINGS.items():
             restore.callback(spark.conf.set, name, spark.conf.get(name))
@@ -136,7 +153,7 @@ def _lean(spark: SparkSession) -> Iterator[None]:
 
 def keep(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared folder for a lazy result to read, and free the shuffle files behind them."""
-    with _lean(rows.sparkSession):
+    with lean(rows.sparkSession):
         return materialize(rows)
 
 
@@ -150,7 +167,7 @@ def scratch_tables() -> Iterator[Save]:
     with ExitStack() as tables:
 
         def save(rows: DataFrame) -> DataFrame:
-            with _lean(rows.sparkSession):
+            with lean(rows.sparkSession):
                 return tables.enter_context(staged(rows))
 
         yield save

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlferry.llm.frames import annotate, scratch_tables, text_column
+from sqlferry.llm.frames import annotate, lean, scratch_tables, text_column
 from sqlferry.llm.hashing import run_starts, scramble
 from sqlferry.llm.labellers import (
     SIGNALS,
@@ -85,7 +85,8 @@ def fit_quality_model(
     if len(sample):
         chosen = texts.where(F.col("text_hash") <= sample["text_hash"][-1].as_py()).distinct()
         examples = annotate(chosen, "slots array<int>, shares array<float>", _feature_vectors).drop("text")
-        examples = examples.toArrow().sort_by("text_hash")
+        with lean(docs.sparkSession):
+            examples = examples.toArrow().sort_by("text_hash")
         places = np.searchsorted(sample["text_hash"].to_numpy(), examples["text_hash"].to_numpy())
         was_voted_on = sample["text_hash"].to_numpy()[places] == examples["text_hash"].to_numpy()
         labels = posteriors(_vote_matrix(sample, len(labellers)), accuracies)[places]

@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sqlferry.llm.frames import Batches, map_batches
+from sqlferry.llm.frames import Batches, lean, map_batches
 from sqlferry.llm.hashing import PrefixHashes, distinct, scramble
 from sqlferry.llm.texts import NOT_SPACE, Texts, offsets_of, text_blocks
 
@@ -79,8 +79,9 @@ def measure_rarity(texts: DataFrame, width: int) -> RarityOrder:
     ddl = "slice int, counts binary"
     slices = map_batches(map_batches(texts.select("text"), ddl, count).repartition("slice"), ddl, add_up)
     totals = np.zeros(_SHINGLE_SLOTS + _WORD_SLOTS, np.float32)
-    for number, counts in slices.collect():
-        totals.reshape(-1, _SLICE)[number] = np.frombuffer(counts, np.float32)
+    with lean(texts.sparkSession):
+        for number, counts in slices.collect():
+            totals.reshape(-1, _SLICE)[number] = np.frombuffer(counts, np.float32)
     shingles, words = totals[:_SHINGLE_SLOTS], totals[_SHINGLE_SLOTS:]
     excess = np.maximum(shingles - max(1, np.median(shingles)), 0)
     return RarityOrder((4 * np.log2(1 + excess)).astype(np.uint8), (2 * np.log2(1 + words)).astype(np.uint8))
