@@ -21,7 +21,7 @@ from sqlferry.llm.jaccard_join import drop_near_duplicates
 from sqlferry.llm.line_dedup import remove_repeated_lines
 from sqlferry.llm.packing import pack_pieces
 from sqlferry.llm.quality import classify_quality
-from sqlferry.llm.queries import MIN_LINE_WORDS, SEQUENCE_TOKENS, VOCABULARY
+from sqlferry.llm.queries import SEQUENCE_TOKENS, VOCABULARY
 from sqlferry.llm.tokens import token_pieces, tokenizer_file
 from sqlferry.session import command_session
 from sqlferry.sources.folder import ParquetFolder
@@ -38,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later occurrences of long lines and passages. A document of which that leaves only blanks goes."""
-    cut = remove_repeated_lines(boxed(docs), min_words=MIN_LINE_WORDS)
+    """Cut out later occurrences of lines and passages. A document of which that leaves only blanks goes."""
+    cut = remove_repeated_lines(boxed(docs))
     document = F.col("document").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))

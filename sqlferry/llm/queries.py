@@ -23,9 +23,6 @@ from sqlferry.sources.folder import ParquetFolder
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 
-MIN_LINE_WORDS = 20
-"""Shorter lines, such as headings, greetings and licence notices, recur in sound documents and may stay."""
-
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's score from a classifier that learns from the corpus itself, and whether to keep it."""
@@ -74,8 +71,8 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def first_occurrences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the long lines and passages that occur earlier in the corpus, and where those stood."""
-    cut = remove_repeated_lines(_documents(spark, sf_dir), min_words=MIN_LINE_WORDS)
+    """Each document without the lines and passages that occur earlier in the corpus, and where those stood."""
+    cut = remove_repeated_lines(_documents(spark, sf_dir))
     n_removed = _total_length("removed_spans").alias("n_removed")
     return cut.select("doc_id", F.col("kept_text").alias("text"), n_removed, "removed_spans")
 

@@ -11,13 +11,19 @@ from sqlferry.llm.line_dedup import PARAGRAPHS, remove_repeated_lines
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
+WORD = r"[^\x00-/:-@\[-`{-\x7f]+"
+
+
+def plain_words(text):
+    return tuple(re.findall(WORD, unicodedata.normalize("NFC", text.casefold())))
+
 
 def slow_first_lines(rows, min_words):
     seen = set()
     for doc_id, text in sorted(rows):
         kept = ""
         for line in re.findall(r".*\n?", text):
-            unit = tuple(re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", unicodedata.normalize("NFC", line.casefold())))
+            unit = plain_words(line)
             kept += "" if len(unit) >= min_words and unit in seen else line
             seen.add(unit)
         yield doc_id, kept

@@ -41,6 +41,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sequence_count(pieces, 2048) < len(pieces)
 
 
+def test_a_short_line_stays_once_however_often_it_repeats(spark, tmp_path):
+    rows = [(number, f"Share this page\nOwn {number}\nPair {number // 2}") for number in range(20)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents([*rows, (20, "Share this page")]), str(tmp_path))
+    later = [(number, f"Own {number}\n" + ("" if number % 2 else f"Pair {number // 2}")) for number in range(1, 20)]
+    assert_same_rows(cut, [rows[0], *later])
+
+
 def test_empty_tables(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     frame("item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

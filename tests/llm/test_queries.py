@@ -6,8 +6,11 @@ import zlib
 import pytest
 
 from sqlferry.llm import expected, queries
+from sqlferry.llm.line_dedup import remove_repeated_lines
 from sqlferry.llm.tokens import tokenizer_file
 from tests.comparing import assert_matches_sql, assert_same_rows, table_rows
+from tests.llm.corpora import documents
+from tests.llm.test_line_dedup import plain_words, slow_first_lines
 from tests.llm.test_packing import sequence_count, slow_pieces
 from tests.llm.test_suffix_dedup import slow_removal
 
@@ -50,7 +53,24 @@ def test_first_occurrences_leave_no_long_passage_in_two_documents(spark, usual_t
         words = [word for word in row.text.split() if any(map(str.isalnum, word))]
         for at in range(len(words) - 49):
             assert holder.setdefault(hash(tuple(words[at : at + 50])), row.doc_id) == row.doc_id
-    assert sum(row.n_removed == 0 for row in rows) > 0.7 * len(rows)
+
+
+def test_most_documents_repeat_no_long_line_or_passage(usual_tables):
+    rows = remove_repeated_lines(documents(texts(usual_tables)), min_words=20).collect()
+    assert sum(not row.removed_spans for row in rows) > 0.7 * len(rows)
+
+
+def test_first_occurrences_cut_every_repeated_line_and_no_text_that_is_new(spark, usual_tables):
+    rows = {row.doc_id: row for row in queries.first_occurrences(spark, usual_tables).collect()}
+    originals, seen = dict(texts(usual_tables)), {}
+    for doc_id, first_lines in slow_first_lines(originals.items(), 1):
+        words = plain_words(originals[doc_id])
+        places = [(doc_id, at) for at in range(len(words) - 25)]
+        if places == [seen.setdefault(words[at : at + 26], (doc_id, at)) for _, at in places]:
+            assert rows[doc_id].text == first_lines
+        else:
+            remaining = iter(first_lines)
+            assert all(character in remaining for character in rows[doc_id].text)
 
 
 def test_packed_pieces(spark, usual_tables):
