@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sqlferry.llm.frames import (
@@ -19,22 +19,28 @@ from sqlferry.llm.frames import (
     KEY_DDL,
     LAST_RANK,
     Batches,
+    Save,
     annotate,
     keep,
     keyed_texts,
     map_batches,
     scratch_tables,
+    sieve,
     with_findings,
 )
 from sqlferry.llm.hashing import PrefixHashes, run_starts, scramble, window_minima
 from sqlferry.llm.hot_keys import HotKeys
-from sqlferry.llm.texts import ALPHANUMERIC, SPANS, Spans, Texts, text_blocks
+from sqlferry.llm.texts import ALPHANUMERIC, SPANS, Spans, Texts, offsets_of, text_blocks
 
 LINES = rb"\n"
 PARAGRAPHS = rb"\n(?:[ \t\r]*\n)+"
 
 _DIGEST = ["digest_high", "digest_low"]
-_UNITS = f"rank bigint, {KEY_DDL}, start bigint, stop bigint, digest_high bigint, digest_low bigint"
+# ``before`` and ``after`` count the bytes by which the passages that chose a phrase reach beyond it.
+_UNITS = (
+    f"rank bigint, {KEY_DDL}, start bigint, stop bigint, before bigint, after bigint, "
+    "digest_high bigint, digest_low bigint"
+)
 
 
 def remove_repeated_lines(
@@ -52,8 +58,9 @@ def remove_repeated_lines(
 
     A passage pasted into the middle of a line changes that line's digest. So phrases of half of ``passage_words``
     (and one more word) are units too, at places chosen by their content such that every passage of ``passage_words``
-    holds one. A later copy of a passage goes, except that fewer words than a phrase has may stay at either end.
-    ``None`` turns this off.
+    holds one. Where words are left beside a repeated phrase, all passages around its occurrences are compared too. So
+    a later copy of at least ``passage_words`` words goes from its first word to its last. A shorter copy loses only the
+    units in it. ``None`` turns this off.
 
     Adds, or replaces, ``removed_spans``, as offsets in code points into the original text, and ``kept_text``, which is
     null where the text is. Null ranks and ids come last. Rows equal in id and text are one document and get the same
@@ -65,39 +72,91 @@ def remove_repeated_lines(
     texts = keyed_texts(docs, rank.alias("rank"))
     find_units = partial(_units, separator=re.compile(separator), min_words=min_words, passage_words=passage_words)
     with scratch_tables() as save:
-        found = save(map_batches(texts, _UNITS, find_units))
-        units, settled = found.where("digest_high IS NOT NULL"), found.where("digest_high IS NULL")
-        groups = units.groupBy(_DIGEST).agg(
-            F.min(F.struct("rank", *KEY, "start", "stop")).alias("first"), F.count("*").alias("occurrences")
-        )
-        repeated = save(groups.where("occurrences > 1"))
-        repeats = HotKeys.of(repeated, _DIGEST, "occurrences").join(units, repeated, KEY)
-        later = repeats.where("doc_rank != first.doc_rank OR text_hash != first.text_hash OR start >= first.stop")
-        later = later.select(settled.columns).union(settled)
+        repeats, hot_keys = _repeats(save(map_batches(texts, _UNITS, find_units)), save)
+        if passage_words:
+            repeats = save(repeats)
+            stretches = save(_stretches_to_compare(repeats, hot_keys))
+            involved, _ = sieve(texts, stretches.select(KEY))
+            find_passages = partial(_passages, passage_words=passage_words)
+            passages = save(map_batches(involved.join(stretches.hint("merge"), KEY), _UNITS, find_passages))
+            repeats = repeats.union(_repeats(passages, save)[0])
+        later = repeats.where("is_later")
         removed = keep(later.groupBy(KEY).agg(F.collect_list(F.struct("start", "stop")).alias("removed_spans")))
     cut = annotate(with_findings(docs, removed), f"removed_spans {SPANS}, kept_text binary", _cut, "removed_spans")
     return cut.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string")))
 
 
-def _units(batches: Batches, separator: re.Pattern, min_words: int, passage_words: int | None) -> Iterator[list]:
-    """Each unit's document, its place there in bytes, and a 128-bit digest of its normalised words.
+def _repeats(found: DataFrame, save: Save) -> tuple[DataFrame, HotKeys]:
+    """Every occurrence of a repeated unit, with ``is_later`` for those that go, and the most frequent digests."""
+    units, settled = found.where("digest_high IS NOT NULL"), found.where("digest_high IS NULL")
+    groups = units.groupBy(_DIGEST).agg(
+        F.min(F.struct("rank", *KEY, "start", "stop")).alias("first"), F.count("*").alias("occurrences")
+    )
+    repeated = save(groups.where("occurrences > 1"))
+    hot_keys = HotKeys.of(repeated, _DIGEST, "occurrences")
+    is_later = F.expr("doc_rank != first.doc_rank OR text_hash != first.text_hash OR start >= first.stop")
+    repeats = hot_keys.join(units, repeated, KEY).select(*found.columns, is_later.alias("is_later"))
+    return repeats.union(settled.withColumn("is_later", F.lit(True))), hot_keys
+
+
+def _stretches_to_compare(repeats: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """By document, the reach of every occurrence of the phrases that somewhere reach beyond what is cut already.
 
-    What repeats within a block is settled at once and comes without a digest. So however common a line is, it enters
-    the shuffle about once per block.
+    The first occurrence is not enough, because two later ones may share words that it lacks.
     """
+    reach = F.struct(F.expr("start - before").alias("start"), F.expr("stop + after").alias("stop"))
+    in_order = Window.partitionBy(KEY).orderBy("start", "stop")
+    cut_so_far = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    cuts = repeats.where("is_later").withColumn("opens_cut", F.col("start") > F.coalesce(cut_so_far, F.lit(-1)))
+    cuts = cuts.withColumn("cut_start", F.max(F.when(F.col("opens_cut"), F.col("start"))).over(in_order))
+    cuts = cuts.withColumn("cut_stop", F.max("stop").over(Window.partitionBy(*KEY, "cut_start")))
+    at_edges = cuts.where((reach["start"] < F.col("cut_start")) | (reach["stop"] > F.col("cut_stop")))
+    occurrences = hot_keys.join(repeats, at_edges.select(_DIGEST).distinct(), KEY)
+    return occurrences.groupBy(KEY).agg(F.collect_list(reach).alias("stretches"))
+
+
+def _units(batches: Batches, separator: re.Pattern, min_words: int, passage_words: int | None) -> Iterator[list]:
+    """The lines or paragraphs of all texts, and their chosen phrases."""
     for texts, rows in text_blocks(batches):
         words = texts.words(ALPHANUMERIC)
         spelling = _normalised(texts.spaced(words, ALPHANUMERIC))
-        units = _separated_units(texts, words, separator, min_words)
+        yield from _digested(texts, rows, spelling, _separated_units(texts, words, separator, min_words))
         if passage_words:
-            units = np.hstack([units, _phrase_units(words, spelling, passage_words)])
-        starts, stops, first_words, after_words = units
-        spelt = spelling.slices(spelling.offsets[first_words], spelling.offsets[after_words])
-        halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spelt)), np.int64).reshape(-1, 2).T
-        is_settled = _follows_its_first(_places(texts, rows, starts, stops), halves)
-        yield [*_places(texts, rows, starts[~is_settled], stops[~is_settled]), *halves[:, ~is_settled]]
-        settled = texts.merged(starts[is_settled], stops[is_settled])
-        yield [*_places(texts, rows, settled.starts, settled.stops), *[pa.nulls(len(settled), pa.int64())] * 2]
+            yield from _digested(texts, rows, spelling, *_phrase_units(words, spelling, passage_words))
+
+
+def _passages(batches: Batches, passage_words: int) -> Iterator[list]:
+    """Every run of ``passage_words`` words inside the column ``stretches``, as a unit."""
+    for texts, rows in text_blocks(batches):
+        words, stretches = texts.words(ALPHANUMERIC), texts.read_spans(rows["stretches"])
+        spelling = _normalised(texts.spaced(words, ALPHANUMERIC))
+        first_words, after_words = np.searchsorted(words.starts, [stretches.starts, stretches.stops])
+        counts = np.maximum(after_words - first_words - passage_words + 1, 0)
+        firsts = np.arange(counts.sum()) + np.repeat(first_words - offsets_of(counts)[:-1], counts)
+        yield from _digested(texts, rows, spelling, _word_runs(words, firsts, firsts + passage_words))
+
+
+def _digested(
+    texts: Texts, rows: pa.RecordBatch, spelling: Texts, units: np.ndarray, reaches: np.ndarray | None = None
+) -> Iterator[list]:
+    """Each unit's document, its place there in bytes, its reach, and a 128-bit digest of its normalised words.
+
+    What repeats within a block over its whole reach is settled at once and comes without a digest. So however common a
+    line is, it enters the shuffle about once per block.
+    """
+    halves = _digests(spelling, units)
+    reaches, reach_halves = (units, halves) if reaches is None else (reaches, _digests(spelling, reaches))
+    is_settled = _follows_its_first(_places(texts, rows, *reaches[:2]), reach_halves)
+    columns = np.vstack([_places(texts, rows, *units[:2]), units[0] - reaches[0], reaches[1] - units[1], halves])
+    yield [column[~is_settled] for column in columns]
+    settled = texts.merged(*reaches[:2, is_settled])
+    yield [*_places(texts, rows, settled.starts, settled.stops), *[pa.nulls(len(settled), pa.int64())] * 4]
+
+
+def _digests(spelling: Texts, units: np.ndarray) -> np.ndarray:
+    """Two rows: the halves of each unit's digest."""
+    spelt = spelling.slices(*spelling.offsets[units[2:]])
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spelt)), np.int64).reshape(-1, 2).T
 
 
 def _places(texts: Texts, rows: pa.RecordBatch, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -131,14 +190,20 @@ def _separated_units(texts: Texts, words: Spans, separator: re.Pattern, min_word
     return np.stack([edges[:-1], edges[1:], word_edges[:-1], word_edges[1:]])[:, np.diff(word_edges) >= min_words]
 
 
-def _phrase_units(words: Spans, spelling: Texts, passage_words: int) -> np.ndarray:
-    """The same for the least-hashing phrase of every passage. Consecutive ones overlap, so a copy goes without gaps."""
+def _phrase_units(words: Spans, spelling: Texts, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the least-hashing phrase of every passage, and for its reach: all the passages that chose it."""
     length = passage_words // 2 + 1
     hashes = scramble(PrefixHashes(spelling.codes()).of(spelling.offsets[:-length], spelling.offsets[length:]))
     firsts, owners = window_minima(hashes, passage_words - length + 1), words.owners()
-    firsts = firsts[owners[: len(firsts)] == owners[passage_words - 1 :]]
-    firsts = firsts[run_starts(firsts)]
-    return np.stack([words.starts[firsts], words.stops[firsts + length - 1], firsts, firsts + length])
+    passages = np.flatnonzero(owners[: len(firsts)] == owners[passage_words - 1 :])
+    opens_reach = run_starts(firsts[passages])
+    earliest, latest = passages[opens_reach], passages[np.roll(opens_reach, -1)]
+    firsts = firsts[earliest]
+    return _word_runs(words, firsts, firsts + length), _word_runs(words, earliest, latest + passage_words)
+
+
+def _word_runs(words: Spans, firsts: np.ndarray, afters: np.ndarray) -> np.ndarray:
+    return np.stack([words.starts[firsts], words.stops[afters - 1], firsts, afters])
 
 
 def _cut(texts: Texts, spans: pa.ListArray) -> list:

@@ -65,6 +65,41 @@ def test_every_passage_inside_a_line_is_cut_and_clean_text_is_not():
     assert len(kept[len(hosts) - 1].split()) < 60 + 50
 
 
+def test_a_passage_goes_whole_even_if_its_phrases_first_occur_elsewhere():
+    words = [f"word{number}" for number in range(51)]
+    passage = " ".join(words)
+    rows = [(at, " ".join([f"left{at}", *words[at : at + 49], f"right{at}"])) for at in range(3)]
+    kept = kept_texts([*rows, (3, f"one {passage} two"), (4, f"three {passage} four")])
+    assert kept[4] == "three  four"
+
+
+@pytest.mark.parametrize("passage_words", [7, 50])
+def test_every_word_of_a_later_passage_goes_and_only_repeated_words_do(passage_words, no_broadcast):
+    rng = random.Random(2)
+    source = prose(rng, 1500).split()
+
+    def text():
+        copies = [" ".join(source[at : at + rng.randint(5, 120)]) for at in rng.sample(range(len(source)), 2)]
+        return " ".join(f"{prose(rng, rng.randint(0, 30))} {rng.choice([copy, copy.upper()])}" for copy in copies)
+
+    def repeated_words(width):
+        seen, places = {}, set()
+        for doc_id, words in [(doc_id, plain_words(text)) for doc_id, text in rows]:
+            for at in range(len(words) - width + 1):
+                if seen.setdefault(words[at : at + width], (doc_id, at)) <= (doc_id, at - width):
+                    places |= {(doc_id, place) for place in range(at, at + width)}
+        return places
+
+    rows = list(enumerate([*(text() for _ in range(40)), "start " + "tick tock " * 90 + "end"]))
+    removed = {
+        (row.doc_id, place)
+        for row in remove_repeated_lines(documents(rows), passage_words=passage_words).collect()
+        for place, word in enumerate(re.finditer(WORD, row.text))
+        if any(start <= word.start() and word.end() <= stop for start, stop in row.removed_spans)
+    }
+    assert repeated_words(passage_words) <= removed <= repeated_words(passage_words // 2 + 1)
+
+
 def test_odd_rows():
     rows = odd_rows()
     cut = remove_repeated_lines(documents(rows, "kept_text", "rank", "start", "text_hash"))
