@@ -14,8 +14,11 @@ from sqlferry.operators.frames import computed_once, literal_frame
 
 MAX_TEMPLATE_CHARS = 4_000_000
 
-# What separates paragraphs, lines and sentences.
-_SEPARATORS = (r"\n[ \t\r]*+\n", "\n", r"\n|[.!?] ")
+# A line without words, such as a bare comment mark, divides the paragraphs of a comment.
+_WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+
+# What separates paragraphs, those of a comment, lines, sentences within a line, and sentences across lines.
+_SEPARATORS = (r"\n[ \t\r]*+\n", _WORDLESS_LINE, "\n", r"\n|[.!?] ", rf"{_WORDLESS_LINE}|\n(?<=[.!?]\r?\n)|[.!?] ")
 
 
 def scan_licenses(
@@ -24,7 +27,10 @@ def scan_licenses(
     """Add, or replace, ``license_matches``: the parts of each text that resemble a licence template, best first.
 
     ``templates`` are pairs of a licence and a wording. A part is the whole text or any paragraph, line or sentence
-    of it. Both sides are reduced to their sets of bigrams of lower-case words. A part matches the template with the
+    of it. Paragraphs are taken between blank lines, and also between lines without words, such as bare comment marks.
+    Sentences are taken within lines, and also across single line breaks, so a hard-wrapped notice is one part.
+
+    Both sides are reduced to their sets of bigrams of lower-case words. A part matches the template with the
     greatest Dice coefficient, if that reaches ``threshold``; ties go to the licence that sorts first. A match has
     ``license``, ``similarity`` and the part itself as ``excerpt``.
 

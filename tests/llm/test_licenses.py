@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -18,7 +19,9 @@ def bigrams(text):
 
 def slow_matches(text, templates, threshold):
     matches = []
-    for part in {text, *(part for cut in (r"\n[ \t\r]*\n", r"\n", r"\n|[.!?] ") for part in re.split(cut, text))}:
+    wordless = r"\n(?:[^\w\n]|_)*\n"
+    cuts = r"\n[ \t\r]*\n", r"\n", r"\n|[.!?] ", wordless, rf"{wordless}|(?<=[.!?])\n|(?<=[.!?]\r)\n|[.!?] "
+    for part in {text, *(part for cut in cuts for part in re.split(cut, text))}:
         ours = bigrams(part)
         distance, name = min((-2 * len(ours & theirs) / (len(ours) + len(theirs)), name) for name, theirs in templates)
         if -distance >= threshold:
@@ -51,6 +54,21 @@ def test_similar_notices_are_told_apart():
     assert {row.text: {match.license for match in row.license_matches} for row in scanned} == notices
 
 
+def test_wrapped_notices_inside_a_longer_block_are_compared_whole():
+    rng, cases = random.Random(1), []
+    for name in ("MIT", "GPL-3.0"):
+        # The prose around each notice is made up for the test.
+        before, notice, after = prose(rng, 80), dict(default_templates())[name], prose(rng, 80)
+        blocks = [textwrap.wrap(f"{before} {notice[:-1]}. {after}", 78)]
+        blocks.append([line for part in (before, f"{notice[:-1]}.", after) for line in textwrap.wrap(part, 78)])
+        blocks.append([line for part in (before[:-1], notice, after) for line in [*textwrap.wrap(part, 76), ""]])
+        for mark in ("", "# ", "// ", " * ", "-- "):
+            cases += [(name, end.join(mark + line for line in block)) for block in blocks for end in ("\n", "\r\n")]
+    for row in scan_licenses(documents([(at, text) for at, (_, text) in enumerate(cases)])).collect():
+        assert [match[:2] for match in row.license_matches[:1]] == [(cases[row.doc_id][0], 1.0)]
+        assert row.license_matches[0].excerpt in row.text
+
+
 @pytest.mark.parametrize("templates", [[], [("a", None), ("b", "one")], [("z", "one two"), ("y", "One, two")]])
 def test_own_templates(templates):
     (row,) = scan_licenses(documents([(1, "one two")]), templates).collect()
