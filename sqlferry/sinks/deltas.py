@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sqlferry.functions.logic import all_of
 from sqlferry.functions.names import columns, quoted
+from sqlferry.operators.changes import latest_per_key
+from sqlferry.runtime import shuffle_partitions
 from sqlferry.sinks.partitioning import Partitioning
 
 IS_DELETE = "_is_delete"
@@ -30,3 +36,17 @@ def merged_rows(
         FROM (SELECT *, {age} AS _age FROM {deltas})
         WHERE _age = 1 AND NOT {IS_DELETE}
     """
+
+
+def surviving_upserts(deltas: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's last upsert, unless a later delta deletes the key.
+
+    Spark sizes tasks by compressed bytes, of which a delete has so few that one task would sort millions of them.
+    So deletes travel without their null columns, and in partitions that Spark does not merge.
+    """
+    upserts = latest_per_key(deltas.where(~F.col(IS_DELETE)), key, BY_DELTA.name)
+    deletes = deltas.where(F.col(IS_DELETE)).select(*columns(key), BY_DELTA.name)
+    deletes = deletes.repartition(shuffle_partitions(deltas.sparkSession), *columns(key))
+    same_key = all_of(F.col(f"_upsert.{name}") == F.col(f"_delete.{name}") for name in columns(key))
+    is_later = F.col(f"_delete.{BY_DELTA.name}") > F.col(f"_upsert.{BY_DELTA.name}")
+    return upserts.alias("_upsert").join(deletes.alias("_delete"), same_key & is_later, "left_anti")

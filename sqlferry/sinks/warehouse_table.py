@@ -23,12 +23,11 @@ from sqlferry import jvm
 from sqlferry.errors import FerryError, SchemaMismatchError
 from sqlferry.functions.logic import is_one_of
 from sqlferry.functions.names import Names, as_list, column, columns, columns_ddl, hashed_name, quoted, sql_string
-from sqlferry.operators.changes import latest_per_key
 from sqlferry.operators.fitting import fit
 from sqlferry.operators.frames import tap
 from sqlferry.runtime import run_concurrently, unique_name
 from sqlferry.sinks.base import Table, misfits_as_errors
-from sqlferry.sinks.deltas import BY_DELTA, IS_DELETE, merged_rows
+from sqlferry.sinks.deltas import BY_DELTA, IS_DELETE, merged_rows, surviving_upserts
 from sqlferry.sinks.partitioning import BY_LOAD, Partitioning, partition_values
 
 # The catalog forgets NOT NULL and knows no computed partitions, so a table property records them.
@@ -168,9 +167,7 @@ class WarehouseTable(Table):
         if not (self.exists() and self._has_deltas()):
             return
         key, deltas = self._merged_by(), self.spark.table(self._deltas)
-        versions = deltas.withColumn("_is_upsert", ~F.col(IS_DELETE))
-        upserts = latest_per_key(versions, key, [BY_DELTA.name, "_is_upsert"]).where("_is_upsert")
-        self._base_table()._rewrite(upserts, deltas.select(columns(key)))
+        self._base_table()._rewrite(surviving_upserts(deltas, key), deltas.select(columns(key)))
         self._drop(self._incoming, self._address, self._deltas)
         self._hand_over_name()
 
