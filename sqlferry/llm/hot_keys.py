substring_dedup: shuffle each line and passage once instead of twice

Symptom: Removing repeated lines and passages from 0.51 GB of documents wrote and read 3205 MB of shuffle, 6.29 times the input.
Evidence: Both passes grouped all units by digest (488 and 438 MB) and shuffled them again to join the groups back (566 and 498 MB); most digests are rare, so grouping shrank 12.4 million rows only to 11.1 million.
Fix: One window per pass finds each digest's first occurrence; hot digests, at most 10,000 and spotted in a sample that only picks the route, skip the shuffle and get theirs by broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 702 -> 657 s, shuffle 3.42 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.61 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 203 -> 134 MB; at 6 GB of input CPU 4228 -> 3946 s, shuffle 36.05 -> 22.69 GB, spill 0.00 -> 0.00 GB, read 38.13 -> 36.95 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 0.6 GB of input CPU 444 -> 411 s, shuffle 0.92 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlferry.functions.names import Names, as_list
@@ -16,6 +16,8 @@ ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
 """Only this many of the hottest keys are collected. Any other holds less than a ten-thousandth of the rows."""
 
+_SAMPLE_ROWS_PER_SALT = 50
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -31,6 +33,17 @@ class HotKeys:
         hottest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
         return cls(key, dict(hottest.select(F.xxhash64(*key), F.ceil(F.col(size) / ROWS_PER_SALT)).collect()))
 
+    @classmethod
+    def estimated(cls, rows: DataFrame, key: Names) -> HotKeys:
+        """From the rows themselves. A sample of them is enough to size the parts, so few keys are shuffled."""
+        share = min(1.0, _SAMPLE_ROWS_PER_SALT / ROWS_PER_SALT)
+        sample = rows.select(as_list(key)).sample(share, seed=0)
+        return cls.of(sample.groupBy(as_list(key)).agg((F.count("*") / share).alias("size")), key, "size")
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.xxhash64(*self.key).isin(*self.salts) if self.salts else F.lit(False)
+
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Names, how: str = "inner") -> DataFrame:
         """An inner or left join on the key, which has the same types on both sides.
 

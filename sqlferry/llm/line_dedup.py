@@ -36,6 +36,7 @@ LINES = rb"\n"
 PARAGRAPHS = rb"\n(?:[ \t\r]*\n)+"
 
 _DIGEST = ["digest_high", "digest_low"]
+_PLACE = ["rank", *KEY, "start", "stop"]
 # ``before`` and ``after`` count the bytes by which the passages that chose a phrase reach beyond it.
 _UNITS = (
     f"rank bigint, {KEY_DDL}, start bigint, stop bigint, before bigint, after bigint, "
@@ -87,18 +88,39 @@ def remove_repeated_lines(
 
 
 def _repeats(found: DataFrame, save: Save) -> tuple[DataFrame, HotKeys]:
-    """Every occurrence of a repeated unit, with ``is_later`` for those that go, and the most frequent digests."""
-    units, settled = found.where("digest_high IS NOT NULL"), found.where("digest_high IS NULL")
-    groups = units.groupBy(_DIGEST).agg(
-        F.min(F.struct("rank", *KEY, "start", "stop")).alias("first"), F.count("*").alias("occurrences")
-    )
-    repeated = save(groups.where("occurrences > 1"))
-    hot_keys = HotKeys.of(repeated, _DIGEST, "occurrences")
+    """Every occurrence of a repeated unit, with ``is_later`` for those that go, and the most frequent digests.
+
+    Most digests are rare, so grouping them and joining the groups back would shuffle nearly every unit twice. A window
+    does it once. Hot digests stay out of it: their number is bounded, so their groups are broadcast to their units.
+    """
+    has_digest = F.col("digest_high").isNotNull()
+    hot_keys = HotKeys.estimated(found.where(has_digest), _DIGEST)
+    is_rare = has_digest & ~hot_keys.is_hot()
+    units, others = _with_first_by_window(found.where(is_rare)), found.where(~is_rare)
+    if hot_keys.salts:
+        others = save(others)
+        units = units.unionByName(_with_first_by_broadcast(others.where(has_digest), save))
     is_later = F.expr("doc_rank != first.doc_rank OR text_hash != first.text_hash OR start >= first.stop")
-    repeats = hot_keys.join(units, repeated, KEY).select(*found.columns, is_later.alias("is_later"))
+    repeats = units.where("occurrences > 1").select(*found.columns, is_later.alias("is_later"))
+    settled = others.where(~has_digest)
     return repeats.union(settled.withColumn("is_later", F.lit(True))), hot_keys
 
 
+def _with_first_by_window(units: DataFrame) -> DataFrame:
+    """Add the place of each digest's ``first`` unit, and the number of its ``occurrences``."""
+    in_order = Window.partitionBy(_DIGEST).orderBy(_PLACE)
+    copies = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A struct as the function's argument would be built before the shuffle, and travel beside its own columns.
+    first = F.struct(*(F.first(name).over(copies).alias(name) for name in _PLACE))
+    return units.withColumns({"first": first, "occurrences": F.count("*").over(copies)})
+
+
+def _with_first_by_broadcast(units: DataFrame, save: Save) -> DataFrame:
+    """The same for any number of units with few digests. The units stay in the tasks that read them."""
+    groups = units.groupBy(_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("occurrences"))
+    return units.join(F.broadcast(save(groups)), _DIGEST)
+
+
 def _stretches_to_compare(repeats: DataFrame, hot_keys: HotKeys) -> DataFrame:
     """By document, the reach of every occurrence of the phrases that somewhere reach beyond what is cut already.
 

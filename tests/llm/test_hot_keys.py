@@ -10,6 +10,7 @@ from sqlferry.llm.line_dedup import remove_repeated_lines
 from sqlferry.llm.warc import read_archive, write_archive
 from tests.comparing import assert_same_rows, largest_partition_share, physical_plan
 from tests.frames import frame
+from tests.llm.corpora import documents, odd_rows
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -47,6 +48,13 @@ def test_keys_beyond_the_hottest_are_joined_whole(spark, monkeypatch):
     assert_same_rows(hot.join(rows, groups, "id"), rows.join(groups, "key"))
 
 
+def test_a_sample_finds_the_key_with_half_of_the_rows(skewed, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 500)
+    hot = HotKeys.estimated(skewed, "key")
+    assert_same_rows(skewed.where(hot.is_hot()), skewed.where("key = -1"))
+    assert_same_rows(skewed.where(~hot.is_hot()), skewed.where("NOT key <=> -1"))
+
+
 def test_large_groups_of_copies_and_near_copies_stay_whole():
     def words(stem):
         return " ".join(f"{stem}{number}" for number in range(80))
@@ -63,6 +71,17 @@ def test_a_line_in_every_partition_stays_once():
     assert_same_rows(remove_repeated_lines(docs).select("doc_id", "kept_text"), expected)
 
 
+def test_the_same_text_is_cut_whichever_units_count_as_hot(monkeypatch, no_broadcast):
+    passage = " ".join(f"word{number}" for number in range(70))
+    ids = [None, None, 3, 3, *range(20)]
+    rows = [(doc_id, f"shared line\nleft{at} {passage} right{at}\npair {at // 2}") for at, doc_id in enumerate(ids)]
+    docs = documents([*rows, rows[4], (50, "tick tock " * 60), *odd_rows(long_words=100)]).repartition(10)
+    with_hot_units = remove_repeated_lines(docs).collect()
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 0)
+    assert_same_rows(remove_repeated_lines(docs), with_hot_units)
+    assert [row.doc_id for row in with_hot_units if "word0" in (row.kept_text or "")] == [0, 0]
+
+
 def test_a_much_copied_page_has_one_response(spark, tmp_path, no_broadcast):
     pages = [(number, None, "x" * 100) for number in range(30)] + [(30, None, "y" * 100)]
     write_archive(frame("page_id bigint, url string, html string", *pages), str(tmp_path / "archive"))

@@ -7,8 +7,9 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
+from sqlferry import runtime
 from sqlferry.llm.line_dedup import PARAGRAPHS, remove_repeated_lines
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows, prose
 
 WORD = r"[^\x00-/:-@\[-`{-\x7f]+"
@@ -37,6 +38,20 @@ def kept_texts(rows, **options):
     return {row.doc_id: row.kept_text for row in result}
 
 
+@pytest.fixture
+def shuffled_rows(monkeypatch):
+    """The number of rows in each shuffle behind the intermediate tables."""
+    counts, write = [], runtime._through_parquet
+
+    def counting(rows, *place):
+        rows.collect()
+        counts.extend(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", physical_plan(rows))))
+        return write(rows, *place)
+
+    monkeypatch.setattr(runtime, "_through_parquet", counting)
+    return counts
+
+
 @pytest.mark.parametrize("min_words", [1, 6])
 def test_only_the_first_occurrence_of_a_line_stays(min_words, any_size):
     rng = random.Random(0)
@@ -100,6 +115,12 @@ def test_every_word_of_a_later_passage_goes_and_only_repeated_words_do(passage_w
     assert repeated_words(passage_words) <= removed <= repeated_words(passage_words // 2 + 1)
 
 
+def test_each_line_is_shuffled_once(shuffled_rows, no_broadcast):
+    rows = [(doc_id, "heading\n" + "\n".join(f"line {doc_id} {at}" for at in range(500))) for doc_id in range(10)]
+    assert kept_texts(rows, passage_words=None) == dict(slow_first_lines(rows, 1))
+    assert 5000 <= sum(shuffled_rows) < 6000
+
+
 def test_odd_rows():
     rows = odd_rows()
     cut = remove_repeated_lines(documents(rows, "kept_text", "rank", "start", "text_hash"))
