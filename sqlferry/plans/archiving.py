@@ -13,7 +13,7 @@ from sqlferry.functions.names import Names, columns
 from sqlferry.operators.frames import tap
 from sqlferry.operators.reconcile import compare_checksums
 from sqlferry.runtime import rereadable, staged
-from sqlferry.sinks.base import Table
+from sqlferry.sinks.base import KeySpan, Table
 from sqlferry.sinks.idempotent import insert_new_keys
 
 log = logging.getLogger(__name__)
@@ -37,15 +37,34 @@ def archive_rows(live: Table, archive: Table, key: Names, is_due: Column) -> Arc
     if live.is_same_table(archive):
         raise ValueError(f"{live.name} cannot be its own archive")
     due, counts = rereadable(live.read().where(is_due)), ArchiveCounts()
-    archive.create_if_missing(due.schema, key=key)
-    if not due.isEmpty():
-        archived = insert_new_keys(due, archive, key, is_unique=True)
-        counts = ArchiveCounts(archived, _delete_verified(live, archive.read_near(due, key), key, is_due))
+    archived, copies = _copy_missing(due, archive, key)
+    if copies is not None:
+        counts = ArchiveCounts(archived, _delete_verified(live, copies, key, is_due))
         live.compact()
     log.info("Moved rows from %s to %s: %s", live.name, archive.name, counts)
     return counts
 
 
+def _copy_missing(due: DataFrame, archive: Table, key: Names) -> tuple[int, DataFrame | None]:
+    """The number of rows appended, and the part of the archive to verify, which is ``None`` if no row is due.
+
+    Every question about the due rows scans the live table. So the span of their keys is measured once, to tell whether
+    there are any and where to look before and after the append. A new archive holds nothing else and needs no span.
+    """
+    is_new = not archive.exists()
+    archive.create_if_missing(due.schema, key=key)
+    if is_new:
+        archived = insert_new_keys(due, archive, key, is_unique=True)
+        return archived, archive.read() if archived else None
+
+    span = KeySpan.of(due, key)
+    nothing_due = span.is_empty() if span else due.isEmpty()
+    if nothing_due:
+        return 0, None
+    archived = insert_new_keys(due, archive, key, is_unique=True, span=span)
+    return archived, archive.read_near(due, key, span)
+
+
 def _delete_verified(live: Table, archived: DataFrame, key: Names, is_due: Column) -> int:
     """Rows are hashed where they are read, so only keys and checksums are shuffled."""
     due = live.read().where(is_due)

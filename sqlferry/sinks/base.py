@@ -6,6 +6,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -33,6 +34,31 @@ def misfits_as_errors() -> Iterator[None]:
         raise InvalidRowError(misfit.group()) from error
 
 
+@dataclass(frozen=True)
+class KeySpan:
+    """The least and the greatest value, as text, that some rows have in the first column of their key."""
+
+    field: StructField
+    least: str | None
+    greatest: str | None
+    has_null: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Names) -> KeySpan | None:
+        """From one pass over ``rows``. Only keys of integers or times have a span; for others nothing is read."""
+        leading = find_field(rows.schema, as_list(key)[0])
+        if not isinstance(leading.dataType, _SPAN_TYPES):
+            return None
+        value = column(leading.name)
+        ends = F.min(value).cast("string"), F.max(value).cast("string")
+        least, greatest, has_null = rows.agg(*ends, F.bool_or(value.isNull())).first()
+        return cls(leading, least, greatest, bool(has_null))
+
+    def is_empty(self) -> bool:
+        """Whether there were no rows."""
+        return self.least is None and not self.has_null
+
+
 class Table(ABC):
     """A handle on a table that may not exist yet.
 
@@ -63,21 +89,17 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """All rows."""
 
-    def read_near(self, rows: DataFrame, key: Names) -> DataFrame:
+    def read_near(self, rows: DataFrame, key: Names, span: KeySpan | None = None) -> DataFrame:
         """A part of the table that includes every stored row with a key of ``rows``.
 
         For a key of integers or times only the span of the incoming keys is read. Where keys rise over time, that
-        keeps the cost of a small load independent of the size of the table.
+        keeps the cost of a small load independent of the size of the table. A caller that has their ``span`` already
+        saves a pass over ``rows`` by giving it.
         """
-        leading = find_field(rows.schema, as_list(key)[0])
-        if not isinstance(leading.dataType, _SPAN_TYPES):
-            return self.read()
-        value = column(leading.name)
-        ends = F.min(value).cast("string"), F.max(value).cast("string")
-        least, greatest, has_null = rows.agg(*ends, F.bool_or(value.isNull())).first()
-        if has_null:
+        span = span or KeySpan.of(rows, key)
+        if span is None or span.has_null:
             return self.read()
-        return self.read().limit(0) if least is None else self._read_span(leading, least, greatest)
+        return self.read().limit(0) if span.is_empty() else self._read_span(span.field, span.least, span.greatest)
 
     @abstractmethod
     def is_empty(self) -> bool:

@@ -18,15 +18,18 @@ from sqlferry.operators.frames import tap
 from sqlferry.operators.identity import ROW_ID, with_content_ids, with_copy_ids
 from sqlferry.operators.joins import keys_not_in, narrowed_to, with_keys_of, without_keys_of
 from sqlferry.runtime import staged
-from sqlferry.sinks.base import Table
+from sqlferry.sinks.base import KeySpan, Table
 
 
-def insert_new_keys(rows: DataFrame, target: Table, key: Names, is_unique: bool = False) -> int:
+def insert_new_keys(
+    rows: DataFrame, target: Table, key: Names, is_unique: bool = False, span: KeySpan | None = None
+) -> int:
     """Append one row for each key that the target lacks. Stored rows never change.
 
-    ``is_unique`` promises that ``rows`` holds no key twice, which saves a shuffle.
+    ``is_unique`` promises that ``rows`` holds no key twice, which saves a shuffle. The ``span`` of its keys, if the
+    caller has it already, saves a pass.
     """
-    with new_keys(rows, target, key, is_unique) as missing:
+    with new_keys(rows, target, key, is_unique, span) as missing:
         target.create_if_missing(rows.schema, key=key)
         return target.append(missing)
 
@@ -42,7 +45,9 @@ def insert_new_copies(rows: DataFrame, target: Table) -> int:
 
 
 @contextmanager
-def new_keys(rows: DataFrame, target: Table, key: Names, is_unique: bool = False) -> Iterator[DataFrame]:
+def new_keys(
+    rows: DataFrame, target: Table, key: Names, is_unique: bool = False, span: KeySpan | None = None
+) -> Iterator[DataFrame]:
     """Inside the ``with`` block, one row for each key of ``rows`` that the target lacks.
 
     Unless the target is small, the keys alone are compared first. A retry or a nightly reload lacks few of them, so
@@ -52,7 +57,7 @@ def new_keys(rows: DataFrame, target: Table, key: Names, is_unique: bool = False
     if not target.exists():
         yield distinct
         return
-    stored = target.read_near(rows, key)
+    stored = target.read_near(rows, key, span)
     if jvm.fits_broadcast(stored):
         yield without_keys_of(distinct, stored, key)
         return

@@ -26,7 +26,7 @@ from sqlferry.functions.names import Names, as_list, column, columns, columns_dd
 from sqlferry.operators.fitting import fit
 from sqlferry.operators.frames import tap
 from sqlferry.runtime import run_concurrently, unique_name
-from sqlferry.sinks.base import Table, misfits_as_errors
+from sqlferry.sinks.base import KeySpan, Table, misfits_as_errors
 from sqlferry.sinks.deltas import BY_DELTA, IS_DELETE, merged_rows, surviving_upserts
 from sqlferry.sinks.partitioning import BY_LOAD, Partitioning, partition_values
 
@@ -112,7 +112,7 @@ class WarehouseTable(Table):
         names = self.schema().names
         return self.spark.table(self._address).select(columns(names))
 
-    def read_near(self, rows: DataFrame, key: Names) -> DataFrame:
+    def read_near(self, rows: DataFrame, key: Names, span: KeySpan | None = None) -> DataFrame:
         """If the key decides a row's partition, no partition without such a key is opened.
 
         A table that is small enough to broadcast is not worth a search for the span of the keys.
@@ -121,7 +121,7 @@ class WarehouseTable(Table):
         if partitioning and partitioning.source in as_list(key):
             return self._read_partitions(partitioning, partitioning.values_in(rows)).drop(partitioning.name)
         stored = self.read()
-        return stored if jvm.fits_broadcast(stored) else super().read_near(rows, key)
+        return stored if jvm.fits_broadcast(stored) else super().read_near(rows, key, span)
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sqlferry.errors import IncompleteLoadError
+from sqlferry.errors import IncompleteLoadError, InvalidRowError
 from sqlferry.plans.archiving import ArchiveCounts, archive_rows
 from tests.comparing import assert_same_rows
 from tests.frames import AWKWARD_ROWS, AWKWARD_SCHEMA, Crash, crash_at, filled, frame
@@ -32,6 +32,59 @@ def test_a_mismatch_deletes_nothing(warehouse, no_broadcast, archived):
     assert_same_rows(live.read(), rows)
 
 
+def test_the_live_table_is_scanned_once_per_step(spark, warehouse, request):
+    rows = spark.range(90).withColumn("age", F.col("id") % 3)
+    live, archive = filled(warehouse.table("live"), rows), warehouse.table("archive")
+
+    def scans_to_move(age, expected):
+        judged = spark.sparkContext.accumulator(0)
+
+        @F.udf("boolean")
+        def has_age(value):
+            judged.add(1)
+            return value == age
+
+        assert archive_rows(live, archive, "id", has_age("age")) == ArchiveCounts(expected, expected)
+        return judged.value / (live.read().count() + expected)
+
+    assert scans_to_move(2, expected=30) == 2, "copy, verify"
+    # From here on the archive counts as large, so it is searched by the span of the keys.
+    request.getfixturevalue("no_broadcast")
+    assert scans_to_move(1, expected=30) == 4, "span, missing keys, copy, verify"
+    assert scans_to_move(1, expected=0) == 1, "span"
+    assert_same_rows(live.read(), rows.where("age = 0"))
+    assert_same_rows(archive.read(), rows.where("age > 0"))
+
+
+@pytest.mark.parametrize("earlier", [[], [(0, "earlier")]], ids=["new", "existing"])
+class TestOddRows:
+    @pytest.fixture
+    def archive(self, warehouse, earlier, no_broadcast):
+        table = warehouse.table("archive")
+        return filled(table, frame(PAIR, *earlier)) if earlier else table
+
+    @pytest.mark.parametrize(("rows", "key"), [([], "id"), ([(1, "a"), (None, None)], "name")])
+    def test_without_due_rows_the_live_table_is_not_written(self, warehouse, archive, earlier, rows, key):
+        live = crash_at(filled(warehouse.table("live"), frame(PAIR, *rows)), "merge", 1)
+        assert archive_rows(live, archive, key, F.col("id") > 1) == ArchiveCounts()
+        assert_same_rows(archive.read(), earlier)
+
+    def test_a_null_key_is_copied_but_fails_the_delete(self, warehouse, archive, earlier):
+        rows = [(None, "due"), (1, "a")]
+        live = filled(warehouse.table("live"), frame(PAIR, *rows))
+        with pytest.raises(InvalidRowError):
+            archive_rows(live, archive, "id", F.col("name") == "due")
+        assert_same_rows(live.read(), rows)
+        assert_same_rows(archive.read(), [*earlier, rows[0]])
+
+    def test_rows_with_a_repeated_key_all_move(self, warehouse, archive, earlier):
+        due = [(1, "a"), (1, "a"), (1, None)]
+        live = filled(warehouse.table("live"), frame(PAIR, *due, (2, "b")))
+        assert archive_rows(live, archive, "id", F.col("id") == 1) == ArchiveCounts(archived=3, deleted=1)
+        assert_same_rows(live.read(), [(2, "b")])
+        assert_same_rows(archive.read(), earlier + due)
+
+
 def test_a_table_is_not_its_own_archive(store):
     with pytest.raises(ValueError, match="its own archive"):
         archive_rows(store.table("live"), store.table("LIVE"), "id", F.lit(True))
