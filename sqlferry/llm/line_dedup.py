substring_dedup: merge overlapping spans before joining them to texts

Symptom: Removing repeated lines and passages from 0.51 GB of documents still shuffled 2135 MB, of which 133 MB were lists of spans on the way to their texts.
Evidence: A copied passage gave one overlapping span per word, and these were merged only after the joins, so 141,392 lists of cuts took 114 MB and 64,318 lists of stretches 19 MB.
Fix: Each document's spans are merged where they are grouped, so only their union is stored and joined.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 702 -> 657 s, shuffle 3.42 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.61 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 203 -> 134 MB; at 6 GB of input CPU 4228 -> 3946 s, shuffle 36.05 -> 22.69 GB, spill 0.00 -> 0.00 GB, read 38.13 -> 36.95 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 0.6 GB of input CPU 444 -> 411 s, shuffle 0.92 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -81,8 +81,7 @@ def remove_repeated_lines(
             find_passages = partial(_passages, passage_words=passage_words)
             passages = save(map_batches(involved.join(stretches.hint("merge"), KEY), _UNITS, find_passages))
             repeats = repeats.union(_repeats(passages, save)[0])
-        later = repeats.where("is_later")
-        removed = keep(later.groupBy(KEY).agg(F.collect_list(F.struct("start", "stop")).alias("removed_spans")))
+        removed = keep(_merged_spans(repeats.where("is_later"), "removed_spans"))
     cut = annotate(with_findings(docs, removed), f"removed_spans {SPANS}, kept_text binary", _cut, "removed_spans")
     return cut.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string")))
 
@@ -134,7 +133,18 @@ def _stretches_to_compare(repeats: DataFrame, hot_keys: HotKeys) -> DataFrame:
     cuts = cuts.withColumn("cut_stop", F.max("stop").over(Window.partitionBy(*KEY, "cut_start")))
     at_edges = cuts.where((reach["start"] < F.col("cut_start")) | (reach["stop"] > F.col("cut_stop")))
     occurrences = hot_keys.join(repeats, at_edges.select(_DIGEST).distinct(), KEY)
-    return occurrences.groupBy(KEY).agg(F.collect_list(reach).alias("stretches"))
+    return _merged_spans(occurrences.withColumns({"start": reach["start"], "stop": reach["stop"]}), "stretches")
+
+
+def _merged_spans(spans: DataFrame, name: str) -> DataFrame:
+    """By document, the union of its spans, so that a long copy travels on as one span instead of one per word.
+
+    With starts and stops each in order, the union has a gap wherever a start lies beyond the stop before it.
+    """
+    edges = spans.groupBy(KEY).agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "stop")))
+    starts = F.filter("start", lambda start, at: F.coalesce(start > F.get("stop", at - 1), F.lit(True)))
+    stops = F.filter("stop", lambda stop, at: F.coalesce(stop < F.get("start", at + 1), F.lit(True)))
+    return edges.select(*KEY, F.arrays_zip(starts, stops).cast(SPANS).alias(name))
 
 
 def _units(batches: Batches, separator: re.Pattern, min_words: int, passage_words: int | None) -> Iterator[list]:

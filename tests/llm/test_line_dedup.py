@@ -3,11 +3,13 @@
 import random
 import re
 import unicodedata
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from sqlferry import runtime
+from sqlferry.llm import line_dedup
 from sqlferry.llm.line_dedup import PARAGRAPHS, remove_repeated_lines
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows, prose
@@ -121,6 +123,17 @@ def test_each_line_is_shuffled_once(shuffled_rows, no_broadcast):
     assert 5000 <= sum(shuffled_rows) < 6000
 
 
+def test_spans_are_merged_before_they_meet_their_texts():
+    passage = " ".join(f"word{number}" for number in range(200))
+    rows = [(1, f"one {passage} two\na\nb\nc"), (2, f"three {passage} four\na\nb\n\nc"), (None, "a\nb"), (3, None)]
+    with patch.object(line_dedup, "with_findings", wraps=line_dedup.with_findings) as join:
+        kept = remove_repeated_lines(documents([*rows, rows[1]])).select("doc_id", "kept_text")
+    assert_same_rows(kept, [rows[0], *[(2, "three  four\n\n")] * 2, (None, ""), (3, None)])
+    end = len(f"three {passage}")
+    expected = [([(6, end), (end + 6, end + 10), (end + 11, end + 12)],), ([(0, 3)],)]
+    assert_same_rows(join.call_args.args[1].select("removed_spans"), expected)
+
+
 def test_odd_rows():
     rows = odd_rows()
     cut = remove_repeated_lines(documents(rows, "kept_text", "rank", "start", "text_hash"))
